@@ -1,0 +1,157 @@
+"""What makes members call: denials, plan changes, how a call was handled, and service trials."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from journeylens.functions.numbers import pct, settled, sum_or_zero
+from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between, utc_date, utc_midnight
+from journeylens.operators.intervals import Proximity, flag_followed
+from journeylens.plans.silver import is_negative_call
+
+CONTROL_ARM = "control"
+Z_AT_95_PERCENT = 1.96
+
+
+def denial_then_call(events: DataFrame, days: int = 7) -> DataFrame:
+    """Per claim type and drug, how often a denial is followed by a call within ``days``, and how soon.
+
+    ``events`` is an event log with each call once. Denials are dated, not timed, so both sides are summed
+    per member and day first, and a member's history is no longer than the calendar times the subtypes.
+    """
+    is_call = F.col("event_type") == "call"
+    is_denial = F.col("event_type").isin("claim", "pharmacy") & F.col("is_negative_event")
+    # A call at midnight sharp is not after that day's denials, so it is filed under the day before.
+    filed_at = F.when(is_call, F.timestamp_micros(F.unix_micros("event_timestamp") - 1))
+    daily = (
+        events.where(is_denial | (is_call & F.isnotnull("member_id") & F.isnotnull("event_timestamp")))
+        .groupBy(
+            "member_id",
+            utc_date(filed_at.otherwise(F.col("event_timestamp"))).alias("day"),
+            "event_type",
+            F.when(~is_call, F.col("event_subtype")).alias("event_subtype"),
+        )
+        .agg(F.count("*").alias("events"), F.min("event_timestamp").alias("first_at"))
+    )
+    ahead = Window.partitionBy("member_id").orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
+    denials = daily.withColumns(
+        {
+            "calls": F.sum(F.when(is_call, F.col("events"))).over(ahead),
+            "first_call_at": F.min(F.when(is_call, F.col("first_at"))).over(ahead),
+        }
+    ).where(~is_call)
+    followed = sum_or_zero("events", F.isnotnull("calls"))
+    hours = seconds_between(utc_midnight("day"), "first_call_at") / SECONDS_PER_HOUR
+    return denials.groupBy("event_type", "event_subtype").agg(
+        F.sum("events").alias("denials"),
+        followed.alias("denials_then_call"),
+        sum_or_zero(F.col("events") * F.col("calls")).alias("call_pairs"),
+        F.try_divide(F.sum(F.col("events") * hours), followed).alias("avg_hours_to_first_call"),
+    )
+
+
+def plan_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 30) -> DataFrame:
+    """Per reason for a plan change, the members' calls and sentiment in the ``days`` before and after.
+
+    Changes and calls are summed per member and day, then compared along that member's calendar.
+    """
+    changes = enrollment.where("is_plan_change").select(
+        "member_id", F.col("enrollment_date").alias("day"), "change_reason", F.lit(1).alias("changes")
+    )
+    dated_calls = calls.select(
+        "member_id",
+        F.col("call_date").alias("day"),
+        F.lit(1).alias("calls"),
+        is_negative_call().cast("int").alias("negative"),
+    )
+    daily = (
+        changes.unionByName(dated_calls, allowMissingColumns=True)
+        .dropna(subset=["member_id", "day"])
+        .groupBy("member_id", "day", "change_reason")
+        .agg(*[F.sum(name).alias(name) for name in ("changes", "calls", "negative")])
+    )
+    calendar = Window.partitionBy("member_id").orderBy(F.unix_date("day"))
+    sides = {"before": calendar.rangeBetween(-days, -1), "after": calendar.rangeBetween(0, days - 1)}
+    nearby = {
+        f"{measure}_{side}": F.sum(measure).over(window) * F.col("changes")
+        for side, window in sides.items()
+        for measure in ("calls", "negative")
+    }
+    totals = (
+        daily.withColumns(nearby)
+        .where(F.isnotnull("changes"))
+        .groupBy("change_reason")
+        .agg(F.sum("changes").alias("plan_changes"), *[sum_or_zero(name).alias(name) for name in nearby])
+    )
+    return totals.select(
+        "change_reason",
+        "plan_changes",
+        "calls_before",
+        "calls_after",
+        pct("negative_before", "calls_before").alias("negative_pct_before"),
+        pct("negative_after", "calls_after").alias("negative_pct_after"),
+        pct(F.col("calls_after") - F.col("calls_before"), "calls_before").alias("call_change_pct"),
+    )
+
+
+def _flag_correlation(x: Column, y: Column) -> Column:
+    """Pearson's correlation of two booleans from exact counts; null if either is constant."""
+    n, x_ones, y_ones, both = (F.count_if(flag).cast("double") for flag in (F.lit(True), x, y, x & y))
+    spread = F.sqrt(x_ones * (n - x_ones) * y_ones * (n - y_ones))
+    return settled(F.try_divide(n * both - x_ones * y_ones, spread))
+
+
+def experience_correlations(calls: DataFrame) -> DataFrame:
+    """Per topic, whether transfers and unresolved calls go together with repeats and negative sentiment."""
+    causes = {"transfer": F.col("transferred"), "unresolved": ~F.col("resolved")}
+    effects = {"repeat": F.col("is_repeat_call"), "negative": is_negative_call()}
+    correlations = [
+        _flag_correlation(causes[cause], effects[effect]).alias(f"{cause}_{effect}_corr")
+        for cause in causes
+        for effect in effects
+    ]
+    complete = calls.dropna(subset=["transferred", "resolved", "is_repeat_call", "sentiment_clean"])
+    return complete.groupBy("call_topic").agg(F.count("*").alias("call_count"), *correlations)
+
+
+def compare_arms(participants: DataFrame, outcome: str) -> DataFrame:
+    """The rate of a boolean ``outcome`` per experiment and arm, with a two-proportion z-test against control."""
+    arms = participants.groupBy("experiment", "arm").agg(
+        F.count("*").alias("participants"), F.count_if(outcome).alias("hits")
+    )
+    is_control = F.col("arm") == CONTROL_ARM
+
+    def of_control(column: str) -> Column:
+        value = F.max(F.when(is_control, F.col(column))).over(Window.partitionBy("experiment"))
+        return F.when(~is_control, value)
+
+    size, hits = F.col("participants"), F.col("hits")
+    control_size, control_hits = of_control("participants"), of_control("hits")
+    rate, control_rate = hits / size, control_hits / control_size
+    pooled = (hits + control_hits) / (size + control_size)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / control_size))
+    tested = arms.withColumns(
+        {
+            "rate": rate,
+            "lift_pct": 100 * (F.try_divide(rate, control_rate) - 1),
+            "z_score": F.try_divide(rate - control_rate, error),
+        }
+    )
+    return tested.withColumn("is_significant", F.abs("z_score") > Z_AT_95_PERCENT)
+
+
+def experiment_readout(
+    assignments: DataFrame, calls: DataFrame, within: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Per arm of each service trial, the share of members who called after their first assignment."""
+    earliest_first = Window.partitionBy("experiment", "member_id").orderBy("assigned_at", "assignment_id")
+    enrolled = (
+        assignments.dropna(subset=["member_id", "arm"])
+        .withColumn("nth", F.row_number().over(earliest_first))
+        .where(F.col("nth") == 1)
+    )
+    near = Proximity("member_id", "assignment_id", "assigned_at", "call_timestamp", within)
+    return compare_arms(flag_followed(enrolled, calls, near), "followed").withColumnsRenamed(
+        {"participants": "member_count", "hits": "callers", "rate": "call_rate"}
+    )
