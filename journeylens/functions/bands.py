@@ -1,20 +1,19 @@
 """Labelled ranges that turn a number into a category or a traffic-light status."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from operator import eq, ge, gt, le, lt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import settled
+from journeylens.functions.numbers import SETTLED_DECIMALS
 
 
 @dataclass(frozen=True)
 class Bands:
-    """Limits that are tried in order with ``test``; the first one that holds gives the label."""
+    """Limits that are tried in order with the SQL ``comparison``; the first that holds gives the label."""
 
-    test: Callable[[Column, float], Column]
+    comparison: str
     steps: Mapping[float, str]
     otherwise: str
 
@@ -22,46 +21,45 @@ class Bands:
     def labels(self) -> list[str]:
         return [*self.steps.values(), self.otherwise]
 
-    def of(self, value: Column | str, null_label: str | None = None) -> Column:
-        """The label of ``value``. A null gets the last label unless ``null_label`` names another."""
-        value = F.col(value) if isinstance(value, str) else value
-        label = F.when(value.isNull(), null_label or self.otherwise)
-        for limit, name in self.steps.items():
-            label = label.when(self.test(value, limit), name)
-        return label.otherwise(self.otherwise)
+    def of(self, value: str, null_label: str | None = None) -> Column:
+        """The label of the SQL expression ``value``. Null gets the last label, or ``null_label`` if given."""
+        cases = [f"WHEN {value} {self.comparison} {limit} THEN {label!r}" for limit, label in self.steps.items()]
+        if null_label is not None:
+            cases.append(f"WHEN {value} IS NULL THEN {null_label!r}")
+        return F.expr(f"CASE {' '.join(cases)} ELSE {self.otherwise!r} END")
 
 
 # Reporting categories of the clean tables.
-TENURE = Bands(lt, {6: "0-6 months", 12: "6-12 months", 24: "1-2 years", 36: "2-3 years"}, "3+ years")
-AGE = Bands(lt, {65: "Under 65", 75: "65-74", 85: "75-84"}, "85+")
+TENURE = Bands("<", {6: "0-6 months", 12: "6-12 months", 24: "1-2 years", 36: "2-3 years"}, "3+ years")
+AGE = Bands("<", {65: "Under 65", 75: "65-74", 85: "75-84"}, "85+")
 CLAIM_AMOUNT = Bands(
-    lt, {100: "Low (<$100)", 1000: "Medium ($100-$1K)", 10000: "High ($1K-$10K)"}, "Very High (>$10K)"
+    "<", {100: "Low (<$100)", 1000: "Medium ($100-$1K)", 10000: "High ($1K-$10K)"}, "Very High (>$10K)"
 )
 SESSION_LENGTH = Bands(
-    lt, {60: "Quick (<1 min)", 300: "Normal (1-5 min)", 600: "Long (5-10 min)"}, "Very Long (>10 min)"
+    "<", {60: "Quick (<1 min)", 300: "Normal (1-5 min)", 600: "Long (5-10 min)"}, "Very Long (>10 min)"
 )
 HANDLE_TIME = Bands(
-    lt, {5: "Quick (<5 min)", 10: "Normal (5-10 min)", 20: "Long (10-20 min)"}, "Very Long (>20 min)"
+    "<", {5: "Quick (<5 min)", 10: "Normal (5-10 min)", 20: "Long (10-20 min)"}, "Very Long (>20 min)"
 )
-LOYALTY = Bands(ge, {9: "Promoter", 7: "Passive"}, "Detractor")
-SATISFACTION = Bands(ge, {4: "Satisfied", 3: "Neutral"}, "Dissatisfied")
-EFFORT = Bands(le, {2: "Low Effort", 4: "Medium Effort"}, "High Effort")
-COPAY = Bands(lt, {10: "Low (<$10)", 25: "Medium ($10-$25)", 50: "High ($25-$50)"}, "Very High (>$50)")
-SUPPLY = Bands(eq, {30: "30-day", 60: "60-day", 90: "90-day"}, "Other")
+LOYALTY = Bands(">=", {9: "Promoter", 7: "Passive"}, "Detractor")
+SATISFACTION = Bands(">=", {4: "Satisfied", 3: "Neutral"}, "Dissatisfied")
+EFFORT = Bands("<=", {2: "Low Effort", 4: "Medium Effort"}, "High Effort")
+COPAY = Bands("<", {10: "Low (<$10)", 25: "Medium ($10-$25)", 50: "High ($25-$50)"}, "Very High (>$50)")
+SUPPLY = Bands("=", {30: "30-day", 60: "60-day", 90: "90-day"}, "Other")
 ZERO_PREMIUM = "Zero Premium"
-PAID_PREMIUM = Bands(lt, {100: "Low (<$100)", 200: "Medium ($100-$200)"}, "High (>$200)")
+PAID_PREMIUM = Bands("<", {100: "Low (<$100)", 200: "Medium ($100-$200)"}, "High (>$200)")
 
 # Alert and watch limits of the daily indicators.
 STATUS_LIMITS = {
-    "repeat_call_pct": Bands(gt, {25: "ALERT", 20: "WATCH"}, "GOOD"),
-    "negative_emotion_pct": Bands(gt, {35: "ALERT", 25: "WATCH"}, "GOOD"),
-    "digital_success_rate": Bands(lt, {70: "ALERT", 80: "WATCH"}, "GOOD"),
-    "avg_handle_time": Bands(gt, {15: "ALERT", 12: "WATCH"}, "GOOD"),
-    "digital_leakage_rate": Bands(gt, {45: "ALERT", 35: "WATCH"}, "GOOD"),
-    "cost_trend_pct": Bands(gt, {10: "ALERT"}, "GOOD"),
+    "repeat_call_pct": Bands(">", {25: "ALERT", 20: "WATCH"}, "GOOD"),
+    "negative_emotion_pct": Bands(">", {35: "ALERT", 25: "WATCH"}, "GOOD"),
+    "digital_success_rate": Bands("<", {70: "ALERT", 80: "WATCH"}, "GOOD"),
+    "avg_handle_time": Bands(">", {15: "ALERT", 12: "WATCH"}, "GOOD"),
+    "digital_leakage_rate": Bands(">", {45: "ALERT", 35: "WATCH"}, "GOOD"),
+    "cost_trend_pct": Bands(">", {10: "ALERT"}, "GOOD"),
 }
 
 
 def status(metric: str) -> Column:
     """ALERT, WATCH or GOOD for the indicator column of that name; null where it has no value."""
-    return F.when(F.col(metric).isNotNull(), STATUS_LIMITS[metric].of(settled(metric)))
+    return F.when(F.isnotnull(metric), STATUS_LIMITS[metric].of(f"round({metric}, {SETTLED_DECIMALS})"))

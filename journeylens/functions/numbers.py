@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SETTLED_DECIMALS = 6
+
 
 def pct(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is zero or null."""
@@ -15,7 +17,7 @@ def settled(value: Column | str) -> Column:
     Sums of doubles depend on the order in which partitions arrive. Rounding that noise away before a
     comparison, a ranking or a display keeps results the same from run to run.
     """
-    return F.round(value, 6)
+    return F.round(value, SETTLED_DECIMALS)
 
 
 def one_decimal(value: Column | str) -> Column:

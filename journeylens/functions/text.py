@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:['’-][\p{L}\p{M}\p{N}]+){0,4}|\p{So}"
 
 
+def quoted(identifier: str) -> str:
+    """A name as it must be written in SQL text."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def normalize_label(label: Column | str) -> Column:
     """``label`` in lower case without outer spaces. Tabs and no-break spaces stay."""
     return F.lower(F.trim(label))

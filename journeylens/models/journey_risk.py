@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import sum_or_zero
-from journeylens.operators.intervals import Proximity, next_within
+from journeylens.functions.text import normalize_label
+from journeylens.functions.time import micros
 from journeylens.operators.joins import look_up
+from journeylens.operators.ordering import Ordering
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.frames import materialize, small_frame
 
@@ -25,24 +27,28 @@ _RESULT_SCHEMA = (
 )
 
 
-def count_moves(digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How many ``moves`` lead from each ``state`` to a ``target`` state, ``to_call``, or to neither."""
-    steps = digital.select(
-        "member_id",
-        F.col("interaction_timestamp").alias("at"),
-        F.lit(True).alias("is_online"),
-        F.col("interaction_id").alias("id"),
-        F.struct("interaction_type", "outcome_clean").alias("state"),
+def count_moves(events: DataFrame, ordering: Ordering, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many ``moves`` lead from each ``state`` to a ``target`` state, ``to_call``, or to neither.
+
+    ``events`` is the log of online attempts and calls, each once, and ``ordering`` its journey ordering.
+    """
+    state = F.struct(
+        F.col("event_subtype").alias("interaction_type"), normalize_label("event_outcome").alias("outcome_clean")
+    )
+    steps = events.dropna(subset=["member_id", "event_timestamp"]).withColumn(
+        "state", F.when(F.col("event_type") == "digital", state)
     )
-    phoned = calls.select("member_id", F.col("call_timestamp").alias("at"), F.lit(False).alias("is_online"))
-    events = steps.unionByName(phoned, allowMissingColumns=True)
-    near = Proximity("member_id", "id", "at", "at", rules.leakage_window)
-    return (
-        next_within(events, near, ["is_online", "id", "state"])
-        .where("is_online")
-        .groupBy("state", F.col("next.state").alias("target"), F.col("next.is_online").eqNullSafe(False).alias("to_call"))
-        .agg(F.count("*").alias("moves"))
+    pause = F.unix_micros("event_timestamp") - F.unix_micros("previous_event_timestamp")
+    origin = F.when(pause <= micros(rules.leakage_window), F.col("previous_state"))
+    arrivals = ordering.scan(steps, previous=["event_timestamp", "state"]).groupBy(origin.alias("origin"), "state")
+
+    # Every visit starts out as an exit, and every move onward takes one exit of its origin back.
+    entries = arrivals.count().selectExpr(
+        """stack(3, origin, state, state IS NULL, count,
+                    state, NULL, false, count,
+                    origin, NULL, false, -count) AS (state, target, to_call, moves)"""
     )
+    return entries.dropna(subset="state").groupBy("state", "target", "to_call").agg(F.sum("moves").alias("moves"))
 
 
 def call_probabilities(moves: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:

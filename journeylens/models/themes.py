@@ -5,6 +5,8 @@ they mostly occur together. No list of topics is given, so a new problem surface
 words for it.
 """
 
+from datetime import timedelta
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ MIN_COHESION = 0.3
 # A theme is reported if its loyalty or effort differs from other comments by this many standard errors.
 MIN_Z_SCORE = 2
 
+_SCORES = ("nps", "effort")
+
 
 def _content_words(sentences: DataFrame) -> DataFrame:
     """Each content word of each distinct sentence, with the one before it and the stop words in between."""
@@ -80,5 +84,96 @@ def sentence_phrases(sentences: DataFrame, min_mentions: int) -> DataFrame:
     return phrases.select("sentence_id", "theme", subject.alias("subject")).distinct()
 
 
+def _mentions(comments: DataFrame, min_mentions: int) -> DataFrame:
+    """One row per comment and theme in it, with the ``subject`` of the sentence that raised the theme."""
+    sentences = F.array_distinct(F.transform(F.split(fold_case("feedback_text"), SENTENCE_END), lambda text: F.trim(text)))
+    said = comments.withColumn("sentence", F.explode(sentences)).withColumn("sentence_id", F.xxhash64("sentence"))
+    distinct = said.groupBy("sentence_id", "sentence").agg(F.count("*").alias("uses"))
+    found = look_up(said, sentence_phrases(distinct, min_mentions), "sentence_id", "inner")
+    subject = F.min(F.nullif("subject", "theme")).alias("subject")
+    return found.groupBy("theme", *comments.drop("feedback_text").columns).agg(subject)
+
+
+def _totals() -> dict[str, Column]:
+    """Additive totals of a set of comments."""
+    return {
+        "comments": F.count("*"),
+        "recent": F.count_if("is_recent"),
+        "prior": F.count_if("is_prior"),
+        "detractors": F.count_if(F.col("nps") <= HIGHEST_DETRACTOR_SCORE),
+        **{f"{score}_answers": F.count(score) for score in _SCORES},
+        **{f"{score}_sum": F.sum(score) for score in _SCORES},
+    }
+
+
+def _against_other_comments(score: str) -> dict[str, Column]:
+    """A theme's mean ``score``, its gap to all other comments, and that gap in standard errors."""
+    answers, total = F.col(f"{score}_answers"), F.col(f"{score}_sum")
+    other_answers = F.col(f"overall.{score}_answers") - answers
+    mean = F.try_divide(total, answers)
+    gap = mean - F.try_divide(F.col(f"overall.{score}_sum") - total, other_answers)
+    error = F.col(f"overall.{score}_stddev") * F.sqrt(F.try_divide(answers + other_answers, 1.0 * answers * other_answers))
+    return {f"avg_{score}": mean, f"{score}_gap": gap, f"{score}_z": F.try_divide(gap, error)}
+
+
+def _headline() -> Column:
+    return F.concat_ws(
+        "",
+        F.format_string('"%s" comes up in %.1f%% of comments', "theme", "share_pct"),
+        F.concat(F.lit(', most often about "'), "often_about", F.lit('"')),
+        F.when(F.isnotnull("nps_gap"), F.format_string("; loyalty is %+.1f points against the rest", "nps_gap")),
+        F.when(F.isnotnull("effort_gap"), F.format_string("; effort is %+.1f", "effort_gap")),
+        F.lit("."),
+    )
+
+
 def feedback_themes(surveys: DataFrame, period: Period, min_mentions: int = 5, top: int = 25) -> DataFrame:
-    raise NotImplementedError
+    """The ``top`` themes whose comments have clearly lower loyalty or higher effort, most harmful first.
+
+    Harm is the loyalty gap times the number of comments. ``nps_shift`` and ``effort_shift`` are how far the
+    theme's rise or fall moved the mean score from the period before to ``period``.
+    """
+    day, length = F.col("survey_date"), timedelta(days=period.lookback_days + 1)
+    comments = materialize(
+        surveys.where(F.trim("feedback_text") != "").select(
+            "survey_id",
+            "feedback_text",
+            *[valid_score(f"{score}_score").alias(score) for score in _SCORES],
+            period.covers("survey_date").alias("is_recent"),
+            ((day >= period.since - length) & (day < period.since)).alias("is_prior"),
+        ),
+        "comments",
+    )
+    totals = [total.alias(name) for name, total in _totals().items()]
+    spreads = [F.stddev_pop(score).alias(f"{score}_stddev") for score in _SCORES]
+    named_subject = F.when(F.isnotnull("subject"), F.struct("comments", "subject"))
+    themes = (
+        _mentions(comments, min_mentions)
+        .groupBy("theme", "subject")
+        .agg(*totals)
+        .groupBy("theme")
+        .agg(F.max(named_subject)["subject"].alias("often_about"), *[F.sum(name).alias(name) for name in _totals()])
+        .where(F.col("comments") >= min_mentions)
+        .withColumn("overall", comments.agg(F.struct(*totals, *spreads)).scalar())
+        .withColumns(_against_other_comments("nps") | _against_other_comments("effort"))
+    )
+    most_harmful = (settled(F.col("nps_gap") * F.col("comments")).asc_nulls_last(), "theme")
+    recent_share, prior_share = pct("recent", "overall.recent"), pct("prior", "overall.prior")
+    return (
+        themes.where((F.col("nps_z") <= -MIN_Z_SCORE) | (F.col("effort_z") >= MIN_Z_SCORE))
+        .orderBy(*most_harmful)
+        .limit(top)
+        .select(
+            F.row_number().over(Window.orderBy(*most_harmful)).alias("theme_rank"),
+            "theme",
+            "often_about",
+            "comments",
+            pct("comments", "overall.comments").alias("share_pct"),
+            pct("detractors", "nps_answers").alias("detractor_pct"),
+            *[name for score in _SCORES for name in (f"avg_{score}", f"{score}_gap")],
+            recent_share.alias("recent_share_pct"),
+            prior_share.alias("prior_share_pct"),
+            *[((recent_share - prior_share) / 100 * F.col(f"{score}_gap")).alias(f"{score}_shift") for score in _SCORES],
+        )
+        .withColumn("headline", _headline())
+    )

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import is_true
 from journeylens.functions.time import bucket_start, micros
 
-_ENTERS, _ASKS, _EXPIRES = 1, 0, -1
+_IS_ROW = "_events = 0"
 
 
 @dataclass(frozen=True)
@@ -34,59 +34,47 @@ class Proximity:
     within: timedelta
 
     def bucketed_rows(self, rows: DataFrame) -> DataFrame:
-        can_match = F.col(self.key).isNotNull() & F.col(self.row_time).isNotNull()
+        can_match = F.isnotnull(self.key) & F.isnotnull(self.row_time)
         bucket = F.when(can_match, bucket_start(self.row_time, self.within))
-        return rows.withColumns(
-            {
-                "_key": F.when(can_match, F.col(self.key)),
-                "_bucket": bucket.otherwise(F.xxhash64(self.row_id)),
-            }
+        return rows.select(
+            "*",
+            F.when(can_match, F.col(self.key)).alias("_key"),
+            bucket.otherwise(F.xxhash64(self.row_id)).alias("_bucket"),
+            F.unix_micros(self.row_time).alias("_at"),
         )
 
-    def usable_events(self, events: DataFrame) -> DataFrame:
-        return events.where(F.col(self.key).isNotNull() & F.col(self.event_time).isNotNull())
+    def bucketed_events(self, events: DataFrame, neighbour: int, *payload: Column | str) -> DataFrame:
+        """Each event in its own bucket, and again in the next (``neighbour`` 1) or the previous one (-1)."""
+        own = bucket_start(self.event_time, self.within)
+        return events.where(F.isnotnull(self.key) & F.isnotnull(self.event_time)).select(
+            F.col(self.key).alias("_key"),
+            F.explode(F.array(own, own + neighbour * micros(self.within))).alias("_bucket"),
+            F.unix_micros(self.event_time).alias("_at"),
+            *payload,
+        )
 
 
-class _Sweep:
-    """Aggregates over the events that are in the window at each row of an interleaved frame."""
+def _interleave(rows: DataFrame, events: DataFrame, near: Proximity, *payload: Column | str) -> DataFrame:
+    """The rows and all events that can precede them in one frame; ``_events`` is 1 on the latter."""
+    asking = near.bucketed_rows(rows).withColumn("_events", F.lit(0))
+    earlier = near.bucketed_events(events, 1, F.lit(1).alias("_events"), *payload)
+    return asking.unionByName(earlier, allowMissingColumns=True)
 
-    def __init__(self, *partition: str):
-        step = F.col("_step")
-        self.asks, self.enters, self.expires = step == _ASKS, step == _ENTERS, step == _EXPIRES
-        # At equal times the asking row comes first: it misses an entering event and sees an expiring one.
-        in_time = Window.partitionBy("_key", "_bucket", *partition).orderBy("_at", F.abs(step))
-        self.so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        self.bucket = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def total(self, value: Column) -> Column:
-        """What the bucket inherited, plus what has entered so far, minus what has expired."""
-        inherited = F.sum(F.when(self.expires, value).otherwise(0)).over(self.bucket)
-        moved = F.sum(F.when(self.asks, 0).otherwise(value * F.col("_step"))).over(self.so_far)
-        return inherited + moved
+def _in_time(*also_by: str) -> WindowSpec:
+    return Window.partitionBy("_key", "_bucket", *also_by).orderBy("_at")
 
-    def latest(self, value: Column) -> Column:
-        """The greatest ``value``, a struct that starts with the event's time, among the earlier events."""
-        return F.coalesce(
-            F.max(F.when(self.enters, value)).over(self.so_far),
-            F.max(F.when(self.expires, value)).over(self.bucket),
-        )
 
+def _trailing_sum(value: Column | str, near: Proximity, in_time: WindowSpec) -> Column:
+    """The sum over the window before each row.
 
-def _interleave(rows: DataFrame, events: DataFrame, near: Proximity, *payload: Column) -> DataFrame:
-    """Rows and events in one frame. An event enters the window in its bucket and expires in the next."""
-    asking = near.bucketed_rows(rows).withColumns(
-        {"_at": F.unix_micros(near.row_time), "_step": F.lit(_ASKS)}
-    )
-    steps = near.usable_events(events).withColumn("_step", F.explode(F.lit([_ENTERS, _EXPIRES])))
-    shift = F.when(F.col("_step") == _EXPIRES, micros(near.within)).otherwise(0)
-    moves = steps.select(
-        F.col(near.key).alias("_key"),
-        (bucket_start(near.event_time, near.within) + shift).alias("_bucket"),
-        (F.unix_micros(near.event_time) + shift).alias("_at"),
-        "_step",
-        *payload,
-    )
-    return asking.unionByName(moves, allowMissingColumns=True)
+    Spark would add up a sliding frame anew for every row. Two running totals take one pass.
+    """
+
+    def up_to(offset: int) -> Column:
+        return F.coalesce(F.sum(value).over(in_time.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    return up_to(-1) - up_to(-1 - micros(near.within))
 
 
 def count_preceding(
@@ -96,12 +84,11 @@ def count_preceding(
 
     If both sides have the column ``alike``, ``preceding_alike`` counts the events that agree in it.
     """
-    sweep = _Sweep()
-    counts = {"preceding": sweep.total(F.lit(1))}
+    counts = {"preceding": _trailing_sum("_events", near, _in_time())}
     if alike:
-        counts["preceding_alike"] = _Sweep(alike).total(F.lit(1))
-    interleaved = _interleave(rows, events, near, *([F.col(alike)] if alike else []))
-    return interleaved.withColumns(counts).where(sweep.asks).select(*rows.columns, *counts)
+        counts["preceding_alike"] = _trailing_sum("_events", near, _in_time(alike))
+    interleaved = _interleave(rows, events, near, *filter(None, [alike]))
+    return interleaved.withColumns(counts).where(_IS_ROW).select(*rows.columns, *counts)
 
 
 def latest_preceding(
@@ -111,13 +98,15 @@ def latest_preceding(
 
     ``latest`` is a struct of the event's time and ``columns``, which also break ties; null without events.
     """
-    sweep = _Sweep()
-    event = F.struct(near.event_time, *columns).alias("_event")
-    counted = _interleave(rows, events, near, event).withColumns(
-        {"preceding": sweep.total(F.lit(1)), "latest": sweep.latest(F.col("_event"))}
+    in_time = _in_time()
+    counted = _interleave(rows, events, near, F.struct(near.event_time, *columns).alias("_event")).withColumns(
+        {
+            "preceding": _trailing_sum("_events", near, in_time),
+            "latest": F.max("_event").over(in_time.rangeBetween(Window.unboundedPreceding, -1)),
+        }
     )
     latest = F.when(F.col("preceding") > 0, F.col("latest"))
-    return counted.where(sweep.asks).select(*rows.columns, "preceding", latest.alias("latest"))
+    return counted.where(_IS_ROW).select(*rows.columns, "preceding", latest.alias("latest"))
 
 
 def count_preceding_by(rows: DataFrame, events: DataFrame, near: Proximity, label: str) -> DataFrame:
@@ -125,28 +114,31 @@ def count_preceding_by(rows: DataFrame, events: DataFrame, near: Proximity, labe
 
     ``preceding`` counts that label's events, and ``gap_seconds`` adds up how long before the row they
     happened. A row without events appears once, with a null label and zeros. Only the distinct labels
-    of one key and bucket are ever held together, never its events, and both sweeps share one shuffle.
+    of one key and bucket are ever held together, never its events, and both passes share one shuffle.
     """
+    in_time = _in_time()
+    bucket = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     event = (F.struct(label).alias("_label"), F.unix_seconds(near.event_time).alias("_second"))
-    overall = _Sweep()
     surveyed = _interleave(rows, events, near, *event).withColumns(
         {
-            "_any": overall.total(F.lit(1)) > 0,
-            "_labels": F.collect_set("_label").over(overall.bucket),
-            "_asked": F.max(overall.asks).over(overall.bucket),
+            "_any": _trailing_sum("_events", near, in_time) > 0,
+            "_labels": F.collect_set("_label").over(bucket),
+            "_has_rows": F.min("_events").over(bucket) == 0,
         }
     )
-    labels = F.when(~overall.asks, F.array("_label")).when(F.col("_any"), F.col("_labels"))
-    labelled = surveyed.where("_asked").withColumn("_label", F.explode_outer(labels))
+    labels = F.when(F.isnotnull("_label"), F.array("_label")).when(F.col("_any"), F.col("_labels"))
+    labelled = surveyed.where("_has_rows").withColumn("_label", F.explode_outer(labels))
 
     # Seconds are counted from the bucket's start, which keeps their sums far from overflow.
-    origin = F.when(F.col("_key").isNotNull(), F.floor(F.col("_bucket") / 1_000_000))
-    per_label = _Sweep("_label")
+    origin, per_label = F.floor(F.col("_bucket") / 1_000_000), _in_time("_label")
     counted = labelled.withColumns(
-        {"preceding": per_label.total(F.lit(1)), "_seconds": per_label.total(F.col("_second") - origin)}
+        {
+            "preceding": _trailing_sum("_events", near, per_label),
+            "_seconds": _trailing_sum(F.col("_second") - origin, near, per_label),
+        }
     )
     gap = F.col("preceding") * (F.unix_seconds(near.row_time) - origin) - F.col("_seconds")
-    return counted.where(overall.asks & ((F.col("preceding") > 0) | ~F.col("_any"))).select(
+    return counted.where(f"{_IS_ROW} AND (preceding > 0 OR NOT _any)").select(
         *rows.columns, f"_label.{label}", "preceding", F.coalesce(gap, F.lit(0)).alias("gap_seconds")
     )
 
@@ -157,37 +149,14 @@ def flag_followed(rows: DataFrame, events: DataFrame, near: Proximity) -> DataFr
     That is settled by the last event of the row's bucket and the first of the next, so the events are
     reduced to those two times before they are shuffled.
     """
-    width = micros(near.within)
-    event_at = F.unix_micros(near.event_time)
+    at, width = F.col("_at"), micros(near.within)
+    is_here = at < F.col("_bucket") + width
     edges = (
-        near.usable_events(events)
-        .withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(width))))
-        .groupBy(
-            F.col(near.key).alias("_key"),
-            (bucket_start(near.event_time, near.within) - F.col("_ahead")).alias("_bucket"),
-        )
-        .agg(
-            F.max(F.when(F.col("_ahead") == 0, event_at)).alias("_last_here"),
-            F.min(F.when(F.col("_ahead") > 0, event_at)).alias("_first_next"),
-        )
+        near.bucketed_events(events, -1)
+        .groupBy("_key", "_bucket")
+        .agg(F.max(F.when(is_here, at)).alias("_last_here"), F.min(F.when(~is_here, at)).alias("_first_next"))
     )
-    row_at = F.unix_micros(near.row_time)
-    followed = is_true((F.col("_last_here") > row_at) | (F.col("_first_next") <= row_at + width))
-    joined = near.bucketed_rows(rows).join(edges, ["_key", "_bucket"], "left")
+    followed = is_true((F.col("_last_here") > at) | (F.col("_first_next") <= at + width))
+    # There are about as many edges as events, which is far more than their file size suggests to Spark.
+    joined = near.bucketed_rows(rows).join(edges.hint("merge"), ["_key", "_bucket"], "left")
     return joined.select(*rows.columns, followed.alias("followed"))
-
-
-def next_within(events: DataFrame, near: Proximity, columns: Sequence[str]) -> DataFrame:
-    """Every event that has a key and a time, with its key's ``next`` event if that lies within the window.
-
-    Here equal times do count. ``next`` is a struct of the time and ``columns``, which also order events of
-    equal time. Each event is also offered to the bucket before its own, whose last event may need it.
-    """
-    width = micros(near.within)
-    placed = near.usable_events(events).withColumn("_behind", F.explode(F.array(F.lit(0), F.lit(width))))
-    bucket = bucket_start(near.event_time, near.within) - F.col("_behind")
-    in_order = Window.partitionBy(near.key, bucket).orderBy(near.event_time, *columns)
-    following = F.lead(F.struct(near.event_time, *columns)).over(in_order)
-    gap = F.unix_micros(F.col(f"next.{near.event_time}")) - F.unix_micros(near.event_time)
-    own = placed.withColumn("next", following).where(F.col("_behind") == 0)
-    return own.select(*events.columns, F.when(gap <= width, F.col("next")).alias("next"))

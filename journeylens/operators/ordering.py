@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from journeylens.operators.joins import null_safe_join
 
-SLICE_ROWS_SETTING = "spark.journeylens.sliceRows"
+# Groups are never cut into slices smaller than this, as one task sorts that many rows in no time.
+SLICE_ROWS_SETTING = "spark.journeylens.minSliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 
 # Slices grow with the data so that there are never more cuts than this. It bounds both broadcasts.
 MAX_CUTS = 8192
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -36,17 +37,22 @@ class Ordering:
     def balanced(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
         """An ordering whose big groups are cut at points sampled from ``like``.
 
-        ``like`` is counted and sampled right away, so it should be cheap to scan. It only has to resemble
-        the rows that will be ordered: a raw table serves for its deduplicated form.
+        A group is big if it exceeds half of one core's share of the rows. ``like`` is counted and sampled
+        right away, so it should be cheap to scan. It only has to resemble the rows that will be ordered: a
+        raw table serves for its deduplicated form.
         """
-        spark = like.sparkSession
+        spark, uncut = like.sparkSession, cls(keys, order)
         total = like.count()
-        least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if total < 2 * least_rows:
-            return cls(keys, order)
-        slice_rows = max(least_rows, 2 * total // MAX_CUTS)
+        slices = min(2 * spark.sparkContext.defaultParallelism, MAX_CUTS // 2)
+        slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total // slices)
+        if total < 2 * slice_rows:
+            return uncut
+
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = like.select(*keys, *order).sample(stride / slice_rows, seed=0)
+        # A look at the key columns alone usually shows that nothing needs cutting.
+        if keys and sample.groupBy(*keys).count().where(F.col("count") >= stride).isEmpty():
+            return uncut
         cuts = (
             sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_nth") % stride == 0)
@@ -56,7 +62,7 @@ class Ordering:
             .toArrow()
         )
         most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        return cls(keys, order, spark.createDataFrame(cuts), most_cuts) if most_cuts else cls(keys, order)
+        return cls(keys, order, spark.createDataFrame(cuts), most_cuts) if most_cuts else uncut
 
     def scan(
         self,

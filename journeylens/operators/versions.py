@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from journeylens.functions.text import quoted
 from journeylens.operators.joins import null_safe_join
 
 
@@ -14,9 +15,10 @@ def latest_per_key(versions: DataFrame, keys: Sequence[str], order: Sequence[str
     Spark plans a first-row filter as a group limit on both sides of the shuffle, so a key with millions
     of versions sends a single row from each map task. Null is a key like any other.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(column) for column in order])
-    ranked = versions.withColumn("_recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("_recency") == 1).drop("_recency")
+    per_key = ", ".join(map(quoted, keys))
+    newest_first = ", ".join(f"{quoted(column)} DESC" for column in order)
+    recency = f"row_number() OVER (PARTITION BY {per_key} ORDER BY {newest_first}) AS _recency"
+    return versions.selectExpr("*", recency).where("_recency = 1").drop("_recency")
 
 
 def upsert(

@@ -124,7 +124,7 @@ def journey_ordering(stored: Mapping[Feed, DataFrame]) -> Ordering:
         )
         for feed, records in stored.items()
     )
-    return Ordering.balanced(positions.where(F.col("member_id").isNotNull()), ["member_id"], EVENT_ORDER)
+    return Ordering.balanced(positions, ["member_id"], EVENT_ORDER)
 
 
 def member_journey_timeline(log: DataFrame, members: DataFrame, ordering: Ordering) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeylens.operators.joins import null_safe_join
+from journeylens.operators.ordering import Ordering
 from journeylens.plans import events, leakage, silver
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources import feeds
@@ -96,3 +97,7 @@ class Records:
             return self.attempts() if feed == DIGITAL else self.current(feed, _EVENT_COLUMNS_THROUGH[feed])
 
         return events.event_log({feed: records(feed) for feed in channels})
+
+    def journey_ordering(self, channels: Iterable[Feed] = events.EVENT_FEEDS) -> Ordering:
+        """The order of each member's events in ``channels``."""
+        return events.journey_ordering({feed: self.raw(feed) for feed in channels})

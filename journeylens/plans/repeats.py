@@ -108,7 +108,7 @@ def issue_chains(
     issues = assigned.groupBy("issue").agg(
         F.min("call_id").alias("issue_id"),
         F.count("*").alias("issue_calls"),
-        F.count_distinct("episode.call_topic").alias("issue_topics"),
+        F.array_size(F.collect_set("episode.call_topic")).cast("long").alias("issue_topics"),
         F.sum("estimated_call_cost").alias("issue_cost"),
     )
     return look_up(assigned.select("call_id", "member_id", "issue"), issues, "issue").drop("issue")

@@ -171,12 +171,10 @@ def clean_pharmacy(raw: DataFrame) -> DataFrame:
 
 def clean_enrollment(raw: DataFrame) -> DataFrame:
     """Each enrollment's current record, with its premium level and whether it is a change of plan."""
-    premium = F.col("premium_amount")
+    free = F.when(F.col("premium_amount") == 0, bands.ZERO_PREMIUM)
     return current_rows(raw, feeds.ENROLLMENT).withColumns(
         {
-            "premium_category": F.when(premium == 0, bands.ZERO_PREMIUM).otherwise(
-                bands.PAID_PREMIUM.of(premium)
-            ),
+            "premium_category": free.otherwise(bands.PAID_PREMIUM.of("premium_amount")),
             "is_plan_change": F.col("change_type") == "change",
             "enrollment_year_month": year_month("enrollment_date"),
         }

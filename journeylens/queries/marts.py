@@ -48,8 +48,7 @@ def member_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 def member_journey_timeline(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every known member's touchpoints in order, with the gaps between them."""
     records = Records.in_folder(spark, data_dir, rules)
-    ordering = events.journey_ordering({feed: records.raw(feed) for feed in events.EVENT_FEEDS})
-    return events.member_journey_timeline(records.event_log(), records.members(), ordering)
+    return events.member_journey_timeline(records.event_log(), records.members(), records.journey_ordering())
 
 
 def current_week_leakage(

@@ -63,9 +63,9 @@ def call_propensity(
 
 def journey_call_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each online step, the chance of ending in a call, directly or after any number of retries."""
-    records = Records.in_folder(spark, data_dir, rules)
-    calls = records.current(CALLS, through="call_timestamp")
-    return journey_risk.call_probabilities(journey_risk.count_moves(records.attempts(), calls, rules))
+    records, channels = Records.in_folder(spark, data_dir, rules), (DIGITAL, CALLS)
+    events, ordering = records.event_log(channels, calls_once=True), records.journey_ordering(channels)
+    return journey_risk.call_probabilities(journey_risk.count_moves(events, ordering, rules))
 
 
 def feedback_sentiment(

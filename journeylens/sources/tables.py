@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from journeylens.functions.text import quoted
 from journeylens.sources.files import Files, scratch_folder
 
 LAYER_NAMES = ("bronze", "silver", "gold", "reports")
@@ -120,7 +121,7 @@ class Layer:
     def sql_name(self, name: str | None = None) -> str:
         """The quoted SQL identifier of the namespace, or of an object in it."""
         parts = self.name.split(".") + ([name] if name else [])
-        return ".".join(map(_quoted, parts))
+        return ".".join(map(quoted, parts))
 
     def publish_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.sql_name()}")
@@ -129,8 +130,8 @@ class Layer:
     def publish(self, name: str) -> None:
         """Point the SQL name of a table at its latest version."""
         table = self.table(name)
-        columns = ", ".join(map(_quoted, table.read().columns))
-        scans = [f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in table.folders()]
+        columns = ", ".join(map(quoted, table.read().columns))
+        scans = [f"SELECT {columns} FROM parquet.{quoted(folder)}" for folder in table.folders()]
         self.publish_view(name, " UNION ALL ".join(scans))
 
 
@@ -155,7 +156,3 @@ class Warehouse:
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:
     """The table ``name`` in ``output_dir``, or in a new scratch folder if none is given."""
     return Table(spark, f"{output_dir or scratch_folder(spark, 'output')}/{name}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
