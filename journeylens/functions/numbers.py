@@ -1,5 +1,7 @@
 """Percentages, stable comparisons and display formats."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,9 @@ def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
 def is_true(condition: Column) -> Column:
     """``condition`` with unknown read as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def is_one_of(column: str, values: Collection) -> Column:
+    """As ``isin``, but a None among ``values`` matches null."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed

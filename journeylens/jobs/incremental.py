@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeylens.functions.numbers import is_one_of, is_true
 from journeylens.functions.time import bucket_start, micros
 from journeylens.jobs.steps import require_success, run_steps
 from journeylens.operators.joins import null_safe_join
@@ -27,7 +28,8 @@ class DailyMart:
     """A stored mart with a ``call_date`` column, and the current calls and interactions behind it.
 
     ``summarise`` turns the flagged calls and the online attempts of some days into those days' rows.
-    ``finish`` then sees the whole mart, for columns that depend on neighbouring days.
+    ``finish`` then sees the whole mart, for columns that depend on neighbouring days. Arrivals that grow
+    the records by more than the share ``rebuild_above``, as in a backfill, rebuild every day instead.
     """
 
     spark: SparkSession
@@ -36,84 +38,83 @@ class DailyMart:
     summarise: Callable[[DataFrame, DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] | None = None
     rules: Rules = DEFAULT_RULES
+    rebuild_above: float = 0.3
 
     @property
     def table(self) -> Table:
         return Table(self.spark, f"{self.folder}/{self.name}")
 
     def current(self, feed: Feed) -> KeyedTable:
-        table = Table(self.spark, f"{self.folder}/{feed.name}_current")
-        return KeyedTable(table, [feed.key], partial(silver.current_rows, feed=feed, through=KEPT_THROUGH[feed]))
+        latest = partial(silver.current_rows, feed=feed, through=KEPT_THROUGH[feed])
+        return KeyedTable(Table(self.spark, f"{self.folder}/{feed.name}_current"), [feed.key], latest)
 
     def apply(self, arrivals: Mapping[Feed, DataFrame]) -> list[date | None] | None:
-        """Take in new raw calls and interactions. Returns the recomputed days, or None for a first build.
+        """Take in new raw calls and interactions. Returns the recomputed days, or None if all were.
 
-        The mart is written before the current records. After a stop in between, the same arrivals still
-        find the versions that they replace, so applying them again, or twice, gives the same mart.
+        The mart notes which versions of the current records it reflects. If a run stopped between writing
+        the records and the mart, the two disagree, and the next run rebuilds every day.
         """
-        arrivals = {feed: arrivals[feed].select(*feed.raw_through(last)) for feed, last in KEPT_THROUGH.items()}
-        if not self.table.exists():
-            self._upsert(arrivals)
-            calls, attempts = self._described({feed: self.current(feed).read() for feed in arrivals})
-            self._store(self.summarise(flag_leakage(calls, attempts, self.rules), attempts))
-            return None
-
-        before = {feed: self.current(feed).read() for feed in arrivals}
-        days = self._affected_days(before, arrivals)
-        if days:
-            after = {feed: self.current(feed).merged(before[feed], arrivals[feed]) for feed in arrivals}
-            fresh = self._recompute(days, *self._described(after))
-            kept = self.table.read().where(~_is_one_of("call_date", days).eqNullSafe(True))
-            self._store(kept.select(*fresh.columns).unionByName(fresh))
-            self._upsert(arrivals)
+        mart, records = self.table, {feed: self.current(feed) for feed in KEPT_THROUGH}
+        arrivals = {feed: arrivals[feed].select(*feed.raw_through(KEPT_THROUGH[feed])) for feed in records}
+
+        def versions() -> dict[str, int]:
+            return {feed.name: stored.table.version for feed, stored in records.items()}
+
+        def size() -> int:
+            return sum(stored.table.size() for stored in records.values())
+
+        was_in_step, size_before = mart.notes() == versions(), size()
+        before = {feed: stored.read() for feed, stored in records.items() if was_in_step}
+        upserts = {feed.name: partial(stored.upsert, arrivals[feed]) for feed, stored in records.items()}
+        require_success(run_steps(self.spark, upserts))
+
+        calls = silver.with_sentiment_and_cost(records[CALLS].read(), self.rules)
+        attempts = silver.with_outcome(records[DIGITAL].read())
+        if was_in_step and size() <= (1 + self.rebuild_above) * size_before:
+            days = self._affected_days(before, arrivals)
+            fresh = self._recompute(days, calls, attempts)
+            kept = mart.read().where(~is_true(is_one_of("call_date", days)))
+            rows = kept.select(*fresh.columns).unionByName(fresh)
+        else:
+            days, rows = None, self.summarise(flag_leakage(calls, attempts, self.rules), attempts)
+        mart.replace(self.finish(rows) if self.finish else rows, notes=versions())
         return days
 
     def _affected_days(
         self, before: Mapping[Feed, DataFrame], arrivals: Mapping[Feed, DataFrame]
     ) -> list[date | None]:
-        """The dates of the arriving rows, of the versions they may replace, and of the calls near a failure
-        among either. There is at most one value for each date of the calendar, and null."""
-        touched = {
-            feed: null_safe_join(before[feed], rows.select(feed.key).distinct(), [feed.key], "left_semi")
-            .unionByName(rows)
-            for feed, rows in arrivals.items()
-        }
-        failures = silver.with_outcome(touched[DIGITAL]).where("is_failure")
+        """The dates of the arrivals and the versions they may replace, and of calls near their failures."""
+
+        def with_old_versions(feed: Feed) -> DataFrame:
+            ids = arrivals[feed].select(feed.key).distinct()
+            return null_safe_join(before[feed], ids, [feed.key], "left_semi").unionByName(arrivals[feed])
+
+        calls, attempts = with_old_versions(CALLS), with_old_versions(DIGITAL)
+        failures = silver.with_outcome(attempts).where("is_failure")
         reach = failures.select("member_id", self._buckets("interaction_timestamp", 0, 1)).distinct()
-        calls = before[CALLS].select("call_date", "member_id", self._buckets("call_timestamp", 0))
+        stored_calls = before[CALLS].select("call_date", "member_id", self._buckets("call_timestamp", 0))
         dates = (
-            calls.join(reach, ["member_id", "bucket"], "left_semi")
+            stored_calls.join(reach, ["member_id", "bucket"], "left_semi")
             .select("call_date")
-            .union(touched[CALLS].select("call_date"))
-            .union(touched[DIGITAL].select("interaction_date"))
+            .union(calls.select("call_date"))
+            .union(attempts.select("interaction_date"))
         )
         return [row.call_date for row in dates.distinct().collect()]
 
     def _recompute(self, days: Sequence[date | None], calls: DataFrame, attempts: DataFrame) -> DataFrame:
-        due = calls.where(_is_one_of("call_date", days))
-        flagged = flag_leakage(due, attempts, self.rules)
-        return self.summarise(flagged, attempts.where(_is_one_of("interaction_date", days)))
+        due = calls.where(is_one_of("call_date", days))
+        # The calendar bounds the number of time buckets, however many calls there are.
+        needed = F.broadcast(due.select(self._buckets("call_timestamp", -1, 0)).distinct())
+        nearby = attempts.select("*", self._buckets("interaction_timestamp", 0)).join(needed, "bucket", "left_semi")
+        return self.summarise(
+            flag_leakage(due, nearby, self.rules), attempts.where(is_one_of("interaction_date", days))
+        )
 
     def _buckets(self, instant: str, *offsets: int) -> Column:
         """One row for each of the leakage-window buckets at ``offsets`` from that of ``instant``."""
         window = self.rules.leakage_window
-        starts = [bucket_start(instant, window) + offset * micros(window) for offset in offsets]
-        return F.explode(F.array(*starts)).alias("bucket")
-
-    def _described(self, current: Mapping[Feed, DataFrame]) -> tuple[DataFrame, DataFrame]:
-        return silver.with_sentiment_and_cost(current[CALLS], self.rules), silver.with_outcome(current[DIGITAL])
-
-    def _store(self, rows: DataFrame) -> None:
-        self.table.replace(self.finish(rows) if self.finish else rows)
-
-    def _upsert(self, arrivals: Mapping[Feed, DataFrame]) -> None:
-        steps = {feed.name: partial(self.current(feed).upsert, rows) for feed, rows in arrivals.items()}
-        require_success(run_steps(self.spark, steps))
-
-
-def _is_one_of(column: str, days: Sequence[date | None]) -> Column:
-    listed = F.col(column).isin([day for day in days if day is not None])
-    return listed | F.col(column).isNull() if None in days else listed
+        own = bucket_start(instant, window)
+        return F.explode(F.array(*[own + offset * micros(window) for offset in offsets])).alias("bucket")
 
 
 def kpi_mart(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DailyMart:

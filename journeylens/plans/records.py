@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeylens.functions.numbers import is_one_of
 from journeylens.operators.joins import null_safe_join
 from journeylens.operators.ordering import Ordering
 from journeylens.plans import events, leakage, silver
@@ -57,8 +58,7 @@ class Records:
                 return self.raw(feed).where(is_member)
             if len(few) > MAX_LOOKUP_IDS:
                 return null_safe_join(self.raw(feed), ids[feed].distinct(), [feed.key], "left_semi")
-            is_listed = F.col(feed.key).isin([value for value in few if value is not None])
-            return self.raw(feed).where(is_listed | F.col(feed.key).isNull() if None in few else is_listed)
+            return self.raw(feed).where(is_one_of(feed.key, few))
 
         return replace(self, raw=versions)
 

@@ -40,8 +40,8 @@ def _replayed(
         feed: read_raw(spark, data_dir, feed).select(*dict.fromkeys([*names, LOADED_AT]))
         for feed, names in columns.items()
     }
-    for _ in inbox.replay(history, waves, then_end):
-        job.catch_up()
+    for wave in inbox.replay(history, waves, then_end):
+        job.catch_up(flush=then_end and wave == waves - 1)
     return job.read()
 
 

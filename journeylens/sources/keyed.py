@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from journeylens.operators.versions import upsert
 from journeylens.sources.tables import Table
 
-# Pending updates are folded into the table once they reach this share of its size, or this many writes.
-FOLD_AT_SHARE = 0.5
-FOLD_AT_WRITES = 24
+# A table up to this size is simply rewritten by every upsert.
+REWRITE_UP_TO_BYTES = 8 * 2**20
+
+# A larger one is rewritten once its pending updates outweigh it, or after this many of them.
+MAX_PENDING_WRITES = 24
 
 
 @dataclass(frozen=True)
@@ -25,22 +27,24 @@ class KeyedTable:
     table: Table
     keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
+    rewrite_up_to_bytes: int = REWRITE_UP_TO_BYTES
 
     def read(self) -> DataFrame:
         folders = self.table.folders()
         current = self.table.read(folders=folders[:1])
-        return self.merged(current, self.table.read(folders=folders[1:])) if folders[1:] else current
-
-    def merged(self, current: DataFrame, batch: DataFrame) -> DataFrame:
-        """What ``current`` becomes when ``batch`` is upserted; nothing is written."""
-        return upsert(current, batch, self.keys, self.resolve)
+        if len(folders) == 1:
+            return current
+        return upsert(current, self.table.read(folders=folders[1:]), self.keys, self.resolve)
 
     def upsert(self, batch: DataFrame) -> None:
-        folders = self.table.folders()
-        base, pending = folders[:1], folders[1:]
-        if len(pending) >= FOLD_AT_WRITES or self.table.size(pending) > FOLD_AT_SHARE * self.table.size(base):
+        table = self.table
+        if table.exists() and table.size() <= self.rewrite_up_to_bytes:
+            table.replace(self.resolve(table.read().unionByName(batch, allowMissingColumns=True)))
+            return
+        table.append(self.resolve(batch))
+        base, *pending = table.folders()
+        if len(pending) >= MAX_PENDING_WRITES or table.size(pending) > table.size([base]):
             self.fold()
-        self.table.append(self.resolve(batch))
 
     def fold(self) -> None:
         """Rewrite the table with its pending updates applied, so that its files hold each key once."""

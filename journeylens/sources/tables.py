@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,10 @@ class Table:
         """The folders that hold the table's rows, oldest first."""
         return self._record()["folders"] if self.exists() else []
 
+    def notes(self) -> dict[str, object]:
+        """What the writer of the latest version recorded with it."""
+        return self._record()["notes"] if self.exists() else {}
+
     def file_sizes(self) -> dict[str, list[int]]:
         """The sizes of the data files in each of the table's folders."""
         return {folder: self._files.data_file_sizes(folder) for folder in self.folders()}
@@ -67,12 +71,18 @@ class Table:
         schema = StructType.fromJson(record["schema"])
         return self.spark.read.schema(schema).parquet(*(folders or record["folders"])).select(*schema.names)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), keep: Sequence[str] = ()) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        keep: Sequence[str] = (),
+        notes: Mapping[str, object] | None = None,
+    ) -> None:
         """Make ``rows`` the table's data and schema, together with the existing folders named in ``keep``."""
         version = self.version + 1
         folder = f"{self.path}/rows-{version:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        self._commit(version, rows.schema, [*keep, folder])
+        self._commit(version, rows.schema, [*keep, folder], notes)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to an unpartitioned table, creating it on the first call."""
@@ -85,8 +95,10 @@ class Table:
         """Create the table from existing Parquet data without copying it. The data must stay as it is."""
         self._commit(1, StructType.fromDDL(schema), [Files(self.spark, path).qualified(path)])
 
-    def _commit(self, version: int, schema: StructType, folders: Sequence[str]) -> None:
-        record = {"schema": schema.jsonValue(), "folders": list(folders)}
+    def _commit(
+        self, version: int, schema: StructType, folders: Sequence[str], notes: Mapping | None = None
+    ) -> None:
+        record = {"schema": schema.jsonValue(), "folders": list(folders), "notes": dict(notes or {})}
         self._files.create_text(self._record_path(version), json.dumps(record))
 
     def _record(self, version: int | None = None) -> dict:

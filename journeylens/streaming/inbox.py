@@ -3,10 +3,12 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeylens.jobs.steps import require_success, run_steps
 from journeylens.sources.feeds import LOADED_AT, Feed
 from journeylens.sources.files import Files, scratch_folder
 from journeylens.sources.frames import union_all
@@ -52,10 +54,12 @@ class Inbox:
         wave_span = ((last or 0) - (first or 0)) // waves + 1
 
         staging = scratch_folder(self.spark, "replay")
-        for feed, rows in history.items():
-            wave_of_row = F.least(F.floor((loaded_at - (first or 0)) / wave_span), F.lit(waves - 1))
-            rows.withColumn("wave", wave_of_row).write.parquet(f"{staging}/{feed.name}", partitionBy="wave")
+        wave_of_row = F.least(F.floor((loaded_at - (first or 0)) / wave_span), F.lit(waves - 1))
 
+        def stage(feed: Feed) -> None:
+            history[feed].withColumn("wave", wave_of_row).write.parquet(f"{staging}/{feed.name}", partitionBy="wave")
+
+        require_success(run_steps(self.spark, {feed.name: partial(stage, feed) for feed in history}))
         files = Files(self.spark, staging)
         for wave in range(waves):
             for feed in history:

@@ -11,12 +11,11 @@ from journeylens.plans.journey_status import journey_signals, journey_status
 from journeylens.plans.marts import rank_opportunities
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, DIGITAL, PHARMACY, Feed
-from journeylens.sources.files import scratch_folder
 from journeylens.sources.keyed import KeyedTable
 from journeylens.sources.landing import watch_deliveries
 from journeylens.sources.tables import Table
 from journeylens.streaming import live
-from journeylens.streaming.inbox import Inbox
+from journeylens.streaming.inbox import HEARTBEAT, Inbox
 from journeylens.streaming.runner import StreamJob
 
 _BOARD_COLUMNS = (
@@ -72,15 +71,15 @@ def top_opportunities_job(inbox: Inbox, folder: str, rules: Rules = DEFAULT_RULE
     days, board = topic_mart(spark, folder, rules), Table(spark, f"{folder}/table")
 
     def tagged(feed: Feed) -> DataFrame:
-        rows = inbox.watch(feed).where(F.isnull(live.HEARTBEAT))
+        rows = inbox.watch(feed).where(F.isnull(HEARTBEAT))
         return rows.select(F.lit(feed.name).alias("feed"), *feed.raw_through(KEPT_THROUGH[feed]))
 
     def refresh(batch: DataFrame) -> None:
-        # The batch is read many times, so it is stored by feed first, which also tells Spark its size.
-        path = f"{scratch_folder(spark, 'batch')}/rows"
-        batch.write.parquet(path, partitionBy="feed")
-        arrived = spark.read.schema(batch.schema).parquet(path)
-        days.apply({feed: arrived.where(F.col("feed") == feed.name) for feed in KEPT_THROUGH})
+        batch.persist()
+        try:
+            days.apply({feed: batch.where(F.col("feed") == feed.name) for feed in KEPT_THROUGH})
+        finally:
+            batch.unpersist()
         board.replace(rank_opportunities(days.table.read(), rules, top).select(*_BOARD_COLUMNS))
 
     arrivals = tagged(CALLS).unionByName(tagged(DIGITAL), allowMissingColumns=True)

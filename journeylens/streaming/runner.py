@@ -7,27 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from journeylens.session import temporary_settings
+from journeylens.sources.files import Files
 from journeylens.sources.keyed import KeyedTable
 
 STATE_PARTITIONS_SETTING = "spark.journeylens.statePartitions"
 
-STATE_SETTINGS = {
+_STATE_SETTINGS = {
     # State lives on the executors' disks instead of their heaps, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The calls of a busy account are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted disk Hadoop keeps checksums of its own, and the default manager starts processes to rename.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query that resumes from its checkpoint, and the way to ``read`` what it has stored."""
+    """A streaming query that resumes from its checkpoint in ``folder``, and how to ``read`` what it stored."""
 
     spark: SparkSession
+    folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
@@ -35,32 +44,41 @@ class StreamJob:
     def appending(cls, rows: DataFrame, folder: str) -> "StreamJob":
         """Add each row to a Parquet table exactly once."""
         spark, table = rows.sparkSession, f"{folder}/table"
-        writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-        return cls(spark, writer, lambda: spark.read.schema(rows.schema.toDDL()).parquet(table))
+        writer = rows.writeStream.format("parquet").option("path", table)
+        return cls(spark, folder, writer, lambda: spark.read.schema(rows.schema.toDDL()).parquet(table))
 
     @classmethod
     def for_each_batch(
         cls, rows: DataFrame, folder: str, apply: Callable[[DataFrame], None], read: Callable[[], DataFrame]
     ) -> "StreamJob":
         """Hand every batch of new or changed rows to ``apply``, which must tolerate seeing one twice."""
-        writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-        return cls(rows.sparkSession, writer.foreachBatch(lambda batch, _: apply(batch)), read)
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+        return cls(rows.sparkSession, folder, writer, read)
 
     @classmethod
     def upserting(cls, rows: DataFrame, folder: str, table: KeyedTable) -> "StreamJob":
         return cls.for_each_batch(rows, folder, table.upsert, table.read)
 
-    def start(self, **trigger) -> StreamingQuery:
+    def start(self, flush: bool = True, **trigger) -> StreamingQuery:
         """Start the query, for example with ``processingTime="1 minute"``.
 
-        The first start fixes the number of state partitions, which adaptive execution cannot coalesce. It
-        is one per core unless ``spark.journeylens.statePartitions`` says otherwise.
+        With ``flush``, results that a moved watermark completes are written by an extra batch right away;
+        without it they wait for the next rows. The first start fixes the number of state partitions, which
+        adaptive execution cannot change: one per core, or ``spark.journeylens.statePartitions``.
         """
+        checkpoint = Files(self.spark, self.folder).qualified(f"{self.folder}/checkpoint")
         cores = str(self.spark.sparkContext.defaultParallelism)
-        partitions = {"spark.sql.shuffle.partitions": self.spark.conf.get(STATE_PARTITIONS_SETTING, cores)}
-        with temporary_settings(self.spark, STATE_SETTINGS | partitions):
-            return self.writer.trigger(**trigger).start()
+        settings = {
+            **_STATE_SETTINGS,
+            **(_MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {}),
+            "spark.sql.shuffle.partitions": self.spark.conf.get(STATE_PARTITIONS_SETTING, cores),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush),
+        }
+        with temporary_settings(self.spark, settings):
+            return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
-    def catch_up(self) -> None:
-        """Process everything that has landed so far, then stop."""
-        self.start(availableNow=True).awaitTermination()
+    def catch_up(self, flush: bool = True) -> StreamingQuery:
+        """Process everything that has landed so far, then stop. Returns the finished query."""
+        query = self.start(flush, availableNow=True)
+        query.awaitTermination()
+        return query
