@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import sum_or_zero
 from journeylens.jobs.maintenance import compact
 from journeylens.jobs.steps import Outcome, run_steps
+from journeylens.plans.quality import null_profile
 from journeylens.sources.feeds import FEEDS, LINEAGE, LOADED_AT, Feed
 from journeylens.sources.files import Files
 from journeylens.sources.landing import read_waiting
@@ -53,8 +53,8 @@ def _ingest(bronze: Layer, landing: str, feed: Feed, skip_loaded: bool) -> dict[
         waiting = waiting.join(table.read().select(*LINEAGE).distinct(), list(LINEAGE), "left_anti")
     table.append(waiting.select(*feed.raw_columns))
 
-    null_cells = sum(F.isnull(column).cast("long") for column in feed.raw_columns)
-    loaded = table.read(folders=table.folders()[-1:]).agg(F.count("*"), sum_or_zero(null_cells)).first()
+    profile = null_profile(table.read(folders=table.folders()[-1:])).collect()
+    loaded = (profile[0].total_records, sum(column.null_count for column in profile))
     compact(table, [LOADED_AT, feed.key])
     stored = table.read().agg(F.count("*"), F.count_distinct(LOADED_AT)).first()
     bronze.publish(feed.raw_table)

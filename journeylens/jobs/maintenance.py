@@ -4,9 +4,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from journeylens.operators.layout import TARGET_FILE_BYTES
+from journeylens.operators.layout import TARGET_FILE_BYTES, row_hash
+from journeylens.session import temporary_settings
 from journeylens.sources.tables import Table
 
 
@@ -24,7 +24,7 @@ def compact(table: Table, order: Sequence[str], target_bytes: int = TARGET_FILE_
     if len(loose) <= 1 and sum(loose) <= 2 * target_bytes:
         return
     rows = table.read(folders=list(misfits))
-    ranges = rows.repartitionByRange(math.ceil(sum(loose) / target_bytes), *order, F.xxhash64(*rows.columns))
+    ranges = rows.repartitionByRange(math.ceil(sum(loose) / target_bytes), *order, row_hash(rows))
     table.replace(ranges.sortWithinPartitions(*order), keep=fitting)
 
 
@@ -35,6 +35,8 @@ def _fit(sizes: Sequence[int], target_bytes: int) -> bool:
 def write_partitioned(rows: DataFrame, table: Table, columns: Sequence[str]) -> None:
     """Replace ``table`` with one folder per value of ``columns``.
 
-    Rebalancing gives a small folder a single file and shares a large one among several tasks.
+    Rebalancing gives a small folder a single file and shares a large one among several tasks. Creating the
+    files can outweigh filling them, so even a small table is spread over all cores.
     """
-    table.replace(rows.hint("rebalance", *columns), partition_by=columns)
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        table.replace(rows.hint("rebalance", *columns), partition_by=columns)

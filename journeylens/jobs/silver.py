@@ -1,10 +1,11 @@
 """Rebuild the clean (silver) tables from the raw ones."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.jobs.steps import Outcome, run_steps
@@ -12,7 +13,8 @@ from journeylens.operators.layout import cluster, file_count
 from journeylens.plans import silver
 from journeylens.plans.quality import null_profile
 from journeylens.rules import DEFAULT_RULES, Rules
-from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, ENROLLMENT, FEEDS, MEMBERS, PHARMACY, SURVEYS, Feed
+from journeylens.sources import feeds as all_feeds
+from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, FEEDS, MEMBERS, Feed
 from journeylens.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,37 +36,46 @@ def rebuild_clean_tables(
 
     Besides ``COUNTS``, an outcome holds ``nulls.<column>`` for every column that has nulls.
     """
-    spark, layer = warehouse.silver.spark, warehouse.silver
-    raw_tables = warehouse.bronze.require(feed.raw_table for feed in feeds)
-    stamp = F.lit(processed_at or datetime.now(UTC))
-    cleaners = {
+    warehouse.bronze.require(feed.raw_table for feed in feeds)
+    processed_at = processed_at or datetime.now(UTC)
+
+    # Writing and reporting are separate steps, so that no table waits for the report on another.
+    steps, needs = {}, {}
+    for feed in sorted(feeds, key=lambda feed: feed in DEPENDS_ON):
+        steps[feed.name] = partial(_write, warehouse, feed, rules, processed_at)
+        needs[feed.name] = [other.name for other in DEPENDS_ON.get(feed, ()) if other in feeds]
+        steps[feed.clean_table] = partial(_publish_and_profile, warehouse, feed)
+        needs[feed.clean_table] = [feed.name]
+    outcomes = {outcome.name: outcome for outcome in run_steps(warehouse.silver.spark, steps, needs)}
+    return [outcomes[feed.clean_table] for feed in feeds]
+
+
+def _cleaner(feed: Feed, rules: Rules) -> Callable[..., DataFrame]:
+    return {
         MEMBERS: silver.clean_members,
         CLAIMS: silver.clean_claims,
         CALLS: partial(silver.clean_calls, rules=rules),
         DIGITAL: silver.clean_digital,
-        SURVEYS: silver.clean_surveys,
-        PHARMACY: silver.clean_pharmacy,
-        ENROLLMENT: silver.clean_enrollment,
-    }
-
-    def rebuild(feed: Feed) -> dict[str, int]:
-        source, target = raw_tables[feed.raw_table], layer.table(feed.clean_table)
-        raw = source.read()
-        inputs = [layer.table(needed.clean_table).read() for needed in DEPENDS_ON.get(feed, ())]
-        coarse = "segment" if feed == MEMBERS else feed.date_column
-        clean = cluster(cleaners[feed](raw, *inputs), "member_id", coarse, file_count(spark, source.size()), raw)
-        target.replace(clean.withColumn(PROCESSED_AT, stamp))
-        layer.publish(feed.clean_table)
-
-        profile = null_profile(target.read()).collect()
-        nulls = {f"nulls.{row.column_name}": row.null_count for row in profile if row.null_count}
-        log.info("%s: %s", feed.clean_table, nulls)
-        counts = (raw.count(), profile[0].total_records, sum(nulls.values()))
-        return dict(zip(COUNTS, counts, strict=True)) | nulls
-
-    in_dependency_order = sorted(feeds, key=lambda feed: feed in DEPENDS_ON)
-    needs = {
-        feed.clean_table: [other.clean_table for other in others if other in feeds]
-        for feed, others in DEPENDS_ON.items()
-    }
-    return run_steps(spark, {feed.clean_table: partial(rebuild, feed) for feed in in_dependency_order}, needs)
+        all_feeds.SURVEYS: silver.clean_surveys,
+        all_feeds.PHARMACY: silver.clean_pharmacy,
+        all_feeds.ENROLLMENT: silver.clean_enrollment,
+    }[feed]
+
+
+def _write(warehouse: Warehouse, feed: Feed, rules: Rules, processed_at: datetime) -> None:
+    layer, source = warehouse.silver, warehouse.bronze.table(feed.raw_table)
+    raw = source.read()
+    inputs = [layer.table(needed.clean_table).read() for needed in DEPENDS_ON.get(feed, ())]
+    coarse = "segment" if feed == MEMBERS else feed.date_column
+    files = file_count(layer.spark, source.size())
+    clustered = cluster(_cleaner(feed, rules)(raw, *inputs), "member_id", coarse, files, like=raw)
+    layer.table(feed.clean_table).replace(clustered.withColumn(PROCESSED_AT, F.lit(processed_at)))
+
+
+def _publish_and_profile(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
+    warehouse.silver.publish(feed.clean_table)
+    profile = null_profile(warehouse.silver.table(feed.clean_table).read()).collect()
+    nulls = {f"nulls.{column.column_name}": column.null_count for column in profile if column.null_count}
+    log.info("%s: %s", feed.clean_table, nulls)
+    raw_rows = warehouse.bronze.table(feed.raw_table).read().count()
+    return dict(zip(COUNTS, (raw_rows, profile[0].total_records, sum(nulls.values())), strict=True)) | nulls

@@ -73,5 +73,5 @@ def call_propensity(
     described = materialize(with_member_attributes(failures, members, _MEMBER_INPUTS), "failures")
     examples = with_hashed_features(described, inputs)
     training, recent = examples.where(at < score_from - rules.leakage_window), examples.where(at >= score_from)
-    scored = predict_probability(training, recent, "led_to_call", "call_probability", ridge=0.01)
+    scored = predict_probability(training, recent, "led_to_call", "call_probability", penalty=10)
     return scored.select("interaction_id", "member_id", "interaction_type", "led_to_call", "call_probability")

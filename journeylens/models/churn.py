@@ -55,5 +55,5 @@ def churn_propensity(features: DataFrame, labels: DataFrame) -> DataFrame:
     }
     members = with_hashed_features(labelled, inputs)
     training = members.where(F.col("data_split") == "train")
-    scored = predict_probability(training, members, "churned", "churn_probability", ridge=0.01)
+    scored = predict_probability(training, members, "churned", "churn_probability", penalty=5)
     return scored.select("member_id", "data_split", "churned", "churn_probability")

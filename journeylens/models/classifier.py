@@ -23,16 +23,20 @@ def with_hashed_features(rows: DataFrame, inputs: dict[str, Column]) -> DataFram
 
 
 def predict_probability(
-    training: DataFrame, scored: DataFrame, label: str, name: str, ridge: float, max_iterations: int = 25
+    training: DataFrame, scored: DataFrame, label: str, name: str, penalty: float, max_iterations: int = 25
 ) -> DataFrame:
     """Fit the boolean ``label`` on the ``features`` of ``training`` and add its probability to ``scored``.
 
-    With nothing to learn from, every row gets one half.
+    The ridge ``penalty`` is weighed against the total loss, so it steadies a small fit and fades in a large
+    one. With nothing to learn from, every row gets one half.
     """
-    examples = training.select("features", F.col(label).cast("double").alias("label"))
-    if examples.isEmpty():
+    size = training.count()
+    if not size:
         return scored.drop("features").withColumn(name, F.lit(0.5))
-    model = LogisticRegression(family="binomial", regParam=ridge, maxIter=max_iterations, tol=1e-4).fit(examples)
+    learner = LogisticRegression(
+        family="binomial", regParam=penalty / size, standardization=False, maxIter=max_iterations, tol=1e-4
+    )
+    model = learner.fit(training.select("features", F.col(label).cast("double").alias("label")))
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(scored).select(*scored.drop("features").columns, probability.alias(name))
 

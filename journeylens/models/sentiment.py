@@ -2,48 +2,45 @@
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from journeylens.functions.scores import is_detractor
 from journeylens.functions.text import fold_case, words
 from journeylens.models.classifier import predict_probability
-from journeylens.plans.deliveries import SCORE_RANGES
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.frames import materialize
 
-HIGHEST_DETRACTOR_SCORE = 6
 _HASHED_TERMS = 2**16
 
 
-def valid_score(name: str) -> Column:
-    """A survey score, or null if it is off its scale."""
-    return F.when(F.col(name).between(*SCORE_RANGES[name]), F.col(name))
-
-
 def _with_term_features(comments: DataFrame) -> DataFrame:
-    """Which words and word pairs occur anywhere in the text. Pairs tell "not helpful" from "helpful"."""
+    """The words and word pairs of the whole text. Pairs tell "not helpful" from "helpful".
+
+    The counts are scaled to unit length, so that a long comment is not more extreme than a short one.
+    """
     tokenized = comments.withColumn("words", words(fold_case("feedback_text")))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(tokenized)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    return hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_TERMS)
+    counted = hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
 
 def feedback_sentiment(surveys: DataFrame, test_from: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score each comment from -1 (surely a detractor's) to 1, training on the surveys before ``test_from``."""
-    is_detractor = valid_score("nps_score") <= HIGHEST_DETRACTOR_SCORE
     split = (
-        F.when(is_detractor.isNull() | F.isnull("survey_date"), "unlabelled")
+        F.when(is_detractor().isNull() | F.isnull("survey_date"), "unlabelled")
         .when(F.col("survey_date") < test_from, "train")
         .otherwise("test")
     )
     labelled = surveys.dropna(subset=["survey_id", "feedback_text"]).select(
-        "survey_id", split.alias("data_split"), is_detractor.alias("is_detractor"), "feedback_text"
+        "survey_id", split.alias("data_split"), is_detractor().alias("is_detractor"), "feedback_text"
     )
     comments = _with_term_features(materialize(labelled, "comments"))
     training = comments.where(F.col("data_split") == "train")
     score = 1 - 2 * F.col("detractor_probability")
-    return predict_probability(training, comments, "is_detractor", "detractor_probability", ridge=0.1).select(
+    return predict_probability(training, comments, "is_detractor", "detractor_probability", penalty=1).select(
         "survey_id",
         "data_split",
         "is_detractor",

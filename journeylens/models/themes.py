@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import is_true, pct, settled
+from journeylens.functions.scores import HIGHEST_DETRACTOR_SCORE, valid_score
 from journeylens.functions.text import fold_case, words
-from journeylens.models.sentiment import HIGHEST_DETRACTOR_SCORE, valid_score
 from journeylens.operators.joins import look_up
 from journeylens.rules import Period
 from journeylens.sources.frames import materialize

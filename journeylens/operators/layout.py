@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeylens.functions.text import quoted
+
 TARGET_FILE_BYTES = 128 * 2**20
 
 _SMALLEST_FILE_BYTES = 4 * 2**20
@@ -18,20 +20,25 @@ def file_count(spark: SparkSession, size: int) -> int:
     return max(1, to_fill_cores, math.ceil(size / TARGET_FILE_BYTES))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A last range-partitioning key, which lets the rows of one hot value span several files."""
+    return F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
+
+
 def cluster(rows: DataFrame, fine: str, coarse: str, files: int, like: DataFrame | None = None) -> DataFrame:
     """Arrange ``rows`` in ``files`` equal partitions that each span little of both columns.
 
     The ``coarse`` column is cut into about sqrt(files) stripes of equal weight, sampled from ``like`` (a
     cheaper stand-in for ``rows``). A path winds through them, up the ``fine`` column in one stripe and down
     in the next, and range partitioning cuts that path into equal lengths. A lookup on either column then
-    touches about one file in sqrt(files). A hash of the row comes last, so a hot value can span files.
+    touches about one file in sqrt(files).
     """
     stripes = min(math.isqrt(files), _MAX_STRIPES)
     cuts = _quantiles(rows if like is None else like, coarse, stripes)
     stripe = sum((F.when(F.col(coarse) >= F.lit(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
     goes_up = F.col("_stripe") % 2 == 0
     path = ["_stripe", F.when(goes_up, F.col(fine)).asc(), F.when(~goes_up, F.col(fine)).desc(), coarse]
-    placed = rows.withColumn("_stripe", stripe).repartitionByRange(files, *path, F.xxhash64(*rows.columns))
+    placed = rows.withColumn("_stripe", stripe).repartitionByRange(files, *path, row_hash(rows))
     return placed.drop("_stripe").sortWithinPartitions(fine, coarse)
 
 

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.fields import parse_field, split_fields
+from journeylens.functions.scores import SCORE_RANGES
 from journeylens.sources.feeds import FEEDS, LOADED_AT, SOURCE_FILE, Feed
 from journeylens.sources.landing import is_data_line, is_header
 
-# The scales of the survey questions. Every other number just must not be negative.
-SCORE_RANGES = {"nps_score": (0, 10), "csat_score": (1, 5), "effort_score": (1, 7)}
-
 # Types from the narrowest to the widest, and the types that a value of each also fits.
 FITS = {
     "int": ("int", "bigint", "double"),
@@ -31,6 +29,7 @@ def _per_feed(value: Callable[[Feed], Column], feeds: Sequence[Feed] = FEEDS) ->
 
 
 def _field_violation(feed: Feed, position: int) -> Column:
+    """What is wrong with a field, if anything. Scores must be on their scale, other numbers not negative."""
     name = feed.columns[position]
     kind, text = feed.types[name], F.get("fields", position)
     if name == feed.key:

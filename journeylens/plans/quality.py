@@ -1,11 +1,12 @@
 """Data-quality reports on the raw tables, the clean tables and the marts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import pct, sum_or_zero
+from journeylens.functions.text import quoted
 from journeylens.operators.copies import COPIES, with_copies
 from journeylens.plans.silver import mark_member_exists
 from journeylens.sources.feeds import LOADED_AT, Feed
@@ -21,6 +22,13 @@ CALL_DEFAULTS = {
     "resolved": False,
 }
 
+# The columns in which each mart holds its calls, its leaked calls and the cost of all calls.
+MART_TOTALS = {
+    "executive_kpis": ("total_calls", "digital_leakage_calls", "estimated_daily_call_cost"),
+    "top_opportunities": ("call_volume", "avoidable_calls", "total_cost"),
+    "repeat_calls_analysis": ("total_calls", None, "total_cost"),
+    "digital_call_leakage": (None, "leakage_count", None),
+}
 COST_TOLERANCE = 1e-6
 
 
@@ -34,12 +42,10 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_profile(table: DataFrame) -> DataFrame:
     """The number and percentage of nulls in every column, from one scan."""
-    counts = table.agg(
-        F.count("*").alias("total_records"), *[F.count_if(F.isnull(name)).alias(name) for name in table.columns]
-    )
-    return counts.unpivot("total_records", table.columns, "column_name", "null_count").select(
-        "column_name", "null_count", "total_records", pct("null_count", "total_records").alias("null_pct")
-    )
+    null_counts = ", ".join(f"{name!r}, count(*) - count({quoted(name)})" for name in table.columns)
+    counted = table.selectExpr(f"map({null_counts}) AS nulls", "count(*) AS total_records")
+    listed = counted.select(F.explode("nulls").alias("column_name", "null_count"), "total_records")
+    return listed.withColumn("null_pct", pct("null_count", "total_records"))
 
 
 def columns_with_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -121,42 +127,30 @@ def fill_call_defaults(calls: DataFrame) -> DataFrame:
     return fill_nulls(calls.select(*kept), defaults)
 
 
+def _totals(source: str, table: DataFrame, columns: Sequence[str | None]) -> DataFrame:
+    sums = [F.lit(None) if column is None else sum_or_zero(column) for column in columns]
+    return table.agg(F.lit(source), *sums).toDF("source", "call_rows", "leakage_rows", "total_cost")
+
+
 def reconcile_layers(calls: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Whether each call mart adds up to the volume, leakage and cost of the clean ``calls``.
 
     A total that a mart does not hold is null and is not compared.
     """
-
-    def totals(
-        source: str, table: DataFrame, volume: Column | str | None, leaked: Column | str | None,
-        cost: Column | str | None,
-    ) -> DataFrame:
-        sums = {"call_rows": volume, "leakage_rows": leaked, "total_cost": cost}
-        return table.agg(
-            F.lit(source).alias("source"),
-            *[(F.lit(None) if value is None else sum_or_zero(value)).alias(name) for name, value in sums.items()],
-        )
-
-    mart_totals = {
-        "executive_kpis": ("total_calls", "digital_leakage_calls", "estimated_daily_call_cost"),
-        "top_opportunities": ("call_volume", "avoidable_calls", "total_cost"),
-        "repeat_calls_analysis": ("total_calls", None, "total_cost"),
-        "digital_call_leakage": (None, "leakage_count", None),
-    }
-    copies, clean = F.col(COPIES), "silver_call_center"
-    clean_totals = (copies, F.when(F.col("is_digital_leakage"), copies), copies * F.col("estimated_call_cost"))
-    sources = union_all(
-        [
-            totals(clean, with_copies(calls), *clean_totals),
-            *[totals(name, marts[name], *columns) for name, columns in mart_totals.items()],
-        ]
+    clean = "silver_call_center"
+    weighted = with_copies(calls).select(
+        COPIES,
+        F.when(F.col("is_digital_leakage"), F.col(COPIES)).alias("leaked"),
+        (F.col(COPIES) * F.col("estimated_call_cost")).alias("cost"),
     )
+    sources = [_totals(clean, weighted, weighted.columns)]
+    sources += [_totals(name, marts[name], columns) for name, columns in MART_TOTALS.items()]
 
     def agrees(name: str, tolerance: float = 0) -> Column:
         value = F.col(name)
         expected = F.max(F.when(F.col("source") == clean, value)).over(Window.partitionBy())
         return value.isNull() | (F.abs(value - expected) <= tolerance * F.abs(expected))
 
-    return sources.withColumn(
+    return union_all(sources).withColumn(
         "agrees", agrees("call_rows") & agrees("leakage_rows") & agrees("total_cost", COST_TOLERANCE)
     )

@@ -68,9 +68,9 @@ class Records:
     def members(self) -> DataFrame:
         return silver.clean_members(self.raw(MEMBERS))
 
-    def attempts(self) -> DataFrame:
+    def attempts(self, through: str = "outcome") -> DataFrame:
         """The current online interactions: who tried what, when, and whether it failed."""
-        return silver.with_outcome(self.current(DIGITAL, through="outcome"))
+        return silver.with_outcome(self.current(DIGITAL, through))
 
     def calls(self, where: Column | None = None) -> DataFrame:
         """The current calls that meet ``where``, each once, with their sentiment and cost."""

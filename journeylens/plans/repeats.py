@@ -27,8 +27,8 @@ def thread_ordering(stored_calls: DataFrame) -> Ordering:
     return Ordering.balanced(_threaded(stored_calls), _THREAD, _CALL_ORDER)
 
 
-def _with_previous_call(calls: DataFrame, ordering: Ordering, rules: Rules) -> DataFrame:
-    scanned = ordering.scan(_threaded(calls), totals={"calls_before": F.lit(1)}, previous=_CALL_ORDER)
+def _with_previous_call(calls: DataFrame, ordering: Ordering, rules: Rules, *also: str) -> DataFrame:
+    scanned = ordering.scan(_threaded(calls), totals={"calls_before": F.lit(1)}, previous=[*_CALL_ORDER, *also])
     gap = seconds_between("previous_call_timestamp", "call_timestamp")
     return scanned.withColumns(
         {
@@ -53,6 +53,21 @@ def detect_repeat_calls(calls: DataFrame, ordering: Ordering, rules: Rules = DEF
     )
 
 
+def reopened_calls(calls: DataFrame, ordering: Ordering, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per topic, the calls that should have been one and done: marked resolved, yet followed by a repeat."""
+    reopens = F.col("is_detected_repeat") & F.col("previous_resolved")
+    return (
+        _with_previous_call(calls, ordering, rules, "resolved")
+        .groupBy("call_topic")
+        .agg(
+            F.count_if("resolved").alias("resolved_calls"),
+            F.count_if(reopens).alias("reopened_calls"),
+            pct(F.count_if(reopens), F.count_if("resolved")).alias("reopened_pct"),
+            sum_or_zero("estimated_call_cost", reopens).alias("follow_up_cost"),
+        )
+    )
+
+
 def repeat_pockets(calls: DataFrame, min_calls: int = 10) -> DataFrame:
     """The topic, plan and segment cells whose repeat rate is above that of all calls."""
     cells = calls.groupBy("call_topic", "plan_type", "segment").agg(

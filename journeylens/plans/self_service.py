@@ -1,11 +1,13 @@
 """How well the portal keeps members off the phone, and for whom it fails."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import dollars, pct, settled, sum_or_zero
+from journeylens.functions.time import utc_hour
 from journeylens.operators.intervals import count_preceding
 from journeylens.plans import leakage
 from journeylens.plans.reports import NEW_MEMBERS, TENURED_MEMBERS
@@ -153,3 +155,50 @@ def insight_briefing(
         dollars(F.abs("incremental_call_cost")),
     )
     return groups.where(F.col("increase_pct") > min_increase_pct).withColumn("briefing", sentence)
+
+
+def failure_reason_costs(
+    digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, top: int = 20
+) -> DataFrame:
+    """The errors worth fixing first: each journey's failure reasons by the cost of the calls credited to them."""
+    defect = ["interaction_type", "failure_reason"]
+    credited = leakage.latest_failure(calls, digital, defect, rules).dropna(subset="latest")
+    costs = credited.select("latest.*", "estimated_call_cost", F.lit(False).alias("is_failure"))
+    failures, leaked = F.count_if("is_failure"), F.count_if(~F.col("is_failure"))
+    return (
+        digital.where("is_failure")
+        .unionByName(costs, allowMissingColumns=True)
+        .groupBy(*defect)
+        .agg(
+            failures.alias("failures"),
+            leaked.alias("leaked_calls"),
+            sum_or_zero("estimated_call_cost").alias("call_cost"),
+            (sum_or_zero("estimated_call_cost") / failures).alias("cost_per_failure"),
+        )
+        .orderBy(settled("call_cost").desc(), *defect)
+        .limit(top)
+    )
+
+
+def time_to_call(credited_calls: DataFrame, hours: Sequence[int] = (1, 2, 6, 12)) -> DataFrame:
+    """Per failed journey, how soon the call comes: the time that is left to step in. Takes ``last_touch``."""
+    minutes = F.col("minutes_since_failure")
+    shares = [pct(F.count_if(minutes <= 60 * limit), F.count("*")).alias(f"within_{limit}h_pct") for limit in hours]
+    return (
+        credited_calls.where("is_digital_leakage")
+        .groupBy("failed_interaction_type")
+        .agg(F.count("*").alias("leaked_calls"), F.avg(minutes).alias("avg_minutes"), *shares)
+    )
+
+
+def call_load_by_hour(flagged_calls: DataFrame) -> DataFrame:
+    """Agent time per weekday (Sunday is 1) and UTC hour, and how much of it online fixes could free."""
+    leaked, minutes = F.col("is_digital_leakage"), "handle_time_minutes"
+    return flagged_calls.groupBy(
+        F.dayofweek("call_date").alias("call_day_of_week"), utc_hour("call_timestamp").alias("call_hour")
+    ).agg(
+        F.count("*").alias("total_calls"),
+        F.count_if(leaked).alias("leaked_calls"),
+        (sum_or_zero(minutes) / 60).alias("agent_hours"),
+        (sum_or_zero(minutes, leaked) / 60).alias("avoidable_agent_hours"),
+    )

@@ -57,6 +57,14 @@ def segment_health(
     return reports.segment_health(cells, period)
 
 
+def weighted_segment_health(
+    spark: SparkSession, data_dir: str, period: Period = YEAR_END, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The heat map with rates over all of a group's calls, so that quiet days do not count like busy ones."""
+    cells = recent_repeat_cells(Records.in_folder(spark, data_dir, rules), period)
+    return reports.segment_health(cells, period, weighted=True)
+
+
 def tenure_comparison(
     spark: SparkSession, data_dir: str, period: Period = YEAR_END, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -157,6 +165,13 @@ def latest_kpi_health(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     return reports.latest_kpi_health(executive_kpis(spark, data_dir, rules))
 
 
+def health_status(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every day's indicators with their traffic lights, and moving averages over calendar weeks."""
+    records = Records.in_folder(spark, data_dir, rules)
+    days = kpis.executive_kpis(records.flagged_calls(), records.attempts(), calendar_week=True)
+    return kpis.with_health_status(days)
+
+
 def recent_kpis(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The seven newest days of indicators."""
     return reports.recent_kpis(executive_kpis(spark, data_dir, rules))

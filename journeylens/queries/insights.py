@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from journeylens.plans import call_drivers, leakage, repeats, savings, self_service, silver, trends
+from journeylens.plans import call_drivers, cross_channel, leakage, repeats, savings, self_service, silver, trends
 from journeylens.plans.records import Records
 from journeylens.queries.marts import top_opportunities
 from journeylens.rules import DEFAULT_RULES, YEAR_END, Period, Rules
-from journeylens.sources.feeds import CALLS, CLAIMS, ENROLLMENT, PHARMACY, SURVEYS, read_input
+from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, ENROLLMENT, PHARMACY, SURVEYS, read_input
 from journeylens.sources.tables import output_table
 
 
@@ -16,6 +16,12 @@ def detect_repeat_calls(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
     return repeats.detect_repeat_calls(records.calls(), repeats.thread_ordering(records.raw(CALLS)), rules)
 
 
+def reopened_calls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per topic, how often a call that was marked resolved is followed by a repeat."""
+    records = Records.in_folder(spark, data_dir, rules)
+    return repeats.reopened_calls(records.calls(), repeats.thread_ordering(records.raw(CALLS)), rules)
+
+
 def repeat_pockets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The topic, plan and segment cells where repeat calls pile up."""
     records = Records.in_folder(spark, data_dir, rules)
@@ -56,6 +62,35 @@ def self_service_containment(spark: SparkSession, data_dir: str, rules: Rules =
     return self_service.self_service_containment(records.attempts(), calls, rules)
 
 
+def failure_reason_costs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The twenty online errors whose follow-up calls cost the most."""
+    records = Records.in_folder(spark, data_dir, rules)
+    return self_service.failure_reason_costs(records.attempts(through="failure_reason"), records.calls(), rules)
+
+
+def time_to_call(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per failed journey, how soon after the failure the member calls."""
+    return self_service.time_to_call(leakage_last_touch(spark, data_dir, rules))
+
+
+def call_load_by_hour(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Agent time by weekday and hour, and the part of it that follows online failures."""
+    return self_service.call_load_by_hour(Records.in_folder(spark, data_dir, rules).flagged_calls())
+
+
+def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channel members turn to next after a good or a bad experience in each."""
+    records = Records.in_folder(spark, data_dir)
+    return cross_channel.channel_transitions(records.event_log(calls_once=True), records.journey_ordering())
+
+
+def loyalty_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey scores by the channel in which the member had a bad experience in the week before."""
+    records = Records.in_folder(spark, data_dir)
+    log = records.event_log([DIGITAL, CALLS, CLAIMS, PHARMACY], calls_once=True)
+    return cross_channel.loyalty_by_experience(records.current(SURVEYS, through="effort_score"), log)
+
+
 def new_member_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online journeys in which new members fail more often than tenured ones."""
     records = Records.in_folder(spark, data_dir)

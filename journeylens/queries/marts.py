@@ -1,5 +1,7 @@
 """The five marts, the event log and the three views, computed straight from the raw tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from journeylens.plans import events, kpis, marts, views
@@ -34,6 +36,11 @@ def top_opportunities(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     return marts.top_opportunities(Records.in_folder(spark, data_dir, rules).flagged_calls(), rules)
 
 
+def true_volume_opportunities(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The saving opportunities with each call counted once and a trend of seven days against seven."""
+    return top_opportunities(spark, data_dir, replace(rules, attribution="latest", trend_recent_days=7))
+
+
 def executive_kpis(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily call and self-service indicators, with the busiest topics and moving averages."""
     records = Records.in_folder(spark, data_dir, rules)

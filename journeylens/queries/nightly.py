@@ -11,20 +11,12 @@ from journeylens.jobs import bronze, dashboard, gold, silver
 from journeylens.jobs.daily import run_nightly
 from journeylens.jobs.steps import require_success, status_report
 from journeylens.rules import DEFAULT_RULES, LAST_DELIVERY, YEAR_END, Period, Rules
-from journeylens.sources.feeds import CLAIMS, FEEDS, Feed, read_input
-from journeylens.sources.files import scratch_folder
+from journeylens.sources.feeds import CLAIMS
 from journeylens.sources.frames import small_frame
-from journeylens.sources.landing import read_waiting, write_deliveries
+from journeylens.sources.landing import landed_files, read_waiting
 from journeylens.sources.tables import LAYER_NAMES, Warehouse
 
 
-def landed_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> str:
-    """A new landing folder with the captured lines of ``feeds`` laid out as CSV files."""
-    landing = scratch_folder(spark, "landing")
-    write_deliveries(read_input(spark, data_dir, "feed_lines"), landing, feeds)
-    return landing
-
-
 def csv_typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting claims files, read with their fixed schema and lineage."""
     return read_waiting(spark, landed_files(spark, data_dir, [CLAIMS]), CLAIMS)

@@ -9,7 +9,6 @@ from journeylens.models import call_propensity as calling
 from journeylens.models import churn, journey_risk, sentiment, themes
 from journeylens.models.classifier import quality_report
 from journeylens.plans.records import Records
-from journeylens.plans.silver import with_outcome
 from journeylens.rules import DEFAULT_RULES, YEAR_END, Period, Rules
 from journeylens.sources.feeds import CALLS, DIGITAL, SURVEYS, read_input
 from journeylens.sources.tables import output_table
@@ -55,7 +54,7 @@ def call_propensity(
 ) -> DataFrame:
     """For each recent failed online attempt, the probability that a call follows."""
     records = Records.in_folder(spark, data_dir, rules)
-    digital = with_outcome(records.current(DIGITAL, through="session_duration_seconds"))
+    digital = records.attempts(through="session_duration_seconds")
     failures = calling.failures_with_history(digital, records.current(CALLS, through="call_timestamp"), rules)
     scores = calling.call_propensity(failures, records.members(), period.start, rules)
     return _stored_and_assessed(scores, output_dir, "call_propensity", "led_to_call", F.col("call_probability"))

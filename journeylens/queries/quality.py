@@ -1,10 +1,8 @@
 """Data-quality checks on the waiting files, the raw tables, the clean tables and the marts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from journeylens.jobs.steps import require_success, run_steps
+from journeylens.jobs.validation import validate_lines
 from journeylens.plans import deliveries, kpis, marts, quality
 from journeylens.plans.records import Records
 from journeylens.queries import clean
@@ -13,7 +11,6 @@ from journeylens.sources import feeds
 from journeylens.sources.feeds import FACT_FEEDS, FEEDS, read_input, read_raw
 from journeylens.sources.files import scratch_folder
 from journeylens.sources.frames import materialize, union_all
-from journeylens.sources.tables import output_table
 
 
 def csv_inferred_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +21,12 @@ def csv_inferred_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the waiting lines into ``<feed>_accepted`` tables and a ``quarantine``; list the violations."""
     lines = read_input(spark, data_dir, "feed_lines")
-    output_dir = output_dir or scratch_folder(spark, "validation")
-    contents = {
-        "quarantine": partial(deliveries.rejected_lines, lines),
-        **{f"{feed.name}_accepted": partial(deliveries.accepted_rows, lines, feed) for feed in FEEDS},
-    }
+    return validate_lines(lines, output_dir or scratch_folder(spark, "validation"))
 
-    def store(name: str) -> None:
-        output_table(spark, output_dir, name).replace(contents[name]())
 
-    require_success(run_steps(spark, {name: partial(store, name) for name in contents}))
-    return deliveries.list_violations(output_table(spark, output_dir, "quarantine").read())
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each raw table, as a first check after a load."""
+    return quality.row_counts({feed.raw_table: read_raw(spark, data_dir, feed) for feed in FEEDS})
 
 
 def ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:

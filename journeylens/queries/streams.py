@@ -10,11 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from journeylens.jobs.incremental import KEPT_THROUGH
-from journeylens.queries.nightly import landed_files
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, DIGITAL, LOADED_AT, PHARMACY, Feed, read_raw
 from journeylens.sources.files import Files, scratch_folder
-from journeylens.sources.landing import deliveries_folder
+from journeylens.sources.landing import deliveries_folder, landed_files
 from journeylens.streaming import jobs
 from journeylens.streaming.inbox import Inbox
 from journeylens.streaming.runner import StreamJob

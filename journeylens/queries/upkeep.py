@@ -13,12 +13,12 @@ from journeylens.operators.versions import merge_actions
 from journeylens.plans import history, marts, silver
 from journeylens.plans.records import Records
 from journeylens.queries.clean import silver_call_center
-from journeylens.queries.nightly import csv_typed_claims, landed_files
+from journeylens.queries.nightly import csv_typed_claims
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, LOADED_AT, MEMBERS, PHARMACY, read_raw
 from journeylens.sources.files import Files, scratch_folder
 from journeylens.sources.keyed import KeyedTable
-from journeylens.sources.landing import read_waiting
+from journeylens.sources.landing import landed_files, read_waiting
 from journeylens.sources.tables import output_table
 
 MID_DECEMBER = datetime(2024, 12, 15, tzinfo=UTC)

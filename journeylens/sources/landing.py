@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from journeylens.functions.fields import parse_field
-from journeylens.sources.feeds import FEEDS, LOADED_AT, SOURCE_FILE, Feed, ddl
-from journeylens.sources.files import Files
-from journeylens.sources.frames import small_frame
+from journeylens.operators.ordering import Ordering
+from journeylens.sources.feeds import FEEDS, INPUT_SCHEMAS, LOADED_AT, SOURCE_FILE, Feed, ddl, read_input
+from journeylens.sources.files import Files, scratch_folder
+from journeylens.sources.frames import materialize, small_frame, union_all
 
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
@@ -65,13 +66,49 @@ def write_deliveries(
     )
 
 
+def landed_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> str:
+    """A new landing folder with the ``feed_lines`` table of ``data_dir`` laid out as CSV files."""
+    landing = scratch_folder(spark, "landing")
+    write_deliveries(read_input(spark, data_dir, "feed_lines"), landing, feeds)
+    return landing
+
+
+def _waiting_paths(spark: SparkSession, landing: str, feed: Feed) -> list[str]:
+    files = Files(spark, landing)
+    patterns = (deliveries_folder(landing, feed), f"{landing}/{feed.name}*.csv")
+    return [found.path for pattern in patterns for found in files.matching(pattern)]
+
+
 def read_waiting(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     """One typed row with lineage for each data line of the feed's files; bad fields are null."""
-    files = Files(spark, landing)
-    waiting = files.matching(deliveries_folder(landing, feed)) + files.matching(f"{landing}/{feed.name}*.csv")
-    if not waiting:
+    paths = _waiting_paths(spark, landing, feed)
+    if not paths:
         return small_frame(spark, [], feed.raw_schema)
-    return _typed(_as_text(spark.read, feed).csv([found.path for found in waiting]), feed)
+    return _typed(_as_text(spark.read, feed).csv(paths), feed)
+
+
+def capture_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Every line of the waiting files, numbered within its file, as the delivery checks take them."""
+    texts = [
+        spark.read.text(paths, recursiveFileLookup=True).select(
+            F.lit(feed.name).alias("feed"), *_lineage(), "value", "_metadata.file_path", "_metadata.file_block_start"
+        )
+        for feed in feeds
+        if (paths := _waiting_paths(spark, landing, feed))
+    ]
+    if not texts:
+        return small_frame(spark, [], INPUT_SCHEMAS["feed_lines"])
+    # The ids rise along each block of a file. Storing them keeps them the same for every later read.
+    lines = materialize(union_all(texts).withColumn("line_id", F.monotonically_increasing_id()), "lines")
+    in_file = Ordering.balanced(lines, ["file_path"], ["file_block_start", "line_id"])
+    return in_file.scan(lines, totals={"lines_before": F.lit(1)}).select(
+        "line_id",
+        "feed",
+        F.col(SOURCE_FILE).alias("file_name"),
+        F.col(LOADED_AT).alias("delivered_at"),
+        (F.col("lines_before") + 1).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def watch_deliveries(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:

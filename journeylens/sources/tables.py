@@ -34,12 +34,19 @@ class Table:
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.qualified(path)
+        self._seen_version = 0
 
     @property
     def version(self) -> int:
-        """The number of completed writes."""
-        records = self._files.matching(f"{self.path}/_versions/[0-9]*.json")
-        return int(records[-1].name.removesuffix(".json")) if records else 0
+        """The number of completed writes. Numbers have no gaps, so the last is found without a listing."""
+        seen, step = self._seen_version, 1
+        while step:
+            if self._files.exists(self._record_path(seen + step)):
+                seen, step = seen + step, step * 2
+            else:
+                step //= 2
+        self._seen_version = seen
+        return seen
 
     def exists(self) -> bool:
         return self.version > 0
@@ -69,7 +76,8 @@ class Table:
         """The rows of the latest or an earlier ``version``, or of some of its ``folders``."""
         record = self._record(version)
         schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(*(folders or record["folders"])).select(*schema.names)
+        stored = self.spark.read.schema(schema).parquet(*(folders or record["folders"]))
+        return stored.selectExpr(*map(quoted, schema.names))
 
     def replace(
         self,
@@ -136,7 +144,9 @@ class Layer:
         return ".".join(map(quoted, parts))
 
     def publish_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.sql_name()}")
+        """Create or replace a view. The namespace has a folder of its own, so dropping it loses no rows."""
+        location = f"{self.path}/_namespace"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.sql_name()} LOCATION {location!r}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
 
     def publish(self, name: str) -> None:
