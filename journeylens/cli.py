@@ -1,20 +1,18 @@
 """Run the nightly job, a streaming job or any ready-made query from the command line."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from journeylens import queries
 from journeylens.jobs.bronze import adopt_history
 from journeylens.jobs.daily import STAGES, run_nightly
 from journeylens.jobs.steps import SUCCESS
 from journeylens.jobs.validation import validate_lines
+from journeylens.queries import ready_made_queries
 from journeylens.rules import DEFAULT_RULES, Period, Rules
 from journeylens.session import build_session
 from journeylens.sources.landing import capture_lines
@@ -32,22 +30,6 @@ STREAM_JOBS = {
 }
 
 
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``journeylens.queries`` that takes a session and a data folder."""
-    modules = [
-        importlib.import_module(f"{queries.__name__}.{found.name}")
-        for found in pkgutil.iter_modules(queries.__path__)
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)

@@ -55,7 +55,7 @@ def _ingest(bronze: Layer, landing: str, feed: Feed, skip_loaded: bool) -> dict[
 
     profile = null_profile(table.read(folders=table.folders()[-1:])).collect()
     loaded = (profile[0].total_records, sum(column.null_count for column in profile))
-    compact(table, [LOADED_AT, feed.key])
+    compact(table, [LOADED_AT])
     stored = table.read().agg(F.count("*"), F.count_distinct(LOADED_AT)).first()
     bronze.publish(feed.raw_table)
     if log.isEnabledFor(logging.DEBUG):

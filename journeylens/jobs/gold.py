@@ -58,9 +58,7 @@ def _mart_builders(silver: Layer, rules: Rules) -> dict[str, Callable[[], DataFr
 
     def timeline() -> DataFrame:
         channels = {feed: clean[feed] for feed in events.EVENT_FEEDS}
-        rows = events.member_journey_timeline(
-            events.event_log(channels), clean[MEMBERS], events.journey_ordering(channels)
-        )
+        rows = events.member_journey_timeline(events.event_log(channels), clean[MEMBERS])
         dates = union_all(clean[feed].select(feed.date_column).toDF("event_date") for feed in channels)
         return cluster(rows, "member_id", "event_date", file_count(silver.spark, sum(sizes.values())), dates)
 

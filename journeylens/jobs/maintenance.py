@@ -1,7 +1,7 @@
 """Rewrites that change how a table is stored but not its rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,25 +11,37 @@ from journeylens.sources.tables import Table
 
 
 def compact(table: Table, order: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the badly sized files of an unpartitioned table as files of about ``target_bytes``.
+    """Rewrite the badly sized files of a table as files of about ``target_bytes``.
 
-    Folders whose files already fit are left alone, so a nightly run only touches the recent loads. The
-    new files are ranges of ``order``, which keeps them as compressible and as skippable as the old ones.
-    The old files stay readable throughout.
+    Only the folders that gain from it are touched, so a nightly run costs in proportion to the recent
+    loads. The new files are ranges of ``order``, which keeps them as compressible and as skippable as the
+    old ones. The old files stay readable throughout.
     """
     sizes = table.file_sizes()
-    fitting = [folder for folder, files in sizes.items() if _fit(files, target_bytes)]
-    misfits = {folder: files for folder, files in sizes.items() if folder not in fitting}
-    loose = [size for files in misfits.values() for size in files]
-    if len(loose) <= 1 and sum(loose) <= 2 * target_bytes:
+    loose = _worth_rewriting(sizes, target_bytes)
+    if not loose:
         return
-    rows = table.read(folders=list(misfits))
-    ranges = rows.repartitionByRange(math.ceil(sum(loose) / target_bytes), *order, row_hash(rows))
-    table.replace(ranges.sortWithinPartitions(*order), keep=fitting)
+    rows, files = table.read(folders=loose), math.ceil(sum(sum(sizes[folder]) for folder in loose) / target_bytes)
+    ranges = rows.repartitionByRange(files, *order, row_hash(rows)).sortWithinPartitions(*order)
+    table.replace(ranges, keep=[folder for folder in sizes if folder not in loose])
 
 
-def _fit(sizes: Sequence[int], target_bytes: int) -> bool:
-    return bool(sizes) and 2 * sum(sizes) >= len(sizes) * target_bytes and max(sizes) <= 2 * target_bytes
+def _worth_rewriting(sizes: Mapping[str, Sequence[int]], target_bytes: int) -> list[str]:
+    """The folders with oversized files, or with files of under half the target on average.
+
+    A small file that outweighs all the others together waits for them to catch up, so that it is not
+    copied again for every little load.
+    """
+    oversized = [folder for folder, files in sizes.items() if max(files, default=0) > 2 * target_bytes]
+    small = {
+        folder: sum(files)
+        for folder, files in sizes.items()
+        if 2 * sum(files) < len(files) * target_bytes and folder not in oversized
+    }
+    for folder in sorted(small, key=small.get, reverse=True):
+        if len(sizes[folder]) == 1 and 2 * small[folder] > sum(small.values()):
+            del small[folder]
+    return [*oversized, *small]
 
 
 def write_partitioned(rows: DataFrame, table: Table, columns: Sequence[str]) -> None:

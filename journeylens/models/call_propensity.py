@@ -23,29 +23,27 @@ _FAILURE_COLUMNS = (
     "session_duration_seconds",
 )
 _MEMBER_INPUTS = (*MEMBER_GROUP, "age_group")
+_TOUCHES = Ordering(["member_id"], ["interaction_timestamp", "is_call", "touch_id"], row_id="touch_id")
 
 
 def failures_with_history(digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each identified failure with what its member had done before it, and whether it ``led_to_call``."""
     failures = digital.where("is_failure").dropna(subset="interaction_id")
-    touches = materialize(
-        failures.select(*_FAILURE_COLUMNS, F.xxhash64("failure_reason").alias("reason"))
-        .unionByName(
-            calls.select("member_id", F.col("call_timestamp").alias("interaction_timestamp")),
-            allowMissingColumns=True,
-        )
+    described = failures.select(*_FAILURE_COLUMNS, F.xxhash64("failure_reason").alias("reason"))
+    call_touches = calls.select("call_id", "member_id", F.col("call_timestamp").alias("interaction_timestamp"))
+    touches = (
+        flag_led_to_call(described, calls, rules)
+        .unionByName(call_touches, allowMissingColumns=True)
         .dropna(subset=["member_id", "interaction_timestamp"])
-        .withColumn("is_call", F.isnull("interaction_id")),
-        "touches",
+        .withColumns({"is_call": F.isnull("interaction_id"), "touch_id": F.coalesce("interaction_id", "call_id")})
     )
     is_call = F.col("is_call")
-    history = Ordering.balanced(touches, ["member_id"], ["interaction_timestamp", "is_call", "interaction_id"]).scan(
+    history = _TOUCHES.scan(
         touches,
         totals={"earlier_calls": is_call.cast("int"), "earlier_failures": (~is_call).cast("int")},
         previous=["interaction_timestamp", "is_call"],
     )
-    call_times = touches.where(is_call).withColumnRenamed("interaction_timestamp", "call_timestamp")
-    return flag_led_to_call(history.where(~is_call), call_times, rules)
+    return history.where(~is_call).drop("call_id", "touch_id", "is_call")
 
 
 def call_propensity(

@@ -12,7 +12,7 @@ from journeylens.functions.numbers import sum_or_zero
 from journeylens.functions.text import normalize_label
 from journeylens.functions.time import micros
 from journeylens.operators.joins import look_up
-from journeylens.operators.ordering import Ordering
+from journeylens.plans.events import JOURNEY
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.frames import materialize, small_frame
 
@@ -27,10 +27,10 @@ _RESULT_SCHEMA = (
 )
 
 
-def count_moves(events: DataFrame, ordering: Ordering, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def count_moves(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many ``moves`` lead from each ``state`` to a ``target`` state, ``to_call``, or to neither.
 
-    ``events`` is the log of online attempts and calls, each once, and ``ordering`` its journey ordering.
+    ``events`` is the log of online attempts and calls, each once.
     """
     state = F.struct(
         F.col("event_subtype").alias("interaction_type"), normalize_label("event_outcome").alias("outcome_clean")
@@ -40,7 +40,7 @@ def count_moves(events: DataFrame, ordering: Ordering, rules: Rules = DEFAULT_RU
     )
     pause = F.unix_micros("event_timestamp") - F.unix_micros("previous_event_timestamp")
     origin = F.when(pause <= micros(rules.leakage_window), F.col("previous_state"))
-    arrivals = ordering.scan(steps, previous=["event_timestamp", "state"]).groupBy(origin.alias("origin"), "state")
+    arrivals = JOURNEY.scan(steps, previous=["event_timestamp", "state"]).groupBy(origin.alias("origin"), "state")
 
     # Every visit starts out as an exit, and every move onward takes one exit of its origin back.
     entries = arrivals.count().selectExpr(

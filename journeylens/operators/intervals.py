@@ -1,162 +1,200 @@
 """Relate rows to the events that the same key had shortly before or after them, without forming pairs.
 
 An interval join compares every row of a key with every event of that key. These operators cut time into
-buckets as wide as the window instead, so that a row's partners lie in its own bucket or the neighbouring
-one, and then work on each key and bucket with running totals or plain aggregates. The work is linear in
-the input, and a hot key is spread over as many tasks as it has buckets.
+buckets as wide as the window instead, so that a row's events lie in its own bucket or the neighbouring
+one, and count them with running totals. The work is linear in the input, and a hot key is spread over as
+many tasks as it has buckets. A bucket that is still too big is cut into slices.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import is_true
-from journeylens.functions.time import bucket_start, micros
+from journeylens.functions.time import micros
+from journeylens.operators.slices import find_cuts
 
+# Buckets already divide a key's rows by time, so only a much larger input is searched for big ones.
+_PATIENCE = 64
+
+# A row has no weight; an event, or a summary of several, weighs as many as it stands for.
 _IS_ROW = "_events = 0"
 
+# How the columns of several events combine into their summary. All other columns are labels to group by.
+_SUMMARIES = {"_events": F.sum, "_seconds": F.sum, "_event": F.max}
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, kw_only=True)
 class Proximity:
-    """When a row and an event belong together: equal ``key``, and times at most ``within`` apart.
+    """Which events belong to a row: those with its ``key`` that lie at most ``within`` to one ``side`` of it.
 
-    Equal times, null keys and null times never match. ``row_id`` spreads the rows that cannot match
-    evenly over the tasks; it need not be unique.
+    Equal times, null keys and null times never match. The ids only spread the work; they need not be unique.
     """
 
     key: str
     row_id: str
     row_time: str
+    event_id: str
     event_time: str
+    side: Literal["before", "after"]
     within: timedelta
 
-    def bucketed_rows(self, rows: DataFrame) -> DataFrame:
-        can_match = F.isnotnull(self.key) & F.isnotnull(self.row_time)
-        bucket = F.when(can_match, bucket_start(self.row_time, self.within))
-        return rows.select(
-            "*",
-            F.when(can_match, F.col(self.key)).alias("_key"),
-            bucket.otherwise(F.xxhash64(self.row_id)).alias("_bucket"),
-            F.unix_micros(self.row_time).alias("_at"),
-        )
-
-    def bucketed_events(self, events: DataFrame, neighbour: int, *payload: Column | str) -> DataFrame:
-        """Each event in its own bucket, and again in the next (``neighbour`` 1) or the previous one (-1)."""
-        own = bucket_start(self.event_time, self.within)
-        return events.where(F.isnotnull(self.key) & F.isnotnull(self.event_time)).select(
-            F.col(self.key).alias("_key"),
-            F.explode(F.array(own, own + neighbour * micros(self.within))).alias("_bucket"),
-            F.unix_micros(self.event_time).alias("_at"),
-            *payload,
-        )
-
-
-def _interleave(rows: DataFrame, events: DataFrame, near: Proximity, *payload: Column | str) -> DataFrame:
-    """The rows and all events that can precede them in one frame; ``_events`` is 1 on the latter."""
-    asking = near.bucketed_rows(rows).withColumn("_events", F.lit(0))
-    earlier = near.bucketed_events(events, 1, F.lit(1).alias("_events"), *payload)
-    return asking.unionByName(earlier, allowMissingColumns=True)
-
-
-def _in_time(*also_by: str) -> WindowSpec:
-    return Window.partitionBy("_key", "_bucket", *also_by).orderBy("_at")
-
-
-def _trailing_sum(value: Column | str, near: Proximity, in_time: WindowSpec) -> Column:
-    """The sum over the window before each row.
-
-    Spark would add up a sliding frame anew for every row. Two running totals take one pass.
-    """
-
-    def up_to(offset: int) -> Column:
-        return F.coalesce(F.sum(value).over(in_time.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
-
-    return up_to(-1) - up_to(-1 - micros(near.within))
+    def position(self, time: str) -> Column:
+        """A time in microseconds, mirrored if need be so that a row's events always come before it."""
+        return F.unix_micros(time) if self.side == "before" else -F.unix_micros(time)
 
 
-def count_preceding(
-    rows: DataFrame, events: DataFrame, near: Proximity, alike: str | None = None
-) -> DataFrame:
-    """Every row once, with ``preceding``: the number of events in the window before it.
+def count_nearby(rows: DataFrame, events: DataFrame, near: Proximity, alike: str | None = None) -> DataFrame:
+    """Every row once, with ``nearby``: the number of its events.
 
-    If both sides have the column ``alike``, ``preceding_alike`` counts the events that agree in it.
+    If both sides have the column ``alike``, ``nearby_alike`` counts the events that agree in it.
     """
-    counts = {"preceding": _trailing_sum("_events", near, _in_time())}
+    labels = [alike] if alike else []
+    timeline = _Timeline.of(rows, _bucketed_events(events, near, *labels), near)
+    counts = {"nearby": timeline.trailing_sum("_events")}
     if alike:
-        counts["preceding_alike"] = _trailing_sum("_events", near, _in_time(alike))
-    interleaved = _interleave(rows, events, near, *filter(None, [alike]))
-    return interleaved.withColumns(counts).where(_IS_ROW).select(*rows.columns, *counts)
+        counts["nearby_alike"] = timeline.trailing_sum("_events", alike)
+    return timeline.entries.withColumns(counts).where(_IS_ROW).select(*rows.columns, *counts)
 
 
-def latest_preceding(
-    rows: DataFrame, events: DataFrame, near: Proximity, columns: Sequence[str]
-) -> DataFrame:
-    """A backward as-of join: every row once, with ``preceding`` and the ``latest`` of those events.
+def nearest_event(rows: DataFrame, events: DataFrame, near: Proximity, columns: Sequence[str] = ()) -> DataFrame:
+    """An as-of join: every row once, with the count ``nearby`` and the ``nearest`` of those events.
 
-    ``latest`` is a struct of the event's time and ``columns``, which also break ties; null without events.
+    ``nearest`` is a struct of the event's time and ``columns``, the greatest of which win a tie. It is null
+    without events.
     """
-    in_time = _in_time()
-    counted = _interleave(rows, events, near, F.struct(near.event_time, *columns).alias("_event")).withColumns(
-        {
-            "preceding": _trailing_sum("_events", near, in_time),
-            "latest": F.max("_event").over(in_time.rangeBetween(Window.unboundedPreceding, -1)),
-        }
+    details = F.struct(near.event_time, *columns).alias("details")
+    event = F.struct(near.position(near.event_time), details).alias("_event")
+    timeline = _Timeline.of(rows, _bucketed_events(events, near, event), near)
+    found = timeline.entries.withColumns(
+        {"nearby": timeline.trailing_sum("_events"), "_last": F.max("_event").over(timeline.up_to(-1))}
     )
-    latest = F.when(F.col("preceding") > 0, F.col("latest"))
-    return counted.where(_IS_ROW).select(*rows.columns, "preceding", latest.alias("latest"))
+    nearest = F.when(F.col("nearby") > 0, F.col("_last.details"))
+    return found.where(_IS_ROW).select(*rows.columns, "nearby", nearest.alias("nearest"))
 
 
-def count_preceding_by(rows: DataFrame, events: DataFrame, near: Proximity, label: str) -> DataFrame:
-    """Every row once for each ``label`` among the events in the window before it.
+def count_nearby_by(rows: DataFrame, events: DataFrame, near: Proximity, label: str) -> DataFrame:
+    """Every row once for each ``label`` among its events.
 
-    ``preceding`` counts that label's events, and ``gap_seconds`` adds up how long before the row they
-    happened. A row without events appears once, with a null label and zeros. Only the distinct labels
-    of one key and bucket are ever held together, never its events, and both passes share one shuffle.
+    ``nearby`` counts that label's events, and ``gap_seconds`` adds up their distances from the row. A row
+    without events appears once, with a null label and zeros. Only the distinct labels of one key and bucket
+    are ever held together, never its events, and both passes share one shuffle.
     """
-    in_time = _in_time()
-    bucket = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    event = (F.struct(label).alias("_label"), F.unix_seconds(near.event_time).alias("_second"))
-    surveyed = _interleave(rows, events, near, *event).withColumns(
+    labelled = _bucketed_events(events, near, F.struct(label).alias("_label"))
+    timeline = _Timeline.of(rows, labelled.withColumn("_seconds", _seconds_into_bucket(near)), near)
+    bucket = timeline.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surveyed = timeline.entries.withColumns(
         {
-            "_any": _trailing_sum("_events", near, in_time) > 0,
+            "_any": timeline.trailing_sum("_events") > 0,
             "_labels": F.collect_set("_label").over(bucket),
             "_has_rows": F.min("_events").over(bucket) == 0,
         }
     )
     labels = F.when(F.isnotnull("_label"), F.array("_label")).when(F.col("_any"), F.col("_labels"))
-    labelled = surveyed.where("_has_rows").withColumn("_label", F.explode_outer(labels))
+    counted = (
+        surveyed.where("_has_rows")
+        .withColumn("_label", F.explode_outer(labels))
+        .withColumns(
+            {
+                "nearby": timeline.trailing_sum("_events", "_label"),
+                "_seconds": timeline.trailing_sum("_seconds", "_label"),
+            }
+        )
+    )
+    gap = F.col("nearby") * _seconds_into_bucket(near) - F.col("_seconds")
+    return counted.where(f"{_IS_ROW} AND (nearby > 0 OR NOT _any)").select(
+        *rows.columns, f"_label.{label}", "nearby", F.coalesce(gap, F.lit(0)).alias("gap_seconds")
+    )
+
+
+def _seconds_into_bucket(near: Proximity) -> Column:
+    """Whole epoch seconds, counted from the bucket so that their sums stay far from overflow."""
+    at = F.col("_at") if near.side == "before" else F.col("_at") + 999_999
+    return F.unix_seconds(F.timestamp_micros(at)) - F.floor(F.col("_bucket") / 1_000_000)
+
 
-    # Seconds are counted from the bucket's start, which keeps their sums far from overflow.
-    origin, per_label = F.floor(F.col("_bucket") / 1_000_000), _in_time("_label")
-    counted = labelled.withColumns(
+def _phase(at: Column, near: Proximity) -> Column:
+    return F.pmod(at, F.lit(micros(near.within)))
+
+
+def _bucketed_rows(rows: DataFrame, near: Proximity) -> DataFrame:
+    """Rows that cannot match get a bucket from their id, so that null keys do not pile up in one task."""
+    at, can_match = near.position(near.row_time), F.isnotnull(near.key) & F.isnotnull(near.row_time)
+    return rows.withColumns(
         {
-            "preceding": _trailing_sum("_events", near, per_label),
-            "_seconds": _trailing_sum(F.col("_second") - origin, near, per_label),
+            "_key": F.when(can_match, F.col(near.key)),
+            "_bucket": F.when(can_match, at - _phase(at, near)).otherwise(F.xxhash64(near.row_id)),
+            "_at": at,
+            "_id": F.xxhash64(near.row_id),
+            "_events": F.lit(0),
         }
     )
-    gap = F.col("preceding") * (F.unix_seconds(near.row_time) - origin) - F.col("_seconds")
-    return counted.where(f"{_IS_ROW} AND (preceding > 0 OR NOT _any)").select(
-        *rows.columns, f"_label.{label}", "preceding", F.coalesce(gap, F.lit(0)).alias("gap_seconds")
+
+
+def _bucketed_events(events: DataFrame, near: Proximity, *payload: Column | str) -> DataFrame:
+    """Each event in its own bucket, and again in the next."""
+    at = near.position(near.event_time)
+    own = at - _phase(at, near)
+    return events.where(F.isnotnull(near.key) & F.isnotnull(near.event_time)).select(
+        F.col(near.key).alias("_key"),
+        F.explode(F.array(own, own + micros(near.within))).alias("_bucket"),
+        at.alias("_at"),
+        F.xxhash64(near.event_id).alias("_id"),
+        F.lit(1).alias("_events"),
+        *payload,
     )
 
 
-def flag_followed(rows: DataFrame, events: DataFrame, near: Proximity) -> DataFrame:
-    """Every row once, with ``followed``: whether any event lies in the window after it.
+def _summaries_for_other_slices(events: DataFrame) -> DataFrame:
+    """For each slice of a cut bucket, the events of its other slices that count for all of its rows.
 
-    That is settled by the last event of the row's bucket and the first of the next, so the events are
-    reduced to those two times before they are shuffled.
+    Slices are ranges of the time within a bucket. An event of the same bucket is in reach of every later
+    slice, and an event of the bucket before is in reach of every earlier one. The summaries are placed at
+    the last instant before the bucket, which is in reach of all its rows.
     """
-    at, width = F.col("_at"), micros(near.within)
-    is_here = at < F.col("_bucket") + width
-    edges = (
-        near.bucketed_events(events, -1)
-        .groupBy("_key", "_bucket")
-        .agg(F.max(F.when(is_here, at)).alias("_last_here"), F.min(F.when(~is_here, at)).alias("_first_next"))
+    measures = [combine(name).alias(name) for name, combine in _SUMMARIES.items() if name in events.columns]
+    labels = events.drop("_at", "_phase", "_id", *_SUMMARIES).columns
+    is_own, this, last = F.col("_is_own"), F.col("_slice"), F.col("_last_slice")
+    later, earlier = F.sequence(this + 1, last), F.sequence(F.lit(0), this - 1)
+    return (
+        events.where(last > 0)
+        .groupBy(*labels, (F.col("_at") >= F.col("_bucket")).alias("_is_own"))
+        .agg(*measures)
+        .withColumn("_slice", F.explode(F.when(is_own & (this < last), later).when(~is_own & (this > 0), earlier)))
+        .withColumn("_at", F.col("_bucket") - 1)
     )
-    followed = is_true((F.col("_last_here") > at) | (F.col("_first_next") <= at + width))
-    # There are about as many edges as events, which is far more than their file size suggests to Spark.
-    joined = near.bucketed_rows(rows).join(edges.hint("merge"), ["_key", "_bucket"], "left")
-    return joined.select(*rows.columns, followed.alias("followed"))
+
+
+@dataclass(frozen=True)
+class _Timeline:
+    """Rows and events as the ``entries`` of one frame, in which a row shares its ``parts`` with all its events."""
+
+    entries: DataFrame
+    parts: Sequence[str]
+    width: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, events: DataFrame, near: Proximity) -> "_Timeline":
+        parts, phase = ["_key", "_bucket"], _phase(F.col("_at"), near)
+        entries = _bucketed_rows(rows, near).unionByName(events, allowMissingColumns=True).withColumn("_phase", phase)
+        if cuts := find_cuts(entries, parts, ["_phase", "_events", "_id"], "_id", _PATIENCE):
+            summaries = _summaries_for_other_slices(cuts.assign(events.withColumn("_phase", phase)))
+            entries = cuts.assign(entries).unionByName(summaries, allowMissingColumns=True)
+            parts = [*parts, "_slice"]
+        return cls(entries, parts, micros(near.within))
+
+    def window(self, *also_by: str) -> WindowSpec:
+        return Window.partitionBy(*self.parts, *also_by).orderBy("_at")
+
+    def up_to(self, offset: int, *also_by: str) -> WindowSpec:
+        return self.window(*also_by).rangeBetween(Window.unboundedPreceding, offset)
+
+    def trailing_sum(self, column: str, *also_by: str) -> Column:
+        """The sum over the events in reach. Spark would add up a sliding frame anew for every row."""
+        reached, expired = (
+            F.coalesce(F.sum(column).over(self.up_to(offset, *also_by)), F.lit(0)) for offset in (-1, -1 - self.width)
+        )
+        return reached - expired

@@ -1,68 +1,30 @@
-"""Running totals and previous-row lookups over groups of any size.
+"""Running totals, previous-row lookups and ranks over groups of any size.
 
-A window function gives each group to one task. An ``Ordering`` first looks for groups that are too big
-for that and cuts them, along their order, into slices of similar size. The window then runs per slice,
-and each slice starts from the totals and the last row of the slices before it. Results are exact
-wherever the cuts fall; only the balance of the tasks depends on them.
+A window function gives each group to one task. An ``Ordering`` first cuts the groups that are too big for
+that into slices. The window then runs per slice, and each slice starts from the totals and the last row of
+the slices before it. Without such groups it is a plain window.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.operators.joins import null_safe_join
-
-# Groups are never cut into slices smaller than this, as one task sorts that many rows in no time.
-SLICE_ROWS_SETTING = "spark.journeylens.minSliceRows"
-DEFAULT_SLICE_ROWS = 250_000
-
-# Slices grow with the data so that there are never more cuts than this. It bounds both broadcasts.
-MAX_CUTS = 8192
-_SAMPLES_PER_SLICE = 64
+from journeylens.operators.slices import find_cuts
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups of equal ``keys``, each sorted by the ``order`` columns, ascending with nulls first."""
+    """Groups of equal ``keys``, each sorted by the ``order`` columns, ascending with nulls first.
+
+    Rows are sampled by ``row_id`` to find the big groups. Leave it out where all groups are known to be small.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
-
-    @classmethod
-    def balanced(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """An ordering whose big groups are cut at points sampled from ``like``.
-
-        A group is big if it exceeds half of one core's share of the rows. ``like`` is counted and sampled
-        right away, so it should be cheap to scan. It only has to resemble the rows that will be ordered: a
-        raw table serves for its deduplicated form.
-        """
-        spark, uncut = like.sparkSession, cls(keys, order)
-        total = like.count()
-        slices = min(2 * spark.sparkContext.defaultParallelism, MAX_CUTS // 2)
-        slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total // slices)
-        if total < 2 * slice_rows:
-            return uncut
-
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = like.select(*keys, *order).sample(stride / slice_rows, seed=0)
-        # A look at the key columns alone usually shows that nothing needs cutting.
-        if keys and sample.groupBy(*keys).count().where(F.col("count") >= stride).isEmpty():
-            return uncut
-        cuts = (
-            sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-            .where(F.col("_nth") % stride == 0)
-            .limit(MAX_CUTS)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-            .toArrow()
-        )
-        most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        return cls(keys, order, spark.createDataFrame(cuts), most_cuts) if most_cuts else uncut
+    row_id: str | None = None
 
     def scan(
         self,
@@ -78,61 +40,41 @@ class Ordering:
         ``attributes``, with one row per key, is inner-joined without shuffling the rows again.
         """
         totals = totals or {}
-        slices = [*self.keys] if self.cuts is None else [*self.keys, "_slice"]
-        sliced = rows if self.cuts is None else self._assign_slices(rows)
-        in_order = Window.partitionBy(*slices).orderBy(*self.order)
+        cuts = find_cuts(rows, self.keys, self.order, self.row_id) if self.row_id else None
+        sliced, parts = (cuts.assign(rows), [*self.keys, "_slice"]) if cuts else (rows, [*self.keys])
+
+        in_order = Window.partitionBy(*parts).orderBy(*self.order)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         added = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in totals.items()}
         added |= {f"previous_{name}": F.lag(name).over(in_order) for name in previous}
-        if self.cuts is None:
-            scanned = sliced.withColumns(added)
-        else:
-            local = sliced.withColumns({**added, "_first": F.row_number().over(in_order) == 1})
-            scanned = self._carry_over(local, self._slice_starts(sliced, totals, previous), totals, previous)
+        scanned = sliced.withColumns({**added, "_is_first": F.row_number().over(in_order) == 1})
+        if cuts:
+            scanned = self._carry_over(scanned, self._slice_starts(sliced, totals, previous), totals, previous)
+
         if attributes is None:
             return scanned.select(*rows.columns, *added)
-        joined = scanned.join(attributes if self.cuts is None else self._per_slice(attributes), slices)
+        joined = scanned.join(cuts.replicate(attributes) if cuts else attributes, parts)
         return joined.select(*rows.columns, *added, *attributes.drop(*self.keys).columns)
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            return rows.withColumn("_cuts", self.cuts.scalar())
-        return null_safe_join(rows, F.broadcast(self.cuts), self.keys, "left")
-
-    def _assign_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of its group's cuts at or before the row, by binary search."""
-        sliced = self._with_cuts(rows).withColumns({"_place": F.struct(*self.order), "_slice": F.lit(0)})
-        found = F.col("_slice")
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get("_cuts", found + (2**bit - 1)) <= F.col("_place")
-            sliced = sliced.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
-        return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_place")
-
-    def _per_slice(self, attributes: DataFrame) -> DataFrame:
-        last_slice = F.coalesce(F.array_size("_cuts"), F.lit(0))
-        every_slice = F.explode(F.sequence(F.lit(0), last_slice))
-        return self._with_cuts(attributes).withColumn("_slice", every_slice).drop("_cuts")
-
-    def _slice_starts(
-        self, sliced: DataFrame, totals: Mapping[str, Column], previous: Sequence[str]
-    ) -> DataFrame:
-        """For each slice of the cut groups, the totals and the last row of the slices before it."""
+    def _slice_starts(self, sliced: DataFrame, totals: Mapping[str, Column], previous: Sequence[str]) -> DataFrame:
+        """One row per slice of the cut groups, with the totals and the last row of the slices before it."""
         in_order = Window.partitionBy(*self.keys).orderBy("_slice")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         starts = [F.sum(F.sum(value)).over(earlier).alias(f"_base_{name}") for name, value in totals.items()]
         if previous:
             last_row = F.max_by(F.struct(*previous), F.struct(*self.order))
             starts.append(F.lag(last_row).over(in_order).alias("_row_before"))
-        return sliced.where("_is_cut").groupBy(*self.keys, "_slice").agg(*starts)
+        return sliced.where(F.col("_last_slice") > 0).groupBy(*self.keys, "_slice").agg(*starts)
 
     def _carry_over(
-        self, local: DataFrame, starts: DataFrame, totals: Mapping[str, Column], previous: Sequence[str]
+        self, scanned: DataFrame, starts: DataFrame, totals: Mapping[str, Column], previous: Sequence[str]
     ) -> DataFrame:
         carried = {name: F.col(name) + F.coalesce(f"_base_{name}", F.lit(0)) for name in totals}
         for name in previous:
-            from_slice_before = F.when(F.col("_first"), F.col(f"_row_before.{name}"))
+            from_slice_before = F.when(F.col("_is_first"), F.col(f"_row_before.{name}"))
             carried[f"previous_{name}"] = from_slice_before.otherwise(F.col(f"previous_{name}"))
-        joined = null_safe_join(local, F.broadcast(starts), [*self.keys, "_slice"], "left")
+        # There are at most two slices per cut, and the number of cuts is bounded.
+        joined = null_safe_join(scanned, F.broadcast(starts), [*self.keys, "_slice"], "left")
         return joined.withColumns(carried)
 
 
@@ -142,6 +84,6 @@ def rank_descending(rows: DataFrame, value: Column, ties: Sequence[str], name: s
     ``rows`` is read more than once, so pass a stored frame.
     """
     sort_keys = {"_is_null": value.isNull(), "_is_number": ~F.isnan(value), "_negated": -value}
-    keyed = rows.withColumns(sort_keys)
-    ranked = Ordering.balanced(keyed, [], [*sort_keys, *ties]).scan(keyed, totals={name: F.lit(1)})
+    keyed = rows.withColumns({**sort_keys, "_id": F.xxhash64(*ties)})
+    ranked = Ordering([], [*sort_keys, *ties], "_id").scan(keyed, totals={name: F.lit(1)})
     return ranked.select(*rows.columns, (F.col(name) + 1).cast("int").alias(name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import one_decimal
 from journeylens.operators.copies import COPIES, with_copies
-from journeylens.operators.intervals import Proximity, count_preceding_by
+from journeylens.operators.intervals import Proximity, count_nearby_by
 from journeylens.rules import Period
 
 _PATTERN = ("abandoned_journey", "call_topic")
@@ -27,14 +27,22 @@ def calls_after_abandoning(
     )
     abandoned = recent.where((F.col("event_type") == "digital") & (F.col("event_outcome") == "abandoned"))
     journeys = abandoned.withColumnRenamed("event_subtype", "abandoned_journey")
-    near = Proximity("member_id", "event_timestamp", "event_timestamp", "event_timestamp", within)
+    near = Proximity(
+        key="member_id",
+        row_id="event_timestamp",
+        row_time="event_timestamp",
+        event_id="event_timestamp",
+        event_time="event_timestamp",
+        side="before",
+        within=within,
+    )
     return (
-        count_preceding_by(calls, journeys, near, "abandoned_journey")
-        .where(F.col("preceding") > 0)
+        count_nearby_by(calls, journeys, near, "abandoned_journey")
+        .where(F.col("nearby") > 0)
         .select(
             "member_id",
             *_PATTERN,
-            (F.col("preceding") * F.col(COPIES)).alias("pairs"),
+            (F.col("nearby") * F.col(COPIES)).alias("pairs"),
             (F.col("gap_seconds") / 60 * F.col(COPIES)).alias("gap_minutes"),
         )
     )

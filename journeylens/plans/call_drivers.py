@@ -6,48 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import pct, settled, sum_or_zero
-from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between, utc_date, utc_midnight
-from journeylens.operators.intervals import Proximity, flag_followed
+from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between
+from journeylens.operators.intervals import count_nearby, nearest_event
+from journeylens.plans.leakage import calls_after
 from journeylens.plans.silver import is_negative_call
 
 CONTROL_ARM = "control"
 Z_AT_95_PERCENT = 1.96
 
 
-def denial_then_call(events: DataFrame, days: int = 7) -> DataFrame:
-    """Per claim type and drug, how often a denial is followed by a call within ``days``, and how soon.
-
-    ``events`` is an event log with each call once. Denials are dated, not timed, so both sides are summed
-    per member and day first, and a member's history is no longer than the calendar times the subtypes.
-    """
-    is_call = F.col("event_type") == "call"
-    is_denial = F.col("event_type").isin("claim", "pharmacy") & F.col("is_negative_event")
-    # A call at midnight sharp is not after that day's denials, so it is filed under the day before.
-    filed_at = F.when(is_call, F.timestamp_micros(F.unix_micros("event_timestamp") - 1))
-    daily = (
-        events.where(is_denial | (is_call & F.isnotnull("member_id") & F.isnotnull("event_timestamp")))
-        .groupBy(
-            "member_id",
-            utc_date(filed_at.otherwise(F.col("event_timestamp"))).alias("day"),
-            "event_type",
-            F.when(~is_call, F.col("event_subtype")).alias("event_subtype"),
+def denial_then_call(events: DataFrame, calls: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
+    """Per claim type and drug, how often a denial in the event log is followed by a call, and how soon."""
+    denials = events.where(F.col("event_type").isin("claim", "pharmacy") & F.col("is_negative_event"))
+    hours = seconds_between("event_timestamp", "nearest.call_timestamp") / SECONDS_PER_HOUR
+    return (
+        nearest_event(denials, calls, calls_after("source_id", "event_timestamp", within))
+        .groupBy("event_type", "event_subtype")
+        .agg(
+            F.count("*").alias("denials"),
+            F.count("nearest").alias("denials_then_call"),
+            F.sum("nearby").alias("call_pairs"),
+            F.avg(hours).alias("avg_hours_to_first_call"),
         )
-        .agg(F.count("*").alias("events"), F.min("event_timestamp").alias("first_at"))
-    )
-    ahead = Window.partitionBy("member_id").orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
-    denials = daily.withColumns(
-        {
-            "calls": F.sum(F.when(is_call, F.col("events"))).over(ahead),
-            "first_call_at": F.min(F.when(is_call, F.col("first_at"))).over(ahead),
-        }
-    ).where(~is_call)
-    followed = sum_or_zero("events", F.isnotnull("calls"))
-    hours = seconds_between(utc_midnight("day"), "first_call_at") / SECONDS_PER_HOUR
-    return denials.groupBy("event_type", "event_subtype").agg(
-        F.sum("events").alias("denials"),
-        followed.alias("denials_then_call"),
-        sum_or_zero(F.col("events") * F.col("calls")).alias("call_pairs"),
-        F.try_divide(F.sum(F.col("events") * hours), followed).alias("avg_hours_to_first_call"),
     )
 
 
@@ -115,7 +95,7 @@ def experience_correlations(calls: DataFrame) -> DataFrame:
     return complete.groupBy("call_topic").agg(F.count("*").alias("call_count"), *correlations)
 
 
-def compare_arms(participants: DataFrame, outcome: str) -> DataFrame:
+def compare_arms(participants: DataFrame, outcome: Column) -> DataFrame:
     """The rate of a boolean ``outcome`` per experiment and arm, with a two-proportion z-test against control."""
     arms = participants.groupBy("experiment", "arm").agg(
         F.count("*").alias("participants"), F.count_if(outcome).alias("hits")
@@ -151,7 +131,7 @@ def experiment_readout(
         .withColumn("nth", F.row_number().over(earliest_first))
         .where(F.col("nth") == 1)
     )
-    near = Proximity("member_id", "assignment_id", "assigned_at", "call_timestamp", within)
-    return compare_arms(flag_followed(enrolled, calls, near), "followed").withColumnsRenamed(
+    followed = count_nearby(enrolled, calls, calls_after("member_id", "assigned_at", within))
+    return compare_arms(followed, F.col("nearby") > 0).withColumnsRenamed(
         {"participants": "member_count", "hits": "callers", "rate": "call_rate"}
     )

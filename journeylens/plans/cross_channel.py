@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from journeylens.functions.numbers import is_true, pct
 from journeylens.functions.scores import is_detractor, valid_score
 from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between, utc_midnight
-from journeylens.operators.intervals import Proximity, count_preceding_by
-from journeylens.operators.ordering import Ordering
+from journeylens.operators.intervals import Proximity, count_nearby_by
+from journeylens.plans.events import JOURNEY
 
 
-def channel_transitions(events: DataFrame, ordering: Ordering) -> DataFrame:
+def channel_transitions(events: DataFrame) -> DataFrame:
     """Where members turn next after a good or a bad experience in each channel, and how soon.
 
-    ``events`` is an event log with each call once, and ``ordering`` its journey ordering.
+    ``events`` is an event log with each call once.
     """
     timed = events.dropna(subset=["member_id", "event_timestamp"])
-    steps = ordering.scan(timed, previous=["event_type", "is_negative_event", "event_timestamp"])
+    steps = JOURNEY.scan(timed, previous=["event_type", "is_negative_event", "event_timestamp"])
     hours = seconds_between("previous_event_timestamp", "event_timestamp") / SECONDS_PER_HOUR
     flows = (
         steps.dropna(subset="previous_event_type")
@@ -41,9 +41,17 @@ def loyalty_by_experience(
     A survey counts once for each such channel, or under ``none``.
     """
     dated = surveys.dropna(subset=["member_id", "survey_date"]).withColumn("at", utc_midnight("survey_date"))
-    near = Proximity("member_id", "survey_id", "at", "event_timestamp", within)
+    near = Proximity(
+        key="member_id",
+        row_id="survey_id",
+        row_time="at",
+        event_id="source_id",
+        event_time="event_timestamp",
+        side="before",
+        within=within,
+    )
     return (
-        count_preceding_by(dated, events.where("is_negative_event"), near, "event_type")
+        count_nearby_by(dated, events.where("is_negative_event"), near, "event_type")
         .groupBy(F.coalesce("event_type", F.lit("none")).alias("bad_experience_in"))
         .agg(
             F.count("*").alias("surveys"),

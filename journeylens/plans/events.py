@@ -26,7 +26,7 @@ EVENT_COLUMNS = (
     "is_negative_event",
     "event_details",
 )
-EVENT_ORDER = ("event_timestamp", "event_type", "source_id")
+JOURNEY = Ordering(["member_id"], ["event_timestamp", "event_type", "source_id"], row_id="source_id")
 TIMELINE_ATTRIBUTES = (*MEMBER_GROUP, "age_group", "state")
 
 
@@ -112,22 +112,7 @@ def list_events(log: DataFrame) -> DataFrame:
     return expand_copies(log).drop(COPY_NO)
 
 
-def journey_ordering(stored: Mapping[Feed, DataFrame]) -> Ordering:
-    """The order of each member's events, balanced from the stored raw or clean tables of the channels."""
-    channels = _channels()
-    positions = union_all(
-        records.select(
-            "member_id",
-            channels[feed].time.alias("event_timestamp"),
-            F.lit(channels[feed].event_type).alias("event_type"),
-            F.col(feed.key).alias("source_id"),
-        )
-        for feed, records in stored.items()
-    )
-    return Ordering.balanced(positions, ["member_id"], EVENT_ORDER)
-
-
-def member_journey_timeline(log: DataFrame, members: DataFrame, ordering: Ordering) -> DataFrame:
+def member_journey_timeline(log: DataFrame, members: DataFrame, ordering: Ordering = JOURNEY) -> DataFrame:
     """Every known member's events, numbered in order, with the hours since the one before."""
     scanned = ordering.scan(
         log.where(F.col("member_id").isNotNull()),
@@ -147,7 +132,7 @@ def member_journey_timeline(log: DataFrame, members: DataFrame, ordering: Orderi
 
 def timeline_opening(log: DataFrame, members: DataFrame, member_id: str, events: int) -> DataFrame:
     """The first ``events`` rows of one member's timeline, without ordering the rest of it."""
-    first = log.where(F.col("member_id") == member_id).orderBy(*EVENT_ORDER).limit(events)
+    first = log.where(F.col("member_id") == member_id).orderBy(*JOURNEY.order).limit(events)
     needed = first.withColumn(COPIES, F.least(COPIES, F.lit(events)))
-    timeline = member_journey_timeline(needed, members, Ordering(["member_id"], EVENT_ORDER))
+    timeline = member_journey_timeline(needed, members, Ordering(JOURNEY.keys, JOURNEY.order))
     return timeline.where(F.col("event_sequence") <= events)

@@ -1,35 +1,52 @@
 """Leakage: phone calls that follow a member's failed attempt to do the same thing online."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.time import seconds_between
 from journeylens.operators.copies import COPIES
-from journeylens.operators.intervals import (
-    Proximity,
-    count_preceding,
-    count_preceding_by,
-    flag_followed,
-    latest_preceding,
-)
+from journeylens.operators.intervals import Proximity, count_nearby, count_nearby_by, nearest_event
 from journeylens.rules import DEFAULT_RULES, Rules
 
 
-def failure_before_call(rules: Rules) -> Proximity:
-    return Proximity("member_id", "call_id", "call_timestamp", "interaction_timestamp", rules.leakage_window)
+def failures_before_call(rules: Rules) -> Proximity:
+    """A call's events are its member's online attempts in the leakage window before it."""
+    return Proximity(
+        key="member_id",
+        row_id="call_id",
+        row_time="call_timestamp",
+        event_id="interaction_id",
+        event_time="interaction_timestamp",
+        side="before",
+        within=rules.leakage_window,
+    )
+
+
+def calls_after(row_id: str, row_time: str, within: timedelta) -> Proximity:
+    """A row's events are the calls that its member makes soon after it."""
+    return Proximity(
+        key="member_id",
+        row_id=row_id,
+        row_time=row_time,
+        event_id="call_id",
+        event_time="call_timestamp",
+        side="after",
+        within=within,
+    )
 
 
 def _weighted(counted: DataFrame, rules: Rules) -> DataFrame:
-    failures = F.col("preceding")
+    failures = F.col("nearby")
     copies = F.greatest(failures, F.lit(1)) if rules.attribution == "all" else F.lit(1).cast("long")
-    return counted.withColumns({"is_digital_leakage": failures > 0, COPIES: copies}).drop("preceding")
+    return counted.withColumns({"is_digital_leakage": failures > 0, COPIES: copies}).drop("nearby")
 
 
 def flag_leakage(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each call once, with ``is_digital_leakage`` and the number of ``copies`` that it counts for."""
-    return _weighted(count_preceding(calls, digital.where("is_failure"), failure_before_call(rules)), rules)
+    return _weighted(count_nearby(calls, digital.where("is_failure"), failures_before_call(rules)), rules)
 
 
 def attribute_leakage(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -39,35 +56,33 @@ def attribute_leakage(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAU
             *calls.columns, "failed_interaction_type", "is_digital_leakage", F.lit(1).cast("long").alias(COPIES)
         )
     failures = digital.where("is_failure").withColumnRenamed("interaction_type", "failed_interaction_type")
-    counted = count_preceding_by(calls, failures, failure_before_call(rules), "failed_interaction_type")
+    counted = count_nearby_by(calls, failures, failures_before_call(rules), "failed_interaction_type")
     return _weighted(counted.drop("gap_seconds"), rules)
 
 
 def latest_failure(
     calls: DataFrame, digital: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each call once, with the time, id and ``columns`` of its ``latest`` failure; the greatest id wins ties."""
+    """Each call once, with the time, id and ``columns`` of its ``nearest`` failure; the greatest id wins ties."""
     failures = digital.where("is_failure")
-    return latest_preceding(calls, failures, failure_before_call(rules), ["interaction_id", *columns])
+    return nearest_event(calls, failures, failures_before_call(rules), ["interaction_id", *columns])
 
 
 def last_touch(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each call once, credited to the latest failure before it, so that no call is counted twice."""
     credited = latest_failure(calls, digital, ["interaction_type"], rules)
-    minutes = seconds_between("latest.interaction_timestamp", "call_timestamp") / 60
+    minutes = seconds_between("nearest.interaction_timestamp", "call_timestamp") / 60
     return credited.select(
         *calls.columns,
-        (F.col("preceding") > 0).alias("is_digital_leakage"),
-        F.col("preceding").alias("failures_in_window"),
-        F.col("latest.interaction_id").alias("failed_interaction_id"),
-        F.col("latest.interaction_type").alias("failed_interaction_type"),
+        (F.col("nearby") > 0).alias("is_digital_leakage"),
+        F.col("nearby").alias("failures_in_window"),
+        F.col("nearest.interaction_id").alias("failed_interaction_id"),
+        F.col("nearest.interaction_type").alias("failed_interaction_type"),
         minutes.alias("minutes_since_failure"),
     )
 
 
 def flag_led_to_call(attempts: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each online attempt once, with ``led_to_call``: the member phoned within the leakage window."""
-    near = Proximity(
-        "member_id", "interaction_id", "interaction_timestamp", "call_timestamp", rules.leakage_window
-    )
-    return flag_followed(attempts, calls, near).withColumnRenamed("followed", "led_to_call")
+    near = calls_after("interaction_id", "interaction_timestamp", rules.leakage_window)
+    return count_nearby(attempts, calls, near).select(*attempts.columns, (F.col("nearby") > 0).alias("led_to_call"))

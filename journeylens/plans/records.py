@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import is_one_of
+from journeylens.functions.time import micros
 from journeylens.operators.joins import null_safe_join
-from journeylens.operators.ordering import Ordering
 from journeylens.plans import events, leakage, silver
-from journeylens.rules import DEFAULT_RULES, Rules
+from journeylens.rules import DEFAULT_RULES, Period, Rules
 from journeylens.sources import feeds
 from journeylens.sources.feeds import CALLS, DIGITAL, LOADED_AT, MEMBERS, Feed, read_raw
 from journeylens.sources.frames import union_all
@@ -20,6 +20,8 @@ from journeylens.sources.frames import union_all
 # Up to this many record ids are looked up as a filter on the file scan; more are joined.
 MAX_LOOKUP_IDS = 5000
 
+_EVENT_TIMES = {CALLS: "call_timestamp", DIGITAL: "interaction_timestamp"}
+
 # The last column that the event log needs from the feeds that have only a date.
 _EVENT_COLUMNS_THROUGH = {feeds.SURVEYS: "survey_type", feeds.CLAIMS: "status", feeds.PHARMACY: "denied_flag"}
 
@@ -43,6 +45,23 @@ class Records:
         """The records as they were known just before ``moment``."""
         return replace(self, raw=lambda feed: self.raw(feed).where(F.col(LOADED_AT) < F.lit(moment)))
 
+    def recent(self, period: Period) -> "Records":
+        """Without the loads of calls and interactions that came before anything a report on ``period`` needs.
+
+        That is every record dated in the period, and every record from a leakage window before the earliest
+        of them. All later loads stay, so no correction is missed, and the scan can skip the older files.
+        """
+        versions = union_all(
+            self.raw(feed).select(feed.date_column, F.unix_micros(time), LOADED_AT).toDF("day", "at", LOADED_AT)
+            for feed, time in _EVENT_TIMES.items()
+        )
+        in_period = period.covers("day")
+        earliest = versions.where(in_period).agg(F.least(F.min("at"), F.unix_micros(F.lit(period.start))))
+        in_reach = F.col("at") >= earliest.scalar() - micros(self.rules.leakage_window)
+        (first_load,) = versions.where(in_period | in_reach).agg(F.unix_micros(F.min(LOADED_AT))).first()
+        is_needed = F.col(LOADED_AT) >= F.timestamp_micros(F.lit(first_load).cast("long"))
+        return replace(self, raw=lambda feed: self.raw(feed).where(is_needed if feed in _EVENT_TIMES else "true"))
+
     def touching_member(self, member_id: str, among: Iterable[Feed] = events.EVENT_FEEDS) -> "Records":
         """All versions of the records that ever named the member, so that only these are deduplicated.
 
@@ -77,6 +96,10 @@ class Records:
         calls = silver.with_sentiment_and_cost(self.current(CALLS, through="resolved"), self.rules)
         return calls if where is None else calls.where(where)
 
+    def call_times(self) -> DataFrame:
+        """Who made each current call, and when."""
+        return self.current(CALLS, through="call_timestamp")
+
     def flagged_calls(self, where: Column | None = None) -> DataFrame:
         """``calls`` with ``is_digital_leakage`` and ``copies``."""
         return leakage.flag_leakage(self.calls(where), self.attempts(), self.rules)
@@ -97,7 +120,3 @@ class Records:
             return self.attempts() if feed == DIGITAL else self.current(feed, _EVENT_COLUMNS_THROUGH[feed])
 
         return events.event_log({feed: records(feed) for feed in channels})
-
-    def journey_ordering(self, channels: Iterable[Feed] = events.EVENT_FEEDS) -> Ordering:
-        """The order of each member's events in ``channels``."""
-        return events.journey_ordering({feed: self.raw(feed) for feed in channels})

@@ -12,8 +12,7 @@ from journeylens.plans.leakage import last_touch
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.frames import materialize
 
-_THREAD = ("member_id", "call_topic", "_alone")
-_CALL_ORDER = ("call_timestamp", "call_id")
+_THREADS = Ordering(["member_id", "call_topic", "_alone"], ["call_timestamp", "call_id"], row_id="call_id")
 
 
 def _threaded(calls: DataFrame) -> DataFrame:
@@ -22,13 +21,8 @@ def _threaded(calls: DataFrame) -> DataFrame:
     return calls.withColumn("_alone", F.when(incomplete, F.struct("call_id")))
 
 
-def thread_ordering(stored_calls: DataFrame) -> Ordering:
-    """The order of calls within their threads, balanced from a stored table of raw or current calls."""
-    return Ordering.balanced(_threaded(stored_calls), _THREAD, _CALL_ORDER)
-
-
-def _with_previous_call(calls: DataFrame, ordering: Ordering, rules: Rules, *also: str) -> DataFrame:
-    scanned = ordering.scan(_threaded(calls), totals={"calls_before": F.lit(1)}, previous=[*_CALL_ORDER, *also])
+def _with_previous_call(calls: DataFrame, rules: Rules, *also: str) -> DataFrame:
+    scanned = _THREADS.scan(_threaded(calls), totals={"calls_before": F.lit(1)}, previous=[*_THREADS.order, *also])
     gap = seconds_between("previous_call_timestamp", "call_timestamp")
     return scanned.withColumns(
         {
@@ -38,9 +32,9 @@ def _with_previous_call(calls: DataFrame, ordering: Ordering, rules: Rules, *als
     )
 
 
-def detect_repeat_calls(calls: DataFrame, ordering: Ordering, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def detect_repeat_calls(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each call's place among its member's calls on the topic, and whether it repeats the one before."""
-    return _with_previous_call(calls, ordering, rules).select(
+    return _with_previous_call(calls, rules).select(
         "call_id",
         "member_id",
         "call_topic",
@@ -53,11 +47,11 @@ def detect_repeat_calls(calls: DataFrame, ordering: Ordering, rules: Rules = DEF
     )
 
 
-def reopened_calls(calls: DataFrame, ordering: Ordering, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reopened_calls(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per topic, the calls that should have been one and done: marked resolved, yet followed by a repeat."""
     reopens = F.col("is_detected_repeat") & F.col("previous_resolved")
     return (
-        _with_previous_call(calls, ordering, rules, "resolved")
+        _with_previous_call(calls, rules, "resolved")
         .groupBy("call_topic")
         .agg(
             F.count_if("resolved").alias("resolved_calls"),
@@ -84,11 +78,11 @@ def repeat_pockets(calls: DataFrame, min_calls: int = 10) -> DataFrame:
     )
 
 
-def _with_episode(calls: DataFrame, ordering: Ordering, rules: Rules) -> DataFrame:
+def _with_episode(calls: DataFrame, rules: Rules) -> DataFrame:
     """Add ``episode``, which is equal for the calls of one unbroken run of repeats."""
     opens = (~F.col("is_detected_repeat")).cast("int")
-    scanned = ordering.scan(_with_previous_call(calls, ordering, rules), totals={"opened_before": opens})
-    episode = F.struct(*_THREAD, (F.col("opened_before") + opens).alias("number"))
+    scanned = _THREADS.scan(_with_previous_call(calls, rules), totals={"opened_before": opens})
+    episode = F.struct(*_THREADS.keys, (F.col("opened_before") + opens).alias("number"))
     return scanned.select(*calls.columns, episode.alias("episode"))
 
 
@@ -104,15 +98,13 @@ def _episodes_sharing_a_failure(calls: DataFrame) -> DataFrame:
     return spokes.select("member_id", "a", F.col("episode").alias("b"))
 
 
-def issue_chains(
-    calls: DataFrame, digital: DataFrame, ordering: Ordering, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def issue_chains(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Join calls that repeat each other, or are credited to the same failed attempt, into priced issues.
 
     Runs of repeats collapse into episodes in one ordered pass, so only the few failures that led to calls
     on different topics are left for the graph search. An issue is named after its smallest call id.
     """
-    episodes = _with_episode(calls.where(F.col("call_id").isNotNull()), ordering, rules)
+    episodes = _with_episode(calls.where(F.col("call_id").isNotNull()), rules)
     credited = last_touch(episodes, digital, rules).select(
         "call_id", "member_id", "episode", "failed_interaction_id", "estimated_call_cost"
     )

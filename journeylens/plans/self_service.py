@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import dollars, pct, settled, sum_or_zero
 from journeylens.functions.time import utc_hour
-from journeylens.operators.intervals import count_preceding
+from journeylens.operators.intervals import count_nearby
 from journeylens.plans import leakage
 from journeylens.plans.reports import NEW_MEMBERS, TENURED_MEMBERS
-from journeylens.plans.silver import of_known_members
+from journeylens.plans.silver import of_known_members, with_member_attributes
 from journeylens.rules import DEFAULT_RULES, Period, Rules
 
 # The topic that a member is expected to call about after failing at each online journey.
@@ -25,7 +26,7 @@ INTENT_OF_JOURNEY = {
 }
 OTHER_INTENT = "Technical Support"
 
-BREAKDOWN_DIMENSIONS = ("call_topic", "plan_type", "tenure_bucket", "segment")
+BREAKDOWN_GROUP = ("plan_type", "tenure_bucket", "segment")
 
 
 def intent_of(journey: Column) -> Column:
@@ -36,8 +37,8 @@ def intent_of(journey: Column) -> Column:
 def leakage_same_intent(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per topic, how many of the leaked calls were about the very thing that had failed online."""
     failures = digital.where("is_failure").withColumn("call_topic", intent_of(F.col("interaction_type")))
-    counted = count_preceding(calls, failures, leakage.failure_before_call(rules), alike="call_topic")
-    leaked, same_intent = F.col("preceding") > 0, F.col("preceding_alike") > 0
+    counted = count_nearby(calls, failures, leakage.failures_before_call(rules), alike="call_topic")
+    leaked, same_intent = F.col("nearby") > 0, F.col("nearby_alike") > 0
     return counted.groupBy("call_topic").agg(
         F.count("*").alias("total_calls"),
         F.count_if(leaked).alias("leaked_calls"),
@@ -47,28 +48,40 @@ def leakage_same_intent(calls: DataFrame, digital: DataFrame, rules: Rules = DEF
     )
 
 
-def leakage_breakdown(flagged_calls: DataFrame) -> DataFrame:
+def leakage_breakdown(flagged_calls: DataFrame, members: DataFrame) -> DataFrame:
     """Leaked calls and their cost for every subset of topic, plan, tenure and segment; each call once.
 
-    ``rolled_up`` has a bit for each dimension that was summed over, so 15 is the grand total.
+    ``rolled_up`` has a bit for each dimension that was summed over, so 15 is the grand total. A member has
+    one plan, tenure and segment, so distinct members add up across those. They are counted just twice, with
+    and without the topic, and all other subtotals are sums of that summary.
     """
     leaked = F.col("is_digital_leakage")
-    # Summing first means that the sixteen subtotals multiply a summary instead of the calls.
-    summary = flagged_calls.groupBy(
-        *BREAKDOWN_DIMENSIONS, F.when(leaked, F.col("member_id")).alias("leaked_member")
-    ).agg(
-        F.count("*").alias("calls"),
-        F.count_if(leaked).alias("leaked"),
-        sum_or_zero("estimated_call_cost", leaked).alias("cost"),
+    who = [*BREAKDOWN_GROUP, "leaked_member"]
+    per_member = (
+        with_member_attributes(flagged_calls, members)
+        .withColumn("leaked_member", F.when(leaked, F.col("member_id")))
+        .groupingSets([["call_topic", *who], who], "call_topic", *who)
+        .agg(
+            F.grouping("call_topic").alias("all_topics"),
+            F.count("*").alias("calls"),
+            F.count_if(leaked).alias("leaked"),
+            sum_or_zero("estimated_call_cost", leaked).alias("cost"),
+        )
+    )
+    topic = ["all_topics", "call_topic"]
+    summary = per_member.groupBy(*topic, *BREAKDOWN_GROUP).agg(
+        F.count("leaked_member").alias("members"), *[F.sum(name).alias(name) for name in ("calls", "leaked", "cost")]
     )
-    return summary.cube(*BREAKDOWN_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    subsets = [[*topic, *kept] for size in range(4) for kept in combinations(BREAKDOWN_GROUP, size)]
+    subtotals = summary.groupingSets(subsets, *topic, *BREAKDOWN_GROUP).agg(
+        (8 * F.col("all_topics") + F.grouping_id()).cast("int").alias("rolled_up"),
         F.sum("calls").alias("total_calls"),
         F.sum("leaked").alias("leaked_calls"),
         pct(F.sum("leaked"), F.sum("calls")).alias("leakage_pct"),
         F.sum("cost").alias("leaked_cost"),
-        F.count_distinct("leaked_member").alias("leaked_members"),
+        F.sum("members").alias("leaked_members"),
     )
+    return subtotals.drop("all_topics")
 
 
 def self_service_containment(digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -125,7 +138,7 @@ def insight_briefing(
     week = timedelta(days=7)
     day = F.col("interaction_date")
     credited = leakage.latest_failure(calls, digital, ["interaction_type", "interaction_date"], rules)
-    costs = credited.select("member_id", "latest.*", F.col("estimated_call_cost").alias("cost"))
+    costs = credited.select("member_id", "nearest.*", F.col("estimated_call_cost").alias("cost"))
     failures_and_costs = digital.where("is_failure").unionByName(costs, allowMissingColumns=True)
     fortnight = failures_and_costs.where((day > period.as_of - 2 * week) & (day <= period.as_of))
 
@@ -162,8 +175,8 @@ def failure_reason_costs(
 ) -> DataFrame:
     """The errors worth fixing first: each journey's failure reasons by the cost of the calls credited to them."""
     defect = ["interaction_type", "failure_reason"]
-    credited = leakage.latest_failure(calls, digital, defect, rules).dropna(subset="latest")
-    costs = credited.select("latest.*", "estimated_call_cost", F.lit(False).alias("is_failure"))
+    credited = leakage.latest_failure(calls, digital, defect, rules).dropna(subset="nearest")
+    costs = credited.select("nearest.*", "estimated_call_cost", F.lit(False).alias("is_failure"))
     failures, leaked = F.count_if("is_failure"), F.count_if(~F.col("is_failure"))
     return (
         digital.where("is_failure")

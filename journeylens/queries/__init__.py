@@ -3,3 +3,23 @@
 Queries that store tables also take an ``output_dir``; without one they use a scratch folder under
 ``spark.checkpoint.dir`` that lasts as long as the application.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from journeylens.queries import clean, executive, insights, marts, nightly, predictions, quality, streams, upkeep
+
+
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in this package that takes a session and a data folder, by name."""
+    return {
+        name: function
+        for module in (nightly, clean, marts, executive, quality, upkeep, insights, predictions, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

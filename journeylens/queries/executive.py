@@ -94,15 +94,14 @@ def leakage_summary(
 ) -> DataFrame:
     """The overall volume, cost and rate of recent leakage."""
     records = Records.in_folder(spark, data_dir, rules)
-    volumes = marts.topic_days(records.flagged_calls(period.covers("call_date")))
-    return reports.leakage_summary(
-        recent_leakage_cells(records, period), volumes.withColumnRenamed("calls", "total_calls"), period
-    )
+    calls = records.recent(period).attributed_calls(period.covers("call_date"))
+    volumes = marts.topic_days(calls).withColumnRenamed("calls", "total_calls")
+    return reports.leakage_summary(marts.leakage_cells(records.with_member_group(calls)), volumes, period)
 
 
 def _recent_links(records: Records, period: Period) -> DataFrame:
     """Leakage cells without the member group, for the reports that only add cells up."""
-    calls = records.attributed_calls(period.covers("call_date"))
+    calls = records.recent(period).attributed_calls(period.covers("call_date"))
     return marts.leakage_cells(calls, ["call_date", "call_topic", "failed_interaction_type"])
 
 
@@ -121,8 +120,9 @@ def leakage_flows(
 
 
 def _calls_after_abandoning(records: Records, period: Period) -> DataFrame:
-    calls = records.flagged_calls(period.covers_instant("call_timestamp"))
-    log = events.event_log({DIGITAL: records.attempts(), CALLS: calls})
+    recent = records.recent(period)
+    calls = recent.flagged_calls(period.covers_instant("call_timestamp"))
+    log = events.event_log({DIGITAL: recent.attempts(), CALLS: calls})
     return of_known_members(abandonment.calls_after_abandoning(log, period), records.members())
 
 
@@ -157,7 +157,8 @@ def kpi_trend(
 
 
 def _recent_days(records: Records, period: Period) -> DataFrame:
-    return kpis.daily_indicators(records.flagged_calls(period.covers("call_date")), records.attempts())
+    recent = records.recent(period)
+    return kpis.daily_indicators(recent.flagged_calls(period.covers("call_date")), recent.attempts())
 
 
 def latest_kpi_health(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,14 +12,12 @@ from journeylens.sources.tables import output_table
 
 def detect_repeat_calls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which calls really are repeats: the same member on the same topic within the repeat window."""
-    records = Records.in_folder(spark, data_dir, rules)
-    return repeats.detect_repeat_calls(records.calls(), repeats.thread_ordering(records.raw(CALLS)), rules)
+    return repeats.detect_repeat_calls(Records.in_folder(spark, data_dir, rules).calls(), rules)
 
 
 def reopened_calls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per topic, how often a call that was marked resolved is followed by a repeat."""
-    records = Records.in_folder(spark, data_dir, rules)
-    return repeats.reopened_calls(records.calls(), repeats.thread_ordering(records.raw(CALLS)), rules)
+    return repeats.reopened_calls(Records.in_folder(spark, data_dir, rules).calls(), rules)
 
 
 def repeat_pockets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -31,8 +29,7 @@ def repeat_pockets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def issue_chains(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each call with the whole issue that it belongs to, and what that issue cost."""
     records = Records.in_folder(spark, data_dir, rules)
-    ordering = repeats.thread_ordering(records.raw(CALLS))
-    return repeats.issue_chains(records.calls(), records.attempts(), ordering, rules)
+    return repeats.issue_chains(records.calls(), records.attempts(), rules)
 
 
 def leakage_last_touch(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,14 +49,13 @@ def leakage_same_intent(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 def leakage_breakdown(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Leaked calls and their cost by topic, plan, tenure and segment, with all subtotals."""
     records = Records.in_folder(spark, data_dir, rules)
-    return self_service.leakage_breakdown(records.with_member_group(records.flagged_calls()))
+    return self_service.leakage_breakdown(records.flagged_calls(), records.members())
 
 
 def self_service_containment(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per online journey, how often a failure ends in a call."""
     records = Records.in_folder(spark, data_dir, rules)
-    calls = records.current(CALLS, through="call_timestamp")
-    return self_service.self_service_containment(records.attempts(), calls, rules)
+    return self_service.self_service_containment(records.attempts(), records.call_times(), rules)
 
 
 def failure_reason_costs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -101,14 +97,14 @@ def insight_briefing(
     spark: SparkSession, data_dir: str, period: Period = YEAR_END, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Sentences on where online failures rose this week and what that added in call cost."""
-    records = Records.in_folder(spark, data_dir, rules)
+    records = Records.in_folder(spark, data_dir, rules).recent(Period(period.as_of, lookback_days=14))
     return self_service.insight_briefing(records.attempts(), records.calls(), records.members(), period, rules)
 
 
 def denial_then_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often denied claims and prescriptions are followed by a call."""
-    log = Records.in_folder(spark, data_dir).event_log([CLAIMS, PHARMACY, CALLS], calls_once=True)
-    return call_drivers.denial_then_call(log)
+    records = Records.in_folder(spark, data_dir)
+    return call_drivers.denial_then_call(records.event_log([CLAIMS, PHARMACY]), records.call_times())
 
 
 def plan_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +120,7 @@ def experience_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service trial's call rate per arm, with lift and significance against control."""
-    calls = Records.in_folder(spark, data_dir).current(CALLS, through="call_timestamp")
+    calls = Records.in_folder(spark, data_dir).call_times()
     return call_drivers.experiment_readout(read_input(spark, data_dir, "experiment_assignments"), calls)
 
 

@@ -11,12 +11,14 @@ from journeylens.rules import DEFAULT_RULES, YEAR_END, Period, Rules
 
 def recent_leakage_cells(records: Records, period: Period) -> DataFrame:
     """The leakage mart's rows for ``period``, without the ranking that needs all the others."""
-    return marts.leakage_cells(records.with_member_group(records.attributed_calls(period.covers("call_date"))))
+    calls = records.recent(period).attributed_calls(period.covers("call_date"))
+    return marts.leakage_cells(records.with_member_group(calls))
 
 
 def recent_repeat_cells(records: Records, period: Period) -> DataFrame:
     """The repeat mart's rows for ``period``."""
-    return marts.repeat_calls_analysis(records.with_member_group(records.flagged_calls(period.covers("call_date"))))
+    calls = records.recent(period).flagged_calls(period.covers("call_date"))
+    return marts.repeat_calls_analysis(records.with_member_group(calls))
 
 
 def digital_call_leakage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -55,7 +57,7 @@ def member_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 def member_journey_timeline(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every known member's touchpoints in order, with the gaps between them."""
     records = Records.in_folder(spark, data_dir, rules)
-    return events.member_journey_timeline(records.event_log(), records.members(), records.journey_ordering())
+    return events.member_journey_timeline(records.event_log(), records.members())
 
 
 def current_week_leakage(

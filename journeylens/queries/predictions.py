@@ -55,16 +55,15 @@ def call_propensity(
     """For each recent failed online attempt, the probability that a call follows."""
     records = Records.in_folder(spark, data_dir, rules)
     digital = records.attempts(through="session_duration_seconds")
-    failures = calling.failures_with_history(digital, records.current(CALLS, through="call_timestamp"), rules)
+    failures = calling.failures_with_history(digital, records.call_times(), rules)
     scores = calling.call_propensity(failures, records.members(), period.start, rules)
     return _stored_and_assessed(scores, output_dir, "call_propensity", "led_to_call", F.col("call_probability"))
 
 
 def journey_call_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each online step, the chance of ending in a call, directly or after any number of retries."""
-    records, channels = Records.in_folder(spark, data_dir, rules), (DIGITAL, CALLS)
-    events, ordering = records.event_log(channels, calls_once=True), records.journey_ordering(channels)
-    return journey_risk.call_probabilities(journey_risk.count_moves(events, ordering, rules))
+    events = Records.in_folder(spark, data_dir, rules).event_log([DIGITAL, CALLS], calls_once=True)
+    return journey_risk.call_probabilities(journey_risk.count_moves(events, rules))
 
 
 def feedback_sentiment(

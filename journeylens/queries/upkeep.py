@@ -49,8 +49,7 @@ def member_history_scd2(spark: SparkSession, data_dir: str, output_dir: str | No
 def calls_with_member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with the plan and segment that its member had at the time."""
     records = Records.in_folder(spark, data_dir)
-    calls = records.current(CALLS, through="call_timestamp")
-    return history.calls_with_member_history(calls, history.member_history(records.raw(MEMBERS)))
+    return history.calls_with_member_history(records.call_times(), history.member_history(records.raw(MEMBERS)))
 
 
 def leakage_mart_changes(
@@ -91,7 +90,7 @@ def compact_bronze(
     table = output_table(spark, output_dir, PHARMACY.raw_table)
     if not table.exists():
         write_partitioned(read_raw(spark, data_dir, PHARMACY), table, [LOADED_AT])
-    compact(table, [LOADED_AT, PHARMACY.key], target_bytes)
+    compact(table, [LOADED_AT], target_bytes)
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""Ways to make one DataFrame: from several, from a few status rows, or from a stored intermediate result."""
+"""Whole-frame helpers: unions, status rows, stored intermediate results and input sizes."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -33,3 +33,9 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that ``frame`` reads, as Spark knows it from their listing. Runs no job."""
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))

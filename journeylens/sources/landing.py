@@ -100,7 +100,7 @@ def capture_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = FEE
         return small_frame(spark, [], INPUT_SCHEMAS["feed_lines"])
     # The ids rise along each block of a file. Storing them keeps them the same for every later read.
     lines = materialize(union_all(texts).withColumn("line_id", F.monotonically_increasing_id()), "lines")
-    in_file = Ordering.balanced(lines, ["file_path"], ["file_block_start", "line_id"])
+    in_file = Ordering(["file_path"], ["file_block_start", "line_id"], row_id="line_id")
     return in_file.scan(lines, totals={"lines_before": F.lit(1)}).select(
         "line_id",
         "feed",

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from journeylens.operators.ordering import SLICE_ROWS_SETTING
+from journeylens.operators.slices import SKEW_CHECK_SETTING
 from journeylens.session import build_session, temporary_settings
 from tests.builders import write_tables
 from tests.messy import messy_tables
@@ -48,5 +48,5 @@ def tables(tmp_path_factory) -> Callable[..., str]:
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Make orderings cut up their big groups even in a few hundred rows."""
-    with temporary_settings(spark, {SLICE_ROWS_SETTING: "5"}):
+    with temporary_settings(spark, {SKEW_CHECK_SETTING: "0"}):
         yield

@@ -2,7 +2,7 @@
 
 import pytest
 
-from journeylens.cli import ready_made_queries
+from journeylens.queries import ready_made_queries
 from journeylens.queries.insights import insight_briefing
 from journeylens.queries.plain_sql import has_sql, sql_for
 from journeylens.session import temporary_settings
