@@ -48,6 +48,7 @@ COPAY = Bands("<", {10: "Low (<$10)", 25: "Medium ($10-$25)", 50: "High ($25-$50
 SUPPLY = Bands("=", {30: "30-day", 60: "60-day", 90: "90-day"}, "Other")
 ZERO_PREMIUM = "Zero Premium"
 PAID_PREMIUM = Bands("<", {100: "Low (<$100)", 200: "Medium ($100-$200)"}, "High (>$200)")
+PREMIUM_MOVE = Bands(">", {50: "Up over $50", 0: "Up to $50 more", -0.01: "Unchanged"}, "Down")
 
 # Alert and watch limits of the daily indicators.
 STATUS_LIMITS = {

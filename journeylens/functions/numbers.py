@@ -13,6 +13,13 @@ def pct(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def two_proportion_z(hits: Column, size: Column, other_hits: Column, other_size: Column) -> Column:
+    """By how many standard errors one rate exceeds another; null if neither varies."""
+    pooled = F.try_divide(hits + other_hits, size + other_size)
+    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), size) + F.try_divide(F.lit(1), other_size))
+    return F.try_divide(F.try_divide(hits, size) - F.try_divide(other_hits, other_size), F.sqrt(variance))
+
+
 def settled(value: Column | str) -> Column:
     """``value`` at six decimals.
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import is_one_of, is_true
 from journeylens.functions.time import bucket_start, micros
-from journeylens.jobs.steps import require_success, run_steps
-from journeylens.operators.joins import null_safe_join
+from journeylens.jobs.steps import side_by_side
 from journeylens.plans import kpis, marts, silver
 from journeylens.plans.leakage import flag_leakage
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, DIGITAL, Feed
-from journeylens.sources.keyed import KeyedTable
+from journeylens.sources.frames import materialize, union_all
+from journeylens.sources.keyed import REWRITE_ABOVE, KeyedTable
 from journeylens.sources.tables import Table
 
 # The last column of each feed that the per-day marts read.
@@ -28,8 +28,8 @@ class DailyMart:
     """A stored mart with a ``call_date`` column, and the current calls and interactions behind it.
 
     ``summarise`` turns the flagged calls and the online attempts of some days into those days' rows.
-    ``finish`` then sees the whole mart, for columns that depend on neighbouring days. Arrivals that grow
-    the records by more than the share ``rebuild_above``, as in a backfill, rebuild every day instead.
+    ``finish`` then sees the whole mart, for columns that depend on neighbouring days. Arrivals of more than
+    the share ``rebuild_above`` of the stored records, as in a backfill, rebuild every day instead.
     """
 
     spark: SparkSession
@@ -38,15 +38,16 @@ class DailyMart:
     summarise: Callable[[DataFrame, DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] | None = None
     rules: Rules = DEFAULT_RULES
-    rebuild_above: float = 0.3
+    rebuild_above: float = REWRITE_ABOVE
 
     @property
     def table(self) -> Table:
         return Table(self.spark, f"{self.folder}/{self.name}")
 
     def current(self, feed: Feed) -> KeyedTable:
+        table = Table(self.spark, f"{self.folder}/{feed.name}_current")
         latest = partial(silver.current_rows, feed=feed, through=KEPT_THROUGH[feed])
-        return KeyedTable(Table(self.spark, f"{self.folder}/{feed.name}_current"), [feed.key], latest)
+        return KeyedTable(table, [feed.key], latest, self.rebuild_above)
 
     def apply(self, arrivals: Mapping[Feed, DataFrame]) -> list[date | None] | None:
         """Take in new raw calls and interactions. Returns the recomputed days, or None if all were.
@@ -55,23 +56,20 @@ class DailyMart:
         the records and the mart, the two disagree, and the next run rebuilds every day.
         """
         mart, records = self.table, {feed: self.current(feed) for feed in KEPT_THROUGH}
-        arrivals = {feed: arrivals[feed].select(*feed.raw_through(KEPT_THROUGH[feed])) for feed in records}
 
         def versions() -> dict[str, int]:
             return {feed.name: stored.table.version for feed, stored in records.items()}
 
-        def size() -> int:
-            return sum(stored.table.size() for stored in records.values())
+        def merge(feed: Feed) -> DataFrame | None:
+            return records[feed].upsert(arrivals[feed].select(*feed.raw_through(KEPT_THROUGH[feed])))
 
-        was_in_step, size_before = mart.notes() == versions(), size()
-        before = {feed: stored.read() for feed, stored in records.items() if was_in_step}
-        upserts = {feed.name: partial(stored.upsert, arrivals[feed]) for feed, stored in records.items()}
-        require_success(run_steps(self.spark, upserts))
+        was_in_step = mart.notes() == versions()
+        touched_calls, touched_attempts = side_by_side(self.spark, merge, [CALLS, DIGITAL])
 
         calls = silver.with_sentiment_and_cost(records[CALLS].read(), self.rules)
         attempts = silver.with_outcome(records[DIGITAL].read())
-        if was_in_step and size() <= (1 + self.rebuild_above) * size_before:
-            days = self._affected_days(before, arrivals)
+        if was_in_step and touched_calls is not None and touched_attempts is not None:
+            days = self._affected_days(touched_calls, touched_attempts, records[CALLS].table.read())
             fresh = self._recompute(days, calls, attempts)
             kept = mart.read().where(~is_true(is_one_of("call_date", days)))
             rows = kept.select(*fresh.columns).unionByName(fresh)
@@ -80,35 +78,31 @@ class DailyMart:
         mart.replace(self.finish(rows) if self.finish else rows, notes=versions())
         return days
 
-    def _affected_days(
-        self, before: Mapping[Feed, DataFrame], arrivals: Mapping[Feed, DataFrame]
-    ) -> list[date | None]:
-        """The dates of the arrivals and the versions they may replace, and of calls near their failures."""
-
-        def with_old_versions(feed: Feed) -> DataFrame:
-            ids = arrivals[feed].select(feed.key).distinct()
-            return null_safe_join(before[feed], ids, [feed.key], "left_semi").unionByName(arrivals[feed])
-
-        calls, attempts = with_old_versions(CALLS), with_old_versions(DIGITAL)
+    def _affected_days(self, calls: DataFrame, attempts: DataFrame, all_calls: DataFrame) -> list[date | None]:
+        """The dates of the touched ``calls`` and ``attempts``, and of all calls near the failures among them."""
         failures = silver.with_outcome(attempts).where("is_failure")
-        reach = failures.select("member_id", self._buckets("interaction_timestamp", 0, 1)).distinct()
-        stored_calls = before[CALLS].select("call_date", "member_id", self._buckets("call_timestamp", 0))
-        dates = (
-            stored_calls.join(reach, ["member_id", "bucket"], "left_semi")
-            .select("call_date")
-            .union(calls.select("call_date"))
-            .union(attempts.select("interaction_date"))
-        )
-        return [row.call_date for row in dates.distinct().collect()]
+        reach = failures.select("member_id", self._buckets("interaction_timestamp", 0, 1))
+        following = self._among(all_calls, "call_timestamp", reach)
+        dated = [calls, following, attempts.withColumnRenamed("interaction_date", "call_date")]
+        return [row.call_date for row in union_all(rows.select("call_date") for rows in dated).distinct().collect()]
 
     def _recompute(self, days: Sequence[date | None], calls: DataFrame, attempts: DataFrame) -> DataFrame:
-        due = calls.where(is_one_of("call_date", days))
-        # The calendar bounds the number of time buckets, however many calls there are.
-        needed = F.broadcast(due.select(self._buckets("call_timestamp", -1, 0)).distinct())
-        nearby = attempts.select("*", self._buckets("interaction_timestamp", 0)).join(needed, "bucket", "left_semi")
-        return self.summarise(
-            flag_leakage(due, nearby, self.rules), attempts.where(is_one_of("interaction_date", days))
-        )
+        """The mart's rows for ``days``. Calls without a date are from any time, so their failures are looked up."""
+        due = materialize(calls.where(is_one_of("call_date", days)), "due-calls")
+        (first_call,) = due.dropna(subset="call_date").agg(F.unix_micros(F.min("call_timestamp"))).first()
+        horizon = F.timestamp_micros(F.lit(first_call).cast("long") - micros(self.rules.leakage_window))
+        is_recent = F.lit(first_call is not None) & (F.col("interaction_timestamp") >= horizon)
+
+        failures = attempts.where("is_failure")
+        undated_reach = due.where(F.isnull("call_date")).select("member_id", self._buckets("call_timestamp", -1, 0))
+        older = self._among(failures.where(~is_recent), "interaction_timestamp", undated_reach)
+        flagged = flag_leakage(due, failures.where(is_recent).unionByName(older), self.rules)
+        return self.summarise(flagged, attempts.where(is_one_of("interaction_date", [day for day in days if day])))
+
+    def _among(self, rows: DataFrame, instant: str, reach: DataFrame) -> DataFrame:
+        """The rows whose member and time bucket are in ``reach``."""
+        bucketed = rows.withColumn("bucket", bucket_start(instant, self.rules.leakage_window))
+        return bucketed.join(reach.distinct(), ["member_id", "bucket"], "left_semi").drop("bucket")
 
     def _buckets(self, instant: str, *offsets: int) -> Column:
         """One row for each of the leakage-window buckets at ``offsets`` from that of ``instant``."""

@@ -31,20 +31,26 @@ def rebuild_clean_tables(
     rules: Rules = DEFAULT_RULES,
     feeds: Sequence[Feed] = FEEDS,
     processed_at: datetime | None = None,
+    profile: bool = True,
 ) -> list[Outcome]:
     """Replace the clean table of each feed, clustered by member and date, and publish it.
 
-    Besides ``COUNTS``, an outcome holds ``nulls.<column>`` for every column that has nulls.
+    With ``profile`` each table is read back, and its outcome holds ``COUNTS`` and ``nulls.<column>`` for
+    every column that has nulls.
     """
     warehouse.bronze.require(feed.raw_table for feed in feeds)
     processed_at = processed_at or datetime.now(UTC)
 
-    # Writing and reporting are separate steps, so that no table waits for the report on another.
+    def publish(feed: Feed) -> dict[str, int] | None:
+        warehouse.silver.publish(feed.clean_table)
+        return _profile(warehouse, feed) if profile else None
+
+    # Writing and publishing are separate steps, so that no table waits for the report on another.
     steps, needs = {}, {}
     for feed in sorted(feeds, key=lambda feed: feed in DEPENDS_ON):
         steps[feed.name] = partial(_write, warehouse, feed, rules, processed_at)
         needs[feed.name] = [other.name for other in DEPENDS_ON.get(feed, ()) if other in feeds]
-        steps[feed.clean_table] = partial(_publish_and_profile, warehouse, feed)
+        steps[feed.clean_table] = partial(publish, feed)
         needs[feed.clean_table] = [feed.name]
     outcomes = {outcome.name: outcome for outcome in run_steps(warehouse.silver.spark, steps, needs)}
     return [outcomes[feed.clean_table] for feed in feeds]
@@ -72,8 +78,7 @@ def _write(warehouse: Warehouse, feed: Feed, rules: Rules, processed_at: datetim
     layer.table(feed.clean_table).replace(clustered.withColumn(PROCESSED_AT, F.lit(processed_at)))
 
 
-def _publish_and_profile(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
-    warehouse.silver.publish(feed.clean_table)
+def _profile(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
     profile = null_profile(warehouse.silver.table(feed.clean_table).read()).collect()
     nulls = {f"nulls.{column.column_name}": column.null_count for column in profile if column.null_count}
     log.info("%s: %s", feed.clean_table, nulls)

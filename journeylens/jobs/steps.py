@@ -1,9 +1,10 @@
 """Run the tables of one stage side by side, so that one failure does not stop the others."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ log = logging.getLogger(__name__)
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -36,6 +40,13 @@ class StageFailedError(RuntimeError):
         self.outcomes = list(outcomes)
 
 
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """The results of ``work`` for all items, with their Spark jobs sharing the cluster. Any failure is raised."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in running]
+
+
 def run_steps(
     spark: SparkSession,
     steps: Mapping[str, Callable[[], Mapping[str, int] | None]],

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from journeylens.jobs.steps import require_success, run_steps
+from journeylens.jobs.steps import side_by_side
 from journeylens.plans import deliveries
 from journeylens.sources.feeds import FEEDS
 from journeylens.sources.tables import Table
@@ -26,5 +26,5 @@ def validate_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     def store(name: str) -> None:
         Table(spark, f"{output_dir}/{name}").replace(contents[name]())
 
-    require_success(run_steps(spark, {name: partial(store, name) for name in contents}))
+    side_by_side(spark, store, contents)
     return deliveries.list_violations(Table(spark, f"{output_dir}/{QUARANTINE}").read())

@@ -86,7 +86,7 @@ def count_nearby_by(rows: DataFrame, events: DataFrame, near: Proximity, label:
     labelled = _bucketed_events(events, near, F.struct(label).alias("_label"))
     timeline = _Timeline.of(rows, labelled.withColumn("_seconds", _seconds_into_bucket(near)), near)
     bucket = timeline.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surveyed = timeline.entries.withColumns(
+    scanned = timeline.entries.withColumns(
         {
             "_any": timeline.trailing_sum("_events") > 0,
             "_labels": F.collect_set("_label").over(bucket),
@@ -95,7 +95,7 @@ def count_nearby_by(rows: DataFrame, events: DataFrame, near: Proximity, label:
     )
     labels = F.when(F.isnotnull("_label"), F.array("_label")).when(F.col("_any"), F.col("_labels"))
     counted = (
-        surveyed.where("_has_rows")
+        scanned.where("_has_rows")
         .withColumn("_label", F.explode_outer(labels))
         .withColumns(
             {

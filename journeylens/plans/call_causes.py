@@ -1,19 +1,23 @@
-"""What makes members call: denials, plan changes, how a call was handled, and service trials."""
+"""What makes members call: denials, plan and premium changes, how a call was handled, and service trials."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import pct, settled, sum_or_zero
+from journeylens.functions.bands import PREMIUM_MOVE
+from journeylens.functions.numbers import pct, settled, sum_or_zero, two_proportion_z
 from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between
 from journeylens.operators.intervals import count_nearby, nearest_event
+from journeylens.operators.ordering import Ordering
 from journeylens.plans.leakage import calls_after
 from journeylens.plans.silver import is_negative_call
 
 CONTROL_ARM = "control"
 Z_AT_95_PERCENT = 1.96
 
+_ENROLLMENTS = Ordering(["member_id"], ["enrollment_date", "enrollment_id"], row_id="enrollment_id")
+
 
 def denial_then_call(events: DataFrame, calls: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
     """Per claim type and drug, how often a denial in the event log is followed by a call, and how soon."""
@@ -31,14 +35,12 @@ def denial_then_call(events: DataFrame, calls: DataFrame, within: timedelta = ti
     )
 
 
-def plan_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 30) -> DataFrame:
-    """Per reason for a plan change, the members' calls and sentiment in the ``days`` before and after.
+def _calls_around(changes: DataFrame, kind: str, calls: DataFrame, days: int) -> DataFrame:
+    """Per ``kind`` of enrollment, its members' calls and sentiment in the ``days`` before and after.
 
-    Changes and calls are summed per member and day, then compared along that member's calendar.
+    Changes and calls are summed per member and day, so the calendar bounds what one member's window sees.
     """
-    changes = enrollment.where("is_plan_change").select(
-        "member_id", F.col("enrollment_date").alias("day"), "change_reason", F.lit(1).alias("changes")
-    )
+    dated_changes = changes.select("member_id", F.col("enrollment_date").alias("day"), kind, F.lit(1).alias("changes"))
     dated_calls = calls.select(
         "member_id",
         F.col("call_date").alias("day"),
@@ -46,9 +48,9 @@ def plan_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 30)
         is_negative_call().cast("int").alias("negative"),
     )
     daily = (
-        changes.unionByName(dated_calls, allowMissingColumns=True)
+        dated_changes.unionByName(dated_calls, allowMissingColumns=True)
         .dropna(subset=["member_id", "day"])
-        .groupBy("member_id", "day", "change_reason")
+        .groupBy("member_id", "day", kind)
         .agg(*[F.sum(name).alias(name) for name in ("changes", "calls", "negative")])
     )
     calendar = Window.partitionBy("member_id").orderBy(F.unix_date("day"))
@@ -61,12 +63,12 @@ def plan_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 30)
     totals = (
         daily.withColumns(nearby)
         .where(F.isnotnull("changes"))
-        .groupBy("change_reason")
-        .agg(F.sum("changes").alias("plan_changes"), *[sum_or_zero(name).alias(name) for name in nearby])
+        .groupBy(kind)
+        .agg(*[sum_or_zero(name).alias(name) for name in ("changes", *nearby)])
     )
     return totals.select(
-        "change_reason",
-        "plan_changes",
+        kind,
+        "changes",
         "calls_before",
         "calls_after",
         pct("negative_before", "calls_before").alias("negative_pct_before"),
@@ -75,6 +77,20 @@ def plan_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 30)
     )
 
 
+def plan_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 30) -> DataFrame:
+    """Per reason for a plan change, the members' calls and sentiment in the ``days`` before and after."""
+    impact = _calls_around(enrollment.where("is_plan_change"), "change_reason", calls, days)
+    return impact.withColumnRenamed("changes", "plan_changes")
+
+
+def premium_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 30) -> DataFrame:
+    """The same comparison by how far the monthly premium moved from the member's previous enrollment."""
+    priced = enrollment.dropna(subset=["member_id", "enrollment_date", "premium_amount"])
+    renewed = _ENROLLMENTS.scan(priced, previous=["premium_amount"]).dropna(subset="previous_premium_amount")
+    move = PREMIUM_MOVE.of("round(premium_amount - previous_premium_amount, 2)")
+    return _calls_around(renewed.withColumn("premium_move", move), "premium_move", calls, days)
+
+
 def _flag_correlation(x: Column, y: Column) -> Column:
     """Pearson's correlation of two booleans from exact counts; null if either is constant."""
     n, x_ones, y_ones, both = (F.count_if(flag).cast("double") for flag in (F.lit(True), x, y, x & y))
@@ -109,13 +125,11 @@ def compare_arms(participants: DataFrame, outcome: Column) -> DataFrame:
     size, hits = F.col("participants"), F.col("hits")
     control_size, control_hits = of_control("participants"), of_control("hits")
     rate, control_rate = hits / size, control_hits / control_size
-    pooled = (hits + control_hits) / (size + control_size)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / control_size))
     tested = arms.withColumns(
         {
             "rate": rate,
             "lift_pct": 100 * (F.try_divide(rate, control_rate) - 1),
-            "z_score": F.try_divide(rate - control_rate, error),
+            "z_score": two_proportion_z(hits, size, control_hits, control_size),
         }
     )
     return tested.withColumn("is_significant", F.abs("z_score") > Z_AT_95_PERCENT)

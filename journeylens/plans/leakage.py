@@ -60,17 +60,28 @@ def attribute_leakage(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAU
     return _weighted(counted.drop("gap_seconds"), rules)
 
 
-def latest_failure(
-    calls: DataFrame, digital: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def _nearest_failure(calls: DataFrame, digital: DataFrame, columns: Sequence[str], rules: Rules) -> DataFrame:
     """Each call once, with the time, id and ``columns`` of its ``nearest`` failure; the greatest id wins ties."""
     failures = digital.where("is_failure")
     return nearest_event(calls, failures, failures_before_call(rules), ["interaction_id", *columns])
 
 
+def with_credited_calls(
+    attempts: DataFrame, calls: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``attempts`` and a row for each leaked call, which carries the ``columns`` of its nearest failure.
+
+    Only the latter have ``is_call`` and ``estimated_call_cost``. One aggregate over ``columns`` then gives both
+    the failures and what they cost, without a join on the failure's id.
+    """
+    credited = _nearest_failure(calls, attempts, columns, rules).dropna(subset="nearest")
+    costs = credited.select("member_id", "nearest.*", "estimated_call_cost", F.lit(True).alias("is_call"))
+    return attempts.unionByName(costs, allowMissingColumns=True)
+
+
 def last_touch(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each call once, credited to the latest failure before it, so that no call is counted twice."""
-    credited = latest_failure(calls, digital, ["interaction_type"], rules)
+    credited = _nearest_failure(calls, digital, ["interaction_type"], rules)
     minutes = seconds_between("nearest.interaction_timestamp", "call_timestamp") / 60
     return credited.select(
         *calls.columns,

@@ -1,16 +1,17 @@
 """Data-quality reports on the raw tables, the clean tables and the marts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import pct, sum_or_zero
 from journeylens.functions.text import quoted
+from journeylens.functions.time import utc_date
 from journeylens.operators.copies import COPIES, with_copies
 from journeylens.plans.silver import mark_member_exists
 from journeylens.sources.feeds import LOADED_AT, Feed
-from journeylens.sources.frames import union_all
+from journeylens.sources.frames import small_frame, union_all
 
 # What a gap in a call record is filled with. Handle time gets the mean of all calls.
 CALL_DEFAULTS = {
@@ -41,11 +42,16 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def null_profile(table: DataFrame) -> DataFrame:
-    """The number and percentage of nulls in every column, from one scan."""
-    null_counts = ", ".join(f"{name!r}, count(*) - count({quoted(name)})" for name in table.columns)
-    counted = table.selectExpr(f"map({null_counts}) AS nulls", "count(*) AS total_records")
-    listed = counted.select(F.explode("nulls").alias("column_name", "null_count"), "total_records")
-    return listed.withColumn("null_pct", pct("null_count", "total_records"))
+    """The number and percentage of nulls in every column, from one scan. Rows count by their ``copies``."""
+    null_counts = ", ".join(
+        f"{name!r}, coalesce(sum({COPIES}) FILTER (WHERE {quoted(name)} IS NULL), 0)"
+        for name in table.columns
+        if name != COPIES
+    )
+    totals = (f"map({null_counts}) AS nulls", f"coalesce(sum({COPIES}), 0) AS total_records")
+    listed = F.explode("nulls").alias("column_name", "null_count")
+    counted = with_copies(table).selectExpr(*totals).select(listed, "total_records")
+    return counted.withColumn("null_pct", pct("null_count", "total_records"))
 
 
 def columns_with_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,45 +62,78 @@ def columns_with_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profiles.where(F.col("null_count") > 0)
 
 
-def ingestion_stats(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One row on a raw table: its size, its loads, and how many rows later versions have superseded."""
-    ids = F.count_distinct(feed.key) + F.least(F.count_if(F.isnull(feed.key)), F.lit(1))
-    return raw.agg(
-        F.lit(feed.raw_table).alias("table_name"),
-        F.count("*").alias("total_records"),
-        F.count_distinct(LOADED_AT).alias("ingestion_batches"),
-        ids.alias("distinct_ids"),
-        (F.count("*") - ids).alias("superseded_records"),
-        F.max(LOADED_AT).alias("last_ingestion"),
+def _stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all tables, each with its table's name in the column ``label``."""
+    return union_all(table.withColumn(label, F.lit(name)) for name, table in tables.items())
+
+
+def _with_every_name(rows: DataFrame, label: str, names: Iterable[str]) -> DataFrame:
+    """``rows`` and an empty row for each name, which keeps empty tables in a report."""
+    blanks = small_frame(rows.sparkSession, [(name,) for name in names], f"{label} string")
+    return rows.unionByName(blanks, allowMissingColumns=True)
+
+
+def ingestion_stats(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """One row per raw table: its size, its loads, and how many rows later versions have superseded."""
+    versions = {feed.raw_table: rows.select(F.col(feed.key).alias("id"), LOADED_AT) for feed, rows in raw.items()}
+    stacked = _stacked(versions, "table_name")
+    loads = stacked.groupBy("table_name", LOADED_AT).agg(F.count("*").alias("records"))
+    ids = stacked.select("table_name", "id").distinct().select("table_name", F.lit(1).alias("ids"))
+    return (
+        _with_every_name(loads.unionByName(ids, allowMissingColumns=True), "table_name", versions)
+        .groupBy("table_name")
+        .agg(
+            sum_or_zero("records").alias("total_records"),
+            F.count(LOADED_AT).alias("ingestion_batches"),
+            F.count("ids").alias("distinct_ids"),
+            (sum_or_zero("records") - F.count("ids")).alias("superseded_records"),
+            F.max(LOADED_AT).alias("last_ingestion"),
+        )
+    )
+
+
+def arrival_delays(raw: Mapping[Feed, DataFrame], due_days: int = 1, stale_days: int = 7) -> DataFrame:
+    """Per feed, how many days pass between a record's earliest date and its first load.
+
+    Records that take over ``due_days`` change days that were already reported. Those that take over
+    ``stale_days`` are too late for the live monitors.
+    """
+    versions = {
+        feed.name: rows.select(feed.key, feed.date_column, utc_date(LOADED_AT)).toDF("id", "day", "loaded_on")
+        for feed, rows in raw.items()
+    }
+    delay = F.col("delay")
+    return (
+        _stacked(versions, "feed")
+        .dropna()
+        .groupBy("feed", "id")
+        .agg(F.datediff(F.min("loaded_on"), F.min("day")).alias("delay"))
+        .groupBy("feed")
+        .agg(
+            F.count("*").alias("dated_records"),
+            F.avg(delay).alias("avg_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+            pct(F.count_if(delay > due_days), F.count("*")).alias("late_pct"),
+            pct(F.count_if(delay > stale_days), F.count("*")).alias("stale_pct"),
+        )
     )
 
 
 def orphan_report(facts: Mapping[str, DataFrame], members: DataFrame) -> DataFrame:
     """Per named fact table, the records that have no member or one that ``members`` does not know."""
-    references = union_all(
-        records.select(F.lit(feed).alias("feed"), "member_id", F.lit(1).alias("records"))
-        for feed, records in facts.items()
-    )
-    # A zero for every feed keeps the empty ones in the report.
-    zeros = members.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(facts))).alias("feed"), F.lit(0).alias("records")
-    )
-    per_member = (
-        references.unionByName(zeros, allowMissingColumns=True)
-        .groupBy("feed", "member_id")
-        .agg(F.sum("records").alias("records"))
-    )
+    references = _stacked({feed: records.select("member_id") for feed, records in facts.items()}, "feed")
+    per_member = _with_every_name(references.groupBy("feed", "member_id").count(), "feed", facts)
     is_missing = F.col("member_id").isNull()
     is_unknown = ~is_missing & ~F.col("member_exists")
     return (
         mark_member_exists(per_member, members)
         .groupBy("feed")
         .agg(
-            F.sum("records").alias("total_records"),
-            sum_or_zero("records", is_missing).alias("null_member_records"),
-            sum_or_zero("records", is_unknown).alias("unknown_member_records"),
+            sum_or_zero("count").alias("total_records"),
+            sum_or_zero("count", is_missing).alias("null_member_records"),
+            sum_or_zero("count", is_unknown).alias("unknown_member_records"),
             F.count_if(is_unknown).alias("unknown_members"),
-            pct(sum_or_zero("records", ~F.col("member_exists")), F.sum("records")).alias("orphan_pct"),
+            pct(sum_or_zero("count", ~F.col("member_exists")), F.sum("count")).alias("orphan_pct"),
         )
     )
 

@@ -137,14 +137,14 @@ def insight_briefing(
     """
     week = timedelta(days=7)
     day = F.col("interaction_date")
-    credited = leakage.latest_failure(calls, digital, ["interaction_type", "interaction_date"], rules)
-    costs = credited.select("member_id", "nearest.*", F.col("estimated_call_cost").alias("cost"))
-    failures_and_costs = digital.where("is_failure").unionByName(costs, allowMissingColumns=True)
-    fortnight = failures_and_costs.where((day > period.as_of - 2 * week) & (day <= period.as_of))
+    failures = digital.where("is_failure")
+    priced = leakage.with_credited_calls(failures, calls, ["interaction_type", "interaction_date"], rules)
+    fortnight = priced.where((day > period.as_of - 2 * week) & (day <= period.as_of))
 
     keys = ("interaction_type", "plan_type", "segment")
     is_recent = day > period.as_of - week
     recent, prior = F.count_if(F.col("is_failure") & is_recent), F.count_if(F.col("is_failure") & ~is_recent)
+    added_cost = sum_or_zero("estimated_call_cost", is_recent) - sum_or_zero("estimated_call_cost", ~is_recent)
     groups = (
         of_known_members(fortnight, members, ["plan_type", "segment"])
         .dropna(subset=["interaction_id", *keys])
@@ -153,9 +153,7 @@ def insight_briefing(
             recent.alias("recent_failures"),
             prior.alias("prior_failures"),
             F.try_divide(100 * (recent - prior), prior).alias("increase_pct"),
-            settled(sum_or_zero("cost", is_recent) - sum_or_zero("cost", ~is_recent)).alias(
-                "incremental_call_cost"
-            ),
+            settled(added_cost).alias("incremental_call_cost"),
         )
     )
     sentence = F.format_string(
@@ -175,12 +173,9 @@ def failure_reason_costs(
 ) -> DataFrame:
     """The errors worth fixing first: each journey's failure reasons by the cost of the calls credited to them."""
     defect = ["interaction_type", "failure_reason"]
-    credited = leakage.latest_failure(calls, digital, defect, rules).dropna(subset="nearest")
-    costs = credited.select("nearest.*", "estimated_call_cost", F.lit(False).alias("is_failure"))
-    failures, leaked = F.count_if("is_failure"), F.count_if(~F.col("is_failure"))
+    failures, leaked = F.count_if("is_failure"), F.count_if("is_call")
     return (
-        digital.where("is_failure")
-        .unionByName(costs, allowMissingColumns=True)
+        leakage.with_credited_calls(digital.where("is_failure"), calls, defect, rules)
         .groupBy(*defect)
         .agg(
             failures.alias("failures"),

@@ -9,7 +9,7 @@ from journeylens.functions import bands
 from journeylens.functions.numbers import is_true
 from journeylens.functions.text import normalize_label
 from journeylens.functions.time import utc_hour, year_month
-from journeylens.operators.copies import expand_copies
+from journeylens.operators.copies import COPIES, COPY_NO, expand_copies
 from journeylens.operators.joins import look_up
 from journeylens.operators.versions import latest_per_key
 from journeylens.plans.leakage import attribute_leakage
@@ -119,18 +119,13 @@ def clean_digital(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_calls(
-    raw: DataFrame, members: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each current call, priced and with its member's group, once per failed attempt that preceded it.
-
-    A call without a preceding failure appears once. ``members`` and ``digital`` are clean tables.
-    """
+def weighted_calls(raw: DataFrame, members: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``clean_calls`` in compact form: identical rows appear once, with their number of ``copies``."""
     # Members come first, so that the copies are made where a busy account is spread out by day.
     calls = with_member_attributes(current_rows(raw, feeds.CALLS), members)
     linked = with_sentiment_and_cost(attribute_leakage(calls, digital, rules), rules)
     is_long = F.col("handle_time_minutes") > rules.long_call_minutes
-    return expand_copies(linked).select(
+    return linked.select(
         *feeds.CALLS.raw_columns,
         *MEMBER_GROUP,
         "sentiment_clean",
@@ -141,9 +136,18 @@ def clean_calls(
         "is_digital_leakage",
         "failed_interaction_type",
         "estimated_call_cost",
+        COPIES,
     )
 
 
+def clean_calls(raw: DataFrame, members: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each current call, priced and with its member's group, once per failed attempt that preceded it.
+
+    A call without a preceding failure appears once. ``members`` and ``digital`` are clean tables.
+    """
+    return expand_copies(weighted_calls(raw, members, digital, rules)).drop(COPY_NO)
+
+
 def clean_surveys(raw: DataFrame) -> DataFrame:
     """Each survey's current answers, classified by loyalty, satisfaction and effort."""
     positive = (F.col("nps_score") >= 7) & (F.col("csat_score") >= 3) & (F.col("effort_score") <= 4)

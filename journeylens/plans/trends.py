@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import pct, settled
+from journeylens.functions.numbers import pct, settled, sum_or_zero, two_proportion_z
 from journeylens.functions.time import year_month
+from journeylens.plans.leakage import with_credited_calls
 from journeylens.plans.silver import is_negative_call
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.frames import materialize
@@ -14,6 +15,9 @@ from journeylens.sources.frames import materialize
 MIN_BASELINE_POINTS = 3
 MIN_BASELINE_STDDEV = 1e-6
 
+OUTAGE_FACTOR = 1.5
+OUTAGE_Z_SCORE = 5
+
 # 2**14 registers give distinct counts a standard error of 0.8%, in at most 16 kB per sketch.
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most the group's size divided by this.
@@ -74,6 +78,34 @@ def metric_spikes(calls: DataFrame, surveys: DataFrame, days: int = 7, z_limit:
     return unusual_points(series, ["metric", "call_topic"], days, z_limit)
 
 
+def journey_outages(digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, days: int = 14) -> DataFrame:
+    """The days on which a journey failed far more often than in the ``days`` before, and the calls that followed.
+
+    The failure rate must be a multiple of the usual one, which tells an outage from drift in a busy journey,
+    and pass a two-proportion z-test, which tells it from chance in a quiet one.
+    """
+    journey_day = ["interaction_type", "interaction_date"]
+    daily = (
+        with_credited_calls(digital, calls, journey_day, rules)
+        .dropna(subset=journey_day)
+        .groupBy(*journey_day)
+        .agg(
+            F.count_if(F.isnull("is_call")).alias("attempts"),
+            F.count_if("is_failure").alias("failures"),
+            F.count_if("is_call").alias("leaked_calls"),
+            sum_or_zero("estimated_call_cost").alias("call_cost"),
+        )
+    )
+    before = Window.partitionBy("interaction_type").orderBy(F.unix_date("interaction_date")).rangeBetween(-days, -1)
+    today = F.col("failures"), F.col("attempts")
+    usual = F.sum("failures").over(before), F.sum("attempts").over(before)
+    rated = daily.withColumns(
+        {"failure_pct": pct(*today), "usual_failure_pct": pct(*usual), "z_score": two_proportion_z(*today, *usual)}
+    )
+    is_multiple = settled(F.col("failure_pct") - OUTAGE_FACTOR * F.col("usual_failure_pct")) >= 0
+    return rated.where(is_multiple & (settled("z_score") > OUTAGE_Z_SCORE))
+
+
 def daily_caller_sketches(calls: DataFrame) -> DataFrame:
     """Per date and topic, the number of calls and a mergeable sketch of the members who made them."""
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from journeylens.plans import call_drivers, cross_channel, leakage, repeats, savings, self_service, silver, trends
+from journeylens.plans import call_causes, cross_channel, leakage, repeats, savings, self_service, silver, trends
 from journeylens.plans.records import Records
 from journeylens.queries.marts import top_opportunities
 from journeylens.rules import DEFAULT_RULES, YEAR_END, Period, Rules
@@ -64,6 +64,12 @@ def failure_reason_costs(spark: SparkSession, data_dir: str, rules: Rules = DEFA
     return self_service.failure_reason_costs(records.attempts(through="failure_reason"), records.calls(), rules)
 
 
+def journey_outages(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The days on which an online journey broke down, and what the calls that followed cost."""
+    records = Records.in_folder(spark, data_dir, rules)
+    return trends.journey_outages(records.attempts(), records.calls(), rules)
+
+
 def time_to_call(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per failed journey, how soon after the failure the member calls."""
     return self_service.time_to_call(leakage_last_touch(spark, data_dir, rules))
@@ -104,24 +110,30 @@ def insight_briefing(
 def denial_then_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often denied claims and prescriptions are followed by a call."""
     records = Records.in_folder(spark, data_dir)
-    return call_drivers.denial_then_call(records.event_log([CLAIMS, PHARMACY]), records.call_times())
+    return call_causes.denial_then_call(records.event_log([CLAIMS, PHARMACY]), records.call_times())
 
 
 def plan_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members' calls and sentiment before and after a change of plan, by its reason."""
     records = Records.in_folder(spark, data_dir)
-    return call_drivers.plan_change_impact(silver.clean_enrollment(records.raw(ENROLLMENT)), records.calls())
+    return call_causes.plan_change_impact(silver.clean_enrollment(records.raw(ENROLLMENT)), records.calls())
+
+
+def premium_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' calls and sentiment before and after an enrollment, by how far their premium moved."""
+    records = Records.in_folder(spark, data_dir)
+    return call_causes.premium_change_impact(records.current(ENROLLMENT, through="premium_amount"), records.calls())
 
 
 def experience_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, how transfers and unresolved calls correlate with repeats and negative sentiment."""
-    return call_drivers.experience_correlations(Records.in_folder(spark, data_dir).calls())
+    return call_causes.experience_correlations(Records.in_folder(spark, data_dir).calls())
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service trial's call rate per arm, with lift and significance against control."""
     calls = Records.in_folder(spark, data_dir).call_times()
-    return call_drivers.experiment_readout(read_input(spark, data_dir, "experiment_assignments"), calls)
+    return call_causes.experiment_readout(read_input(spark, data_dir, "experiment_assignments"), calls)
 
 
 def savings_scenarios(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

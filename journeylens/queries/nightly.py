@@ -42,7 +42,7 @@ def _with_clean_tables(spark: SparkSession, data_dir: str, rules: Rules, output_
     warehouse = Warehouse.at(spark, output_dir)
     missing = [feed for feed in gold.INPUT_FEEDS if not warehouse.silver.table(feed.clean_table).exists()]
     bronze.adopt_history(warehouse.bronze, data_dir, missing)
-    require_success(silver.rebuild_clean_tables(warehouse, rules, missing))
+    require_success(silver.rebuild_clean_tables(warehouse, rules, missing, profile=False))
     return warehouse
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from journeylens.jobs.validation import validate_lines
-from journeylens.plans import deliveries, kpis, marts, quality
+from journeylens.plans import deliveries, kpis, marts, quality, silver
 from journeylens.plans.records import Records
 from journeylens.queries import clean
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources import feeds
 from journeylens.sources.feeds import FACT_FEEDS, FEEDS, read_input, read_raw
 from journeylens.sources.files import scratch_folder
-from journeylens.sources.frames import materialize, union_all
+from journeylens.sources.frames import materialize
 
 
 def csv_inferred_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,12 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw table's records, loads and superseded rows."""
-    return union_all(quality.ingestion_stats(read_raw(spark, data_dir, feed), feed) for feed in FEEDS)
+    return quality.ingestion_stats({feed: read_raw(spark, data_dir, feed) for feed in FEEDS})
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each fact feed's records take to arrive, and how many come too late."""
+    return quality.arrival_delays({feed: read_raw(spark, data_dir, feed) for feed in FACT_FEEDS})
 
 
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +48,12 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_null_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every column of the seven clean tables that has missing values."""
+    members, digital = clean.silver_members(spark, data_dir), clean.silver_digital_interactions(spark, data_dir)
     tables = {
-        feeds.MEMBERS: clean.silver_members(spark, data_dir),
+        feeds.MEMBERS: members,
         feeds.CLAIMS: clean.silver_claims(spark, data_dir),
-        feeds.CALLS: clean.silver_call_center(spark, data_dir, rules),
-        feeds.DIGITAL: clean.silver_digital_interactions(spark, data_dir),
+        feeds.CALLS: silver.weighted_calls(read_raw(spark, data_dir, feeds.CALLS), members, digital, rules),
+        feeds.DIGITAL: digital,
         feeds.SURVEYS: clean.silver_surveys(spark, data_dir),
         feeds.PHARMACY: clean.silver_pharmacy(spark, data_dir),
         feeds.ENROLLMENT: clean.silver_enrollment(spark, data_dir),

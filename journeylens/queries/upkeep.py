@@ -17,6 +17,7 @@ from journeylens.queries.nightly import csv_typed_claims
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, LOADED_AT, MEMBERS, PHARMACY, read_raw
 from journeylens.sources.files import Files, scratch_folder
+from journeylens.sources.frames import materialize
 from journeylens.sources.keyed import KeyedTable
 from journeylens.sources.landing import landed_files, read_waiting
 from journeylens.sources.tables import output_table
@@ -34,7 +35,7 @@ def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if not table.exists():
         claims.upsert(read_raw(spark, data_dir, CLAIMS).dropna(subset=CLAIMS.key))
     before = claims.read()
-    claims.upsert(csv_typed_claims(spark, data_dir).dropna(subset=CLAIMS.key))
+    claims.upsert(materialize(csv_typed_claims(spark, data_dir).dropna(subset=CLAIMS.key), "loaded"))
     claims.fold()
     return merge_actions(before, claims.read(), CLAIMS.key, CLAIMS.columns)
 
@@ -79,7 +80,7 @@ def refresh_kpis(
     if not mart.table.exists():
         mart.apply({feed: read_raw(spark, data_dir, feed) for feed in feeds})
     landing = landed_files(spark, data_dir, feeds)
-    mart.apply({feed: read_waiting(spark, landing, feed) for feed in feeds})
+    mart.apply({feed: materialize(read_waiting(spark, landing, feed), "loaded") for feed in feeds})
     return mart.table.read()
 
 

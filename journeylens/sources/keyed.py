@@ -5,13 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from journeylens.operators.versions import upsert
+from journeylens.operators.joins import null_safe_join
+from journeylens.sources.frames import input_bytes, materialize
 from journeylens.sources.tables import Table
 
-# A table up to this size is simply rewritten by every upsert.
-REWRITE_UP_TO_BYTES = 8 * 2**20
-
-# A larger one is rewritten once its pending updates outweigh it, or after this many of them.
+# Updates of more than this share of a table are written into it instead of beside it.
+REWRITE_ABOVE = 0.25
 MAX_PENDING_WRITES = 24
 
 
@@ -20,31 +19,46 @@ class KeyedTable:
     """``resolve`` reduces any rows to one per key, such as the latest version.
 
     It must not depend on their sequence or on repeats, which makes replaying a batch after a failure
-    harmless. A batch is stored beside the table and applied when reading, so an upsert costs in proportion
-    to the batch; the table is rewritten only once enough updates have gathered.
+    harmless. The rows that a small batch changes are stored beside the table and take precedence when
+    reading, so the table is rewritten only once enough of them have gathered.
     """
 
     table: Table
     keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
-    rewrite_up_to_bytes: int = REWRITE_UP_TO_BYTES
+    rewrite_above: float = REWRITE_ABOVE
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         folders = self.table.folders()
-        current = self.table.read(folders=folders[:1])
+        base = self.table.read(folders=folders[:1])
         if len(folders) == 1:
-            return current
-        return upsert(current, self.table.read(folders=folders[1:]), self.keys, self.resolve)
+            return base
+        pending = self.table.read(folders=folders[1:])
+        updates = pending if len(folders) == 2 else self.resolve(pending)
+        return null_safe_join(base, pending.select(*self.keys), self.keys, "left_anti").unionByName(updates)
+
+    def upsert(self, batch: DataFrame) -> DataFrame | None:
+        """Merge ``batch`` in.
 
-    def upsert(self, batch: DataFrame) -> None:
+        Returns its rows together with the stored rows that they competed with, from which a caller can tell
+        what may have changed. Returns None if the batch was so large that the whole table was written.
+        """
         table = self.table
-        if table.exists() and table.size() <= self.rewrite_up_to_bytes:
+        if not table.exists():
+            table.replace(self.resolve(batch))
+            return None
+        if input_bytes(batch) > self.rewrite_above * table.size():
             table.replace(self.resolve(table.read().unionByName(batch, allowMissingColumns=True)))
-            return
-        table.append(self.resolve(batch))
+            return None
+
+        rivals = null_safe_join(self.read(), batch.select(*self.keys).distinct(), self.keys, "left_semi")
+        touched = materialize(rivals.unionByName(batch, allowMissingColumns=True), "touched")
+        table.append(self.resolve(touched))
         base, *pending = table.folders()
-        if len(pending) >= MAX_PENDING_WRITES or table.size(pending) > table.size([base]):
+        if len(pending) >= MAX_PENDING_WRITES or table.size(pending) > self.rewrite_above * table.size([base]):
             self.fold()
+        return touched
 
     def fold(self) -> None:
         """Rewrite the table with its pending updates applied, so that its files hold each key once."""

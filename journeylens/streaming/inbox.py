@@ -3,12 +3,11 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeylens.jobs.steps import require_success, run_steps
+from journeylens.jobs.steps import side_by_side
 from journeylens.sources.feeds import LOADED_AT, Feed
 from journeylens.sources.files import Files, scratch_folder
 from journeylens.sources.frames import union_all
@@ -51,15 +50,20 @@ class Inbox:
         loaded_at = F.unix_micros(LOADED_AT)
         load_times = union_all(rows.select(LOADED_AT) for rows in history.values())
         first, last = load_times.agg(F.min(loaded_at), F.max(loaded_at)).first()
-        wave_span = ((last or 0) - (first or 0)) // waves + 1
+        if first is None:
+            # Empty files still make a batch, which creates the job's tables.
+            for feed, rows in history.items():
+                self.land(feed, rows)
+            yield waves - 1
+            return
 
         staging = scratch_folder(self.spark, "replay")
-        wave_of_row = F.least(F.floor((loaded_at - (first or 0)) / wave_span), F.lit(waves - 1))
+        wave_of_row = F.least(F.floor((loaded_at - first) / ((last - first) // waves + 1)), F.lit(waves - 1))
 
         def stage(feed: Feed) -> None:
             history[feed].withColumn("wave", wave_of_row).write.parquet(f"{staging}/{feed.name}", partitionBy="wave")
 
-        require_success(run_steps(self.spark, {feed.name: partial(stage, feed) for feed in history}))
+        side_by_side(self.spark, stage, history)
         files = Files(self.spark, staging)
         for wave in range(waves):
             for feed in history:

@@ -13,11 +13,10 @@ from journeylens.sources.keyed import KeyedTable
 STATE_PARTITIONS_SETTING = "spark.journeylens.statePartitions"
 
 _STATE_SETTINGS = {
-    # State lives on the executors' disks instead of their heaps, and only its changes are checkpointed.
+    # State lives on the executors' disks instead of their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a lookup before every write and every eviction.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each partition of a join keeps one store instead of four.
@@ -55,7 +54,7 @@ class StreamJob:
 
     @classmethod
     def for_each_batch(
-        cls, rows: DataFrame, folder: str, apply: Callable[[DataFrame], None], read: Callable[[], DataFrame]
+        cls, rows: DataFrame, folder: str, apply: Callable[[DataFrame], object], read: Callable[[], DataFrame]
     ) -> "StreamJob":
         """Hand every batch of new or changed rows to ``apply``, which must tolerate seeing one twice."""
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
@@ -79,6 +78,8 @@ class StreamJob:
             **(_MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {}),
             "spark.sql.shuffle.partitions": self.spark.conf.get(STATE_PARTITIONS_SETTING, cores),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(flush),
+            # A log of changes is quicker to write than a snapshot, but has to be replayed at every start.
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str("availableNow" not in trigger),
         }
         with temporary_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
