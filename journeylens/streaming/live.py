@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.bands import status
-from journeylens.functions.numbers import pct
+from journeylens.functions.numbers import is_true, pct
 from journeylens.functions.time import bucket_start, micros
 from journeylens.plans.silver import is_negative_call, with_outcome, with_sentiment_and_cost
 from journeylens.rules import DEFAULT_RULES, Rules
@@ -20,6 +20,8 @@ from journeylens.streaming.inbox import HEARTBEAT
 
 MAX_DELAY = timedelta(days=7)
 
+_CLOCK_CHANGE = timedelta(hours=2)
+
 
 def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
@@ -74,7 +76,9 @@ def live_leakage(
         (F.col("member_id") == F.col("failed_member"))
         & (F.col("bucket") == F.col("reached_bucket"))
         & (failed_at < called_at)
-        & (failed_at >= called_at - F.lit(window))
+        & is_true(F.unix_micros(called_at) - F.unix_micros(failed_at) <= micros(window))
+        # Spark evicts state by this form of the bound, whose days follow the session's daylight saving time.
+        & (failed_at >= called_at - F.lit(window + _CLOCK_CHANGE))
     )
     linked = placed.withColumn("bucket", call_bucket).join(failures, follows, "left")
     return linked.select(

@@ -21,8 +21,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Each partition of a join keeps one store instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    # In a zone with daylight saving time, Spark would read a window of a day as 23 or 25 hours twice a year.
-    "spark.sql.session.timeZone": "UTC",
     # The calls of a busy account are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

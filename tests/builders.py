@@ -46,7 +46,7 @@ def raw_frame(spark: SparkSession, feed: Feed, rows: Iterable[Mapping]) -> DataF
 
 def values(frame: DataFrame, *columns: str) -> list:
     """The frame's rows in their order: as tuples, or as plain values for a single column."""
-    table = frame.select(*(columns or frame.columns)).toArrow()
+    table = (frame.select(*columns) if columns else frame).toArrow()
     lists = [column.to_pylist() for column in table.columns]
     return lists[0] if len(lists) == 1 else list(zip(*lists, strict=True))
 

@@ -6,14 +6,24 @@ from pyspark.sql import SparkSession
 
 from journeylens.operators.slices import SKEW_CHECK_SETTING
 from journeylens.session import build_session, temporary_settings
+from journeylens.streaming.runner import STATE_PARTITIONS_SETTING
 from tests.builders import write_tables
 from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings | {"spark.journeylens.statePartitions": "2"})
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "4g",
+        # The queries are too short to pay back the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        STATE_PARTITIONS_SETTING: "2",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -46,7 +56,13 @@ def tables(tmp_path_factory) -> Callable[..., str]:
 
 
 @pytest.fixture
-def tiny_slices(spark) -> Iterator[None]:
-    """Make orderings cut up their big groups even in a few hundred rows."""
+def eager_slicing(spark) -> Iterator[None]:
+    """Look for big groups, and cut them, even in a few hundred rows."""
     with temporary_settings(spark, {SKEW_CHECK_SETTING: "0"}):
         yield
+
+
+@pytest.fixture(params=["whole groups", "sliced groups"])
+def with_and_without_slicing(request) -> None:
+    if request.param == "sliced groups":
+        request.getfixturevalue("eager_slicing")

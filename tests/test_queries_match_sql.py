@@ -1,16 +1,21 @@
 """Every query that plain SQL can state gives the same rows as that SQL in DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
-from journeylens.queries import ready_made_queries
+from journeylens.operators.slices import SKEW_CHECK_SETTING
+from journeylens.queries import clean, marts, nightly, ready_made_queries
 from journeylens.queries.insights import insight_briefing
 from journeylens.queries.plain_sql import has_sql, sql_for
-from journeylens.session import temporary_settings
 from tests.comparison import assert_same_table, query_duckdb
 
 QUERIES = ready_made_queries()
-WITH_SQL = sorted(filter(has_sql, QUERIES))
-WITHOUT_SQL = sorted(set(QUERIES) - set(WITH_SQL))
+WITH_SQL = list(filter(has_sql, QUERIES))
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+CORE = [name for name in WITH_SQL if QUERIES[name].__module__ in (clean.__name__, marts.__name__)]
 
 # One query for each way in which an empty table can trip up a plan or a job.
 EMPTY_INPUT_RISKS = [
@@ -33,32 +38,49 @@ EMPTY_INPUT_RISKS = [
     "stream_top_opportunities",
     "write_partitioned_calls",
 ]
-CORE = [name for name in WITH_SQL if QUERIES[name].__module__.endswith((".clean", ".marts"))]
-
-
-def check(spark, name, data_dir):
-    assert_same_table(QUERIES[name](spark, data_dir), query_duckdb(data_dir, sql_for(name)))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables_with_big_groups_cut_and_a_foreign_time_zone(spark, messy_dir, tiny_slices, name):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        check(spark, name, messy_dir)
-
-
-@pytest.mark.parametrize("name", CORE)
-def test_on_the_sample_tables(spark, medium_dir, name):
-    check(spark, name, medium_dir)
-
-
-@pytest.mark.parametrize("name", EMPTY_INPUT_RISKS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
 
+CASES = [
+    *[("messy_dir", name) for name in WITH_SQL],
+    *[("medium_dir", name) for name in (*CORE, "journey_outages", "refresh_kpis")],
+    *[("empty_dir", name) for name in (*EMPTY_INPUT_RISKS, *WITHOUT_SQL)],
+]
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_give_no_rows_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+# The messy tables are read with big groups cut, in a zone whose offset is not even a whole hour.
+SETTINGS = {"messy_dir": {SKEW_CHECK_SETTING: "0", "spark.sql.session.timeZone": "America/St_Johns"}}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, running side by side because a small query leaves most cores idle.
+
+    The nightly stages publish under the same SQL names, so they take turns.
+    """
+
+    def run(folder: str, data_dir: str, name: str) -> pa.Table:
+        session = spark.newSession()
+        for setting, value in SETTINGS.get(folder, {}).items():
+            session.conf.set(setting, value)
+        return QUERIES[name](session, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(5) as together, ThreadPoolExecutor(1) as in_turn:
+        running = {}
+        for case in selected:
+            folder, name = case["folder"], case["name"]
+            pool = in_turn if QUERIES[name].__module__ == nightly.__name__ else together
+            running[folder, name] = pool.submit(run, folder, request.getfixturevalue(folder), name)
+        yield running
+        for future in running.values():
+            future.cancel()
+
+
+@pytest.mark.parametrize(("folder", "name"), CASES)
+def test_query(results, request, folder, name):
+    rows = results[folder, name].result()
+    if has_sql(name):
+        assert_same_table(rows, query_duckdb(request.getfixturevalue(folder), sql_for(name)))
+    else:
+        assert rows.num_rows == 0
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "messy_dir"])
