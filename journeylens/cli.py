@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("journeylens").setLevel(logging.DEBUG if options.verbose else logging.INFO)
+    logging.getLogger("journeylens").setLevel(logging.INFO)
     return options.run(spark or build_session(options.master), options)
 
 
@@ -103,7 +103,6 @@ def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     option, rules = shared.add_argument, DEFAULT_RULES
     option("--master", help="Spark master, if spark-submit has not chosen one")
-    option("--verbose", action="store_true", help="also log a preview of each raw table")
     option("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     option("--lookback-days", type=int, default=Period.lookback_days)
     option("--cost-per-call", type=float, default=rules.cost_per_call)

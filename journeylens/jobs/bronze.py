@@ -1,10 +1,8 @@
 """Load the waiting CSV files into the append-only raw (bronze) tables."""
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.jobs.maintenance import compact
@@ -15,8 +13,6 @@ from journeylens.sources.files import Files
 from journeylens.sources.landing import read_waiting
 from journeylens.sources.tables import Layer
 
-log = logging.getLogger(__name__)
-
 COUNTS = ("loaded_records", "loaded_null_cells", "total_records", "ingestion_batches")
 
 
@@ -32,7 +28,7 @@ def adopt_history(bronze: Layer, data_dir: str, feeds: Sequence[Feed] = FEEDS) -
 def ingest_feeds(
     bronze: Layer, landing: str, feeds: Sequence[Feed] = FEEDS, skip_loaded: bool = False
 ) -> list[Outcome]:
-    """Append each feed's files in ``landing`` to its raw table, then compact and publish the table.
+    """Append each feed's files in ``landing`` to its raw table, then compact it and publish it with a preview.
 
     No line is rejected or deduplicated. With ``skip_loaded``, files whose name and delivery time are
     already in the table are left out, so that the landing folder need not be emptied between runs.
@@ -41,11 +37,6 @@ def ingest_feeds(
     return run_steps(bronze.spark, steps)
 
 
-def preview(layer: Layer, name: str, rows: int = 5) -> DataFrame:
-    """Any few rows of a stored table."""
-    return layer.table(name).read().limit(rows)
-
-
 def _ingest(bronze: Layer, landing: str, feed: Feed, skip_loaded: bool) -> dict[str, int]:
     table = bronze.table(feed.raw_table)
     waiting = read_waiting(bronze.spark, landing, feed)
@@ -58,6 +49,5 @@ def _ingest(bronze: Layer, landing: str, feed: Feed, skip_loaded: bool) -> dict[
     compact(table, [LOADED_AT])
     stored = table.read().agg(F.count("*"), F.count_distinct(LOADED_AT)).first()
     bronze.publish(feed.raw_table)
-    if log.isEnabledFor(logging.DEBUG):
-        log.debug("%s starts with %s", feed.raw_table, preview(bronze, feed.raw_table).collect())
+    bronze.publish_preview(feed.raw_table)
     return dict(zip(COUNTS, (*loaded, *stored), strict=True))

@@ -15,7 +15,8 @@ from journeylens.plans import kpis, marts, silver
 from journeylens.plans.leakage import flag_leakage
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, DIGITAL, Feed
-from journeylens.sources.frames import materialize, union_all
+from journeylens.sources.files import temporary_folder
+from journeylens.sources.frames import stored_at, union_all
 from journeylens.sources.keyed import REWRITE_ABOVE, KeyedTable
 from journeylens.sources.tables import Table
 
@@ -55,40 +56,53 @@ class DailyMart:
         The mart notes which versions of the current records it reflects. If a run stopped between writing
         the records and the mart, the two disagree, and the next run rebuilds every day.
         """
-        mart, records = self.table, {feed: self.current(feed) for feed in KEPT_THROUGH}
-
-        def versions() -> dict[str, int]:
-            return {feed.name: stored.table.version for feed, stored in records.items()}
-
-        def merge(feed: Feed) -> DataFrame | None:
-            return records[feed].upsert(arrivals[feed].select(*feed.raw_through(KEPT_THROUGH[feed])))
-
-        was_in_step = mart.notes() == versions()
-        touched_calls, touched_attempts = side_by_side(self.spark, merge, [CALLS, DIGITAL])
-
-        calls = silver.with_sentiment_and_cost(records[CALLS].read(), self.rules)
-        attempts = silver.with_outcome(records[DIGITAL].read())
-        if was_in_step and touched_calls is not None and touched_attempts is not None:
-            days = self._affected_days(touched_calls, touched_attempts, records[CALLS].table.read())
-            fresh = self._recompute(days, calls, attempts)
-            kept = mart.read().where(~is_true(is_one_of("call_date", days)))
-            rows = kept.select(*fresh.columns).unionByName(fresh)
-        else:
-            days, rows = None, self.summarise(flag_leakage(calls, attempts, self.rules), attempts)
-        mart.replace(self.finish(rows) if self.finish else rows, notes=versions())
+        records = {feed: self.current(feed) for feed in KEPT_THROUGH}
+        batches = {feed: arrivals[feed].select(*feed.raw_through(KEPT_THROUGH[feed])) for feed in records}
+        is_in_step = self.table.notes() == self._record_versions()
+        if not is_in_step or not all(records[feed].is_minor(batch) for feed, batch in batches.items()):
+            side_by_side(self.spark, lambda feed: records[feed].upsert(batches[feed]), records)
+            calls, attempts = self._calls_and_attempts()
+            self._store(self.summarise(flag_leakage(calls, attempts, self.rules), attempts))
+            return None
+
+        with temporary_folder(self.spark, "refresh") as scratch:
+
+            def merge(feed: Feed) -> DataFrame:
+                touched = stored_at(records[feed].with_rivals(batches[feed]), f"{scratch}/{feed.name}")
+                records[feed].settle(touched)
+                return touched
+
+            days = self._affected_days(*side_by_side(self.spark, merge, [CALLS, DIGITAL]))
+            calls, attempts = self._calls_and_attempts()
+            due = stored_at(calls.where(is_one_of("call_date", days)), f"{scratch}/due")
+            fresh = self._recompute(days, due, attempts)
+            kept = self.table.read().where(~is_true(is_one_of("call_date", days)))
+            self._store(kept.select(*fresh.columns).unionByName(fresh))
         return days
 
-    def _affected_days(self, calls: DataFrame, attempts: DataFrame, all_calls: DataFrame) -> list[date | None]:
+    def _record_versions(self) -> dict[str, int]:
+        return {feed.name: self.current(feed).table.version for feed in KEPT_THROUGH}
+
+    def _calls_and_attempts(self) -> tuple[DataFrame, DataFrame]:
+        calls, attempts = self.current(CALLS).read(), self.current(DIGITAL).read()
+        return silver.with_sentiment_and_cost(calls, self.rules), silver.with_outcome(attempts)
+
+    def _store(self, rows: DataFrame) -> None:
+        self.table.replace(self.finish(rows) if self.finish else rows, notes=self._record_versions())
+
+    def _affected_days(self, calls: DataFrame, attempts: DataFrame) -> list[date | None]:
         """The dates of the touched ``calls`` and ``attempts``, and of all calls near the failures among them."""
         failures = silver.with_outcome(attempts).where("is_failure")
         reach = failures.select("member_id", self._buckets("interaction_timestamp", 0, 1))
-        following = self._among(all_calls, "call_timestamp", reach)
+        following = self._among(self.current(CALLS).table.read(), "call_timestamp", reach)
         dated = [calls, following, attempts.withColumnRenamed("interaction_date", "call_date")]
         return [row.call_date for row in union_all(rows.select("call_date") for rows in dated).distinct().collect()]
 
-    def _recompute(self, days: Sequence[date | None], calls: DataFrame, attempts: DataFrame) -> DataFrame:
-        """The mart's rows for ``days``. Calls without a date are from any time, so their failures are looked up."""
-        due = materialize(calls.where(is_one_of("call_date", days)), "due-calls")
+    def _recompute(self, days: Sequence[date | None], due: DataFrame, attempts: DataFrame) -> DataFrame:
+        """The mart's rows for ``days``, whose calls are ``due``.
+
+        Failures from before the first dated call matter only to calls without a date, which can be from any time.
+        """
         (first_call,) = due.dropna(subset="call_date").agg(F.unix_micros(F.min("call_timestamp"))).first()
         horizon = F.timestamp_micros(F.lit(first_call).cast("long") - micros(self.rules.leakage_window))
         is_recent = F.lit(first_call is not None) & (F.col("interaction_timestamp") >= horizon)

@@ -18,23 +18,26 @@ from journeylens.operators.joins import look_up
 from journeylens.rules import Period
 from journeylens.sources.frames import materialize
 
-SENTENCE_END = r"[.!?;…。！？\n]+"
+SENTENCE_END = r"[.!?;…。！？\n]+ *"
 
-# Stop words that are kept, because they turn the meaning of what follows.
-NEGATIONS = ("no", "not", "nor")
+# Stop words that are kept, because they turn the meaning of a neighbour, as in "not helpful" and "gave up".
+MEANINGFUL_STOP_WORDS = ("no", "not", "nor", "up", "down", "out", "off")
 
 # Two neighbours are one phrase if their Dice coefficient reaches this.
 MIN_COHESION = 0.3
 
-# A theme is reported if its loyalty or effort differs from other comments by this many standard errors.
+# A theme is reported if its loyalty or effort is worse than in other comments by this many standard errors,
+# and by this share of a standard deviation: among millions of comments, any tiny gap passes the first test.
 MIN_Z_SCORE = 2
+MIN_EFFECT_SIZE = 0.3
 
 _SCORES = ("nps", "effort")
+_WORSE = {"nps": -1, "effort": 1}
 
 
 def _content_words(sentences: DataFrame) -> DataFrame:
     """Each content word of each distinct sentence, with the one before it and the stop words in between."""
-    stop_words = sorted(set(StopWordsRemover.loadDefaultStopWords("english")) - set(NEGATIONS))
+    stop_words = sorted(set(StopWordsRemover.loadDefaultStopWords("english")) - set(MEANINGFUL_STOP_WORDS))
     all_words = F.col("words")
     places = F.array_compact(F.transform(all_words, lambda word, index: F.when(~word.isin(stop_words), index)))
 
@@ -85,13 +88,14 @@ def sentence_phrases(sentences: DataFrame, min_mentions: int) -> DataFrame:
 
 
 def _mentions(comments: DataFrame, min_mentions: int) -> DataFrame:
-    """One row per comment and theme in it, with the ``subject`` of the sentence that raised the theme."""
-    sentences = F.array_distinct(F.transform(F.split(fold_case("feedback_text"), SENTENCE_END), lambda text: F.trim(text)))
+    """One row per comment and theme in it, with the ``subject`` and text of a sentence that raised the theme."""
+    sentences = F.array_distinct(F.split(F.trim(fold_case("feedback_text")), SENTENCE_END))
     said = comments.withColumn("sentence", F.explode(sentences)).withColumn("sentence_id", F.xxhash64("sentence"))
     distinct = said.groupBy("sentence_id", "sentence").agg(F.count("*").alias("uses"))
     found = look_up(said, sentence_phrases(distinct, min_mentions), "sentence_id", "inner")
-    subject = F.min(F.nullif("subject", "theme")).alias("subject")
-    return found.groupBy("theme", *comments.drop("feedback_text").columns).agg(subject)
+    context = F.max(F.struct(F.nullif("subject", "theme").alias("subject"), "sentence"))
+    mentions = found.groupBy("theme", *comments.drop("feedback_text").columns)
+    return mentions.agg(context["subject"].alias("subject"), context["sentence"].alias("sentence"))
 
 
 def _totals() -> dict[str, Column]:
@@ -107,13 +111,15 @@ def _totals() -> dict[str, Column]:
 
 
 def _against_other_comments(score: str) -> dict[str, Column]:
-    """A theme's mean ``score``, its gap to all other comments, and that gap in standard errors."""
+    """A theme's mean ``score``, its gap to all other comments, and whether it is clearly worse."""
     answers, total = F.col(f"{score}_answers"), F.col(f"{score}_sum")
     other_answers = F.col(f"overall.{score}_answers") - answers
     mean = F.try_divide(total, answers)
     gap = mean - F.try_divide(F.col(f"overall.{score}_sum") - total, other_answers)
-    error = F.col(f"overall.{score}_stddev") * F.sqrt(F.try_divide(answers + other_answers, 1.0 * answers * other_answers))
-    return {f"avg_{score}": mean, f"{score}_gap": gap, f"{score}_z": F.try_divide(gap, error)}
+    effect = F.try_divide(_WORSE[score] * gap, F.col(f"overall.{score}_stddev"))
+    z_score = effect * F.sqrt(F.try_divide(1.0 * answers * other_answers, answers + other_answers))
+    is_worse = (effect >= MIN_EFFECT_SIZE) & (z_score >= MIN_Z_SCORE)
+    return {f"avg_{score}": mean, f"{score}_gap": gap, f"worse_{score}": is_worse}
 
 
 def _headline() -> Column:
@@ -146,34 +152,36 @@ def feedback_themes(surveys: DataFrame, period: Period, min_mentions: int = 5, t
     )
     totals = [total.alias(name) for name, total in _totals().items()]
     spreads = [F.stddev_pop(score).alias(f"{score}_stddev") for score in _SCORES]
-    named_subject = F.when(F.isnotnull("subject"), F.struct("comments", "subject"))
+    usual = F.max(F.struct(F.isnotnull("subject"), "comments", "subject", "sentence"))
     themes = (
         _mentions(comments, min_mentions)
         .groupBy("theme", "subject")
-        .agg(*totals)
+        .agg(F.min("sentence").alias("sentence"), *totals)
         .groupBy("theme")
-        .agg(F.max(named_subject)["subject"].alias("often_about"), *[F.sum(name).alias(name) for name in _totals()])
+        .agg(usual.alias("usual"), *[F.sum(name).alias(name) for name in _totals()])
         .where(F.col("comments") >= min_mentions)
         .withColumn("overall", comments.agg(F.struct(*totals, *spreads)).scalar())
         .withColumns(_against_other_comments("nps") | _against_other_comments("effort"))
     )
     most_harmful = (settled(F.col("nps_gap") * F.col("comments")).asc_nulls_last(), "theme")
     recent_share, prior_share = pct("recent", "overall.recent"), pct("prior", "overall.prior")
+    rise = (recent_share - prior_share) / 100
     return (
-        themes.where((F.col("nps_z") <= -MIN_Z_SCORE) | (F.col("effort_z") >= MIN_Z_SCORE))
+        themes.where(F.col("worse_nps") | F.col("worse_effort"))
         .orderBy(*most_harmful)
         .limit(top)
         .select(
             F.row_number().over(Window.orderBy(*most_harmful)).alias("theme_rank"),
             "theme",
-            "often_about",
+            F.col("usual.subject").alias("often_about"),
+            F.col("usual.sentence").alias("example"),
             "comments",
             pct("comments", "overall.comments").alias("share_pct"),
             pct("detractors", "nps_answers").alias("detractor_pct"),
             *[name for score in _SCORES for name in (f"avg_{score}", f"{score}_gap")],
             recent_share.alias("recent_share_pct"),
             prior_share.alias("prior_share_pct"),
-            *[((recent_share - prior_share) / 100 * F.col(f"{score}_gap")).alias(f"{score}_shift") for score in _SCORES],
+            *[(rise * F.col(f"{score}_gap")).alias(f"{score}_shift") for score in _SCORES],
         )
         .withColumn("headline", _headline())
     )

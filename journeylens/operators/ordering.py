@@ -8,7 +8,7 @@ the slices before it. Without such groups it is a plain window.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from journeylens.operators.joins import null_safe_join
@@ -30,52 +30,70 @@ class Ordering:
         self,
         rows: DataFrame,
         totals: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
         previous: Sequence[str] = (),
         attributes: DataFrame | None = None,
     ) -> DataFrame:
         """``rows`` with what came before each of them in its group.
 
         Each entry of ``totals`` adds a column with the sum of its expression over the earlier rows, 0 for
-        the first. Each name in ``previous`` adds ``previous_<name>``, taken from the row just before.
-        ``attributes``, with one row per key, is inner-joined without shuffling the rows again.
+        the first, and each entry of ``maxima`` its greatest value there. Each name in ``previous`` adds
+        ``previous_<name>``, taken from the row just before. ``attributes``, with one row per key, is
+        inner-joined without shuffling the rows again.
         """
-        totals = totals or {}
+        wanted = _Wanted(totals or {}, maxima or {}, previous)
         cuts = find_cuts(rows, self.keys, self.order, self.row_id) if self.row_id else None
         sliced, parts = (cuts.assign(rows), [*self.keys, "_slice"]) if cuts else (rows, [*self.keys])
 
         in_order = Window.partitionBy(*parts).orderBy(*self.order)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        added = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in totals.items()}
-        added |= {f"previous_{name}": F.lag(name).over(in_order) for name in previous}
+        added = wanted.within(in_order)
         scanned = sliced.withColumns({**added, "_is_first": F.row_number().over(in_order) == 1})
         if cuts:
-            scanned = self._carry_over(scanned, self._slice_starts(sliced, totals, previous), totals, previous)
+            starts = wanted.at_slice_start(Window.partitionBy(*self.keys).orderBy("_slice"), self.order)
+            # One row per slice of the cut groups: at most two for each of a bounded number of cuts.
+            per_slice = F.broadcast(sliced.where(F.col("_last_slice") > 0).groupBy(*parts).agg(*starts))
+            scanned = null_safe_join(scanned, per_slice, parts, "left").withColumns(wanted.carried_over())
 
         if attributes is None:
             return scanned.select(*rows.columns, *added)
         joined = scanned.join(cuts.replicate(attributes) if cuts else attributes, parts)
         return joined.select(*rows.columns, *added, *attributes.drop(*self.keys).columns)
 
-    def _slice_starts(self, sliced: DataFrame, totals: Mapping[str, Column], previous: Sequence[str]) -> DataFrame:
-        """One row per slice of the cut groups, with the totals and the last row of the slices before it."""
-        in_order = Window.partitionBy(*self.keys).orderBy("_slice")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        starts = [F.sum(F.sum(value)).over(earlier).alias(f"_base_{name}") for name, value in totals.items()]
-        if previous:
-            last_row = F.max_by(F.struct(*previous), F.struct(*self.order))
-            starts.append(F.lag(last_row).over(in_order).alias("_row_before"))
-        return sliced.where(F.col("_last_slice") > 0).groupBy(*self.keys, "_slice").agg(*starts)
-
-    def _carry_over(
-        self, scanned: DataFrame, starts: DataFrame, totals: Mapping[str, Column], previous: Sequence[str]
-    ) -> DataFrame:
-        carried = {name: F.col(name) + F.coalesce(f"_base_{name}", F.lit(0)) for name in totals}
-        for name in previous:
-            from_slice_before = F.when(F.col("_is_first"), F.col(f"_row_before.{name}"))
-            carried[f"previous_{name}"] = from_slice_before.otherwise(F.col(f"previous_{name}"))
-        # There are at most two slices per cut, and the number of cuts is bounded.
-        joined = null_safe_join(scanned, F.broadcast(starts), [*self.keys, "_slice"], "left")
-        return joined.withColumns(carried)
+
+@dataclass(frozen=True)
+class _Wanted:
+    """The columns that a scan adds: within a slice, for the slices before it, and the two combined."""
+
+    totals: Mapping[str, Column]
+    maxima: Mapping[str, Column]
+    previous: Sequence[str]
+
+    def within(self, rows_in_order: WindowSpec) -> dict[str, Column]:
+        earlier = rows_in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return {
+            **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in self.totals.items()},
+            **{name: F.max(value).over(earlier) for name, value in self.maxima.items()},
+            **{f"previous_{name}": F.lag(name).over(rows_in_order) for name in self.previous},
+        }
+
+    def at_slice_start(self, slices_in_order: WindowSpec, order: Sequence[str]) -> list[Column]:
+        earlier = slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
+        last_row = F.max_by(F.struct(*self.previous), F.struct(*order))
+        return [
+            *[F.sum(F.sum(value)).over(earlier).alias(f"_start_{name}") for name, value in self.totals.items()],
+            *[F.max(F.max(value)).over(earlier).alias(f"_start_{name}") for name, value in self.maxima.items()],
+            F.lag(last_row).over(slices_in_order).alias("_row_before"),
+        ]
+
+    def carried_over(self) -> dict[str, Column]:
+        def before(name: str) -> Column:
+            return F.when(F.col("_is_first"), F.col(f"_row_before.{name}")).otherwise(F.col(f"previous_{name}"))
+
+        return {
+            **{name: F.col(name) + F.coalesce(f"_start_{name}", F.lit(0)) for name in self.totals},
+            **{name: F.greatest(name, f"_start_{name}") for name in self.maxima},
+            **{f"previous_{name}": before(name) for name in self.previous},
+        }
 
 
 def rank_descending(rows: DataFrame, value: Column, ties: Sequence[str], name: str) -> DataFrame:

@@ -79,23 +79,30 @@ def repeat_pockets(calls: DataFrame, min_calls: int = 10) -> DataFrame:
 
 
 def _with_episode(calls: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``episode``, which is equal for the calls of one unbroken run of repeats."""
-    opens = (~F.col("is_detected_repeat")).cast("int")
-    scanned = _THREADS.scan(_with_previous_call(calls, rules), totals={"opened_before": opens})
-    episode = F.struct(*_THREADS.keys, (F.col("opened_before") + opens).alias("number"))
-    return scanned.select(*calls.columns, episode.alias("episode"))
+    """The identified calls with their ``episode``: the id of the call that opened their unbroken run of repeats.
+
+    A call without an id cannot be linked to, so it breaks the run.
+    """
+    continues = F.col("is_detected_repeat") & F.isnotnull("previous_call_id")
+    opening = F.when(~continues, F.struct(*_THREADS.order))
+    scanned = _THREADS.scan(_with_previous_call(calls, rules), maxima={"last_opening": opening})
+    episode = F.coalesce(opening, "last_opening")["call_id"]
+    return scanned.dropna(subset="call_id").select(*calls.columns, episode.alias("episode"))
 
 
-def _episodes_sharing_a_failure(calls: DataFrame) -> DataFrame:
-    """Edges from each episode that is credited to a failure to the first such episode: a star, not pairs."""
-    credited = calls.where(F.col("failed_interaction_id").isNotNull())
+def _linked_episodes(calls: DataFrame) -> DataFrame:
+    """Each episode that shares a failure with another, with its ``issue`` and that issue's number of ``topics``."""
+    credited = calls.dropna(subset="failed_interaction_id").withColumn("b", F.struct("episode", "call_topic"))
     hubs = (
         credited.groupBy("failed_interaction_id")
-        .agg(F.min("episode").alias("a"), F.max("episode").alias("last"))
-        .where(F.col("a") != F.col("last"))
+        .agg(F.min("b").alias("a"), F.max("episode").alias("last"))
+        .where(F.col("a.episode") != F.col("last"))
     )
-    spokes = look_up(credited, hubs, "failed_interaction_id", "inner")
-    return spokes.select("member_id", "a", F.col("episode").alias("b"))
+    # Every episode is linked to the first of its failure: a star, not pairs.
+    nodes = connected_components(look_up(credited, hubs, "failed_interaction_id", "inner"), "member_id")
+    episodes = nodes.select("node.*", F.col("component.episode").alias("issue"))
+    topics = episodes.groupBy("issue").agg(F.count_distinct("call_topic").alias("topics"))
+    return look_up(episodes.drop("call_topic"), topics, "issue")
 
 
 def issue_chains(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -104,18 +111,15 @@ def issue_chains(calls: DataFrame, digital: DataFrame, rules: Rules = DEFAULT_RU
     Runs of repeats collapse into episodes in one ordered pass, so only the few failures that led to calls
     on different topics are left for the graph search. An issue is named after its smallest call id.
     """
-    episodes = _with_episode(calls.where(F.col("call_id").isNotNull()), rules)
-    credited = last_touch(episodes, digital, rules).select(
-        "call_id", "member_id", "episode", "failed_interaction_id", "estimated_call_cost"
+    credited = last_touch(_with_episode(calls, rules), digital, rules).select(
+        "call_id", "member_id", "call_topic", "episode", "failed_interaction_id", "estimated_call_cost"
     )
     stored = materialize(credited, "episodes")
-    components = connected_components(_episodes_sharing_a_failure(stored), "member_id")
-    linked = look_up(stored, components.withColumnRenamed("node", "episode"), "episode")
-    assigned = linked.withColumn("issue", F.coalesce("component", "episode"))
+    assigned = look_up(stored, _linked_episodes(stored), "episode").withColumn("issue", F.coalesce("issue", "episode"))
     issues = assigned.groupBy("issue").agg(
         F.min("call_id").alias("issue_id"),
         F.count("*").alias("issue_calls"),
-        F.array_size(F.collect_set("episode.call_topic")).cast("long").alias("issue_topics"),
+        F.max(F.coalesce("topics", F.isnotnull("call_topic").cast("long"))).alias("issue_topics"),
         F.sum("estimated_call_cost").alias("issue_cost"),
     )
     return look_up(assigned.select("call_id", "member_id", "issue"), issues, "issue").drop("issue")

@@ -82,8 +82,7 @@ def call_load_by_hour(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channel members turn to next after a good or a bad experience in each."""
-    records = Records.in_folder(spark, data_dir)
-    return cross_channel.channel_transitions(records.event_log(calls_once=True), records.journey_ordering())
+    return cross_channel.channel_transitions(Records.in_folder(spark, data_dir).event_log(calls_once=True))
 
 
 def loyalty_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:

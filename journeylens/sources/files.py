@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,16 @@ class Files:
         self._fs.deleteOnExit(self._path(path))
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """A scratch folder that goes away as soon as the block ends."""
+        path = self.make_scratch_folder(parent, label)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+            self._fs.cancelDeleteOnExit(self._path(path))
+
     def matching(self, pattern: str) -> list[FileInfo]:
         """The files and folders that match a glob, in path order."""
         statuses = self._fs.globStatus(self._path(pattern)) or []
@@ -100,3 +112,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
     parent = shared_folder(spark)
     return Files(spark, parent).make_scratch_folder(parent, label)
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new, empty folder on shared storage for one block, so that a job that runs for weeks leaves none behind."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent, label)

@@ -23,16 +23,19 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def stored_at(frame: DataFrame, path: str) -> DataFrame:
+    """Compute ``frame`` once into the new folder ``path`` and read it from there."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into shared storage and read it from there.
+    """``frame`` as stored in a scratch folder on shared storage.
 
     The copy survives the loss of any executor, ends the lineage, can be read column by column, and has a
     true size from which Spark decides whether it may be broadcast.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return stored_at(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
 
 
 def input_bytes(frame: DataFrame) -> int:

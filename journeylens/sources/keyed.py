@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from journeylens.operators.joins import null_safe_join
-from journeylens.sources.frames import input_bytes, materialize
+from journeylens.sources.frames import input_bytes
 from journeylens.sources.tables import Table
 
 # Updates of more than this share of a table are written into it instead of beside it.
@@ -38,27 +38,31 @@ class KeyedTable:
         updates = pending if len(folders) == 2 else self.resolve(pending)
         return null_safe_join(base, pending.select(*self.keys), self.keys, "left_anti").unionByName(updates)
 
-    def upsert(self, batch: DataFrame) -> DataFrame | None:
-        """Merge ``batch`` in.
+    def is_minor(self, batch: DataFrame) -> bool:
+        """Whether ``batch`` is small enough to be merged without rewriting the table."""
+        return self.table.exists() and input_bytes(batch) <= self.rewrite_above * self.table.size()
 
-        Returns its rows together with the stored rows that they competed with, from which a caller can tell
-        what may have changed. Returns None if the batch was so large that the whole table was written.
-        """
-        table = self.table
-        if not table.exists():
-            table.replace(self.resolve(batch))
-            return None
-        if input_bytes(batch) > self.rewrite_above * table.size():
-            table.replace(self.resolve(table.read().unionByName(batch, allowMissingColumns=True)))
-            return None
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge ``batch`` in, creating the table if need be."""
+        if self.is_minor(batch):
+            self.settle(self.with_rivals(batch))
+        elif self.table.exists():
+            self.table.replace(self.resolve(self.table.read().unionByName(batch, allowMissingColumns=True)))
+        else:
+            self.table.replace(self.resolve(batch))
 
+    def with_rivals(self, batch: DataFrame) -> DataFrame:
+        """``batch`` and the current rows of its keys: all the rows that merging it can add or remove."""
         rivals = null_safe_join(self.read(), batch.select(*self.keys).distinct(), self.keys, "left_semi")
-        touched = materialize(rivals.unionByName(batch, allowMissingColumns=True), "touched")
-        table.append(self.resolve(touched))
+        return rivals.unionByName(batch, allowMissingColumns=True)
+
+    def settle(self, rivals: DataFrame) -> None:
+        """Store the winners among the rows of ``with_rivals``."""
+        table = self.table
+        table.append(self.resolve(rivals))
         base, *pending = table.folders()
         if len(pending) >= MAX_PENDING_WRITES or table.size(pending) > self.rewrite_above * table.size([base]):
             self.fold()
-        return touched
 
     def fold(self) -> None:
         """Rewrite the table with its pending updates applied, so that its files hold each key once."""

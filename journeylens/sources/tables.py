@@ -13,6 +13,8 @@ from journeylens.sources.files import Files, scratch_folder
 
 LAYER_NAMES = ("bronze", "silver", "gold", "reports")
 
+_FOLDER_NAMES_IN_UTC = {"timeZone": "UTC"}
+
 
 class MissingTablesError(LookupError):
     """A job's input tables have not been written yet."""
@@ -76,7 +78,7 @@ class Table:
         """The rows of the latest or an earlier ``version``, or of some of its ``folders``."""
         record = self._record(version)
         schema = StructType.fromJson(record["schema"])
-        stored = self.spark.read.schema(schema).parquet(*(folders or record["folders"]))
+        stored = self.spark.read.schema(schema).options(**_FOLDER_NAMES_IN_UTC).parquet(*(folders or record["folders"]))
         return stored.selectExpr(*map(quoted, schema.names))
 
     def replace(
@@ -89,7 +91,7 @@ class Table:
         """Make ``rows`` the table's data and schema, together with the existing folders named in ``keep``."""
         version = self.version + 1
         folder = f"{self.path}/rows-{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.options(**_FOLDER_NAMES_IN_UTC).parquet(folder, partitionBy=list(partition_by) or None)
         self._commit(version, rows.schema, [*keep, folder], notes)
 
     def append(self, rows: DataFrame) -> None:
@@ -156,6 +158,10 @@ class Layer:
         scans = [f"SELECT {columns} FROM parquet.{quoted(folder)}" for folder in table.folders()]
         self.publish_view(name, " UNION ALL ".join(scans))
 
+    def publish_preview(self, name: str, rows: int = 5) -> None:
+        """Offer any few rows of a published table as ``<name>_preview``, which keeps member data out of the logs."""
+        self.publish_view(f"{name}_preview", f"SELECT * FROM {self.sql_name(name)} LIMIT {rows}")
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -54,7 +54,8 @@ def kpi_alerts_job(inbox: Inbox, folder: str) -> StreamJob:
     """Keep one graded row per sliding day. Counts only grow, so a window's greatest row is its newest."""
     keys = ["window_start"]
     newest = partial(latest_per_key, keys=keys, order=["total_calls", "repeat_calls", "negative_calls"])
-    windows = KeyedTable(Table(inbox.spark, f"{folder}/table"), keys, newest)
+    # The calendar keeps this table small, and rewriting it takes just one pass over the stateful batch.
+    windows = KeyedTable(Table(inbox.spark, f"{folder}/table"), keys, newest, rewrite_above=0)
     return StreamJob.upserting(live.sliding_call_kpis(inbox.watch(CALLS)), folder, windows)
 
 

@@ -167,6 +167,12 @@ def test_an_issue_crosses_topics_through_a_shared_failure(spark, tables):
     ]
 
 
+def test_a_call_without_an_id_breaks_a_run_of_repeats(spark, tables):
+    calls = [call(NOON + hours * HOUR, call_id=call_id) for hours, call_id in enumerate(["C1", None, "C2", "C3"])]
+    issues = insights.issue_chains(spark, tables(call_center=calls))
+    assert dict(values(issues, "call_id", "issue_id")) == {"C1": "C1", "C2": "C2", "C3": "C2"}
+
+
 def test_an_outage_stands_out_from_a_bad_day_of_a_quiet_journey(spark, tables):
     def day_of(journey, at, failures, successes):
         outcomes = ["failure"] * failures + ["success"] * successes

@@ -50,7 +50,7 @@ def test_the_run_reports_every_table(spark, built):
     report = built.reports.table("last_run").read()
     assert values(report, "status") == [SUCCESS] * (len(FEEDS) + len(PUBLISHED))
     assert dict(values(report, "name", "row_count"))["claims"] == spark.table("raw.claims_raw").count()
-    assert bronze.preview(built.bronze, "claims_raw").count() == 5
+    assert spark.table("raw.claims_raw_preview").count() == 5
 
 
 def test_a_stopped_run_and_a_second_load_of_the_same_files_change_nothing(spark, messy_dir, tmp_path):

@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,22 +24,28 @@ def test_scan_gives_each_row_what_came_before_it(spark):
     rng = random.Random(3)
     keys = ["hot"] * 5 + [None] * 3 + ["a", "unknown"]
     rows = [
-        (rng.choice(keys), rng.choice([None, *range(20)]), number, rng.choice([None, -1, 5])) for number in range(400)
+        (rng.choice(keys), rng.choice([None, *range(20)]), number, rng.choice([None, -1, number]))
+        for number in range(400)
     ]
     names = {"hot": "kiosk", "a": "ordinary", "unused": "absent"}
 
-    expected, state = [], {}
+    expected, amounts = [], defaultdict(list)
     for key, at, number, amount in sorted(rows, key=lambda row: (nulls_first(row[1]), row[2])):
-        total, previous = state.get(key, (0, None))
-        expected.append((key, at, number, amount, total, previous))
-        state[key] = (total + (amount or 0), amount)
-
-    frame = small_frame(spark, rows, "key string, at int, id int, amount int")
-    ordering, wanted = Ordering(["key"], ["at", "id"], "id"), ({"total": F.col("amount")}, ["amount"])
-    assert set(values(ordering.scan(frame, *wanted))) == set(expected)
-
-    named = ordering.scan(frame, *wanted, attributes=small_frame(spark, names.items(), "key string, name string"))
-    assert sorted(values(named), key=str) == sorted(((*row, names[row[0]]) for row in expected if row[0] in names), key=str)
+        known = [earlier for earlier in amounts[key] if earlier is not None]
+        expected.append((key, at, number, amount, sum(known), max(known, default=None), [None, *amounts[key]][-1]))
+        amounts[key].append(amount)
+
+    scan = partial(
+        Ordering(["key"], ["at", "id"], "id").scan,
+        small_frame(spark, rows, "key string, at int, id int, amount int"),
+        totals={"total": F.col("amount")},
+        maxima={"peak": F.col("amount")},
+        previous=["amount"],
+    )
+    assert Counter(values(scan())) == Counter(expected)
+
+    named = scan(attributes=small_frame(spark, names.items(), "key string, name string"))
+    assert Counter(values(named)) == Counter((*row, names[row[0]]) for row in expected if row[0] in names)
 
 
 @pytest.mark.usefixtures("with_and_without_slicing")
