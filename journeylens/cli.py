@@ -15,11 +15,14 @@ from journeylens.jobs.validation import validate_lines
 from journeylens.queries import ready_made_queries
 from journeylens.rules import DEFAULT_RULES, Period, Rules
 from journeylens.session import build_session
+from journeylens.sources.feeds import FEEDS
 from journeylens.sources.landing import capture_lines
 from journeylens.sources.tables import LAYER_NAMES, Warehouse
 from journeylens.streaming import jobs as stream_jobs
 from journeylens.streaming.inbox import Inbox
+from journeylens.streaming.runner import StreamJob
 
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 STREAM_JOBS = {
     "dedup": stream_jobs.dedup_job,
     "leakage": stream_jobs.leakage_job,
@@ -89,16 +92,25 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
-    make_job = STREAM_JOBS[options.name]
-    job = make_job(Inbox(spark, options.inbox), options.folder, **_accepted_by(make_job, rules=_rules(options)))
-    if options.every:
-        job.start(processingTime=options.every).awaitTermination()
+def _run_stream(job: StreamJob, every: str | None) -> int:
+    if every:
+        job.start(processingTime=every).awaitTermination()
     else:
         job.catch_up()
     return 0
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
+    job = stream_jobs.ingest_job(spark, options.landing, FEEDS_BY_NAME[options.feed], options.folder)
+    return _run_stream(job, options.every)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    make_job = STREAM_JOBS[options.name]
+    job = make_job(Inbox(spark, options.inbox), options.folder, **_accepted_by(make_job, rules=_rules(options)))
+    return _run_stream(job, options.every)
+
+
 def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     option, rules = shared.add_argument, DEFAULT_RULES
@@ -143,9 +155,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--save", help="new folder to write the result to, as Parquet")
     option("--show", type=int, default=50, help="rows to print if the result is not saved")
 
-    option = command("stream", _stream, "run a streaming job")
-    option("name", choices=list(STREAM_JOBS))
-    option("--inbox", required=True, help="watched folder with one subfolder of Parquet files per feed")
-    option("--folder", required=True, help="folder for the job's checkpoint and tables")
-    option("--every", help="keep running with this trigger interval, like '1 minute'; default: catch up")
+    ingest_option = command("ingest", _ingest, "load a feed's CSV files as they land, each exactly once")
+    ingest_option("feed", choices=list(FEEDS_BY_NAME))
+    ingest_option("--landing", required=True, help="watched folder of CSV files")
+
+    stream_option = command("stream", _stream, "run a live monitor")
+    stream_option("name", choices=list(STREAM_JOBS))
+    stream_option("--inbox", required=True, help="watched folder with one subfolder of Parquet files per feed")
+
+    for option in (ingest_option, stream_option):
+        option("--folder", required=True, help="folder for the job's checkpoint and tables")
+        option("--every", help="keep running with this trigger interval, like '1 minute'; default: catch up")
     return parser

@@ -1,6 +1,5 @@
 """Rebuild the clean (silver) tables from the raw ones."""
 
-import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -17,8 +16,6 @@ from journeylens.sources import feeds as all_feeds
 from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, FEEDS, MEMBERS, Feed
 from journeylens.sources.tables import Warehouse
 
-log = logging.getLogger(__name__)
-
 PROCESSED_AT = "silver_processed_timestamp"
 COUNTS = ("bronze_records", "silver_records", "null_cells")
 
@@ -81,6 +78,5 @@ def _write(warehouse: Warehouse, feed: Feed, rules: Rules, processed_at: datetim
 def _profile(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
     profile = null_profile(warehouse.silver.table(feed.clean_table).read()).collect()
     nulls = {f"nulls.{column.column_name}": column.null_count for column in profile if column.null_count}
-    log.info("%s: %s", feed.clean_table, nulls)
     raw_rows = warehouse.bronze.table(feed.raw_table).read().count()
     return dict(zip(COUNTS, (raw_rows, profile[0].total_records, sum(nulls.values())), strict=True)) | nulls

@@ -1,6 +1,7 @@
 """Run the tables of one stage side by side, so that one failure does not stop the others."""
 
 import logging
+import time
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -58,7 +59,10 @@ def run_steps(
     def run(name: str) -> Mapping[str, int]:
         for needed in (needs or {}).get(name, ()):
             running[needed].result()
-        return steps[name]() or {}
+        started = time.monotonic()
+        counts = steps[name]() or {}
+        log.info("%s took %.1f s %s", name, time.monotonic() - started, counts or "")
+        return counts
 
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         for name in steps:

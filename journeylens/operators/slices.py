@@ -21,7 +21,11 @@ DEFAULT_SKEW_CHECK_BYTES = 16 * 2**20
 # All groups together never have more cuts than this, which bounds everything that is collected or broadcast.
 MAX_CUTS = 4096
 
-_SAMPLES_PER_SLICE = 128
+_SLICES_OF_SMALL_INPUT = 16
+_SAMPLES_PER_SLICE = 64
+_FEWEST_SAMPLES_PER_SLICE = 8
+
+# Stored rows are rarely wider than this, so a sample rate that is based on it yields enough of them.
 _WIDEST_ROW_BYTES = 128
 
 
@@ -40,8 +44,9 @@ class Cuts:
         found = F.col("_slice")
         for bit in reversed(range(self.most.bit_length())):
             passed = F.get("_cuts", found + (2**bit - 1)) <= F.col("_place")
-            sliced = sliced.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
-        return sliced.drop("_cuts", "_place")
+            sliced = sliced.withColumn("_slice", found + F.when(passed, 2**bit).otherwise(0))
+        # A generator keeps Spark from inlining the steps into filters and join keys, which doubles with each step.
+        return sliced.drop("_cuts", "_place").withColumn("_slice", F.explode(F.array(found)))
 
     def replicate(self, groups: DataFrame) -> DataFrame:
         """Each row of ``groups`` once for every ``_slice`` of its group."""
@@ -66,16 +71,17 @@ def find_cuts(
     the job scans the input but shuffles only the sample.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
-    if size < patience * int(spark.conf.get(SKEW_CHECK_SETTING, str(DEFAULT_SKEW_CHECK_BYTES))):
+    small = max(1, int(spark.conf.get(SKEW_CHECK_SETTING, str(DEFAULT_SKEW_CHECK_BYTES))))
+    if size < patience * small:
         return None
 
-    slices = min(2 * spark.sparkContext.defaultParallelism, MAX_CUTS)
+    slices = min(2 * spark.sparkContext.defaultParallelism, _SLICES_OF_SMALL_INPUT * size // small, MAX_CUTS)
     sample_size, lot = slices * _SAMPLES_PER_SLICE, F.xxhash64(row_id)
     one_in = max(1, size // (sample_size * _WIDEST_ROW_BYTES))
     sample = rows.where(F.pmod(lot, F.lit(one_in)) == 0).orderBy(lot).limit(sample_size)
 
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    stride = F.ceil(F.count("*").over(Window.partitionBy()) / slices)
+    stride = F.greatest(F.ceil(F.count("*").over(Window.partitionBy()) / slices), F.lit(_FEWEST_SAMPLES_PER_SLICE))
     points = (
         sample.withColumn("_is_cut", position % stride == 0)
         .where("_is_cut")

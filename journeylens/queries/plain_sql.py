@@ -1,7 +1,7 @@
 """Plain DuckDB SQL for the queries, against which the tests check them.
 
-Each file in ``sql/`` states one result as directly as it can, with no thought for scale. A first line of
-the form ``-- uses: a, b as c`` names the other files that it reads as tables; ``as`` lets one stand in for
+Each file in ``sql/`` states one result as directly as it can, with no thought for scale. Leading lines of
+the form ``-- uses: a, b as c`` name the other files that it reads as tables; ``as`` lets one stand in for
 an input table in everything that follows.
 """
 
@@ -21,7 +21,7 @@ def sql_for(name: str) -> str:
 
     def define(part: str, table: str | None = None) -> None:
         text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-        if text.startswith(_USES):
+        while text.startswith(_USES):
             header, _, text = text.partition("\n")
             for used in header.removeprefix(_USES).split(","):
                 define(*used.strip().split(" as "))

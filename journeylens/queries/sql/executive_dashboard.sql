@@ -1,4 +1,6 @@
--- uses: costliest_journeys, savings_briefing, negative_emotion_segments, segment_actions, leaking_journeys, leakage_summary, top_leaking_types, abandon_then_call, abandonment_hotspots, tenure_comparison, new_vs_tenured_gap, last_week_summary, latest_kpi_health
+-- uses: costliest_journeys, savings_briefing, negative_emotion_segments, segment_actions, leaking_journeys
+-- uses: leakage_summary, top_leaking_types, abandon_then_call, abandonment_hotspots, tenure_comparison
+-- uses: new_vs_tenured_gap, last_week_summary, latest_kpi_health
 SELECT 'costliest_journeys' AS report, 'question_1' AS section, count(*) AS row_count FROM costliest_journeys
 UNION ALL SELECT 'savings_briefing', 'question_1', count(*) FROM savings_briefing
 UNION ALL SELECT 'negative_emotion_segments', 'question_2', count(*) FROM negative_emotion_segments

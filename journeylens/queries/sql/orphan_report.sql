@@ -1,4 +1,5 @@
--- uses: feed_columns, silver_claims, current_calls, silver_digital_interactions, silver_surveys, silver_pharmacy, silver_enrollment
+-- uses: feed_columns, silver_claims, current_calls, silver_digital_interactions, silver_surveys, silver_pharmacy
+-- uses: silver_enrollment
 WITH facts(feed, member_id) AS (
     SELECT 'claims', member_id FROM silver_claims
     UNION ALL SELECT 'call_center', member_id FROM current_calls

@@ -1,4 +1,5 @@
--- uses: silver_members, silver_claims, silver_call_center, silver_digital_interactions, silver_surveys, silver_pharmacy, silver_enrollment
+-- uses: silver_members, silver_claims, silver_call_center, silver_digital_interactions, silver_surveys
+-- uses: silver_pharmacy, silver_enrollment
 SELECT table_name, column_name, total_records - filled AS null_count, total_records,
        100 * null_count / total_records AS null_pct
 FROM (

@@ -73,10 +73,13 @@ def landed_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEE
     return landing
 
 
+def _file_pattern(landing: str, feed: Feed) -> str:
+    """A glob for the feed's files in both layouts."""
+    return f"{landing}/{{feed={feed.name},{feed.name}*.csv}}"
+
+
 def _waiting_paths(spark: SparkSession, landing: str, feed: Feed) -> list[str]:
-    files = Files(spark, landing)
-    patterns = (deliveries_folder(landing, feed), f"{landing}/{feed.name}*.csv")
-    return [found.path for pattern in patterns for found in files.matching(pattern)]
+    return [found.path for found in Files(spark, landing).matching(_file_pattern(landing, feed))]
 
 
 def read_waiting(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
@@ -112,8 +115,8 @@ def capture_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = FEE
 
 
 def watch_deliveries(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    """The rows of ``read_waiting`` as a stream of the files that appear in the feed's deliveries folder."""
-    return _typed(_as_text(spark.readStream, feed).csv(deliveries_folder(landing, feed)), feed)
+    """The rows of ``read_waiting`` as a stream of the feed's files as they appear."""
+    return _typed(_as_text(spark.readStream, feed).csv(_file_pattern(landing, feed)), feed)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -14,8 +14,12 @@ from tests.builders import DAY, HOUR, NOON, SECOND, attempt, call, loaded, membe
 def test_a_call_leaks_strictly_after_a_failure_and_up_to_a_day_later(spark, tables):
     calls = [call(NOON + gap) for gap in (0 * SECOND, SECOND, DAY, DAY + SECOND)]
     data_dir = tables(call_center=calls, digital_interactions=[attempt(NOON, outcome=" Abandoned ")])
-    for rules, leaked in [(Rules(), [False, True, True, False]), (Rules(leakage_window=HOUR), [False, True, False, False])]:
-        assert values(clean.silver_call_center(spark, data_dir, rules).orderBy("call_id"), "is_digital_leakage") == leaked
+
+    def leaked(rules):
+        return values(clean.silver_call_center(spark, data_dir, rules).orderBy("call_id"), "is_digital_leakage")
+
+    assert leaked(Rules()) == [False, True, True, False]
+    assert leaked(Rules(leakage_window=HOUR)) == [False, True, False, False]
 
 
 def test_successes_other_members_null_members_and_withdrawn_failures_do_not_leak(spark, tables):
@@ -31,7 +35,8 @@ def test_successes_other_members_null_members_and_withdrawn_failures_do_not_leak
 
 
 @pytest.mark.parametrize(
-    ("attribution", "journeys", "totals"), [("all", ["bill_pay", "login"], (2, 40, 25)), ("latest", ["login"], (1, 20, 12.5))]
+    ("attribution", "journeys", "totals"),
+    [("all", ["bill_pay", "login"], (2, 40, 25)), ("latest", ["login"], (1, 20, 12.5))],
 )
 def test_a_call_after_two_failures(spark, tables, attribution, journeys, totals):
     attempts = [attempt(NOON - 2 * HOUR), attempt(interaction_type="login")]
@@ -87,7 +92,8 @@ def test_a_lookback_includes_its_first_day_and_has_no_end(spark, tables):
 
 
 def test_group_rates_are_means_of_days_unless_weighted(spark, tables):
-    data_dir = tables(members=[member()], call_center=[call(NOON - DAY, sentiment="negative"), *[call() for _ in range(9)]])
+    calls = [call(NOON - DAY, sentiment="negative"), *[call() for _ in range(9)]]
+    data_dir = tables(members=[member()], call_center=calls)
     assert values(marts.high_risk_segments(spark, data_dir), "call_count", "avg_negative_pct") == [(2, 50)]
     assert values(executive.weighted_segment_health(spark, data_dir), "total_calls", "avg_negative_pct") == [(10, 10)]
 
@@ -184,8 +190,10 @@ def test_an_outage_stands_out_from_a_bad_day_of_a_quiet_journey(spark, tables):
         *day_of("bill_pay", NOON - 2 * DAY, 1, 9),
         *day_of("bill_pay", NOON - HOUR, 2, 0),
     ]
-    outages = insights.journey_outages(spark, tables(digital_interactions=attempts, call_center=[call(member_id="login")]))
-    assert values(outages, "interaction_type", "failure_pct", "usual_failure_pct", "call_cost") == [("login", 80, 10, 20)]
+    data_dir = tables(digital_interactions=attempts, call_center=[call(member_id="login")])
+    (outage,) = insights.journey_outages(spark, data_dir).collect()
+    assert outage.interaction_type == "login"
+    assert (outage.failure_pct, outage.usual_failure_pct, outage.call_cost) == (80, 10, 20)
 
 
 def test_reconciliation_notices_topics_that_fall_off_the_opportunity_list(spark, tables):

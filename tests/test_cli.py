@@ -47,6 +47,12 @@ def test_query_takes_its_period_and_saves_its_result(spark, tables, tmp_path):
         assert spark.read.parquet(saved).count() == rows
 
 
+def test_ingest_loads_a_file_once(spark, landing, tmp_path):
+    for _ in range(2):
+        assert main(f"ingest call_center --landing {landing} --folder {tmp_path}".split(), spark) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/table"), "call_id", "source_file") == [("CALL1", "call_center.csv")]
+
+
 def test_stream(spark, tmp_path):
     Inbox(spark, f"{tmp_path}/inbox").land(DIGITAL, raw_frame(spark, DIGITAL, [attempt()]))
     assert main(f"stream journey-monitor --inbox {tmp_path}/inbox --folder {tmp_path}".split(), spark) == 0

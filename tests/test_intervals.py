@@ -30,7 +30,8 @@ def random_rows(seed: int, size: int) -> list[tuple]:
         return None if rng.random() < 0.05 else NOON + day * DAY + hour * HOUR + rng.choice([-1, 0, 0, 1]) * TICK
 
     keys, labels = [*["hot"] * 12, "a", "b", "", None], ["x", "y", "", None]
-    return [(rng.choice([number] * 9 + [None]), rng.choice(keys), moment(), rng.choice(labels)) for number in range(size)]
+    ids = [rng.choice([number] * 9 + [None]) for number in range(size)]
+    return [(row_id, rng.choice(keys), moment(), rng.choice(labels)) for row_id in ids]
 
 
 ROWS, EVENTS = random_rows(1, 150), random_rows(2, 250)

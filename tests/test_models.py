@@ -99,8 +99,8 @@ def test_a_planted_complaint_is_found_and_tied_to_its_subject(spark, tables):
     subjects = ["refill desk", "payment page", "doctor finder", "welcome packet", "hold queue", "ride service"]
     praise = ["was quick", "felt easy", "went smoothly", "looked tidy", "saved time", "seemed fine"]
     surveys = [survey(n, f"The {rng.choice(subjects)} {rng.choice(praise)}.", rng.randint(7, 10)) for n in range(500)]
-    complained_about = subjects * 8 + ["payment page"] * 8
-    surveys += [survey(600 + n, f"THE {about} kept crashing!", 2, days_ago=0) for n, about in enumerate(complained_about)]
+    complaints = [f"THE {subject} kept crashing!" for subject in subjects * 8 + ["payment page"] * 8]
+    surveys += [survey(600 + n, text, 2, days_ago=0) for n, text in enumerate(complaints)]
     worst = predictions.feedback_themes(spark, tables(surveys=surveys)).where("theme_rank = 1").first()
     assert (worst.theme, worst.often_about, worst.comments) == ("kept crashing", "payment page", 56)
     assert worst.nps_gap < -5 and worst.nps_shift < -5

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from journeylens.operators.copies import expand_copies
 from journeylens.operators.ordering import Ordering, rank_descending
-from journeylens.operators.slices import find_cuts
+from journeylens.operators.slices import MAX_CUTS, Cuts, find_cuts
 from journeylens.sources.frames import small_frame
 from tests.builders import values
 
@@ -68,6 +68,12 @@ def test_only_the_hot_group_is_cut_and_its_slices_are_even(spark):
     assert max(values(cuts.assign(rows).groupBy("key", "_slice").count(), "count")) < size / 10
 
 
+def test_rows_find_their_slice_among_as_many_cuts_as_a_large_cluster_gets(spark):
+    tenths = spark.range(10, 10 * MAX_CUTS + 1, 10).agg(F.sort_array(F.collect_list(F.struct("id"))).alias("_cuts"))
+    sliced = Cuts([], ["id"], tenths, MAX_CUTS).assign(spark.range(10 * MAX_CUTS + 10))
+    assert sliced.where("_slice != id div 10").isEmpty()
+
+
 @pytest.mark.usefixtures("eager_slicing")
 def test_even_groups_are_not_cut(spark):
     assert find_cuts(spark.range(10_000).withColumn("key", F.col("id") % 500), ["key"], ["id"], "id") is None

@@ -41,7 +41,8 @@ def one_account(spark, size: int, step: timedelta, member_id: str | None = "M1")
         "interaction_type": (F.col("id") % 2).cast("string"),
         "is_failure": F.lit(True),
     }
-    return rows.withColumns({"call_id": F.col("id"), "call_timestamp": F.timestamp_micros(at)}), rows.withColumns(failure)
+    calls = rows.withColumns({"call_id": F.col("id"), "call_timestamp": F.timestamp_micros(at)})
+    return calls, rows.withColumns(failure)
 
 
 @pytest.mark.parametrize(

@@ -86,7 +86,7 @@ def test_a_late_call_unites_two_episodes(inbox, land, tmp_path):
         (jobs.dedup_job, "outcome", ["failure"], ["failure", "failure", "success"]),
     ],
 )
-def test_a_batch_that_is_run_again_after_a_crash_changes_nothing(inbox, land, tmp_path, make_job, column, before, after):
+def test_a_batch_rerun_after_a_crash_changes_nothing(inbox, land, tmp_path, make_job, column, before, after):
     job, failure = make_job(inbox, str(tmp_path)), attempt()
     land(CALLS, call())
     land(DIGITAL, failure)

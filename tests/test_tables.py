@@ -101,7 +101,7 @@ def test_merging_claims_says_what_changed_and_a_replay_changes_nothing(spark, ta
 
 def test_compaction_keeps_the_rows_and_sizes_the_files_even_with_one_huge_load(spark, table):
     for load, size in enumerate([40_000, *[2_000] * 4]):
-        table.append(spark.range(size, numPartitions=8).select(F.lit(load).alias("load"), F.xxhash64("id").alias("noise")))
+        table.append(spark.range(size, numPartitions=8).selectExpr(f"{load} AS load", "xxhash64(id) AS noise"))
     before, size_before, target = table.read(), sum(file_sizes(table)), 100_000
     compact(table, ["load"], target)
     assert len(file_sizes(table)) <= 1 + 2 * size_before / target
