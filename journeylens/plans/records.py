@@ -39,6 +39,7 @@ class Records:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> "Records":
+        """The records of the ``<feed>_raw.parquet`` tables in ``data_dir``."""
         return cls(partial(read_raw, spark, data_dir), rules)
 
     def loaded_before(self, moment: datetime) -> "Records":
@@ -82,10 +83,12 @@ class Records:
         return replace(self, raw=versions)
 
     def current(self, feed: Feed, through: str | None = None) -> DataFrame:
+        """The current row of each record, with the feed's columns up to ``through``."""
         return silver.current_rows(self.raw(feed), feed, through)
 
     def members(self) -> DataFrame:
-        return silver.clean_members(self.raw(MEMBERS))
+        """The current members, with the attributes by which they are grouped."""
+        return silver.with_tenure_and_age_groups(self.current(MEMBERS, through="state"))
 
     def attempts(self, through: str = "outcome") -> DataFrame:
         """The current online interactions: who tried what, when, and whether it failed."""

@@ -81,16 +81,16 @@ def is_negative_call() -> Column:
     return F.col("sentiment_clean") == "negative"
 
 
+def with_tenure_and_age_groups(members: DataFrame) -> DataFrame:
+    """Add the ``tenure_bucket`` and ``age_group`` by which members are reported."""
+    return members.withColumns({"tenure_bucket": bands.TENURE.of("tenure_months"), "age_group": bands.AGE.of("age")})
+
+
 def clean_members(raw: DataFrame) -> DataFrame:
     """Each member's current record, with tenure and age groups and whether the profile is complete."""
     age, gender, plan, state = (F.col(name).isNotNull() for name in ("age", "gender", "plan_type", "state"))
-    return current_rows(raw, feeds.MEMBERS).withColumns(
-        {
-            "tenure_bucket": bands.TENURE.of("tenure_months"),
-            "age_group": bands.AGE.of("age"),
-            "is_complete_profile": age & gender & plan & state,
-            "member_since_date": F.col("join_date"),
-        }
+    return with_tenure_and_age_groups(current_rows(raw, feeds.MEMBERS)).withColumns(
+        {"is_complete_profile": age & gender & plan & state, "member_since_date": F.col("join_date")}
     )
 
 

@@ -14,9 +14,10 @@ from journeylens.models.call_propensity import failures_with_history
 from journeylens.plans.records import Records
 from journeylens.queries import predictions
 from journeylens.queries.plain_sql import sql_for
+from journeylens.rules import YEAR_END
 from journeylens.sources.feeds import CALLS, DIGITAL, read_input
 from journeylens.sources.tables import Table
-from tests.builders import DAY, HOUR, NOON, attempt, call, loaded, values
+from tests.builders import DAY, HOUR, NOON, attempt, call, loaded, member, values
 from tests.comparison import query_duckdb
 
 
@@ -39,6 +40,20 @@ def test_churn_is_predicted_and_its_reported_quality_is_true(spark, medium_dir,
     assert reported == [(len(held_out), approx(roc_area(held_out), abs=0.001))]
 
 
+def test_a_planted_cause_of_churn_is_learnt_and_blank_members_get_a_score(spark, tables):
+    leavers = {f"M{number:03d}": number % 3 == 0 for number in range(150)}
+    labels = [{"member_id": who, "churned": leavers[who], "fold": nth % 5} for nth, who in enumerate(leavers)]
+    data_dir = tables(
+        members=[*map(member, leavers), member(None), loaded(member_id="blank")],
+        call_center=[call(member_id=who, sentiment="negative" if leavers[who] else None) for who in [*leavers] * 3],
+        churn_labels=[*labels, {"member_id": "blank", "fold": 1}, {"member_id": "unknown", "churned": True, "fold": 1}],
+    )
+    scores = predictions.churn_propensity(spark, data_dir)
+    assert Counter(values(scores, "data_split")) == {"train": 120, "test": 30, "unlabelled": 1}
+    assert all(0 < probability < 1 for probability in values(scores, "churn_probability"))
+    assert roc_area(values(scores.where("data_split = 'test'"), "churned", "churn_probability")) == 1
+
+
 def test_held_out_labels_do_not_influence_churn_scores(spark, small_dir):
     features, labels = predictions.churn_features(spark, small_dir), read_input(spark, small_dir, "churn_labels")
     flipped = labels.withColumn("churned", F.col("churned") != (F.col("fold") == churn.TEST_FOLD))
@@ -53,6 +68,26 @@ def test_calls_after_failures_are_predicted(spark, medium_dir):
     assert roc_area(values(predictions.call_propensity(spark, medium_dir), "led_to_call", "call_probability")) >= 0.65
 
 
+def test_every_recent_messy_failure_is_scored_and_labelled_as_by_comparing_all_calls(spark, messy_dir):
+    times = {"current_calls": "call_timestamp", "silver_digital_interactions": "interaction_timestamp"}
+    calls, attempts = (
+        [row for row in query_duckdb(messy_dir, sql_for(name)).to_pylist() if None not in (row["member_id"], row[at])]
+        for name, at in times.items()
+    )
+
+    def led_to_call(failure: dict) -> bool:
+        own = [row["call_timestamp"] for row in calls if row["member_id"] == failure["member_id"]]
+        return any(0 * DAY < called_at - failure["interaction_timestamp"] <= DAY for called_at in own)
+
+    scores = predictions.call_propensity(spark, messy_dir)
+    assert sorted(values(scores, "interaction_id", "led_to_call")) == sorted(
+        (row["interaction_id"], led_to_call(row))
+        for row in attempts
+        if row["is_failure"] and row["interaction_id"] and row["interaction_timestamp"] >= YEAR_END.start
+    )
+    assert all(0 < probability < 1 for probability in values(scores, "call_probability"))
+
+
 def test_a_failure_is_described_by_earlier_events_only(spark, tables):
     attempts = [attempt(NOON + gap) for gap in (-2 * DAY, -DAY, 0 * DAY, HOUR)]
     records = Records.in_folder(spark, tables(call_center=[call()], digital_interactions=attempts))
@@ -81,17 +116,14 @@ def test_sentiment_ignores_case_and_reads_a_long_text_to_its_end(spark, tables):
     assert long_complaint < long_praise
 
 
-@pytest.mark.parametrize(
-    ("model", "column", "lowest"),
-    [
-        (predictions.churn_propensity, "churn_probability", 0),
-        (predictions.call_propensity, "call_probability", 0),
-        (predictions.feedback_sentiment, "sentiment_score", -1),
-    ],
-)
-def test_messy_rows_all_get_a_score(spark, messy_dir, model, column, lowest):
-    scores = values(model(spark, messy_dir), column)
-    assert scores and all(lowest <= score <= 1 for score in scores)
+def test_every_messy_comment_gets_a_score(spark, messy_dir):
+    scored = values(predictions.feedback_sentiment(spark, messy_dir), "survey_id", "is_detractor", "sentiment_score")
+    assert sorted(row[:2] for row in scored) == sorted(
+        (row["survey_id"], row["nps_score"] <= 6 if row["nps_score"] in range(11) else None)
+        for row in query_duckdb(messy_dir, sql_for("silver_surveys")).to_pylist()
+        if None not in (row["survey_id"], row["feedback_text"])
+    )
+    assert all(-1 <= score <= 1 for _, _, score in scored)
 
 
 def test_a_planted_complaint_is_found_and_tied_to_its_subject(spark, tables):
@@ -101,6 +133,7 @@ def test_a_planted_complaint_is_found_and_tied_to_its_subject(spark, tables):
     surveys = [survey(n, f"The {rng.choice(subjects)} {rng.choice(praise)}.", rng.randint(7, 10)) for n in range(500)]
     complaints = [f"THE {subject} kept crashing!" for subject in subjects * 8 + ["payment page"] * 8]
     surveys += [survey(600 + n, text, 2, days_ago=0) for n, text in enumerate(complaints)]
+    surveys += [survey(700 + n, text, None) for n, text in enumerate([None, "", " ", "???", "the", "😠 まあまあ"])]
     worst = predictions.feedback_themes(spark, tables(surveys=surveys)).where("theme_rank = 1").first()
     assert (worst.theme, worst.often_about, worst.comments) == ("kept crashing", "payment page", 56)
     assert worst.nps_gap < -5 and worst.nps_shift < -5

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from journeylens.jobs.maintenance import compact
 from journeylens.operators.versions import latest_per_key
-from journeylens.queries import clean, upkeep
+from journeylens.queries import upkeep
+from journeylens.queries.plain_sql import sql_for
 from journeylens.sources import keyed
 from journeylens.sources.feeds import CLAIMS
-from journeylens.sources.files import shared_folder
-from journeylens.sources.frames import materialize, small_frame
+from journeylens.sources.files import shared_folder, temporary_folder
+from journeylens.sources.frames import materialize, small_frame, stored_at
 from journeylens.sources.keyed import KeyedTable
 from journeylens.sources.tables import Table
 from tests.builders import DAY, NOON, call, delivery, loaded, member, values
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, query_duckdb
 
 
 @pytest.fixture
@@ -61,6 +62,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_temporary_folder_is_gone_after_its_block(spark):
+    with temporary_folder(spark, "test") as folder:
+        assert stored_at(spark.range(3), f"{folder}/rows").count() == 3
+    assert not Path(folder).exists() and Path(folder).parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -121,8 +128,8 @@ def test_compaction_does_not_copy_a_big_file_for_a_few_small_ones(spark, table):
     assert (table.folders()[0], len(file_sizes(table)), table.read().count()) == (big, 2, 50_030)
 
 
-def test_clustered_files_are_even_and_can_be_skipped_by_member_and_by_date(spark, medium_dir, tmp_path):
-    stored = upkeep.cluster_interactions(spark, medium_dir, str(tmp_path))
+def test_clustered_files_are_even_and_can_be_skipped_by_member_and_by_date(spark, medium_dir):
+    stored = upkeep.cluster_interactions(spark, medium_dir)
     rows_per_file = Counter(values(stored, "file_no"))
     assert len(rows_per_file) >= 16
     assert max(rows_per_file.values()) <= 2 * rows_per_file.total() / len(rows_per_file)
@@ -135,8 +142,11 @@ def test_clustered_files_are_even_and_can_be_skipped_by_member_and_by_date(spark
         opened = sum(low <= value <= high for value in distinct for low, high in ranges)
         assert opened / len(distinct) <= 0.5 * len(rows_per_file)
 
-    all_columns = Table(spark, str(tmp_path / "digital_interactions_clean")).read()
-    assert_same_table(all_columns, clean.silver_digital_interactions(spark, medium_dir))
+
+def test_clustering_keeps_messy_rows_and_null_keys(spark, messy_dir, tmp_path):
+    upkeep.cluster_interactions(spark, messy_dir, str(tmp_path))
+    stored = Table(spark, str(tmp_path / "digital_interactions_clean")).read()
+    assert_same_table(stored, query_duckdb(messy_dir, sql_for("silver_digital_interactions")))
 
 
 def test_partitioned_calls_have_a_folder_per_date_and_plan_and_are_replaced(spark, tables, tmp_path):
