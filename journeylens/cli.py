@@ -6,9 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from journeylens.jobs.bronze import adopt_history
+from journeylens.jobs.bronze import adopt_history, ingest_undeclared
+from journeylens.jobs.catalog import publish_warehouse
+from journeylens.jobs.changes import changes_since
 from journeylens.jobs.daily import STAGES, run_nightly
 from journeylens.jobs.steps import SUCCESS
 from journeylens.jobs.validation import validate_lines
@@ -17,7 +19,7 @@ from journeylens.rules import DEFAULT_RULES, Period, Rules
 from journeylens.session import build_session
 from journeylens.sources.feeds import FEEDS
 from journeylens.sources.landing import capture_lines
-from journeylens.sources.tables import LAYER_NAMES, Warehouse
+from journeylens.sources.tables import LAYER_NAMES, Table, Warehouse
 from journeylens.streaming import jobs as stream_jobs
 from journeylens.streaming.inbox import Inbox
 from journeylens.streaming.runner import StreamJob
@@ -61,7 +63,9 @@ def _period(options: argparse.Namespace) -> Period:
 
 
 def _accepted_by(function: Callable, **settings: object) -> dict[str, object]:
-    return {name: value for name, value in settings.items() if name in inspect.signature(function).parameters}
+    """The settings that have a value and that ``function`` takes."""
+    parameters = inspect.signature(function).parameters
+    return {name: value for name, value in settings.items() if name in parameters and value is not None}
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -75,16 +79,19 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report.where(report.status != SUCCESS).isEmpty() else 1
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    bronze = Warehouse.at(spark, options.warehouse, options.layers).bronze
+    ingest_undeclared(bronze, options.name, options.path).printSchema()
+    return 0
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     violations = validate_lines(capture_lines(spark, options.landing), options.output_dir)
     violations.groupBy("feed", "violation", "column_name").count().orderBy("feed").show(1000, truncate=False)
     return 0 if violations.isEmpty() else 1
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    query = ready_made_queries()[options.name]
-    settings = _accepted_by(query, rules=_rules(options), period=_period(options), output_dir=options.output_dir)
-    result = query(spark, options.data_dir, **settings)
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -92,6 +99,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    query = ready_made_queries()[options.name]
+    given = {"output_dir": options.output_dir, "member_id": options.member}
+    settings = _accepted_by(query, rules=_rules(options), period=_period(options), **given)
+    return _deliver(query(spark, options.data_dir, **settings), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    publish_warehouse(Warehouse.at(spark, options.warehouse, options.layers), _period(options))
+    return _deliver(spark.sql(options.statement), options)
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> int:
+    table = Table(spark, options.table_dir)
+    version = table.version - 1 if options.since_version is None else options.since_version
+    return _deliver(changes_since(table, version, options.keys), options)
+
+
 def _run_stream(job: StreamJob, every: str | None) -> int:
     if every:
         job.start(processingTime=every).awaitTermination()
@@ -111,19 +136,34 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return _run_stream(job, options.every)
 
 
-def _shared_options() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    option, rules = shared.add_argument, DEFAULT_RULES
-    option("--master", help="Spark master, if spark-submit has not chosen one")
+def _period_options(option: Callable) -> None:
     option("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     option("--lookback-days", type=int, default=Period.lookback_days)
+
+
+def _rule_options(option: Callable) -> None:
+    rules = DEFAULT_RULES
     option("--cost-per-call", type=float, default=rules.cost_per_call)
     option("--cost-per-minute", type=float, default=rules.cost_per_minute)
     option("--cost-per-digital-interaction", type=float, default=rules.cost_per_digital_interaction)
     option("--leakage-hours", type=float, default=rules.leakage_window / timedelta(hours=1))
     option("--repeat-days", type=float, default=rules.repeat_window.days)
     option("--attribution", choices=["all", "latest"], default=rules.attribution)
-    return shared
+
+
+def _warehouse_options(option: Callable) -> None:
+    option("--warehouse", required=True, help="folder of the stored tables")
+    option("--layers", nargs=4, default=LAYER_NAMES, metavar=tuple(map(str.upper, LAYER_NAMES)))
+
+
+def _result_options(option: Callable) -> None:
+    option("--save", help="new folder to write the result to, as Parquet")
+    option("--show", type=int, default=50, help="rows to print if the result is not saved")
+
+
+def _stream_options(option: Callable) -> None:
+    option("--folder", required=True, help="folder for the job's checkpoint and tables")
+    option("--every", help="keep running with this trigger interval, like '1 minute'; default: catch up")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,39 +171,48 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the ready-made queries")
 
-    def command(name: str, run: Callable, summary: str) -> Callable:
-        subparser = commands.add_parser(name, parents=[_shared_options()], help=summary)
+    def command(name: str, run: Callable, summary: str, *shared: Callable) -> Callable:
+        subparser = commands.add_parser(name, help=summary)
         subparser.set_defaults(run=run)
+        subparser.add_argument("--master", help="Spark master, if spark-submit has not chosen one")
+        for add_options in shared:
+            add_options(subparser.add_argument)
         return subparser.add_argument
 
-    option = command("nightly", _nightly, "load new files, rebuild the marts and deliver the reports")
+    analytics = (_period_options, _rule_options)
+    option = command("nightly", _nightly, "load new files and rebuild all tables", _warehouse_options, *analytics)
     option("--landing", required=True, help="folder with the new CSV files")
-    option("--warehouse", required=True, help="folder for the stored tables")
     option("--history", help="folder of <feed>_raw.parquet tables that a new warehouse starts from")
-    option("--layers", nargs=4, default=LAYER_NAMES, metavar=tuple(map(str.upper, LAYER_NAMES)))
     option("--stages", nargs="+", choices=list(STAGES), default=list(STAGES))
     option("--skip-loaded", action="store_true", help="leave out files that were loaded before")
 
-    option = command("validate", _validate, "check waiting CSV files and quarantine their bad lines")
-    option("--landing", required=True, help="folder with the CSV files")
-    option("--output-dir", required=True, help="folder for the accepted rows and the quarantine")
-
-    option = command("query", _query, "run a ready-made query")
+    option = command("query", _query, "run a ready-made query", _result_options, *analytics)
     option("name", choices=sorted(ready_made_queries()), metavar="name")
     option("data_dir", help="folder with the input tables")
     option("--output-dir", help="folder for the tables that the query stores")
-    option("--save", help="new folder to write the result to, as Parquet")
-    option("--show", type=int, default=50, help="rows to print if the result is not saved")
+    option("--member", help="the member whose journey is played back")
+
+    option = command("sql", _sql, "run SQL on the stored tables", _warehouse_options, _period_options, _result_options)
+    option("statement")
+
+    option = command("changes", _changes, "list what the latest writes changed in a stored table", _result_options)
+    option("table_dir")
+    option("--keys", nargs="+", default=(), help="columns that identify a row, so that updates are recognised")
+    option("--since-version", type=int, help="default: the version before the latest")
 
-    ingest_option = command("ingest", _ingest, "load a feed's CSV files as they land, each exactly once")
-    ingest_option("feed", choices=list(FEEDS_BY_NAME))
-    ingest_option("--landing", required=True, help="watched folder of CSV files")
+    option = command("load", _load, "append CSV files of a new feed, with inferred types", _warehouse_options)
+    option("name", help="the feed's name")
+    option("path", help="a file, folder or glob")
+
+    option = command("validate", _validate, "check waiting CSV files and quarantine their bad lines")
+    option("--landing", required=True, help="folder with the CSV files")
+    option("--output-dir", required=True, help="folder for the accepted rows and the quarantine")
 
-    stream_option = command("stream", _stream, "run a live monitor")
-    stream_option("name", choices=list(STREAM_JOBS))
-    stream_option("--inbox", required=True, help="watched folder with one subfolder of Parquet files per feed")
+    option = command("ingest", _ingest, "load a feed's CSV files as they land, each exactly once", _stream_options)
+    option("feed", choices=list(FEEDS_BY_NAME))
+    option("--landing", required=True, help="watched folder of CSV files")
 
-    for option in (ingest_option, stream_option):
-        option("--folder", required=True, help="folder for the job's checkpoint and tables")
-        option("--every", help="keep running with this trigger interval, like '1 minute'; default: catch up")
+    option = command("stream", _stream, "run a live monitor", _stream_options, _rule_options)
+    option("name", choices=list(STREAM_JOBS))
+    option("--inbox", required=True, help="watched folder with one subfolder of Parquet files per feed")
     return parser

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.jobs.maintenance import compact
@@ -10,7 +11,7 @@ from journeylens.jobs.steps import Outcome, run_steps
 from journeylens.plans.quality import null_profile
 from journeylens.sources.feeds import FEEDS, LINEAGE, LOADED_AT, Feed
 from journeylens.sources.files import Files
-from journeylens.sources.landing import read_waiting
+from journeylens.sources.landing import read_csv_inferred, read_waiting
 from journeylens.sources.tables import Layer
 
 COUNTS = ("loaded_records", "loaded_null_cells", "total_records", "ingestion_batches")
@@ -37,6 +38,17 @@ def ingest_feeds(
     return run_steps(bronze.spark, steps)
 
 
+def ingest_undeclared(bronze: Layer, name: str, path: str) -> DataFrame:
+    """Append CSV files of a feed without a declared schema to ``<name>_raw``, and return that table.
+
+    The first load fixes the inferred types, and a later one that drifts from them is refused.
+    """
+    table = bronze.table(f"{name}_raw")
+    table.append(read_csv_inferred(bronze.spark, path))
+    bronze.publish(f"{name}_raw")
+    return table.read()
+
+
 def _ingest(bronze: Layer, landing: str, feed: Feed, skip_loaded: bool) -> dict[str, int]:
     table = bronze.table(feed.raw_table)
     waiting = read_waiting(bronze.spark, landing, feed)

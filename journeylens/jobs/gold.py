@@ -38,13 +38,18 @@ def rebuild_marts(warehouse: Warehouse, period: Period, rules: Rules = DEFAULT_R
         return count_by_name(name)
 
     def publish(view: View) -> dict[str, int]:
-        gold.publish_view(view.name, view.sql(gold.sql_name(view.mart), period))
+        publish_view(gold, view, period)
         return count_by_name(view.name)
 
     steps = {name: partial(store, name) for name in MARTS} | {view.name: partial(publish, view) for view in VIEWS}
     return run_steps(gold.spark, steps, needs={view.name: [view.mart] for view in VIEWS})
 
 
+def publish_view(gold: Layer, view: View, period: Period) -> None:
+    """Create or replace ``view`` over its published mart."""
+    gold.publish_view(view.name, view.sql(gold.sql_name(view.mart), period))
+
+
 def _mart_builders(silver: Layer, rules: Rules) -> dict[str, Callable[[], DataFrame]]:
     """For each mart, a function that gives its rows in the layout in which they are stored."""
     tables = silver.require(feed.clean_table for feed in INPUT_FEEDS)

@@ -53,42 +53,45 @@ class DailyMart:
     def apply(self, arrivals: Mapping[Feed, DataFrame]) -> list[date | None] | None:
         """Take in new raw calls and interactions. Returns the recomputed days, or None if all were.
 
-        The mart notes which versions of the current records it reflects. If a run stopped between writing
-        the records and the mart, the two disagree, and the next run rebuilds every day.
+        The mart notes the rules and the versions of the current records that it reflects. If the rules have
+        changed, or a run stopped between writing the records and the mart, every day is rebuilt.
         """
-        records = {feed: self.current(feed) for feed in KEPT_THROUGH}
-        batches = {feed: arrivals[feed].select(*feed.raw_through(KEPT_THROUGH[feed])) for feed in records}
-        is_in_step = self.table.notes() == self._record_versions()
-        if not is_in_step or not all(records[feed].is_minor(batch) for feed, batch in batches.items()):
-            side_by_side(self.spark, lambda feed: records[feed].upsert(batches[feed]), records)
-            calls, attempts = self._calls_and_attempts()
-            self._store(self.summarise(flag_leakage(calls, attempts, self.rules), attempts))
-            return None
-
-        with temporary_folder(self.spark, "refresh") as scratch:
-
-            def merge(feed: Feed) -> DataFrame:
-                touched = stored_at(records[feed].with_rivals(batches[feed]), f"{scratch}/{feed.name}")
-                records[feed].settle(touched)
-                return touched
-
-            days = self._affected_days(*side_by_side(self.spark, merge, [CALLS, DIGITAL]))
-            calls, attempts = self._calls_and_attempts()
-            due = stored_at(calls.where(is_one_of("call_date", days)), f"{scratch}/due")
-            fresh = self._recompute(days, due, attempts)
-            kept = self.table.read().where(~is_true(is_one_of("call_date", days)))
-            self._store(kept.select(*fresh.columns).unionByName(fresh))
+        batches = {feed: arrivals[feed].select(*feed.raw_through(last)) for feed, last in KEPT_THROUGH.items()}
+        is_in_step = self.table.notes() == self._basis()
+        if is_in_step and all(self.current(feed).is_minor(batch) for feed, batch in batches.items()):
+            with temporary_folder(self.spark, "refresh") as scratch:
+                return self._refresh(batches, scratch)
+        self._rebuild(batches)
+        return None
+
+    def _rebuild(self, batches: Mapping[Feed, DataFrame]) -> None:
+        side_by_side(self.spark, lambda feed: self.current(feed).upsert(batches[feed]), batches)
+        calls, attempts = self._calls_and_attempts()
+        self._store(self.summarise(flag_leakage(calls, attempts, self.rules), attempts))
+
+    def _refresh(self, batches: Mapping[Feed, DataFrame], scratch: str) -> list[date | None]:
+        def merge(feed: Feed) -> DataFrame:
+            records = self.current(feed)
+            touched = stored_at(records.with_rivals(batches[feed]), f"{scratch}/{feed.name}")
+            records.settle(touched)
+            return touched
+
+        days = self._affected_days(*side_by_side(self.spark, merge, [CALLS, DIGITAL]))
+        calls, attempts = self._calls_and_attempts()
+        is_due = is_one_of("call_date", days)
+        fresh = self._recompute(days, stored_at(calls.where(is_due), f"{scratch}/due"), attempts)
+        self._store(self.table.read().where(~is_true(is_due)).select(*fresh.columns).unionByName(fresh))
         return days
 
-    def _record_versions(self) -> dict[str, int]:
-        return {feed.name: self.current(feed).table.version for feed in KEPT_THROUGH}
+    def _basis(self) -> dict[str, object]:
+        return {"rules": repr(self.rules), **{feed.name: self.current(feed).table.version for feed in KEPT_THROUGH}}
 
     def _calls_and_attempts(self) -> tuple[DataFrame, DataFrame]:
         calls, attempts = self.current(CALLS).read(), self.current(DIGITAL).read()
         return silver.with_sentiment_and_cost(calls, self.rules), silver.with_outcome(attempts)
 
     def _store(self, rows: DataFrame) -> None:
-        self.table.replace(self.finish(rows) if self.finish else rows, notes=self._record_versions())
+        self.table.replace(self.finish(rows) if self.finish else rows, notes=self._basis())
 
     def _affected_days(self, calls: DataFrame, attempts: DataFrame) -> list[date | None]:
         """The dates of the touched ``calls`` and ``attempts``, and of all calls near the failures among them."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.text import quoted
+from journeylens.operators.copies import COPIES, expand_copies
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -75,3 +76,13 @@ def table_changes(
     )
     matched = side(old, "old").join(side(new, "new"), "key", "full")
     return matched.select("key.*", F.inline(changes)).select(*keys, "change_type", "row.*")
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserts and deletes that turn ``old`` into ``new``, for tables without a key. Repeated rows count."""
+    signed = new.withColumn("_surplus", F.lit(1)).unionByName(old.withColumn("_surplus", F.lit(-1)))
+    surplus = F.sum("_surplus")
+    differences = signed.groupBy(*new.columns).agg(
+        F.when(surplus > 0, "insert").otherwise("delete").alias("change_type"), F.abs(surplus).alias(COPIES)
+    )
+    return expand_copies(differences.where(F.col(COPIES) > 0)).select("change_type", *new.columns)

@@ -132,6 +132,11 @@ class Layer:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def table_names(self) -> list[str]:
+        """The tables that have been written at least once."""
+        folders = Files(self.spark, self.path).matching(f"{self.path}/*")
+        return [folder.name for folder in folders if self.table(folder.name).exists()]
+
     def require(self, names: Iterable[str]) -> dict[str, Table]:
         """The named tables. Fails before any work starts, naming every one that is missing."""
         tables = {name: self.table(name) for name in names}

@@ -28,10 +28,26 @@ def test_list_describes_every_query(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries())
 
 
-def test_nightly(spark, landing, tmp_path):
-    assert main(f"nightly --landing {landing} --warehouse {tmp_path} --cost-per-call 100".split(), spark) == 0
-    answer = Table(spark, f"{tmp_path}/reports/costliest_journeys").read()
-    assert values(answer, "journey", "estimated_savings", "total_cost") == [("Billing Question", "$100", "$108")]
+def test_a_night_can_be_queried_by_sql_and_compared_with_a_repriced_one(spark, landing, tmp_path):
+    warehouse = f"--warehouse {tmp_path} --layers landed cleaned summed told --as-of 2024-12-10".split()
+    assert main(["nightly", "--landing", landing, *warehouse], spark) == 0
+    assert main(["nightly", "--landing", landing, *warehouse, "--stages", "gold", "--cost-per-call", "100"], spark) == 0
+
+    for layer in ("summed", "told"):
+        spark.sql(f"DROP NAMESPACE {layer} CASCADE")
+    statement = "FROM told.costliest_journeys JOIN summed.current_week_leakage ON journey = call_topic"
+    main(["sql", f"SELECT estimated_savings, total_leakage {statement}", *warehouse, f"--save={tmp_path}/sql"], spark)
+    assert values(spark.read.parquet(f"{tmp_path}/sql")) == [("$12", 1)]
+
+    main(f"changes {tmp_path}/summed/top_opportunities --keys call_topic --save {tmp_path}/changes".split(), spark)
+    changes = values(spark.read.parquet(f"{tmp_path}/changes"), "change_type", "estimated_savings")
+    assert dict(changes) == {"update_preimage": 12.5, "update_postimage": 100}
+
+
+def test_load_infers_the_types_of_a_new_feed(spark, landing, tmp_path, capsys):
+    assert main(f"load chats {landing}/digital_interactions.csv --warehouse {tmp_path}".split(), spark) == 0
+    assert "session_duration_seconds: integer" in capsys.readouterr().out
+    assert values(spark.table("bronze.chats_raw"), "interaction_id") == ["D1"]
 
 
 def test_validate_fails_on_a_bad_line(spark, landing, tmp_path, capsys):

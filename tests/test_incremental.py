@@ -7,6 +7,7 @@ import pytest
 
 from journeylens.jobs.incremental import kpi_mart
 from journeylens.queries.plain_sql import sql_for
+from journeylens.rules import Rules
 from journeylens.sources.feeds import CALLS, DIGITAL
 from tests.builders import DAY, HOUR, NOON, attempt, call, raw_frame
 from tests.comparison import assert_same_table, query_duckdb
@@ -61,6 +62,11 @@ def test_a_run_that_stopped_before_writing_the_mart_is_made_good(refresh):
     assert refresh([correction]) is None
 
 
+def test_new_rules_rebuild_every_day(refresh):
+    refresh([call()])
+    assert refresh(rules=Rules(trend_recent_days=7)) is None
+
+
 def test_messy_rows_in_arbitrary_batches(refresh):
     rows = messy_tables(seed=2)
     for batch in (slice(60, None), slice(0, 10), slice(10, 60), slice(5, 15)):

@@ -3,11 +3,13 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from journeylens.queries import streams
 from journeylens.queries.plain_sql import sql_for
 from journeylens.session import temporary_settings
-from journeylens.sources.feeds import CALLS, DIGITAL
+from journeylens.sources.feeds import CALLS, DIGITAL, LOADED_AT, PHARMACY, read_raw
+from journeylens.sources.tables import Table
 from journeylens.streaming import jobs
 from journeylens.streaming.inbox import Inbox
 from tests.builders import DAY, HOUR, NOON, SECOND, attempt, call, raw_frame, values
@@ -101,6 +103,23 @@ def test_a_batch_rerun_after_a_crash_changes_nothing(inbox, land, tmp_path, make
     assert sorted(values(job.read(), column)) == after
 
 
+@pytest.mark.parametrize(
+    ("make_job", "stored", "name"),
+    [
+        (jobs.top_opportunities_job, "call_center_current", "stream_top_opportunities"),
+        (jobs.journey_monitor_job, "table", "stream_journey_monitor"),
+    ],
+)
+def test_one_more_load_is_merged_without_a_rewrite(spark, medium_dir, inbox, tmp_path, make_job, stored, name):
+    job, is_last_load = make_job(inbox, str(tmp_path)), F.col(LOADED_AT) >= datetime(2025, 1, 1, tzinfo=UTC)
+    for part in (~is_last_load, is_last_load):
+        for feed in (CALLS, DIGITAL, PHARMACY):
+            inbox.land(feed, read_raw(spark, medium_dir, feed).where(part))
+        job.catch_up()
+    assert len(Table(spark, f"{tmp_path}/{stored}").folders()) == 2
+    assert_same_table(job.read(), query_duckdb(medium_dir, sql_for(name)))
+
+
 def test_a_job_can_keep_running_after_catching_up(inbox, land, tmp_path):
     job, first = jobs.kpi_alerts_job(inbox, str(tmp_path)), call()
     land(CALLS, first, call(), call(), call())
