@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = "[+-]?[0-9]+"
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The only spellings that the feeds may use. A plain cast would also take "2024", "Y" or "NaN".
 VALID_FORMS = {

@@ -1,17 +1,20 @@
 """Rebuild the marts (gold tables) from the clean tables and publish the views over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from journeylens.functions.time import utc_date
 from journeylens.jobs.steps import Outcome, run_steps
+from journeylens.operators.copies import COPIES, collapse_copies
 from journeylens.operators.layout import cluster, file_count
 from journeylens.plans import events, kpis, marts
 from journeylens.plans.views import VIEWS, View
 from journeylens.rules import DEFAULT_RULES, Period, Rules
-from journeylens.sources.feeds import CALLS, DIGITAL, MEMBERS
-from journeylens.sources.frames import union_all
+from journeylens.sources.feeds import CALLS, DIGITAL, MEMBERS, Feed
+from journeylens.sources.frames import input_bytes
 from journeylens.sources.tables import Layer, Warehouse
 
 INPUT_FEEDS = (MEMBERS, *events.EVENT_FEEDS)
@@ -54,23 +57,28 @@ def _mart_builders(silver: Layer, rules: Rules) -> dict[str, Callable[[], DataFr
     """For each mart, a function that gives its rows in the layout in which they are stored."""
     tables = silver.require(feed.clean_table for feed in INPUT_FEEDS)
     clean = {feed: tables[feed.clean_table].read() for feed in INPUT_FEEDS}
-    sizes = {feed: tables[feed.clean_table].size() for feed in INPUT_FEEDS}
     calls = clean[CALLS]
+    return {
+        "digital_call_leakage": lambda: _by_date_and_topic(marts.digital_call_leakage(calls)),
+        "repeat_calls_analysis": lambda: _by_date_and_topic(marts.repeat_calls_analysis(calls)),
+        "top_opportunities": lambda: marts.top_opportunities(calls, rules),
+        "member_journey_timeline": lambda: _clustered_timeline(clean),
+        "executive_kpis": lambda: kpis.executive_kpis(calls, clean[DIGITAL]),
+    }
 
-    def by_date_and_topic(mart: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        cells = mart(calls)
-        return cells.repartitionByRange("call_date", "call_topic").sortWithinPartitions("call_date", "call_topic")
 
-    def timeline() -> DataFrame:
-        channels = {feed: clean[feed] for feed in events.EVENT_FEEDS}
-        rows = events.member_journey_timeline(events.event_log(channels), clean[MEMBERS])
-        dates = union_all(clean[feed].select(feed.date_column).toDF("event_date") for feed in channels)
-        return cluster(rows, "member_id", "event_date", file_count(silver.spark, sum(sizes.values())), dates)
+def _by_date_and_topic(cells: DataFrame) -> DataFrame:
+    return cells.repartitionByRange("call_date", "call_topic").sortWithinPartitions("call_date", "call_topic")
 
-    return {
-        "digital_call_leakage": partial(by_date_and_topic, marts.digital_call_leakage),
-        "repeat_calls_analysis": partial(by_date_and_topic, marts.repeat_calls_analysis),
-        "top_opportunities": partial(marts.top_opportunities, calls, rules),
-        "member_journey_timeline": timeline,
-        "executive_kpis": partial(kpis.executive_kpis, calls, clean[DIGITAL]),
-    }
+
+def _clustered_timeline(clean: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The timeline by member and date. The stored copies of a leaked call go through the shuffles as one row."""
+    leaked = F.col("is_digital_leakage")
+    singles = {feed: clean[feed].where(~leaked) if feed == CALLS else clean[feed] for feed in events.EVENT_FEEDS}
+    repeated = events.event_log({CALLS: clean[CALLS].where(leaked)}).drop(COPIES)
+    log = events.event_log(singles).unionByName(collapse_copies(repeated))
+
+    rows = events.weighted_timeline(log, clean[MEMBERS])
+    like = log.withColumn("event_date", utc_date("event_timestamp"))
+    files = file_count(log.sparkSession, input_bytes(log))
+    return events.list_timeline(cluster(rows, "member_id", "event_date", "source_id", files, like))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.jobs.steps import Outcome, run_steps
+from journeylens.operators.copies import list_copies
 from journeylens.operators.layout import cluster, file_count
 from journeylens.plans import silver
 from journeylens.plans.quality import null_profile
@@ -57,7 +58,7 @@ def _cleaner(feed: Feed, rules: Rules) -> Callable[..., DataFrame]:
     return {
         MEMBERS: silver.clean_members,
         CLAIMS: silver.clean_claims,
-        CALLS: partial(silver.clean_calls, rules=rules),
+        CALLS: partial(silver.weighted_calls, rules=rules),
         DIGITAL: silver.clean_digital,
         all_feeds.SURVEYS: silver.clean_surveys,
         all_feeds.PHARMACY: silver.clean_pharmacy,
@@ -70,9 +71,9 @@ def _write(warehouse: Warehouse, feed: Feed, rules: Rules, processed_at: datetim
     raw = source.read()
     inputs = [layer.table(needed.clean_table).read() for needed in DEPENDS_ON.get(feed, ())]
     coarse = "segment" if feed == MEMBERS else feed.date_column
-    files = file_count(layer.spark, source.size())
-    clustered = cluster(_cleaner(feed, rules)(raw, *inputs), "member_id", coarse, files, like=raw)
-    layer.table(feed.clean_table).replace(clustered.withColumn(PROCESSED_AT, F.lit(processed_at)))
+    files, like = file_count(layer.spark, source.size()), silver.current_rows(raw, feed, through=coarse)
+    clustered = cluster(_cleaner(feed, rules)(raw, *inputs), "member_id", coarse, feed.key, files, like)
+    layer.table(feed.clean_table).replace(list_copies(clustered).withColumn(PROCESSED_AT, F.lit(processed_at)))
 
 
 def _profile(warehouse: Warehouse, feed: Feed) -> dict[str, int]:

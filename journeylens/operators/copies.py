@@ -31,6 +31,16 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return numbered.drop("_block", COPIES)
 
 
+def list_copies(rows: DataFrame) -> DataFrame:
+    """Every copy as a row of its own. Rows without a ``copies`` column are returned as they are."""
+    return expand_copies(rows).drop(COPY_NO) if COPIES in rows.columns else rows
+
+
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``: the reverse of ``list_copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+
+
 def count_copies(where: Column | None = None) -> Column:
     """The number of rows that meet ``where``, counting every copy."""
     return F.sum(COPIES if where is None else F.when(where, F.col(COPIES)).otherwise(0))

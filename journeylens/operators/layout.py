@@ -1,17 +1,24 @@
 """How rows are divided among files, so that readers can skip most of them."""
 
 import math
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeylens.functions.text import quoted
+from journeylens.operators.copies import COPIES
+from journeylens.operators.slices import MAX_CUTS, Cuts, sample_by_id
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Rows that stand for more copies than this get files of their own.
+MANY_COPIES = 16
+
 _SMALLEST_FILE_BYTES = 4 * 2**20
-_MAX_STRIPES = 64
-_SAMPLE_ROWS = 1024
+_SAMPLES_PER_CELL = 64
+_FEWEST_SAMPLES = 2048
 
 
 def file_count(spark: SparkSession, size: int) -> int:
@@ -25,27 +32,53 @@ def row_hash(rows: DataFrame) -> Column:
     return F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
 
 
-def cluster(rows: DataFrame, fine: str, coarse: str, files: int, like: DataFrame | None = None) -> DataFrame:
-    """Arrange ``rows`` in ``files`` equal partitions that each span little of both columns.
+def cluster(rows: DataFrame, fine: str, coarse: str, row_id: str, files: int, like: DataFrame) -> DataFrame:
+    """Arrange ``rows`` in ``files`` or somewhat more even partitions that each span little of both columns.
+
+    The ``coarse`` column is cut into about sqrt(files) stripes, and each stripe into ranges of the ``fine``
+    column, so a lookup on either opens about one file in sqrt(files). A hot value spans several cells. Range
+    partitioning would compute ``rows`` a second time to sample them; the cuts are instead sampled from
+    ``like``, a cheaper frame with the same three columns.
 
-    The ``coarse`` column is cut into about sqrt(files) stripes of equal weight, sampled from ``like`` (a
-    cheaper stand-in for ``rows``). A path winds through them, up the ``fine`` column in one stripe and down
-    in the next, and range partitioning cuts that path into equal lengths. A lookup on either column then
-    touches about one file in sqrt(files).
+    Rows with many ``copies`` are spread over extra partitions, to be expanded there after the shuffle.
     """
-    stripes = min(math.isqrt(files), _MAX_STRIPES)
-    cuts = _quantiles(rows if like is None else like, coarse, stripes)
-    stripe = sum((F.when(F.col(coarse) >= F.lit(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
-    goes_up = F.col("_stripe") % 2 == 0
-    path = ["_stripe", F.when(goes_up, F.col(fine)).asc(), F.when(~goes_up, F.col(fine)).desc(), coarse]
-    placed = rows.withColumn("_stripe", stripe).repartitionByRange(files, *path, row_hash(rows))
-    return placed.drop("_stripe").sortWithinPartitions(fine, coarse)
-
-
-def _quantiles(rows: DataFrame, column: str, parts: int) -> list:
-    """Values that cut ``column``, of any ordered type, into about equal ``parts``, from a fixed-size sample."""
-    if parts < 2:
-        return []
-    sample = rows.select(column).dropna().orderBy(F.rand(seed=0)).limit(_SAMPLE_ROWS).collect()
-    values = sorted(row[column] for row in sample)
-    return sorted({values[len(values) * part // parts] for part in range(1, parts)}) if values else []
+    lot = F.xxhash64(row_id)
+    files_per_cell = math.ceil(files / MAX_CUTS)
+    cells = math.ceil(files / files_per_cell)
+    stripes = math.isqrt(cells)
+    ranges = math.ceil(cells / stripes)
+
+    placed = rows.withColumns({"_lot": lot, "_slice": F.lit(0)})
+    if cells > 1:
+        sample = sample_by_id(like, row_id, max(_FEWEST_SAMPLES, cells * _SAMPLES_PER_CELL))
+        placed = _with_cell(placed, sample.select(fine, coarse, lot.alias("_lot")).toArrow(), stripes, ranges)
+
+    partitions = stripes * ranges * files_per_cell
+    partition = F.col("_slice") * files_per_cell + F.pmod(lot, F.lit(files_per_cell))
+    if COPIES in rows.columns:
+        extra = max(files, rows.sparkSession.sparkContext.defaultParallelism)
+        partition = F.when(F.col(COPIES) > MANY_COPIES, partitions + F.pmod(lot, F.lit(extra))).otherwise(partition)
+        partitions += extra
+    arranged = placed.select(*rows.columns, partition.cast("int").alias("_file")).repartitionById(partitions, "_file")
+    return arranged.drop("_file").sortWithinPartitions(fine, coarse)
+
+
+def _with_cell(rows: DataFrame, sample: pa.Table, stripes: int, ranges: int) -> DataFrame:
+    """Number each row's cell in ``_slice``, in a grid whose cells hold equal parts of ``sample``."""
+    if sample.num_rows < stripes * ranges:
+        return rows
+    spark, (fine, coarse, lot) = rows.sparkSession, sample.column_names
+    by_stripe = _even_parts(sample, [coarse, lot], stripes)
+    stripe_starts = pa.concat_tables(stripe.select([coarse, lot])[:1] for stripe in by_stripe)
+    cell_starts = pa.concat_tables(
+        cell[:1].add_column(0, "_stripe", pa.array([number], pa.int32()))
+        for number, stripe in enumerate(by_stripe)
+        for cell in _even_parts(stripe, [fine, coarse, lot], ranges)
+    )
+    striped = Cuts.at(spark, stripe_starts[1:]).assign(rows).withColumnRenamed("_slice", "_stripe")
+    return Cuts.at(spark, cell_starts[1:]).assign(striped)
+
+
+def _even_parts(sample: pa.Table, order: Sequence[str], parts: int) -> list[pa.Table]:
+    ordered = sample.sort_by([(column, "ascending") for column in order], null_placement="at_start")
+    return [ordered[len(ordered) * part // parts : len(ordered) * (part + 1) // parts] for part in range(parts)]

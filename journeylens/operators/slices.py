@@ -7,8 +7,9 @@ shared: operators that work slice by slice give the same rows wherever the cuts
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from journeylens.operators.joins import null_safe_join
@@ -38,6 +39,12 @@ class Cuts:
     points: DataFrame
     most: int
 
+    @classmethod
+    def at(cls, spark: SparkSession, positions: pa.Table) -> "Cuts":
+        """Cuts of all rows as one group, at the sorted ``positions``, whose columns give the order."""
+        entries = pa.array([positions.to_pylist()], pa.list_(pa.struct(positions.schema)))
+        return cls([], positions.column_names, spark.createDataFrame(pa.table({"_cuts": entries})), len(positions))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_slice``, found by binary search, and the ``_last_slice`` of its group."""
         sliced = self._with_points(rows).withColumns({"_place": F.struct(*self.order), "_slice": F.lit(0)})
@@ -61,14 +68,21 @@ class Cuts:
         return joined.withColumn("_last_slice", F.coalesce(F.array_size("_cuts"), F.lit(0)))
 
 
+def sample_by_id(rows: DataFrame, row_id: str, size: int) -> DataFrame:
+    """At most ``size`` rows, picked by a hash of ``row_id``.
+
+    Spark moves that filter ahead of a deduplication on the same id, so only the sample is ever shuffled.
+    """
+    lot, one_in = F.xxhash64(row_id, F.lit("sample")), max(1, input_bytes(rows) // (size * _WIDEST_ROW_BYTES))
+    return rows.where(F.pmod(lot, F.lit(one_in)) == 0).orderBy(lot).limit(size)
+
+
 def find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str, patience: int = 1
 ) -> Cuts | None:
     """Cuts for the groups that exceed half of one core's share of ``rows``; None if there are no such groups.
 
-    This runs a job, unless the input is below ``patience`` times ``spark.journeylens.skewCheckBytes``. Rows
-    are sampled by a hash of ``row_id``. Spark moves that filter ahead of a deduplication on the same id, so
-    the job scans the input but shuffles only the sample.
+    This runs a job, unless the input is below ``patience`` times ``spark.journeylens.skewCheckBytes``.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     small = max(1, int(spark.conf.get(SKEW_CHECK_SETTING, str(DEFAULT_SKEW_CHECK_BYTES))))
@@ -76,14 +90,11 @@ def find_cuts(
         return None
 
     slices = min(2 * spark.sparkContext.defaultParallelism, _SLICES_OF_SMALL_INPUT * size // small, MAX_CUTS)
-    sample_size, lot = slices * _SAMPLES_PER_SLICE, F.xxhash64(row_id)
-    one_in = max(1, size // (sample_size * _WIDEST_ROW_BYTES))
-    sample = rows.where(F.pmod(lot, F.lit(one_in)) == 0).orderBy(lot).limit(sample_size)
-
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     stride = F.greatest(F.ceil(F.count("*").over(Window.partitionBy()) / slices), F.lit(_FEWEST_SAMPLES_PER_SLICE))
     points = (
-        sample.withColumn("_is_cut", position % stride == 0)
+        sample_by_id(rows, row_id, slices * _SAMPLES_PER_SLICE)
+        .withColumn("_is_cut", position % stride == 0)
         .where("_is_cut")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))

@@ -107,13 +107,8 @@ def event_log(clean: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def list_events(log: DataFrame) -> DataFrame:
-    """An event log with every copy of a call as a row of its own."""
-    return expand_copies(log).drop(COPY_NO)
-
-
-def member_journey_timeline(log: DataFrame, members: DataFrame, ordering: Ordering = JOURNEY) -> DataFrame:
-    """Every known member's events, numbered in order, with the hours since the one before."""
+def weighted_timeline(log: DataFrame, members: DataFrame, ordering: Ordering = JOURNEY) -> DataFrame:
+    """The timeline in compact form: a call appears once, with its ``copies`` and the number of the first."""
     scanned = ordering.scan(
         log.where(F.col("member_id").isNotNull()),
         totals={"events_before": F.col(COPIES)},
@@ -121,18 +116,35 @@ def member_journey_timeline(log: DataFrame, members: DataFrame, ordering: Orderi
         attributes=members.select("member_id", *TIMELINE_ATTRIBUTES),
     )
     gap = seconds_between("previous_event_timestamp", "event_timestamp") / SECONDS_PER_HOUR
-    return expand_copies(scanned).select(
+    return scanned.select(
         *EVENT_COLUMNS,
         *TIMELINE_ATTRIBUTES,
-        (F.col("events_before") + F.col(COPY_NO) + 1).cast("int").alias("event_sequence"),
-        F.when(F.col(COPY_NO) == 0, gap).otherwise(0.0).alias("time_since_last_event_hours"),
+        (F.col("events_before") + 1).alias("event_sequence"),
+        gap.alias("time_since_last_event_hours"),
         utc_date("event_timestamp").alias("event_date"),
+        "source_id",
+        COPIES,
     )
 
 
+def list_timeline(weighted: DataFrame) -> DataFrame:
+    """The rows of a ``weighted_timeline``. The copies of a call take consecutive numbers, with no time between."""
+    is_first, gap = F.col(COPY_NO) == 0, F.col("time_since_last_event_hours")
+    numbered = {
+        "event_sequence": (F.col("event_sequence") + F.col(COPY_NO)).cast("int"),
+        "time_since_last_event_hours": F.when(is_first, gap).otherwise(0.0),
+    }
+    return expand_copies(weighted).withColumns(numbered).drop("source_id", COPY_NO)
+
+
+def member_journey_timeline(log: DataFrame, members: DataFrame) -> DataFrame:
+    """Every known member's events, numbered in order, with the hours since the one before."""
+    return list_timeline(weighted_timeline(log, members))
+
+
 def timeline_opening(log: DataFrame, members: DataFrame, member_id: str, events: int) -> DataFrame:
     """The first ``events`` rows of one member's timeline, without ordering the rest of it."""
     first = log.where(F.col("member_id") == member_id).orderBy(*JOURNEY.order).limit(events)
     needed = first.withColumn(COPIES, F.least(COPIES, F.lit(events)))
-    timeline = member_journey_timeline(needed, members, Ordering(JOURNEY.keys, JOURNEY.order))
+    timeline = list_timeline(weighted_timeline(needed, members, Ordering(JOURNEY.keys, JOURNEY.order)))
     return timeline.where(F.col("event_sequence") <= events)

@@ -9,7 +9,7 @@ from journeylens.functions import bands
 from journeylens.functions.numbers import is_true
 from journeylens.functions.text import normalize_label
 from journeylens.functions.time import utc_hour, year_month
-from journeylens.operators.copies import COPIES, COPY_NO, expand_copies
+from journeylens.operators.copies import COPIES, list_copies
 from journeylens.operators.joins import look_up
 from journeylens.operators.versions import latest_per_key
 from journeylens.plans.leakage import attribute_leakage
@@ -145,7 +145,7 @@ def clean_calls(raw: DataFrame, members: DataFrame, digital: DataFrame, rules: R
 
     A call without a preceding failure appears once. ``members`` and ``digital`` are clean tables.
     """
-    return expand_copies(weighted_calls(raw, members, digital, rules)).drop(COPY_NO)
+    return list_copies(weighted_calls(raw, members, digital, rules))
 
 
 def clean_surveys(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from journeylens.operators.copies import list_copies
 from journeylens.plans import events, kpis, marts, views
 from journeylens.plans.records import Records
 from journeylens.rules import DEFAULT_RULES, YEAR_END, Period, Rules
@@ -51,7 +52,7 @@ def executive_kpis(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 def member_events(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Portal visits, calls, surveys, claims and fills as one event log."""
-    return events.list_events(Records.in_folder(spark, data_dir, rules).event_log())
+    return list_copies(Records.in_folder(spark, data_dir, rules).event_log())
 
 
 def member_journey_timeline(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -16,8 +16,8 @@ from journeylens.queries.clean import silver_call_center
 from journeylens.queries.nightly import csv_typed_claims
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, LOADED_AT, MEMBERS, PHARMACY, read_raw
-from journeylens.sources.files import Files, scratch_folder
-from journeylens.sources.frames import materialize
+from journeylens.sources.files import scratch_folder
+from journeylens.sources.frames import input_bytes, materialize
 from journeylens.sources.keyed import KeyedTable
 from journeylens.sources.landing import landed_files, read_waiting
 from journeylens.sources.tables import output_table
@@ -98,10 +98,10 @@ def compact_bronze(
 def cluster_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean interactions clustered by member and date; each row with the file that holds it."""
     raw = read_raw(spark, data_dir, DIGITAL)
-    size = Files(spark, data_dir).size(f"{data_dir}/{DIGITAL.raw_table}.parquet")
-    files = max(MIN_CLUSTERED_FILES, file_count(spark, size))
+    files = max(MIN_CLUSTERED_FILES, file_count(spark, input_bytes(raw)))
+    like = silver.current_rows(raw, DIGITAL, through="interaction_date")
     table = output_table(spark, output_dir, DIGITAL.clean_table)
-    table.replace(cluster(silver.clean_digital(raw), "member_id", "interaction_date", files, like=raw))
+    table.replace(cluster(silver.clean_digital(raw), "member_id", "interaction_date", DIGITAL.key, files, like))
     file_no = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int")
     return table.read().select("interaction_id", "member_id", "interaction_date", file_no.alias("file_no"))
 

@@ -91,7 +91,7 @@ def test_words_keep_inner_punctuation_and_emoji(evaluate):
     [
         ("int", "-3", -3, ["14.0", "3000000000", "1,204"]),
         ("double", "-8.25", -8.25, ["$1,204.50", "12,5", "NaN", "7d"]),
-        ("date", "2024-02-29", date(2024, 2, 29), ["2023-02-29", "2024", "02/29/2024"]),
+        ("date", "2024-02-29", date(2024, 2, 29), ["2023-02-29", "2024", "02/29/2024", "0000-01-01"]),
         ("timestamp", "2024-03-10 02:30:00", datetime(2024, 3, 10, 2, 30, tzinfo=UTC), ["2024-03-10 25:00:00"]),
         ("boolean", "tRUE", True, ["Y", "1"]),
         ("string", " a ", " a ", []),

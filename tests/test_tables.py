@@ -11,6 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from journeylens.jobs.maintenance import compact
+from journeylens.operators import layout
+from journeylens.operators.copies import list_copies
 from journeylens.operators.versions import latest_per_key
 from journeylens.queries import upkeep
 from journeylens.queries.plain_sql import sql_for
@@ -149,6 +151,21 @@ def test_clustering_keeps_messy_rows_and_null_keys(spark, messy_dir, tmp_path):
     assert_same_table(stored, query_duckdb(messy_dir, sql_for("silver_digital_interactions")))
 
 
+@pytest.mark.parametrize(("files", "max_cuts"), [(2, 4096), (7, 4096), (30, 9)])
+def test_clustering_spreads_a_hot_member_on_a_hot_day(spark, monkeypatch, files, max_cuts):
+    monkeypatch.setattr(layout, "MAX_CUTS", max_cuts)
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 7, id % 999) AS member", "id % 2 * id % 101 AS day")
+    sizes = Counter(values(layout.cluster(rows, "member", "day", "id", files, rows).select(F.spark_partition_id())))
+    assert len(sizes) >= files and max(sizes.values()) < 1.5 * sizes.total() / files
+
+
+def test_clustering_expands_many_copies_in_many_tasks(spark):
+    rows = spark.range(1000).selectExpr("id", "id div 200 AS member", "1 AS day", "if(id < 200, 500L, 1L) AS copies")
+    listed = list_copies(layout.cluster(rows, "member", "day", "id", 1, rows))
+    sizes = Counter(values(listed.select(F.spark_partition_id())))
+    assert sizes.total() == 100_800 and max(sizes.values()) < sizes.total() / 4
+
+
 def test_partitioned_calls_have_a_folder_per_date_and_plan_and_are_replaced(spark, tables, tmp_path):
     data_dir = tables(members=[member()], call_center=[call(), call(), call(member_id="M2", call_date=None)])
     for _ in range(2):
