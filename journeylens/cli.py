@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -12,14 +13,14 @@ from journeylens.jobs.bronze import adopt_history, ingest_undeclared
 from journeylens.jobs.catalog import publish_warehouse
 from journeylens.jobs.changes import changes_since
 from journeylens.jobs.daily import STAGES, run_nightly
-from journeylens.jobs.steps import SUCCESS
+from journeylens.jobs.steps import SUCCESS, StageFailedError
 from journeylens.jobs.validation import validate_lines
 from journeylens.queries import ready_made_queries
 from journeylens.rules import DEFAULT_RULES, Period, Rules
 from journeylens.session import build_session
 from journeylens.sources.feeds import FEEDS
 from journeylens.sources.landing import capture_lines
-from journeylens.sources.tables import LAYER_NAMES, Table, Warehouse
+from journeylens.sources.tables import LAYER_NAMES, MissingTablesError, Table, Warehouse
 from journeylens.streaming import jobs as stream_jobs
 from journeylens.streaming.inbox import Inbox
 from journeylens.streaming.runner import StreamJob
@@ -44,7 +45,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("journeylens").setLevel(logging.INFO)
-    return options.run(spark or build_session(options.master), options)
+    try:
+        return options.run(spark or build_session(options.master), options)
+    except (FileNotFoundError, MissingTablesError, StageFailedError) as problem:
+        print(f"journeylens: {problem}", file=sys.stderr)
+        return 1
 
 
 def _rules(options: argparse.Namespace) -> Rules:

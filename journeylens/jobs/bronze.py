@@ -20,6 +20,7 @@ COUNTS = ("loaded_records", "loaded_null_cells", "total_records", "ingestion_bat
 def adopt_history(bronze: Layer, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
     """Start each raw table that does not exist yet from ``<data_dir>/<feed>_raw.parquet``, if that does."""
     files = Files(bronze.spark, data_dir)
+    files.require(data_dir)
     for feed in feeds:
         table, history = bronze.table(feed.raw_table), f"{data_dir}/{feed.raw_table}.parquet"
         if not table.exists() and files.exists(history):

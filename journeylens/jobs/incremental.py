@@ -46,6 +46,7 @@ class DailyMart:
         return Table(self.spark, f"{self.folder}/{self.name}")
 
     def current(self, feed: Feed) -> KeyedTable:
+        """The stored current records of calls or interactions."""
         table = Table(self.spark, f"{self.folder}/{feed.name}_current")
         latest = partial(silver.current_rows, feed=feed, through=KEPT_THROUGH[feed])
         return KeyedTable(table, [feed.key], latest, self.rebuild_above)

@@ -44,12 +44,12 @@ def rebuild_clean_tables(
         return _profile(warehouse, feed) if profile else None
 
     # Writing and publishing are separate steps, so that no table waits for the report on another.
-    steps, needs = {}, {}
+    steps, needs, writing = {}, {}, {feed: f"writing {feed.clean_table}" for feed in feeds}
     for feed in sorted(feeds, key=lambda feed: feed in DEPENDS_ON):
-        steps[feed.name] = partial(_write, warehouse, feed, rules, processed_at)
-        needs[feed.name] = [other.name for other in DEPENDS_ON.get(feed, ()) if other in feeds]
+        steps[writing[feed]] = partial(_write, warehouse, feed, rules, processed_at)
+        needs[writing[feed]] = [writing[other] for other in DEPENDS_ON.get(feed, ()) if other in feeds]
         steps[feed.clean_table] = partial(publish, feed)
-        needs[feed.clean_table] = [feed.name]
+        needs[feed.clean_table] = [writing[feed]]
     outcomes = {outcome.name: outcome for outcome in run_steps(warehouse.silver.spark, steps, needs)}
     return [outcomes[feed.clean_table] for feed in feeds]
 

@@ -1 +1,4 @@
-"""General DataFrame operators that stay exact and parallel when one key holds most of the rows."""
+"""General DataFrame operators that stay exact and parallel when one key holds most of the rows.
+
+Their working columns start with an underscore, so the frames that they are given should have no such columns.
+"""

@@ -130,7 +130,10 @@ def _primary_lever() -> Column:
 
 
 def rank_opportunities(days: DataFrame, rules: Rules = DEFAULT_RULES, top: int = 20) -> DataFrame:
-    """The ``top`` topics of ``topic_days`` by what avoiding their leaked calls would save."""
+    """The ``top`` topics of ``topic_days`` by what avoiding their leaked calls would save.
+
+    The windows have no partition, as their input is bounded by the calendar and the list of topics.
+    """
     latest_date = F.max("call_date").over(Window.partitionBy())
     topics = (
         days.withColumn("days_before_latest", F.datediff(latest_date, "call_date"))

@@ -112,6 +112,7 @@ class Records:
         return leakage.attribute_leakage(self.calls(where), self.attempts(), self.rules)
 
     def with_member_group(self, facts: DataFrame) -> DataFrame:
+        """``facts`` with their member's plan, segment and tenure bucket."""
         return silver.with_member_attributes(facts, self.members())
 
     def event_log(self, channels: Iterable[Feed] = events.EVENT_FEEDS, calls_once: bool = False) -> DataFrame:

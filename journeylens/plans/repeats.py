@@ -69,6 +69,7 @@ def repeat_pockets(calls: DataFrame, min_calls: int = 10) -> DataFrame:
         F.count_if("is_repeat_call").alias("repeat_calls"),
         sum_or_zero("estimated_call_cost", F.col("is_repeat_call")).alias("repeat_cost"),
     )
+    # One window over all cells: their number depends on the labels, not on the calls.
     all_cells = Window.partitionBy()
     overall = pct(F.sum("repeat_calls").over(all_cells), F.sum("total_calls").over(all_cells))
     rated = cells.withColumns({"repeat_rate": pct("repeat_calls", "total_calls"), "overall_repeat_rate": overall})

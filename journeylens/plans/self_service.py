@@ -30,6 +30,7 @@ BREAKDOWN_GROUP = ("plan_type", "tenure_bucket", "segment")
 
 
 def intent_of(journey: Column) -> Column:
+    """The call topic that a failure in ``journey`` is expected to lead to."""
     topics = F.map_from_arrays(F.lit(list(INTENT_OF_JOURNEY)), F.lit(list(INTENT_OF_JOURNEY.values())))
     return F.coalesce(F.try_element_at(topics, journey), F.lit(OTHER_INTENT))
 

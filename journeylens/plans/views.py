@@ -19,9 +19,11 @@ class View:
     template: str
 
     def sql(self, table: str, period: Period) -> str:
+        """The view's query on the mart that SQL knows as ``table``."""
         return self.template.format(mart=table, week_start=period.past_week.since.isoformat())
 
     def over(self, mart: DataFrame, period: Period = YEAR_END) -> DataFrame:
+        """The view's rows, from the mart as a DataFrame."""
         return mart.sparkSession.sql(self.sql("{mart}", period), mart=mart)
 
 

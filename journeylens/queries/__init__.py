@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a Spark session and the folder that holds the input tables.
 
-Queries that store tables also take an ``output_dir``; without one they use a scratch folder under
-``spark.checkpoint.dir`` that lasts as long as the application.
+Batch queries that store tables also take an ``output_dir``; without one they use a scratch folder under
+``spark.checkpoint.dir`` that lasts as long as the application, as the replayed streams always do.
 """
 
 import inspect

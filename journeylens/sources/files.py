@@ -30,6 +30,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def require(self, path: str) -> None:
+        """Fail if ``path`` does not exist, so that a mistyped folder is not taken for an empty one."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"no such folder: {self.qualified(path)}")
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

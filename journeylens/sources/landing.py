@@ -37,6 +37,7 @@ def is_data_line() -> Column:
 
 
 def deliveries_folder(landing: str, feed: Feed) -> str:
+    """Where the feed's recorded deliveries are."""
     return f"{landing}/feed={feed.name}"
 
 
@@ -79,7 +80,9 @@ def _file_pattern(landing: str, feed: Feed) -> str:
 
 
 def _waiting_paths(spark: SparkSession, landing: str, feed: Feed) -> list[str]:
-    return [found.path for found in Files(spark, landing).matching(_file_pattern(landing, feed))]
+    files = Files(spark, landing)
+    files.require(landing)
+    return [found.path for found in files.matching(_file_pattern(landing, feed))]
 
 
 def read_waiting(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:

@@ -24,6 +24,7 @@ class Inbox:
     path: str
 
     def folder(self, feed: Feed) -> str:
+        """The feed's watched folder, which is made if need be."""
         folder = f"{self.path}/{feed.name}"
         Files(self.spark, folder).make_folder(folder)
         return folder
@@ -34,6 +35,7 @@ class Inbox:
         return reader.option("recursiveFileLookup", True).parquet(self.folder(feed))
 
     def land(self, feed: Feed, rows: DataFrame) -> None:
+        """Let ``rows`` arrive as new files of the feed."""
         rows.write.mode("append").parquet(self.folder(feed))
 
     def heartbeat(self, feed: Feed, at: datetime = END_OF_TIME) -> None:

@@ -60,6 +60,7 @@ class StreamJob:
 
     @classmethod
     def upserting(cls, rows: DataFrame, folder: str, table: KeyedTable) -> "StreamJob":
+        """Merge every batch into ``table``."""
         return cls.for_each_batch(rows, folder, table.upsert, table.read)
 
     def start(self, flush: bool = True, **trigger) -> StreamingQuery:

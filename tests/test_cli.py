@@ -44,6 +44,14 @@ def test_a_night_can_be_queried_by_sql_and_compared_with_a_repriced_one(spark, l
     assert dict(changes) == {"update_preimage": 12.5, "update_postimage": 100}
 
 
+def test_mistyped_folders_and_missing_tables_are_failures(spark, landing, tmp_path, capsys):
+    nightly = f"nightly --warehouse {tmp_path}"
+    assert main(f"{nightly} --landing {tmp_path}/typo --stages bronze".split(), spark) == 1
+    assert main(f"{nightly} --landing {landing} --history {tmp_path}/typo".split(), spark) == 1
+    assert main(f"{nightly} --landing {landing} --stages gold".split(), spark) == 1
+    assert "missing tables: silver.members_clean" in capsys.readouterr().err
+
+
 def test_load_infers_the_types_of_a_new_feed(spark, landing, tmp_path, capsys):
     assert main(f"load chats {landing}/digital_interactions.csv --warehouse {tmp_path}".split(), spark) == 0
     assert "session_duration_seconds: integer" in capsys.readouterr().out
