@@ -1,4 +1,4 @@
-"""Connected components of a graph whose edges never cross from one group to another."""
+"""Connected components of a graph that is given as a table of edges."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,15 @@ def connected_components(
 ) -> DataFrame:
     """``node`` and ``component``, its smallest connected node, for both ends ``a`` and ``b`` of every edge.
 
-    Nearly all groups have a few edges and take one pass. The edges of larger groups are never gathered:
-    they are contracted by joins, in a number of steps that grows with the logarithm of their size.
+    No edge may cross from one ``group`` to another. Nearly all groups have a few edges and take one pass.
+    The edges of larger groups are never gathered: they go through ``contract_to_stars``.
     """
     stored = materialize(edges.where(F.col("a") != F.col("b")).select(group, "a", "b").distinct(), "edges")
     large = stored.groupBy(group).count().where(F.col("count") > max_edges_per_row).select(group)
     if large.isEmpty():
         return _merge_within_rows(stored, group)
     few, many = (look_up(stored, large, group, how) for how in ("left_anti", "left_semi"))
-    return _merge_within_rows(few, group).unionByName(_contract_to_stars(many))
+    return _merge_within_rows(few, group).unionByName(contract_to_stars(many))
 
 
 def _merge_within_rows(edges: DataFrame, group: str) -> DataFrame:
@@ -39,13 +39,14 @@ def _merge_within_rows(edges: DataFrame, group: str) -> DataFrame:
     return components.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("component"))
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every node points at its component's minimum.
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the ends of all edges between different nodes ``a`` and ``b``, by joins alone.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Links always lead from
-    a ``node`` to a smaller ``parent``.
+    Large-star and small-star steps alternate until every node points at its component's minimum, which takes a
+    logarithmic number of steps; see Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    links = links.where(F.col("node") != F.col("parent"))
     while True:
         links = materialize(_small_star(_large_star(links)), "stars")
         if _are_stars(links):

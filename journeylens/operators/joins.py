@@ -7,6 +7,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 250_000
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A stored frame of narrow rows, marked for broadcasting if a count finds few enough. Otherwise it is shuffled."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
 
 def look_up(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", where: Column | None = None

@@ -87,12 +87,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, path)
