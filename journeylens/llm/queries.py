@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeylens.llm import recipe
+from journeylens.llm.embedding_dedup import EmbeddingDedup
+from journeylens.llm.jaccard import JaccardJoin
+from journeylens.llm.labels import Fold, binary_labels
 from journeylens.llm.line_dedup import drop_repeated_lines
 from journeylens.llm.packing import pack_documents
+from journeylens.llm.quality_rules import QualityRules
 from journeylens.llm.recipe import read_table
 from journeylens.llm.texts import word_count
 from journeylens.llm.token_shards import read_token_shards, write_token_shards
 from journeylens.llm.tokenizing import Vocabulary
+from journeylens.llm.toxicity import ToxicityClassifier
+from journeylens.llm.url_filter import TemplateTree, looks_like_spam
 from journeylens.sources.files import scratch_folder
 from journeylens.sources.frames import materialize
 
@@ -30,15 +36,54 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(docs, recipe.vocabulary(spark), recipe.SEQUENCE_LENGTH).drop("row_id")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes rules that are calibrated language by language."""
+    labels = binary_labels(read_table(spark, data_dir, "labels"), "quality")
+    return QualityRules().judge(read_table(spark, data_dir, "documents"), labels, F.col("lang"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, in which links join documents that share 85% of their four-word shingles."""
+    return JaccardJoin(width=4, percent=85).components(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a classifier that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _predictions(recipe.quality_classifier(spark, data_dir).score(docs), recipe.QUALITY_HOLDOUT)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of the text that stays."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the site rules or else by its host's path templates."""
+    return TemplateTree().judge(read_table(spark, data_dir, "pages"), recipe.URL_RULES, looks_like_spam("html"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a weakly supervised classifier that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = recipe.training_labels(spark, data_dir, "toxic", recipe.TOXICITY_HOLDOUT)
+    return _predictions(ToxicityClassifier.train(docs, labels).score(docs), recipe.TOXICITY_HOLDOUT)
+
+
 def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as packed id matrices, and list each piece with a checksum of what was written."""
     folder = output_dir or scratch_folder(spark, "token-shards")
     vocabulary = Vocabulary.load(spark, recipe.END_OF_TEXT_ID)
     write_token_shards(read_table(spark, data_dir, "documents"), vocabulary, folder, recipe.SHARD_SEQUENCE_LENGTH)
     return read_token_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group, in which links join vectors with a cosine of at least 0.9, and the one to keep."""
+    return EmbeddingDedup(min_cosine=0.9).components(read_table(spark, data_dir, "embeddings"))
+
+
+def _predictions(scored: DataFrame, holdout: Fold) -> DataFrame:
+    predicted = (F.col("score") >= recipe.MIN_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", holdout.holds().alias("held_out"), "score", predicted)

@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from journeylens.llm.labels import Fold, binary_labels
 from journeylens.llm.mixing import Curriculum, in_rotation
+from journeylens.llm.subword_classifier import SubwordClassifier
 from journeylens.llm.tokenizing import Vocabulary
+from journeylens.llm.url_filter import UrlRule
+
+QUALITY_HOLDOUT = Fold(4, 2)
+TOXICITY_HOLDOUT = Fold(3, 1)
+MIN_SCORE = 0.7
 
 SEQUENCE_LENGTH = 1024
 SEPARATOR_ID = 2
@@ -14,12 +21,29 @@ END_OF_TEXT_ID = 50256
 # Weights at the start, middle and end of training, with means of 5, 2 and 1: heavy sources fade as light ones rise.
 SCHEDULES = ((6.0, 5.0, 4.0), (1.5, 2.5, 1.5), (0.5, 0.5, 2.5))
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str, holdout: Fold) -> DataFrame:
+    return binary_labels(read_table(spark, data_dir, "labels").where(~holdout.holds()), column)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    labels = training_labels(spark, data_dir, "quality", QUALITY_HOLDOUT)
+    return SubwordClassifier.train(read_table(spark, data_dir, "documents"), labels)
+
+
 def curriculum() -> Curriculum:
     return Curriculum(in_rotation(SCHEDULES), budget_share=1.0, max_epochs=3)
 

@@ -81,7 +81,8 @@ def text_function(
         results = [function(*[column[part] for column in columns]) for part in slices_of(columns[0])]
         return pa.concat_arrays([part if isinstance(part, pa.Array) else pa.array(part) for part in results])
 
-    return F.arrow_udf(run, result_type)
+    # Otherwise a filter on the result is pushed below it, and the function runs a second time.
+    return F.arrow_udf(run, result_type).asNondeterministic()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
