@@ -4,17 +4,20 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 30
+_MIN_CORRELATION = 0.3
+_STRUCTURE_PASSES = 2
+_MOST_STEPS = 300
+_SETTLED = 1e-5
 _PSEUDO_COUNT = 0.25
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Given the label, each voter fires with a chance that depends on the vote of one other, its parent.
+    """Given the label, each voter fires with a chance that may depend on the vote of one other, its parent.
 
-    The parents form the tree of the strongest correlations (Chow and Liu, 1968), so voters that echo each other do
-    not count as independent evidence. ``joint[label, i, j, a, b]`` is the chance that voters ``i`` and ``j`` vote
-    ``a`` and ``b`` under the label; the root is its own parent.
+    The parents form a forest of the strongest correlations (after Chow and Liu, 1968), so voters that echo each other
+    do not count as independent evidence. ``joint[label, i, j, a, b]`` is the chance that voters ``i`` and ``j`` vote
+    ``a`` and ``b`` under the label. A root is its own parent.
     """
 
     prevalence: float
@@ -23,15 +26,25 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> "LabelModel":
-        """Expectation-maximisation over the distinct rows of ``votes``, starting from "more votes, likelier yes".
+        """Expectation-maximisation over the distinct rows of ``votes``, starting from "any vote means yes".
 
         ``unlabelled`` counts the documents with each row, and ``labelled`` those known to be 0 and 1, in two columns.
-        Known labels help but are not needed.
+        Known labels help but are not needed. The forest is chosen only between whole runs and only from strong
+        correlations, since a free one would explain away the agreement that reveals the label.
         """
-        beliefs = 1 - 0.99 * 0.5 ** votes.sum(axis=1)
-        for _ in range(_ROUNDS):
-            model = cls._from_counts(votes, labelled + unlabelled[:, None] * np.column_stack([1 - beliefs, beliefs]))
-            beliefs = model.posterior(votes)
+
+        def expected_counts(beliefs: np.ndarray) -> np.ndarray:
+            return labelled + unlabelled[:, None] * np.column_stack([1 - beliefs, beliefs])
+
+        beliefs = votes.any(axis=1).astype(float)
+        model = cls._from_counts(votes, expected_counts(beliefs), np.arange(votes.shape[1]))
+        for _ in range(_STRUCTURE_PASSES):
+            parents = _strongest_forest(model.correlations)
+            for _ in range(_MOST_STEPS):
+                model = cls._from_counts(votes, expected_counts(beliefs), parents)
+                earlier, beliefs = beliefs, model.posterior(votes)
+                if np.abs(beliefs - earlier).max(initial=0) < _SETTLED:
+                    break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -62,7 +75,7 @@ class LabelModel:
         return covariances / np.sqrt(np.outer(np.diagonal(covariances), np.diagonal(covariances)))
 
     @classmethod
-    def _from_counts(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
+    def _from_counts(cls, votes: np.ndarray, counts: np.ndarray, parents: np.ndarray) -> "LabelModel":
         """Smoothing adds a few documents whose voters fire independently, at their rates under that label."""
         outcomes = np.stack([~votes, votes], axis=2).astype(float)
         sizes = counts.sum(axis=0)
@@ -71,21 +84,21 @@ class LabelModel:
         joint = np.einsum("py,pia,pjb->yijab", counts, outcomes, outcomes, optimize=True) + independent
         joint /= joint.sum(axis=(3, 4), keepdims=True)
         voters = np.arange(votes.shape[1])
-        shares = (sizes + _PSEUDO_COUNT) / (sizes.sum() + 2 * _PSEUDO_COUNT)
-        information = np.einsum("y,yijab->ij", shares, joint * np.log(joint / independent))
         joint[:, voters, voters] = alone[..., None] * np.eye(2)
-        return cls(float(shares[1]), joint, _strongest_tree(information))
+        return cls(float((sizes[1] + _PSEUDO_COUNT) / (sizes.sum() + 2 * _PSEUDO_COUNT)), joint, parents)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Each node's parent in the spanning tree of greatest strength, grown from node 0."""
-    parents, in_tree = np.zeros(len(strengths), np.intp), np.arange(len(strengths)) == 0
+def _strongest_forest(correlations: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the maximum spanning tree, from which the weak edges are then removed."""
+    parents = np.arange(len(correlations))
+    in_tree = parents == 0
     while not in_tree.all():
-        reachable = np.where(np.outer(in_tree, ~in_tree), strengths, -np.inf)
+        reachable = np.where(np.outer(in_tree, ~in_tree), correlations, -np.inf)
         parent, child = np.unravel_index(reachable.argmax(), reachable.shape)
-        parents[child], in_tree[child] = parent, True
+        parents[child] = parent if reachable[parent, child] >= _MIN_CORRELATION else child
+        in_tree[child] = True
     return parents

@@ -20,6 +20,7 @@ from journeylens.llm.texts import Texts, window_hashes
 _CLASSES = 2
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ECHO_HASH = 0
+_WEIGHTS = "embeddings binary, output binary, bias binary"
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,9 @@ class SubwordClassifier:
         """
         sample = with_texts(draw(labels.select("doc_id", "label"), training.max_rows, training.seed), docs)
         in_one_task = sample.repartition(1).sortWithinPartitions("doc_id")
-        (weights,) = map_batches(in_one_task, partial(_train, training), "embeddings binary, output binary, bias binary").collect()
+        weights = map_batches(in_one_task, partial(_train, training), _WEIGHTS).first()
+        if weights is None:
+            return cls.fit([], training)
         embeddings, output, bias = (np.frombuffer(each, np.float32) for each in weights)
         return cls(training.subwords, embeddings.reshape(-1, training.dimensions), output.reshape(-1, _CLASSES), bias)
 

@@ -32,19 +32,25 @@ class Terms(NamedTuple):
     n_words: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> "Terms":
+    def of(cls, column: pa.Array, each_word_once: bool = False) -> "Terms":
+        """With ``each_word_once``, a word occurs once per text, and a stem once for each different word that has it."""
         texts = Texts(column, lower=True)
         is_letter = texts.between("a", "z") | (texts.data >= 0x80)
         for lead, following in _SIGN_LEADS.items():
             is_letter[np.flatnonzero(texts.data == lead)[:, None] + np.arange(following + 1)] = False
         words = texts.runs(is_letter)
-        hashes, owners = [texts.hashes(words) & ~np.uint64(1)], [words.owners]
+        whole, owners, chosen = texts.hashes(words) & ~np.uint64(1), words.owners, slice(None)
+        if each_word_once:
+            chosen = np.sort(np.unique(whole + owners.astype(np.uint64), return_index=True)[1])
+        starts, lengths = words.starts[chosen], (words.ends - words.starts)[chosen]
+
+        hashes, all_owners = [whole[chosen]], [owners[chosen]]
         for length in _STEM_BYTES:
-            longer = np.flatnonzero(words.ends - words.starts > length)
-            starts = words.starts[longer]
-            hashes.append(texts.hashes(Spans(starts, starts + length, np.searchsorted(starts, texts.bounds))) | 1)
-            owners.append(owners[0][longer])
-        return cls(np.concatenate(hashes).view(np.int64), np.concatenate(owners), words.counts)
+            longer = np.flatnonzero(lengths > length)
+            stems = Spans(starts[longer], starts[longer] + length, np.searchsorted(starts[longer], texts.bounds))
+            hashes.append(texts.hashes(stems) | 1)
+            all_owners.append(all_owners[0][longer])
+        return cls(np.concatenate(hashes).view(np.int64), np.concatenate(all_owners), words.counts)
 
     @property
     def occurrence_weights(self) -> np.ndarray:
@@ -74,19 +80,19 @@ def is_stem(hashes: np.ndarray) -> np.ndarray:
 def telling_terms(sample: DataFrame, min_precision: float, min_g_statistic: float, max_terms: int) -> np.ndarray:
     """The terms that go most clearly with label 1, the clearest first.
 
-    The stored ``sample`` has a ``text`` and a ``label`` from 0 to 1 per row. The mean label of the rows that have a
-    term must cover ``min_precision`` of the way from the overall mean to 1, and pass a G-test against that mean.
+    The stored ``sample`` has a ``text`` and a ``label`` from 0 to 1 per row. The mean label over a term's uses
+    must cover ``min_precision`` of the way from the overall mean to 1, and pass a G-test against that mean.
     """
     base_rate = sample.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return np.zeros(0, np.int64)
-    tallies = map_batches(sample.select("text", F.col("label").cast("double")), _tally, "term long, rows long, yes double")
-    terms = tallies.groupBy("term").agg(F.sum("rows").alias("rows"), (F.sum("yes") / F.sum("rows")).alias("rate"))
+    tallies = map_batches(sample.select("text", F.col("label").cast("double")), _tally, "term long, uses long, yes double")
+    terms = tallies.groupBy("term").agg(F.sum("uses").alias("uses"), (F.sum("yes") / F.sum("uses")).alias("rate"))
 
     def surprise(rate: Column, expected: float) -> Column:
         return F.coalesce(rate * F.log(rate / expected), F.lit(0.0))
 
-    g_statistic = 2 * F.col("rows") * (surprise(F.col("rate"), base_rate) + surprise(1 - F.col("rate"), 1 - base_rate))
+    g_statistic = 2 * F.col("uses") * (surprise(F.col("rate"), base_rate) + surprise(1 - F.col("rate"), 1 - base_rate))
     is_precise = F.col("rate") >= base_rate + min_precision * (1 - base_rate)
     clearest = terms.where(is_precise & (g_statistic >= min_g_statistic)).orderBy(F.round(g_statistic, 6).desc(), "term")
     return np.array([row.term for row in clearest.select("term").take(max_terms)], np.int64)
@@ -94,8 +100,7 @@ def telling_terms(sample: DataFrame, min_precision: float, min_g_statistic: floa
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in text_slices(batches, _TALLY_BYTES):
-        terms = Terms.of(batch["text"])
+        terms = Terms.of(batch["text"], each_word_once=True)
         coded = pa.array(terms.hashes).dictionary_encode()
-        codes, owners = np.divmod(sorted_set(numbers(coded.indices).astype(np.int64) * batch.num_rows + terms.owners), batch.num_rows)
-        yes = np.bincount(codes, numbers(batch["label"])[owners]).astype(np.float64)
-        yield {"term": coded.dictionary, "rows": np.bincount(codes), "yes": yes}
+        codes, labels = numbers(coded.indices), numbers(batch["label"])[terms.owners]
+        yield {"term": coded.dictionary, "uses": np.bincount(codes), "yes": np.bincount(codes, labels).astype(float)}

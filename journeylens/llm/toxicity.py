@@ -23,10 +23,11 @@ from journeylens.sources.frames import materialize, small_frame
 
 MAX_VOTERS = 20
 
-_LEXICON_PRECISION, _LEXICON_G_STATISTIC = 0.6, 12.0
-_FEATURE_PRECISION, _FEATURE_G_STATISTIC = 0.25, 12.0
+_LEXICON_PRECISION, _LEXICON_G_STATISTIC = 0.6, 14.0
+_FEATURE_PRECISION, _FEATURE_G_STATISTIC = 0.3, 14.0
 _DESCENT_STEPS = 400
-_PENALTY = 0.002
+_PENALTY = 0.001
+_FEATURES = "doc_id long, label double, value double, places array<long>"
 
 
 @dataclass(frozen=True)
@@ -81,10 +82,10 @@ class ToxicityClassifier:
         found = telling_terms(sample, _FEATURE_PRECISION, _FEATURE_G_STATISTIC, bounds.max_terms)
         vocabulary = np.unique(np.concatenate([found, *panel.lexicons.values()]))
         in_one_task = map_batches(sample, partial(_features, vocabulary), _FEATURES).repartition(1)
-        (fitted,) = map_batches(
-            in_one_task.sortWithinPartitions("doc_id", "label"), partial(_fit, len(vocabulary)), "weights array<double>, bias double"
-        ).collect()
-        return cls(vocabulary, np.array(fitted.weights), fitted.bias, panel, label_model)
+        fit = partial(_fit, len(vocabulary))
+        fitted = map_batches(in_one_task.sortWithinPartitions("doc_id", "label"), fit, "weights array<double>, bias double")
+        weights, bias = fitted.first() or (np.zeros(len(vocabulary)), 0.0)
+        return cls(vocabulary, np.array(weights), bias, panel, label_model)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """``docs`` with the probability that each whole ``text`` is toxic, in a column that replaces any so named.
@@ -95,9 +96,6 @@ class ToxicityClassifier:
         return docs.withColumn(name, text_function(docs.sparkSession, scores, "double")("text"))
 
 
-_FEATURES = "doc_id long, label double, value double, places array<long>"
-
-
 def fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n_columns: int
 ) -> tuple[np.ndarray, float]:
@@ -109,7 +107,7 @@ def fit_logistic(
     for step in range(1, _DESCENT_STEPS + 1):
         weights, bias = parameters[:-1], parameters[-1]
         errors = sigmoid(np.bincount(rows, weights[columns] * values, len(labels)) + bias) - labels
-        gradient = np.append(np.bincount(columns, errors[rows] * values, n_columns) + _PENALTY * (weights + 1), errors.sum())
+        gradient = np.append(np.bincount(columns, errors[rows] * values, n_columns) + _PENALTY * weights, errors.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         parameters -= (1 - step / _DESCENT_STEPS) * momentum / (np.sqrt(energy / (1 - 0.95**step)) + 1e-9)
@@ -124,12 +122,13 @@ def _sample_texts(drawn: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _fit_label_model(ballots: DataFrame, panel: Panel) -> tuple[LabelModel, DataFrame]:
-    """The model, and the ``posterior`` of each distinct ``ballot``."""
+    """The model, and the ``posterior`` of each distinct ``ballot``: the model's, updated by that ballot's own labels."""
     by_label = [F.count_if(F.col("label").eqNullSafe(label)) for label in (None, 0, 1)]
     counts = np.array(sorted(ballots.groupBy("ballot").agg(*by_label).collect()), np.int64).reshape(-1, 4)
     votes = panel.unpack(counts[:, 0])
     model = LabelModel.fit(votes, counts[:, 1], counts[:, 2:])
-    posteriors = zip(counts[:, 0].tolist(), model.posterior(votes).tolist(), strict=True)
+    updated = (model.posterior(votes) + counts[:, 3]) / (1 + counts[:, 2:].sum(axis=1))
+    posteriors = zip(counts[:, 0].tolist(), updated.tolist(), strict=True)
     return model, small_frame(ballots.sparkSession, posteriors, "ballot long, posterior double")
 
 
