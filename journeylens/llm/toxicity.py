@@ -80,9 +80,9 @@ class ToxicityClassifier:
         )
         sample = _sample_texts(likely.unionByName(unlikely), docs)
         found = telling_terms(sample, _FEATURE_PRECISION, _FEATURE_G_STATISTIC, bounds.max_terms)
-        vocabulary = np.unique(np.concatenate([found, *panel.lexicons.values()]))
+        vocabulary = np.union1d(found, panel.terms)
         in_one_task = map_batches(sample, partial(_features, vocabulary), _FEATURES).repartition(1)
-        fit = partial(_fit, len(vocabulary))
+        fit = partial(_fit, np.isin(vocabulary, panel.terms))
         fitted = map_batches(in_one_task.sortWithinPartitions("doc_id", "label"), fit, "weights array<double>, bias double")
         weights, bias = fitted.first() or (np.zeros(len(vocabulary)), 0.0)
         return cls(vocabulary, np.array(weights), bias, panel, label_model)
@@ -96,6 +96,25 @@ class ToxicityClassifier:
         return docs.withColumn(name, text_function(docs.sparkSession, scores, "double")("text"))
 
 
+def fit_beyond_voters(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, is_voted_on: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """``fit_logistic`` on every row twice: as it is, and with the columns that the voters look at hidden.
+
+    The labels are a function of those columns, so otherwise nothing else would be learned. The hidden copies share
+    one extra column, which keeps them from raising the bias.
+    """
+    count, extra, shown = len(labels), len(is_voted_on), ~is_voted_on[columns]
+    weights, bias = fit_logistic(
+        np.concatenate([rows, count + rows[shown], count + np.arange(count)]),
+        np.concatenate([columns, columns[shown], np.full(count, extra)]),
+        np.concatenate([values, values[shown], np.ones(count)]),
+        np.tile(labels, 2),
+        extra + 1,
+    )
+    return weights[:extra], bias
+
+
 def fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n_columns: int
 ) -> tuple[np.ndarray, float]:
@@ -142,12 +161,10 @@ def _features(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
         yield {"doc_id": batch["doc_id"], "label": batch["label"], "value": terms.occurrence_weights, "places": found}
 
 
-def _fit(n_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    rows = [row for batch in batches for row in batch.to_pylist()]
-    owners = np.repeat(np.arange(len(rows)), [len(row["places"]) for row in rows])
-    places = np.array([place for row in rows for place in row["places"]], np.intp)
-    values, labels = (np.array([row[name] for row in rows]) for name in ("value", "label"))
-    weights, bias = fit_logistic(owners, places, values[owners], labels, n_terms)
+def _fit(is_voted_on: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    rows = pa.concat_batches(list(batches))
+    owners, places = numbers(rows["places"].value_parent_indices()), numbers(rows["places"].flatten())
+    weights, bias = fit_beyond_voters(owners, places, numbers(rows["value"])[owners], numbers(rows["label"]), is_voted_on)
     yield {"weights": [weights], "bias": [bias]}
 
 

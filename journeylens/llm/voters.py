@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,13 +58,17 @@ class Panel:
     def names(self) -> list[str]:
         return [*[f"{name}_{use}" for name in self.lexicons for use in ("any", "habitual")], *self.patterns]
 
+    @cached_property
+    def terms(self) -> np.ndarray:
+        """The terms of all lexicons, sorted."""
+        return np.unique(np.concatenate([np.zeros(0, np.int64), *self.lexicons.values()]))
+
     def vote(self, column: pa.Array) -> np.ndarray:
         """A ballot per text: a number with one bit for each voter, in the order of ``names``."""
         terms, votes = Terms.of(column), []
-        vocabulary = np.unique(np.concatenate([np.zeros(0, np.int64), *self.lexicons.values()]))
-        owners, places = terms.find(vocabulary)
+        owners, places = terms.find(self.terms)
         for lexicon in self.lexicons.values():
-            uses = np.bincount(owners[np.isin(vocabulary[places], lexicon)], minlength=len(column))
+            uses = np.bincount(owners[np.isin(self.terms[places], lexicon)], minlength=len(column))
             votes += [uses > 0, uses * terms.occurrence_weights >= _HABITUAL_USE]
         for pattern in self.patterns.values():
             votes.append(numbers(pc.match_substring_regex(column, pattern, ignore_case=True).fill_null(False)))
