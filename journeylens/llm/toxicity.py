@@ -1,8 +1,8 @@
 """Learn to score toxicity from weak supervision; see Ratner et al., "Data Programming" (2016).
 
-1. Lexicons are mined from the given labels and join the built-in voters, which covers other languages and slang.
+1. Lexicons are mined from a sample and join the built-in voters, which covers other languages and slang.
 2. The panel votes on every document, and a label model learns from all ballots how far each voter can be trusted.
-3. A linear classifier on terms is trained on that model's posterior labels, and so picks up terms that no voter knows.
+3. A linear classifier on terms is trained on that model's posterior labels, and gives every term its own weight.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.llm.label_model import LabelModel, sigmoid
@@ -23,8 +23,9 @@ from journeylens.sources.frames import materialize, small_frame
 
 MAX_VOTERS = 20
 
-_LEXICON_PRECISION, _LEXICON_G_STATISTIC = 0.6, 14.0
-_FEATURE_PRECISION, _FEATURE_G_STATISTIC = 0.3, 14.0
+_LEXICON_PRECISION = 0.6
+_FEATURE_PRECISION = 0.3
+_MIN_G_STATISTIC = 14.0
 _DESCENT_STEPS = 400
 _PENALTY = 0.001
 _FEATURES = "doc_id long, label double, value double, places array<long>"
@@ -63,29 +64,24 @@ class ToxicityClassifier:
         Repeated rows each vote, but an id is trained on once. Rows without an id only vote.
         """
         known = labels.select("doc_id", "label")
-        labelled = _sample_texts(draw(known, bounds.max_labelled_rows, bounds.seed), docs)
-        panel = bounds.panel(telling_terms(labelled, _LEXICON_PRECISION, _LEXICON_G_STATISTIC, bounds.max_terms))
+        panel = bounds.panel(_mine_terms(docs, known, bounds))
         if len(panel.names) > MAX_VOTERS:
             raise ValueError(f"a panel may have at most {MAX_VOTERS} voters, which bounds the distinct ballots")
 
-        ballot = text_function(docs.sparkSession, panel.vote, "long")("text").alias("ballot")
-        ballots = materialize(docs.select("doc_id", ballot).join(known, "doc_id", "left"), "ballots")
+        voted = docs.select("doc_id", _ballot(docs, panel).alias("ballot"))
+        ballots = materialize(voted.join(known, "doc_id", "left"), "ballots")
         label_model, posteriors = _fit_label_model(ballots, panel)
-
         believed = ballots.where(F.isnotnull("doc_id")).join(F.broadcast(posteriors), "ballot")
         believed = believed.select("doc_id", F.coalesce("label", "posterior").alias("label"))
+
         likely, unlikely = (
             draw(believed.where((F.col("label") >= 0.5) == side), bounds.max_training_rows // 2, bounds.seed)
             for side in (True, False)
         )
         sample = _sample_texts(likely.unionByName(unlikely), docs)
-        found = telling_terms(sample, _FEATURE_PRECISION, _FEATURE_G_STATISTIC, bounds.max_terms)
+        found = telling_terms(sample, _FEATURE_PRECISION, _MIN_G_STATISTIC, bounds.max_terms)
         vocabulary = np.union1d(found, panel.terms)
-        in_one_task = map_batches(sample, partial(_features, vocabulary), _FEATURES).repartition(1)
-        fit = partial(_fit, np.isin(vocabulary, panel.terms))
-        fitted = map_batches(in_one_task.sortWithinPartitions("doc_id", "label"), fit, "weights array<double>, bias double")
-        weights, bias = fitted.first() or (np.zeros(len(vocabulary)), 0.0)
-        return cls(vocabulary, np.array(weights), bias, panel, label_model)
+        return cls(vocabulary, *_fit_weights(sample, vocabulary), panel, label_model)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """``docs`` with the probability that each whole ``text`` is toxic, in a column that replaces any so named.
@@ -96,25 +92,6 @@ class ToxicityClassifier:
         return docs.withColumn(name, text_function(docs.sparkSession, scores, "double")("text"))
 
 
-def fit_beyond_voters(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, is_voted_on: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """``fit_logistic`` on every row twice: as it is, and with the columns that the voters look at hidden.
-
-    The labels are a function of those columns, so otherwise nothing else would be learned. The hidden copies share
-    one extra column, which keeps them from raising the bias.
-    """
-    count, extra, shown = len(labels), len(is_voted_on), ~is_voted_on[columns]
-    weights, bias = fit_logistic(
-        np.concatenate([rows, count + rows[shown], count + np.arange(count)]),
-        np.concatenate([columns, columns[shown], np.full(count, extra)]),
-        np.concatenate([values, values[shown], np.ones(count)]),
-        np.tile(labels, 2),
-        extra + 1,
-    )
-    return weights[:extra], bias
-
-
 def fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n_columns: int
 ) -> tuple[np.ndarray, float]:
@@ -134,10 +111,24 @@ def fit_logistic(
     return parameters[:-1], float(parameters[-1])
 
 
+def _ballot(docs: DataFrame, panel: Panel) -> Column:
+    return text_function(docs.sparkSession, panel.vote, "long")("text")
+
+
+def _mine_terms(docs: DataFrame, known: DataFrame, bounds: Supervision) -> np.ndarray:
+    """The terms that go with the labels or, if no document has one, with the votes of the built-in voters."""
+    sample = _sample_texts(draw(known, bounds.max_labelled_rows, bounds.seed), docs)
+    if sample.isEmpty():
+        anyone = draw(docs.select("doc_id", F.lit(0).alias("label")), bounds.max_labelled_rows, bounds.seed)
+        is_flagged = _ballot(docs, bounds.panel(np.zeros(0, np.int64))) > 0
+        sample = materialize(_sample_texts(anyone, docs).withColumn("label", is_flagged.cast("double")), "flagged")
+    return telling_terms(sample, _LEXICON_PRECISION, _MIN_G_STATISTIC, bounds.max_terms)
+
+
 def _sample_texts(drawn: DataFrame, docs: DataFrame) -> DataFrame:
     """Each text once, so that the rare words of a much copied document do not pass for evidence."""
-    found = with_texts(drawn, docs).groupBy("text")
-    return materialize(found.agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("label").cast("double").alias("label")), "sample")
+    doc_id, label = F.min("doc_id").cast("long").alias("doc_id"), F.max("label").cast("double").alias("label")
+    return materialize(with_texts(drawn, docs).groupBy("text").agg(doc_id, label), "sample")
 
 
 def _fit_label_model(ballots: DataFrame, panel: Panel) -> tuple[LabelModel, DataFrame]:
@@ -151,6 +142,14 @@ def _fit_label_model(ballots: DataFrame, panel: Panel) -> tuple[LabelModel, Data
     return model, small_frame(ballots.sparkSession, posteriors, "ballot long, posterior double")
 
 
+def _fit_weights(sample: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, float]:
+    """Many tasks reduce the texts to their few terms, and one fits the weights. Without rows all weights are 0."""
+    features = map_batches(sample, partial(_features, vocabulary), _FEATURES)
+    in_one_task = features.repartition(1).sortWithinPartitions("doc_id", "label")
+    fitted = map_batches(in_one_task, partial(_fit, len(vocabulary)), "weights array<double>, bias double").first()
+    return (np.array(fitted.weights), fitted.bias) if fitted else (np.zeros(len(vocabulary)), 0.0)
+
+
 def _features(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in text_slices(batches):
         terms = Terms.of(batch["text"])
@@ -161,10 +160,10 @@ def _features(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
         yield {"doc_id": batch["doc_id"], "label": batch["label"], "value": terms.occurrence_weights, "places": found}
 
 
-def _fit(is_voted_on: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _fit(n_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows = pa.concat_batches(list(batches))
     owners, places = numbers(rows["places"].value_parent_indices()), numbers(rows["places"].flatten())
-    weights, bias = fit_beyond_voters(owners, places, numbers(rows["value"])[owners], numbers(rows["label"]), is_voted_on)
+    weights, bias = fit_logistic(owners, places, numbers(rows["value"])[owners], numbers(rows["label"]), n_terms)
     yield {"weights": [weights], "bias": [bias]}
 
 
