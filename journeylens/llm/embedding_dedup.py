@@ -118,8 +118,8 @@ class EmbeddingDedup:
         copies = tiles.find_copies(items)
         nodes = tiles.nodes_of(items, copies)
         members = nodes.select("node", "band", "signature", F.explode("groups").alias("group"))
-        survivors = tiles.screen_tiles(members, tables.screen, F.lit(self.cell_nodes))
-        links = tiles.verify_tiles(survivors, nodes.select("node", "copies", "vector"), self._verify)
+        contents = nodes.select("node", "copies", "vector")
+        links = tiles.TileJoin(tables.screen, self._verify, lambda _: contents, F.lit(self.cell_nodes)).all_links(members)
         labelled = tiles.label_items(items.select("row", "vec_id"), copies, links, "vec_id")
         return labelled.select("vec_id", "n_links", "component_id", "kept")
 

@@ -32,6 +32,7 @@ _PROFILE = (
     "row long, doc_id long, text_hash long, n_shingles long, digest binary, bitmap binary, "
     "prefix array<long>, spare int"
 )
+_IDENTITY = ["doc_id", "text_hash"]
 _CELL_SHINGLES = 2**20
 _SHINGLES_PER_SPARE = 64
 _FEWEST_BITMAP_BITS = 128
@@ -50,6 +51,7 @@ class JaccardJoin:
     width: int = 5
     percent: int = 80
     cell_nodes: int = tiles.CELL_NODES
+    crowd_nodes: int = tiles.CROWD_NODES
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.percent <= 100:
@@ -59,22 +61,24 @@ class JaccardJoin:
         """Per row: ``doc_id``, ``n_shingles``, the smallest id that its links reach as ``component_id``, its
         ``n_links`` to other rows, and ``kept``, which marks one row per component. Other columns are ignored.
         """
-        return self._labelled(docs).select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+        return self._labelled(docs, count_links=True).select("doc_id", "n_shingles", "component_id", "n_links", "kept")
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
-        """One row of ``docs`` for each component, the one with the smallest id, with all its columns."""
-        identity = ["doc_id", "text_hash"]
-        linked = self._labelled(docs).where(F.col("n_links") > 0).groupBy(*identity)
+        """One row of ``docs`` for each component, the one with the smallest id, with all its columns.
+
+        Links need not be counted for this, so even a huge group of near copies is not compared pair by pair.
+        """
+        linked = self._labelled(docs, count_links=False).where(F.col("n_links") > 0).groupBy(*_IDENTITY)
         verdicts = linked.agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
         surplus = broadcast_if_few(materialize(verdicts.where(~F.col("all_stay")), "near-copies"))
         rows = docs.select(F.struct("*").alias("doc"), *_identity())
-        kept = null_safe_join(rows, surplus, identity, "left_anti")
+        kept = null_safe_join(rows, surplus, _IDENTITY, "left_anti")
         repeated_winners = surplus.where("one_stays")
         if not repeated_winners.isEmpty():
-            kept = kept.unionByName(null_safe_join(rows, repeated_winners, identity, "left_semi").dropDuplicates(identity))
+            kept = kept.unionByName(null_safe_join(rows, repeated_winners, _IDENTITY, "left_semi").dropDuplicates(_IDENTITY))
         return kept.select("doc.*")
 
-    def _labelled(self, docs: DataFrame) -> DataFrame:
+    def _labelled(self, docs: DataFrame, count_links: bool) -> DataFrame:
         spark = docs.sparkSession
         commonness = spark.sparkContext.broadcast(Commonness.measure(docs, self.width))
         numbered = docs.select(F.monotonically_increasing_id().alias("row"), *_identity(), "text")
@@ -83,14 +87,17 @@ class JaccardJoin:
             items = materialize(profiles.drop("bitmap", "prefix", "spare"), "documents")
             copies = tiles.find_copies(items)
             members = self._candidate_groups(tiles.nodes_of(profiles, copies))
-            fitting = F.ceil(_CELL_SHINGLES / F.exp((F.col("band") + 1) * self._log_band_ratio))
-            survivors = tiles.screen_tiles(members, self._screen, F.least(fitting, F.lit(self.cell_nodes)))
-
-        wanted = tiles.nodes_of(items, copies).join(survivors.select("node").distinct(), "node")
-        wanted = broadcast_if_few(materialize(wanted.select("node", "copies", "doc_id", "text_hash"), "wanted"))
-        texts = null_safe_join(docs.select(*_identity(), "text"), wanted, ["doc_id", "text_hash"], "inner")
-        contents = texts.select("node", "copies", "text").dropDuplicates(["node"])
-        return tiles.label_items(items, copies, tiles.verify_tiles(survivors, contents, self._verify), "doc_id")
+
+        def texts_of(survivors: DataFrame) -> DataFrame:
+            wanted = tiles.nodes_of(items, copies).join(survivors.select("node").distinct(), "node")
+            wanted = broadcast_if_few(materialize(wanted.select("node", "copies", *_IDENTITY), "wanted"))
+            texts = null_safe_join(docs.select(*_identity(), "text"), wanted, _IDENTITY, "inner")
+            return texts.select("node", "copies", "text").dropDuplicates(["node"])
+
+        fitting = F.ceil(_CELL_SHINGLES / F.exp((F.col("band") + 1) * self._log_band_ratio))
+        join = tiles.TileJoin(self._screen, self._verify, texts_of, F.least(fitting, F.lit(self.cell_nodes)))
+        links = join.all_links(members) if count_links else join.connecting_links(members, self.crowd_nodes)
+        return tiles.label_items(items, copies, links, "doc_id")
 
     @property
     def _log_band_ratio(self) -> float:

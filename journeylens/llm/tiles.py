@@ -8,6 +8,7 @@ per node, with its number of links and a node that it is connected to.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -20,16 +21,19 @@ from journeylens.operators.components import contract_to_stars
 from journeylens.operators.joins import broadcast_if_few, look_up
 from journeylens.sources.frames import materialize
 
-# From the left and the right rows of a tile, to the matrix of pairs that may link and belong to no other group.
+# From the left and the right rows of a tile, to the matrix of pairs that may link. A pair that meets in several groups
+# is left to the one with the smallest number, which makes a group with a negative number keep all its pairs.
 Screen = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 # From some rows and the square matrix of their candidate pairs, to the matrix of those that do link.
 Verify = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 CELL_NODES = 512
+CROWD_NODES = 8192
 
 _TILE = ["group", "low_cell", "high_cell"]
 _ORDER = ["is_right", "node"]
 _SURVIVORS = "group long, low_cell long, high_cell long, is_right boolean, node long, partners binary"
+_LINKS = "node long, root long, n_links long"
 
 
 def find_copies(items: DataFrame) -> DataFrame:
@@ -48,32 +52,58 @@ def nodes_of(items: DataFrame, copies: DataFrame) -> DataFrame:
     return marked.where(F.col("row") == F.col("node")).drop("row")
 
 
-def screen_tiles(members: DataFrame, screen: Screen, cell_nodes: Column) -> DataFrame:
-    """The stored rows of the nodes that keep a partner in a tile.
+@dataclass(frozen=True)
+class TileJoin:
+    """Finds links among *members*: rows for each ``node`` in each ``group``, with its ``band`` and its signature.
 
-    ``members`` has a row for each ``node`` in each ``group``, with its ``band`` and what ``screen`` reads.
-    ``cell_nodes`` gives the size of a cell and may depend on the band.
+    ``contents`` takes the rows that survive screening and gives one row for each of their nodes, with its ``copies``
+    and what ``verify`` reads. ``cell_nodes`` bounds the size of a cell and may depend on the band. Links are stored
+    rows per tile and ``node``, with its ``n_links`` to the copies of other nodes and a ``root`` that it reaches.
     """
-    rows = _deal(members, cell_nodes)
-    return materialize(map_groups(rows, _TILE, _ORDER, partial(_screen_tile, screen), _SURVIVORS), "survivors")
 
-
-def verify_tiles(survivors: DataFrame, contents: DataFrame, verify: Verify) -> DataFrame:
-    """The stored links: per tile and ``node``, its ``n_links`` to rows of other nodes, and a connected ``root``.
-
-    ``contents`` has one row per ``node``, with its ``copies`` and what ``verify`` reads.
-    """
-    rows = look_up(survivors, contents, "node")
-    links = map_groups(rows, _TILE, _ORDER, partial(_verify_tile, verify), "node long, root long, n_links long")
-    return materialize(links, "links")
+    screen: Screen
+    verify: Verify
+    contents: Callable[[DataFrame], DataFrame]
+    cell_nodes: Column
+
+    def all_links(self, members: DataFrame) -> DataFrame:
+        """Every link, each counted once. The work grows with the square of a group's size, shared among many tasks."""
+        return self._links(members.withColumn("is_settled", F.lit(False)))
+
+    def connecting_links(self, members: DataFrame, crowd_nodes: int = CROWD_NODES) -> DataFrame:
+        """Enough links to give the same components, in nearly linear time however large a well-connected group is.
+
+        A group of over ``crowd_nodes`` is first dealt into small random groups, twice, which connects most of it.
+        The members of its largest component are then *settled*: they need comparing only with the others.
+        """
+        crowds = members.groupBy("group").count().where(F.col("count") > crowd_nodes)
+        if crowds.isEmpty():
+            return self.all_links(members)
+        crowded = look_up(members, crowds, "group", "inner")
+        lot = F.pmod(F.xxhash64("node", "deal"), F.ceil(F.col("count") / self.cell_nodes))
+        dealt = crowded.withColumn("deal", F.explode(F.lit([0, 1])))
+        scouted = self.all_links(dealt.withColumn("group", F.xxhash64("group", "deal", lot).bitwiseOR(-(2**63))).select(members.columns))
+
+        connected = crowded.select("group", "node").join(_components(scouted), "node")
+        sizes = connected.groupBy("group", "component").count()
+        largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        is_settled = (F.col("component") == F.col("largest")).alias("is_settled")
+        settled = look_up(connected, largest, "group").select("group", "node", is_settled)
+        marked = members.join(materialize(settled, "settled"), ["group", "node"], "left").fillna({"is_settled": False})
+        return scouted.unionByName(self._links(marked))
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        screened = map_groups(_deal(members, self.cell_nodes), _TILE, _ORDER, partial(_screen_tile, self.screen), _SURVIVORS)
+        survivors = materialize(screened, "survivors")
+        rows = look_up(survivors, self.contents(survivors), "node")
+        return materialize(map_groups(rows, _TILE, _ORDER, partial(_verify_tile, self.verify), _LINKS), "links")
 
 
 def label_items(items: DataFrame, copies: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """``items`` with ``n_links`` to other rows, the smallest id that they reach as ``component_id``, and ``kept``,
     which is true for exactly one row of each component: the first that has this id.
     """
-    components = contract_to_stars(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
+    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(_components(links), "node")
     rows = _with_nodes(items, copies).join(broadcast_if_few(materialize(linked, "linked")), "node", "left")
     rows = rows.withColumns(
         {"component": F.coalesce("component", "node"), "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1}
@@ -86,6 +116,10 @@ def label_items(items: DataFrame, copies: DataFrame, links: DataFrame, id_column
     return labelled.select(*items.columns, "n_links", *verdict)
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return contract_to_stars(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+
+
 def _with_nodes(items: DataFrame, copies: DataFrame) -> DataFrame:
     joined = items.join(copies, "row", "left")
     return joined.withColumns({"node": F.coalesce("node", "row"), "copies": F.coalesce("copies", F.lit(1))})
@@ -93,21 +127,17 @@ def _with_nodes(items: DataFrame, copies: DataFrame) -> DataFrame:
 
 def _deal(members: DataFrame, cell_nodes: Column) -> DataFrame:
     """Each member once for every tile of its cell. Most bands are one cell without neighbours and are not listed."""
-    bands = members.groupBy("group", "band").count().withColumn("cells", F.ceil(F.col("count") / cell_nodes))
-    in_group = Window.partitionBy("group").orderBy("band")
-    around = F.array(*[F.sum("cells").over(in_group.rangeBetween(step, step)) for step in (-1, 0, 1)])
-    alone = F.array(F.lit(None), F.lit(1), F.lit(None)).cast("array<long>")
-    listed = bands.select("group", "band", around.alias("cells_around")).where(F.col("cells_around") != alone)
-    joined = members.join(broadcast_if_few(materialize(listed, "cells")), ["group", "band"], "left")
-
-    def cell(band: Column, number: Column) -> Column:
-        return F.shiftleft(band.cast("long"), 32) + number
-
-    cells = F.coalesce("cells_around", alone)
-    own = cell(F.col("band"), F.pmod(F.xxhash64("node"), cells[1]))
-    near = joined.select("*", own.alias("own"), F.posexplode(cells).alias("step", "cells")).where(F.isnotnull("cells"))
-    first_other = cell(F.col("band") + F.col("step") - 1, F.lit(0))
-    paired = near.withColumn("other", F.explode(F.sequence(first_other, first_other + F.col("cells") - 1)))
+    first_cell = F.shiftleft(2 * F.col("band").cast("long") + F.col("is_settled").cast("long"), 32)
+    own_cells = F.struct(first_cell.alias("first"), F.col("cells").alias("count"), "is_settled")
+    bands = members.groupBy("group", "band", "is_settled").count().withColumn("cells", F.ceil(F.col("count") / cell_nodes))
+    around = F.collect_list(own_cells).over(Window.partitionBy("group").orderBy("band").rangeBetween(-1, 1))
+    listed = bands.withColumn("around", around).where((F.col("cells") > 1) | (F.size("around") > 1)).drop("count")
+    joined = members.join(broadcast_if_few(materialize(listed, "cells")), ["group", "band", "is_settled"], "left")
+
+    own = first_cell + F.pmod(F.xxhash64("node"), F.col("cells"))
+    near = joined.fillna({"cells": 1}).withColumn("near", F.explode(F.coalesce("around", F.array(own_cells))))
+    others = F.sequence("near.first", F.col("near.first") + F.col("near.count") - 1)
+    paired = near.where(~(F.col("is_settled") & F.col("near.is_settled"))).withColumns({"own": own, "other": F.explode(others)})
     return paired.select(
         *members.columns,
         F.least("own", "other").alias("low_cell"),

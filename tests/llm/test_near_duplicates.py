@@ -2,10 +2,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from journeylens.llm.embedding_dedup import EmbeddingDedup, HashTables
 from journeylens.llm.jaccard import JaccardJoin
+from journeylens.llm.tiles import TileJoin, label_items
 from journeylens.sources.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, link_all_pairs, prose, texts_frame, words_of
 
@@ -50,6 +53,29 @@ def test_a_pair_right_at_the_threshold_links_and_a_chain_is_one_component(spark)
     assert [row.n_links for row in found] == [1, *[2] * 48, 1, 0, 0]
 
 
+def test_skipping_the_pairs_within_a_settled_crowd_changes_no_component(spark):
+    docs = texts_frame(spark, drifting_texts())
+    expected = JaccardJoin().components(docs).where("kept").select("doc_id")
+    kept = JaccardJoin(cell_nodes=6, crowd_nodes=12).drop_near_copies(docs).select("doc_id")
+    assert sorted(kept.collect()) == sorted(expected.collect())
+
+
+def test_a_crowd_is_connected_without_comparing_all_its_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def count_pairs(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+        compared.add(left.num_rows * right.num_rows)
+        return np.ones((left.num_rows, right.num_rows), bool)
+
+    members = spark.range(20_000).selectExpr("id AS node", "0L AS group", "0 AS band")
+    join = TileJoin(count_pairs, lambda _, pairs: pairs, lambda _: members.selectExpr("node", "1L AS copies"), F.lit(50))
+    items = members.selectExpr("node AS row", "node AS id")
+    no_copies = items.selectExpr("row", "row AS node", "1L AS copies").limit(0)
+    labelled = label_items(items, no_copies, join.connecting_links(members), "id")
+    assert labelled.groupBy("component_id").count().collect() == [(0, 20_000)]
+    assert compared.value < 150 * 20_000
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     chance = random.Random(8)
     story, other = prose(chance, 80), prose(chance, 80)
