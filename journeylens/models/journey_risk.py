@@ -4,7 +4,8 @@ A state is a journey and its outcome. From each interaction the member moves on
 comes soon enough, and otherwise leaves. Calls and leaving end the chain.
 """
 
-import numpy as np
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +15,10 @@ from journeylens.functions.time import micros
 from journeylens.operators.joins import look_up
 from journeylens.plans.events import JOURNEY
 from journeylens.rules import DEFAULT_RULES, Rules
-from journeylens.sources.frames import materialize, small_frame
-
-# A chain with at most this many distinct moves and states is solved directly; a larger one by iteration.
-MAX_DIRECT_MOVES = 200_000
-MAX_DIRECT_STATES = 3000
+from journeylens.sources.files import scratch_folder
+from journeylens.sources.frames import stored_at
 
 _RELATIVE_ERROR = 1e-8
-_RESULT_SCHEMA = (
-    "interaction_type string, outcome_clean string, visits bigint, direct_call_share double, "
-    "exit_share double, call_probability double"
-)
 
 
 def count_moves(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -51,67 +45,32 @@ def count_moves(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return entries.dropna(subset="state").groupBy("state", "target", "to_call").agg(F.sum("moves").alias("moves"))
 
 
-def call_probabilities(moves: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
-    """Per state: its visits, the shares that call or leave at once, and the chance of a call in the end."""
-    known = moves.limit(MAX_DIRECT_MOVES + 1).collect()
-    states = list({move.state for move in known})
-    if len(known) > MAX_DIRECT_MOVES or len(states) > max_direct_states:
-        return _solve_by_iteration(materialize(moves, "moves"))
-    return small_frame(moves.sparkSession, _solve_directly(states, known), _RESULT_SCHEMA)
-
-
-def _solve_directly(states: list, moves: list) -> list[tuple]:
-    number = {state: index for index, state in enumerate(states)}
-    call, leave = len(states), len(states) + 1
-    counts = np.zeros((len(states), len(states) + 2))
-    for move in moves:
-        counts[number[move.state], call if move.to_call else number.get(move.target, leave)] += move.moves
-    visits = counts.sum(axis=1)
-    shares = counts / visits[:, None]
-    onward = shares[:, :call]
+def call_probabilities(moves: DataFrame) -> DataFrame:
+    """Per state: its visits, the shares that call or leave at once, and the chance of a call in the end.
 
-    # Leaving out the states that cannot reach a call keeps their probability at exactly zero.
-    can_call = shares[:, call] > 0
-    while (newly := ~can_call & (onward[:, can_call].sum(axis=1) > 0)).any():
-        can_call |= newly
-    probability = np.zeros(len(states))
-    among = onward[np.ix_(can_call, can_call)]
-    probability[can_call] = np.linalg.solve(np.eye(len(among)) - among, shares[can_call, call])
-    probability = np.maximum(np.minimum(probability, 1 - shares[:, leave]), shares[:, call])
-    return [
-        (*state, int(visits[index]), shares[index, call], shares[index, leave], probability[index])
-        for state, index in number.items()
-    ]
-
-
-def _solve_by_iteration(moves: DataFrame) -> DataFrame:
-    """Follow all journeys one step at a time, until those still under way can no longer matter."""
-    visits = F.sum("moves")
-    states = materialize(
-        moves.groupBy("state").agg(
-            visits.alias("visits"),
-            (sum_or_zero("moves", F.col("to_call")) / visits).alias("direct_call_share"),
-            (sum_or_zero("moves", ~F.col("to_call") & F.isnull("target")) / visits).alias("exit_share"),
-        ),
-        "states",
+    All journeys are followed one step at a time, until those still under way can no longer matter.
+    """
+    folder = scratch_folder(moves.sparkSession, "journey-risk")
+    moves, visits = stored_at(moves, f"{folder}/moves"), F.sum("moves")
+    states = moves.groupBy("state").agg(
+        visits.alias("visits"),
+        (sum_or_zero("moves", F.col("to_call")) / visits).alias("direct_call_share"),
+        (sum_or_zero("moves", ~F.col("to_call") & F.isnull("target")) / visits).alias("exit_share"),
     )
     called, under_way = F.col("call_probability"), F.col("under_way")
     estimate = states.select("state", F.lit(0.0).alias("call_probability"), F.lit(1.0).alias("under_way"))
     reaching_before = None
-    while True:
+    for step in count():
         stepped = look_up(moves, estimate.withColumnRenamed("state", "target"), "target")
         after_move = F.when(F.col("to_call"), 1.0).otherwise(called)
-        estimate = materialize(
-            stepped.groupBy("state").agg(
-                (sum_or_zero(F.col("moves") * after_move) / visits).alias("call_probability"),
-                (sum_or_zero(F.col("moves") * under_way) / visits).alias("under_way"),
-            ),
-            "estimate",
+        improved = stepped.groupBy("state").agg(
+            (sum_or_zero(F.col("moves") * after_move) / visits).alias("call_probability"),
+            (sum_or_zero(F.col("moves") * under_way) / visits).alias("under_way"),
         )
+        estimate = stored_at(improved, f"{folder}/step-{step}")
         reaching, unsettled = estimate.agg(
             F.count_if(called > 0), F.count_if((called > 0) & (under_way > _RELATIVE_ERROR * called))
         ).first()
         if reaching == reaching_before and not unsettled:
-            solved = states.join(estimate, "state")
-            return solved.select("state.*", "visits", "direct_call_share", "exit_share", called)
+            return states.join(estimate, "state").select("state.*", "visits", "direct_call_share", "exit_share", called)
         reaching_before = reaching

@@ -11,10 +11,11 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import is_true, pct, settled
+from journeylens.functions.numbers import is_true, pct, settled, two_proportion_z
 from journeylens.functions.scores import HIGHEST_DETRACTOR_SCORE, valid_score
 from journeylens.functions.text import fold_case, words
 from journeylens.operators.joins import look_up
+from journeylens.operators.ordering import rank_descending
 from journeylens.rules import Period
 from journeylens.sources.frames import materialize
 
@@ -31,6 +32,11 @@ MIN_COHESION = 0.3
 MIN_Z_SCORE = 2
 MIN_EFFECT_SIZE = 0.3
 
+# A theme is tied to a subject only if it names it this many times as often as other themes do, by a margin of this
+# many standard errors. The margin is wide because the best of many subjects is picked.
+MIN_SUBJECT_LIFT = 1.5
+MIN_SUBJECT_Z_SCORE = 4
+
 _SCORES = ("nps", "effort")
 _WORSE = {"nps": -1, "effort": 1}
 
@@ -122,22 +128,36 @@ def _against_other_comments(score: str) -> dict[str, Column]:
     return {f"avg_{score}": mean, f"{score}_gap": gap, f"worse_{score}": is_worse}
 
 
+def _with_subject_evidence(pairs: DataFrame) -> DataFrame:
+    """Add to the stored ``comments`` per theme and subject the ``evidence`` that they go together, or null."""
+    named = pairs.dropna(subset="subject")
+    for side in ("theme", "subject"):
+        pairs = look_up(pairs, named.groupBy(side).agg(F.sum("comments").alias(f"with_{side}")), side)
+    pairs = pairs.withColumn("with_any", named.agg(F.sum("comments")).scalar())
+    own = F.col("comments"), F.col("with_theme")
+    others = F.col("with_subject") - F.col("comments"), F.col("with_any") - F.col("with_theme")
+    z_score = settled(two_proportion_z(*own, *others))
+    is_clear = (z_score >= MIN_SUBJECT_Z_SCORE) & (F.try_divide(*own) >= MIN_SUBJECT_LIFT * F.try_divide(*others))
+    return pairs.withColumn("evidence", F.when(is_clear, z_score))
+
+
 def _headline() -> Column:
     return F.concat_ws(
         "",
         F.format_string('"%s" comes up in %.1f%% of comments', "theme", "share_pct"),
-        F.concat(F.lit(', most often about "'), "often_about", F.lit('"')),
+        F.concat(F.lit(', especially about "'), "often_about", F.lit('"')),
         F.when(F.isnotnull("nps_gap"), F.format_string("; loyalty is %+.1f points against the rest", "nps_gap")),
         F.when(F.isnotnull("effort_gap"), F.format_string("; effort is %+.1f", "effort_gap")),
         F.lit("."),
     )
 
 
-def feedback_themes(surveys: DataFrame, period: Period, min_mentions: int = 5, top: int = 25) -> DataFrame:
-    """The ``top`` themes whose comments have clearly lower loyalty or higher effort, most harmful first.
+def feedback_themes(surveys: DataFrame, period: Period, min_mentions: int = 5) -> DataFrame:
+    """All themes whose comments have clearly lower loyalty or higher effort, most harmful first.
 
     Harm is the loyalty gap times the number of comments. ``nps_shift`` and ``effort_shift`` are how far the
-    theme's rise or fall moved the mean score from the period before to ``period``.
+    theme's rise or fall moved the mean score from the period before to ``period``. ``often_about`` is null
+    unless one subject clearly stands out.
     """
     day, length = F.col("survey_date"), timedelta(days=period.lookback_days + 1)
     comments = materialize(
@@ -152,28 +172,25 @@ def feedback_themes(surveys: DataFrame, period: Period, min_mentions: int = 5, t
     )
     totals = [total.alias(name) for name, total in _totals().items()]
     spreads = [F.stddev_pop(score).alias(f"{score}_stddev") for score in _SCORES]
-    usual = F.max(F.struct(F.isnotnull("subject"), "comments", "subject", "sentence"))
+    pairs = _mentions(comments, min_mentions).groupBy("theme", "subject").agg(F.min("sentence").alias("sentence"), *totals)
+    usual = F.max(F.struct("evidence", F.isnotnull("subject"), "comments", "subject", "sentence"))
     themes = (
-        _mentions(comments, min_mentions)
-        .groupBy("theme", "subject")
-        .agg(F.min("sentence").alias("sentence"), *totals)
+        _with_subject_evidence(materialize(pairs, "theme-subjects"))
         .groupBy("theme")
         .agg(usual.alias("usual"), *[F.sum(name).alias(name) for name in _totals()])
         .where(F.col("comments") >= min_mentions)
         .withColumn("overall", comments.agg(F.struct(*totals, *spreads)).scalar())
         .withColumns(_against_other_comments("nps") | _against_other_comments("effort"))
     )
-    most_harmful = (settled(F.col("nps_gap") * F.col("comments")).asc_nulls_last(), "theme")
+    harmful = materialize(themes.where(F.col("worse_nps") | F.col("worse_effort")), "themes")
     recent_share, prior_share = pct("recent", "overall.recent"), pct("prior", "overall.prior")
     rise = (recent_share - prior_share) / 100
     return (
-        themes.where(F.col("worse_nps") | F.col("worse_effort"))
-        .orderBy(*most_harmful)
-        .limit(top)
+        rank_descending(harmful, settled(-F.col("nps_gap") * F.col("comments")), ["theme"], "theme_rank")
         .select(
-            F.row_number().over(Window.orderBy(*most_harmful)).alias("theme_rank"),
+            "theme_rank",
             "theme",
-            F.col("usual.subject").alias("often_about"),
+            F.when(F.isnotnull("usual.evidence"), F.col("usual.subject")).alias("often_about"),
             F.col("usual.sentence").alias("example"),
             "comments",
             pct("comments", "overall.comments").alias("share_pct"),

@@ -1,38 +1,95 @@
 """How an experience in one channel carries over into the next, and into what members say about it."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import is_true, pct
+from journeylens.functions.numbers import is_true, pct, sum_or_zero
 from journeylens.functions.scores import is_detractor, valid_score
-from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between, utc_midnight
+from journeylens.functions.time import SECONDS_PER_HOUR, micros, seconds_between, utc_midnight
 from journeylens.operators.intervals import Proximity, count_nearby_by
 from journeylens.plans.events import JOURNEY
+from journeylens.plans.silver import is_negative_call
+from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, PHARMACY, SURVEYS, Feed
+from journeylens.sources.frames import union_all
 
+_DEMOGRAPHICS = ("age_group", "state")
 
-def channel_transitions(events: DataFrame) -> DataFrame:
-    """Where members turn next after a good or a bad experience in each channel, and how soon.
 
-    ``events`` is an event log with each call once.
+def channel_transitions(events: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
+    """Where members turn next after a good or a bad experience in each channel, if they do so ``within`` the limit.
+
+    ``events`` is an event log with each call once. Surveys, claims and fills have only a date. They are taken to
+    happen in its last microsecond, so that a survey follows the call that it asks about.
     """
-    timed = events.dropna(subset=["member_id", "event_timestamp"])
+    day_end = F.timestamp_micros(F.unix_micros("event_timestamp") + micros(timedelta(days=1)) - 1)
+    moment = F.when(F.col("event_type").isin("digital", "call"), F.col("event_timestamp")).otherwise(day_end)
+    timed = events.dropna(subset=["member_id", "event_timestamp"]).withColumn("event_timestamp", moment)
     steps = JOURNEY.scan(timed, previous=["event_type", "is_negative_event", "event_timestamp"])
-    hours = seconds_between("previous_event_timestamp", "event_timestamp") / SECONDS_PER_HOUR
+    seconds = seconds_between("previous_event_timestamp", "event_timestamp")
     flows = (
-        steps.dropna(subset="previous_event_type")
+        steps.where(seconds <= within.total_seconds())
         .groupBy(
             F.col("previous_event_type").alias("from_channel"),
             is_true(F.col("previous_is_negative_event")).alias("after_bad_experience"),
             F.col("event_type").alias("to_channel"),
         )
-        .agg(F.count("*").alias("transitions"), F.avg(hours).alias("avg_hours"))
+        .agg(F.count("*").alias("transitions"), F.avg(seconds / SECONDS_PER_HOUR).alias("avg_hours"))
     )
     from_same_start = F.sum("transitions").over(Window.partitionBy("from_channel", "after_bad_experience"))
     return flows.withColumn("share_pct", pct("transitions", from_same_start))
 
 
+def experience_by_demographics(members: DataFrame, channels: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Members' experience in the five ``channels`` by age group and state, with subtotals; each call once.
+
+    ``rolled_up`` is 2 where age groups were summed over, 1 for states, and 3 for the grand total.
+    """
+    row, nps = F.lit(True), valid_score("nps_score")
+    tallies = {
+        CALLS: {
+            "calls": row,
+            "negative": is_negative_call(),
+            "repeats": F.col("is_repeat_call"),
+            "leaked": F.col("is_digital_leakage"),
+            "cost": F.col("estimated_call_cost"),
+        },
+        DIGITAL: {"attempts": row, "failures": F.col("is_failure")},
+        CLAIMS: {"claims": row, "denied_claims": F.col("status") == "Denied"},
+        PHARMACY: {"fills": row, "denied_fills": F.col("denied_flag")},
+        SURVEYS: {"answers": nps.isNotNull(), "nps": nps},
+    }
+    rows = [
+        channels[feed].select(
+            "member_id", *[value.cast("double" if name == "cost" else "long").alias(name) for name, value in own.items()]
+        )
+        for feed, own in tallies.items()
+    ]
+    sums = [sum_or_zero(name).alias(name) for own in tallies.values() for name in own]
+    per_member = union_all(rows, fill_missing=True).groupBy("member_id").agg(*sums)
+    known = members.dropna(subset="member_id").select("member_id", *_DEMOGRAPHICS).join(per_member, "member_id", "left")
+    cells = known.groupBy(*_DEMOGRAPHICS).agg(F.count("*").alias("members"), *sums)
+
+    def share(part: str, whole: str) -> Column:
+        return pct(F.sum(part), F.sum(whole))
+
+    return cells.cube(*_DEMOGRAPHICS).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("members").alias("member_count"),
+        F.sum("calls").alias("total_calls"),
+        share("negative", "calls").alias("negative_pct"),
+        share("repeats", "calls").alias("repeat_pct"),
+        share("leaked", "calls").alias("leakage_pct"),
+        (F.sum("cost") / F.sum("members")).alias("call_cost_per_member"),
+        share("failures", "attempts").alias("digital_failure_pct"),
+        share("denied_claims", "claims").alias("claim_denial_pct"),
+        share("denied_fills", "fills").alias("fill_denial_pct"),
+        F.try_divide(F.sum("nps"), F.sum("answers")).alias("avg_nps"),
+    )
+
+
 def loyalty_by_experience(
     surveys: DataFrame, events: DataFrame, within: timedelta = timedelta(days=7)
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import dollars, pct, settled, sum_or_zero
@@ -28,6 +28,9 @@ OTHER_INTENT = "Technical Support"
 
 BREAKDOWN_GROUP = ("plan_type", "tenure_bucket", "segment")
 
+# What stands in for the error of a failure that has no reason on record.
+ABANDONED, UNEXPLAINED = "(abandoned)", "(no reason given)"
+
 
 def intent_of(journey: Column) -> Column:
     """The call topic that a failure in ``journey`` is expected to lead to."""
@@ -85,6 +88,17 @@ def leakage_breakdown(flagged_calls: DataFrame, members: DataFrame) -> DataFrame
     return subtotals.drop("all_topics")
 
 
+def daily_leakage_cost(flagged_calls: DataFrame) -> DataFrame:
+    """Leaked calls and their cost per day, topic and member group; each call once."""
+    leaked = F.col("is_digital_leakage")
+    return flagged_calls.groupBy("call_date", "call_topic", *BREAKDOWN_GROUP).agg(
+        F.count("*").alias("total_calls"),
+        F.count_if(leaked).alias("leaked_calls"),
+        pct(F.count_if(leaked), F.count("*")).alias("leakage_pct"),
+        sum_or_zero("estimated_call_cost", leaked).alias("leaked_cost"),
+    )
+
+
 def self_service_containment(digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per online journey, how often a failure ends in a call and how many attempts never do."""
     # Only failures are looked up among the calls; the other attempts are just counted.
@@ -169,24 +183,31 @@ def insight_briefing(
     return groups.where(F.col("increase_pct") > min_increase_pct).withColumn("briefing", sentence)
 
 
-def failure_reason_costs(
-    digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, top: int = 20
-) -> DataFrame:
-    """The errors worth fixing first: each journey's failure reasons by the cost of the calls credited to them."""
-    defect = ["interaction_type", "failure_reason"]
-    failures, leaked = F.count_if("is_failure"), F.count_if("is_call")
-    return (
-        leakage.with_credited_calls(digital.where("is_failure"), calls, defect, rules)
+def error_of_failure() -> Column:
+    """What went wrong, in a few words. A trace is known by what precedes its first colon or line break."""
+    stated = F.nullif(F.trim(F.regexp_extract("failure_reason", r"^[^:\r\n]*", 0)), F.lit(""))
+    return F.coalesce(stated, F.when(F.col("outcome_clean") == "abandoned", ABANDONED).otherwise(UNEXPLAINED))
+
+
+def failure_reason_costs(digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The errors worth fixing first: all errors of each journey, ranked by the cost of the calls credited to them."""
+    defect = ["interaction_type", "error"]
+    named = digital.where("is_failure").withColumn("error", error_of_failure())
+    failures, cost = F.count_if("is_failure"), sum_or_zero("estimated_call_cost")
+    errors = (
+        leakage.with_credited_calls(named, calls, defect, rules)
         .groupBy(*defect)
         .agg(
             failures.alias("failures"),
-            leaked.alias("leaked_calls"),
-            sum_or_zero("estimated_call_cost").alias("call_cost"),
-            (sum_or_zero("estimated_call_cost") / failures).alias("cost_per_failure"),
+            F.count_if("is_call").alias("leaked_calls"),
+            cost.alias("call_cost"),
+            (cost / failures).alias("cost_per_failure"),
         )
-        .orderBy(settled("call_cost").desc(), *defect)
-        .limit(top)
     )
+    journey = Window.partitionBy("interaction_type")
+    rank = F.row_number().over(journey.orderBy(settled("call_cost").desc(), "error"))
+    share = pct("call_cost", F.sum("call_cost").over(journey))
+    return errors.withColumns({"journey_cost_pct": share, "rank_in_journey": rank})
 
 
 def time_to_call(credited_calls: DataFrame, hours: Sequence[int] = (1, 2, 6, 12)) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from journeylens.sources.files import scratch_folder
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name, repeats included."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, matched by column name, repeats included. With ``fill_missing``, absent columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill_missing), frames)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

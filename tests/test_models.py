@@ -20,6 +20,8 @@ from journeylens.sources.tables import Table
 from tests.builders import DAY, HOUR, NOON, attempt, call, loaded, member, values
 from tests.comparison import query_duckdb
 
+SUBJECTS = ["refill desk", "payment page", "doctor finder", "welcome packet", "hold queue", "ride service"]
+
 
 def roc_area(scored: list[tuple[bool, float]]) -> float:
     positives, negatives = ([score for label, score in scored if label == wanted] for wanted in (True, False))
@@ -126,17 +128,29 @@ def test_every_messy_comment_gets_a_score(spark, messy_dir):
     assert all(-1 <= score <= 1 for _, _, score in scored)
 
 
-def test_a_planted_complaint_is_found_and_tied_to_its_subject(spark, tables):
+def contented_surveys(count: int) -> list[dict]:
     rng = random.Random(4)
-    subjects = ["refill desk", "payment page", "doctor finder", "welcome packet", "hold queue", "ride service"]
     praise = ["was quick", "felt easy", "went smoothly", "looked tidy", "saved time", "seemed fine"]
-    surveys = [survey(n, f"The {rng.choice(subjects)} {rng.choice(praise)}.", rng.randint(7, 10)) for n in range(500)]
-    complaints = [f"THE {subject} kept crashing!" for subject in subjects * 8 + ["payment page"] * 8]
-    surveys += [survey(600 + n, text, 2, days_ago=0) for n, text in enumerate(complaints)]
-    surveys += [survey(700 + n, text, None) for n, text in enumerate([None, "", " ", "???", "the", "😠 まあまあ"])]
-    worst = predictions.feedback_themes(spark, tables(surveys=surveys)).where("theme_rank = 1").first()
+    return [survey(n, f"The {rng.choice(SUBJECTS)} {rng.choice(praise)}.", rng.randint(7, 10)) for n in range(count)]
+
+
+def test_a_planted_complaint_is_tied_to_a_subject_only_if_that_stands_out(spark, tables):
+    complaints = [f"THE {subject} kept crashing!" for subject in SUBJECTS * 5 + ["payment page"] * 26]
+    complaints += [f"The {subject} made no sense" for subject in SUBJECTS * 6 + ["welcome packet"] * 2]
+    surveys = contented_surveys(1200) + [survey(2000 + n, text, 2, days_ago=0) for n, text in enumerate(complaints)]
+    surveys += [survey(3000 + n, text, None) for n, text in enumerate([None, "", " ", "???", "the", "😠 まあまあ"])]
+    worst, even = predictions.feedback_themes(spark, tables(surveys=surveys)).orderBy("theme_rank").take(2)
     assert (worst.theme, worst.often_about, worst.comments) == ("kept crashing", "payment page", 56)
-    assert worst.nps_gap < -5 and worst.nps_shift < -5
+    assert worst.nps_gap < -5 and worst.nps_shift == approx(worst.nps_gap * 56 / 94)
+    assert (even.theme, even.often_about) == ("made no sense", None) and "about" not in even.headline
+
+
+def test_every_harmful_theme_is_reported(spark, tables):
+    faults = [f"fault{number} recurs{number}" for number in range(40)]
+    complaints = [f"The {subject} {fault}" for fault in faults for subject in SUBJECTS]
+    surveys = contented_surveys(600) + [survey(2000 + n, text, 1) for n, text in enumerate(complaints)]
+    ranks = dict(values(predictions.feedback_themes(spark, tables(surveys=surveys)), "theme", "theme_rank"))
+    assert ranks == {fault: rank for rank, fault in enumerate(sorted(faults), start=1)}
 
 
 def test_journey_risk_equals_walking_every_members_events(spark, messy_dir):
@@ -166,12 +180,11 @@ def test_journey_risk_equals_walking_every_members_events(spark, messy_dir):
     }
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 0], ids=["solved directly", "solved by joins"])
-def test_journey_risk_follows_retries_and_is_exactly_zero_without_a_way_to_call(spark, tables, max_direct_states):
+def test_journey_risk_follows_retries_and_is_exactly_zero_without_a_way_to_call(spark, tables):
     # Of twenty failures one is retried and one ends in a call, so the chance is (1/20) / (1 - 1/20).
     attempts = [attempt(NOON - 2 * HOUR), attempt(), *[attempt(member_id=f"left {number}") for number in range(18)]]
     attempts += [attempt(NOON - hours * HOUR, member_id="M2", outcome="success") for hours in (1, 2)]
     records = Records.in_folder(spark, tables(call_center=[call()], digital_interactions=attempts))
     moves = journey_risk.count_moves(records.event_log([DIGITAL, CALLS], calls_once=True))
-    chances = values(journey_risk.call_probabilities(moves, max_direct_states), "outcome_clean", "call_probability")
+    chances = values(journey_risk.call_probabilities(moves), "outcome_clean", "call_probability")
     assert dict(chances) == {"failure": approx(1 / 19), "success": 0}
