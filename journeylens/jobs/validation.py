@@ -3,10 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from journeylens.jobs.steps import side_by_side
 from journeylens.plans import deliveries
 from journeylens.sources.feeds import FEEDS
+from journeylens.sources.files import temporary_folder
+from journeylens.sources.landing import typed_rows
 from journeylens.sources.tables import Table
 
 QUARANTINE = "quarantine"
@@ -15,16 +18,25 @@ QUARANTINE = "quarantine"
 def validate_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Store each data line once: typed in ``<feed>_accepted``, or with its reasons in ``quarantine``.
 
-    Returns one row per violation.
+    Each line is checked once and set aside under its destination. Returns one row per violation.
     """
-    spark = lines.sparkSession
-    contents = {
-        QUARANTINE: partial(deliveries.rejected_lines, lines),
-        **{f"{feed.name}_accepted": partial(deliveries.accepted_rows, lines, feed) for feed in FEEDS},
+    spark, is_valid = lines.sparkSession, F.array_size("reasons") == 0
+    checked = deliveries.check_lines(lines).withColumns(
+        {
+            "destination": F.when(is_valid, F.concat("feed", F.lit("_accepted"))).otherwise(QUARANTINE),
+            "line_text": F.when(~is_valid, F.col("line_text")),
+        }
+    )
+    finishes = {
+        QUARANTINE: lambda rejected: rejected.drop("fields", "destination"),
+        **{f"{feed.name}_accepted": partial(typed_rows, feed=feed) for feed in FEEDS},
     }
+    with temporary_folder(spark, "validation") as scratch:
+        checked.write.parquet(f"{scratch}/checked", partitionBy="destination")
+        stored = spark.read.schema(checked.schema).parquet(f"{scratch}/checked")
 
-    def store(name: str) -> None:
-        Table(spark, f"{output_dir}/{name}").replace(contents[name]())
+        def store(name: str) -> None:
+            Table(spark, f"{output_dir}/{name}").replace(finishes[name](stored.where(F.col("destination") == name)))
 
-    side_by_side(spark, store, contents)
+        side_by_side(spark, store, finishes)
     return deliveries.list_violations(Table(spark, f"{output_dir}/{QUARANTINE}").read())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from journeylens.functions.fields import parse_field, split_fields
 from journeylens.functions.scores import SCORE_RANGES
-from journeylens.sources.feeds import FEEDS, LOADED_AT, SOURCE_FILE, Feed
-from journeylens.sources.landing import is_data_line, is_header
+from journeylens.sources.feeds import FEEDS, Feed
+from journeylens.sources.landing import is_data_line, is_header, with_fields
 
 # Types from the narrowest to the widest, and the types that a value of each also fits.
 FITS = {
@@ -57,25 +57,8 @@ def _reasons(feed: Feed) -> Column:
 def check_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The data lines of ``feeds`` with their ``fields`` and all ``reasons`` to reject them, if any."""
     data = lines.where(is_data_line() & F.col("feed").isin([feed.name for feed in feeds]))
-    # Coming from a generator, the fields are split once instead of once for every check that reads them.
-    split = data.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
     found = F.filter(_per_feed(_reasons, feeds), lambda reason: reason["violation"].isNotNull())
-    return split.withColumn("reasons", found)
-
-
-def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's valid lines as typed rows with lineage."""
-    values = [
-        parse_field(F.get("fields", position), kind).alias(name)
-        for position, (name, kind) in enumerate(feed.types.items())
-    ]
-    valid = check_lines(lines, [feed]).where(F.array_size("reasons") == 0)
-    return valid.select(*values, F.col("delivered_at").alias(LOADED_AT), F.col("file_name").alias(SOURCE_FILE))
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Each invalid line once, with its text and all its ``reasons``."""
-    return check_lines(lines).where(F.array_size("reasons") > 0).drop("fields")
+    return with_fields(data).withColumn("reasons", found)
 
 
 def list_violations(rejected: DataFrame) -> DataFrame:

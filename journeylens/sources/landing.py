@@ -1,28 +1,28 @@
 """The landing folder in which CSV files wait to be loaded.
 
 Two layouts are read. Plain drops are files named ``<feed>*.csv``, delivered when they were last modified.
-Recorded deliveries carry their lineage in the path, so that it survives copying::
+Recorded deliveries carry their lineage with them, so that it survives copying. Each of their lines starts with two
+more fields, its number and the URL-encoded name of its file, and the time of delivery is in the path::
 
-    feed=<feed>/delivered=<epoch microseconds>/file=<URL-encoded name>/piece=<n>/<any file>
+    feed=<feed>/delivered=<epoch microseconds>/file=<hash of the name>/piece=<n>/<any file>
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from journeylens.functions.fields import parse_field
+from journeylens.functions.fields import parse_field, split_fields
 from journeylens.operators.ordering import Ordering
-from journeylens.sources.feeds import FEEDS, INPUT_SCHEMAS, LOADED_AT, SOURCE_FILE, Feed, ddl, read_input
+from journeylens.sources.feeds import FEEDS, INPUT_SCHEMAS, LOADED_AT, SOURCE_FILE, Feed, read_input
 from journeylens.sources.files import Files, scratch_folder
 from journeylens.sources.frames import materialize, small_frame, union_all
 
-CSV_DIALECT = {"header": "true", "escape": '"'}
-
 # A longer file is laid out in pieces, each with the header, so that no task has to write all of it.
 LINES_PER_PIECE = 500_000
 
+_RECORDED_HEADER = "line_no,file_name,"
+
 
 def is_header() -> Column:
     return F.col("line_no") == 1
@@ -49,18 +49,19 @@ def write_deliveries(
     placed = lines.where(F.col("feed").isin([feed.name for feed in feeds])).withColumns(
         {
             "delivered": F.unix_micros("delivered_at"),
-            "file": F.url_encode("file_name"),
+            "file": F.hex(F.xxhash64("file_name")),
             "piece": F.floor(F.col("line_no") / lines_per_piece),
         }
     )
     declared = F.coalesce(*[F.when(F.col("feed") == feed.name, ",".join(feed.columns)) for feed in feeds])
     own = F.min(F.when(is_header() & ~is_blank(), F.col("line_text")))
-    headers = placed.groupBy(*place).agg(F.coalesce(own, declared).alias("line_text"))
+    headers = placed.groupBy(*place).agg(F.concat(F.lit(_RECORDED_HEADER), F.coalesce(own, declared)).alias("value"))
+    recorded = F.concat_ws(",", "line_no", F.url_encode("file_name"), "line_text").alias("value")
     (
-        headers.unionByName(placed.where(~is_header()), allowMissingColumns=True)
+        headers.unionByName(placed.where(~is_header()).select(*place, "line_no", recorded), allowMissingColumns=True)
         .repartition(*place)
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
-        .select(*place, "line_text")
+        .select(*place, "value")
         .write.mode("append")
         .partitionBy(*place)
         .text(landing)
@@ -86,19 +87,21 @@ def _waiting_paths(spark: SparkSession, landing: str, feed: Feed) -> list[str]:
 
 
 def read_waiting(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    """One typed row with lineage for each data line of the feed's files; bad fields are null."""
+    """One typed row with lineage for each data line of the feed's files; bad fields are null.
+
+    Every line is data unless it is empty, all spaces, or a header. Files are read in blocks that do not know their
+    line numbers, so the header of a plain drop is recognised by naming one of the feed's columns in its place.
+    """
     paths = _waiting_paths(spark, landing, feed)
     if not paths:
         return small_frame(spark, [], feed.raw_schema)
-    return _typed(_as_text(spark.read, feed).csv(paths), feed)
+    return _data_rows(spark.read.text(paths, recursiveFileLookup=True), feed)
 
 
 def capture_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every line of the waiting files, numbered within its file, as the delivery checks take them."""
     texts = [
-        spark.read.text(paths, recursiveFileLookup=True).select(
-            F.lit(feed.name).alias("feed"), *_lineage(), "value", "_metadata.file_path", "_metadata.file_block_start"
-        )
+        _delivered_lines(spark.read.text(paths, recursiveFileLookup=True)).withColumn("feed", F.lit(feed.name))
         for feed in feeds
         if (paths := _waiting_paths(spark, landing, feed))
     ]
@@ -107,45 +110,57 @@ def capture_lines(spark: SparkSession, landing: str, feeds: Sequence[Feed] = FEE
     # The ids rise along each block of a file. Storing them keeps them the same for every later read.
     lines = materialize(union_all(texts).withColumn("line_id", F.monotonically_increasing_id()), "lines")
     in_file = Ordering(["file_path"], ["file_block_start", "line_id"], row_id="line_id")
-    return in_file.scan(lines, totals={"lines_before": F.lit(1)}).select(
-        "line_id",
-        "feed",
-        F.col(SOURCE_FILE).alias("file_name"),
-        F.col(LOADED_AT).alias("delivered_at"),
-        (F.col("lines_before") + 1).alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
+    line_no = F.coalesce("line_no", F.col("lines_before") + 1).alias("line_no")
+    numbered = in_file.scan(lines, totals={"lines_before": F.lit(1)})
+    return numbered.select("line_id", "feed", "file_name", "delivered_at", line_no, "line_text")
 
 
 def watch_deliveries(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     """The rows of ``read_waiting`` as a stream of the feed's files as they appear."""
-    return _typed(_as_text(spark.readStream, feed).csv(_file_pattern(landing, feed)), feed)
+    return _data_rows(spark.readStream.text(_file_pattern(landing, feed), recursiveFileLookup=True), feed)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of a feed that has no declared schema yet, with lineage. Inferring reads them twice."""
-    return spark.read.options(**CSV_DIALECT, inferSchema=True).csv(path).select("*", *_lineage())
+    """Plain CSV files of a feed that has no declared schema yet, with lineage. Inferring reads them twice."""
+    lineage = F.col("_metadata.file_modification_time").alias(LOADED_AT), _own_file_name().alias(SOURCE_FILE)
+    return spark.read.csv(path, header=True, escape='"', inferSchema=True).select("*", *lineage)
 
 
-def _as_text(reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrameReader | DataStreamReader:
-    fields = ddl(dict.fromkeys(feed.columns, "string"))
-    return reader.schema(fields).options(**CSV_DIALECT, recursiveFileLookup=True)
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each line. Coming from a generator, they are split once and not for every use."""
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
-def _typed(fields: DataFrame, feed: Feed) -> DataFrame:
-    values = [parse_field(F.col(name), kind).alias(name) for name, kind in feed.types.items()]
-    return fields.select(*values, *_lineage())
+def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The ``fields`` of data lines as the feed's columns, with lineage."""
+    values = [
+        parse_field(F.get("fields", position), kind).alias(name)
+        for position, (name, kind) in enumerate(feed.types.items())
+    ]
+    return lines.select(*values, F.col("delivered_at").alias(LOADED_AT), F.col("file_name").alias(SOURCE_FILE))
+
+
+def _data_rows(text: DataFrame, feed: Feed) -> DataFrame:
+    is_column_name = F.zip_with("fields", F.lit(feed.columns), lambda field, name: F.lower(F.trim(field)) == name)
+    looks_like_header = (F.col("file_block_start") == 0) & F.array_contains(is_column_name, True)
+    lines = with_fields(_delivered_lines(text).where(~is_blank()))
+    return typed_rows(lines.where(~F.coalesce(is_header(), looks_like_header, F.lit(False))), feed)
+
+
+def _delivered_lines(text: DataFrame) -> DataFrame:
+    """The lines of text files in either layout, as they were delivered. Only recorded ones know their ``line_no``."""
+    delivered = F.regexp_extract("_metadata.file_path", "/delivered=(-?[0-9]+)/file=", 1).try_cast("long")
+    is_recorded, parts = delivered.isNotNull(), F.split("value", ",", 3)
+    return text.select(
+        F.coalesce(F.timestamp_micros(delivered), "_metadata.file_modification_time").alias("delivered_at"),
+        F.when(is_recorded, F.url_decode(F.get(parts, 1))).otherwise(_own_file_name()).alias("file_name"),
+        F.when(is_recorded, F.coalesce(parts[0].try_cast("long"), F.lit(1))).alias("line_no"),
+        F.when(is_recorded, F.get(parts, 2)).otherwise(F.col("value")).alias("line_text"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
 
 
-def _lineage() -> list[Column]:
-    recorded = "/delivered=(-?[0-9]+)/file=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/"
-    delivered, name = (F.regexp_extract("_metadata.file_path", recorded, group) for group in (1, 2))
-    # The name was encoded for the folder, escaped as a partition value, and escaped again as part of a URI.
-    decoded_name = F.url_decode(F.url_decode(F.url_decode(name)))
-    delivered_at = F.timestamp_micros(delivered.try_cast("long"))
-    return [
-        F.coalesce(delivered_at, "_metadata.file_modification_time").alias(LOADED_AT),
-        F.when(delivered == "", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
-        .otherwise(decoded_name)
-        .alias(SOURCE_FILE),
-    ]
+def _own_file_name() -> Column:
+    """Spark gives the name as part of a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -76,7 +76,7 @@ def _csv_line(rng: random.Random, feed: Feed) -> str:
         fields[rng.randrange(len(fields))] = rng.choice(_UNREADABLE)
     text = io.StringIO()
     csv.writer(text, lineterminator="").writerow(rng.choice([*[fields] * 8, fields[:3], [*fields, "extra"]]))
-    return rng.choice([*[text.getvalue()] * 18, "", "   "])
+    return rng.choice([*[text.getvalue()] * 17, "", "   ", "\t"])
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:

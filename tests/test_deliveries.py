@@ -28,6 +28,19 @@ def test_a_bad_field_is_null_and_spares_the_others(spark, tables):
     assert set(values(claims, "ingestion_timestamp", "source_file")) == {(NOON, "a b/é%.csv")}
 
 
+def test_a_line_of_tabs_and_a_repeated_header_are_data_and_a_long_name_comes_back(spark, tables):
+    name = "請求書" * 100 + ",1.csv"
+    lines = delivery(CLAIMS, ["\t", " \t\t", ",".join(CLAIMS.columns)], NOON, name)
+    claims = nightly.csv_typed_claims(spark, tables(feed_lines=lines))
+    assert sorted(values(claims, "claim_id", "source_file")) == [("\t", name), (" \t\t", name), ("claim_id", name)]
+
+
+def test_a_plain_drop_loses_only_its_header_and_blank_lines(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text("\ufeffClaim number, Member_ID\nC1,M1\n\t\n  \n")
+    (tmp_path / "claims without header.csv").write_text("C2,M1\n")
+    assert sorted(values(read_waiting(spark, str(tmp_path), CLAIMS), "claim_id")) == ["\t", "C1", "C2"]
+
+
 def test_a_long_file_is_laid_out_in_pieces_without_losing_a_line(spark, tables, tmp_path):
     ids = [f"C{number:02d}" for number in range(25)]
     lines = read_input(spark, tables(feed_lines=delivery(CLAIMS, ids)), "feed_lines")
