@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from journeylens.jobs.bronze import adopt_history, ingest_undeclared
 from journeylens.jobs.catalog import publish_warehouse
-from journeylens.jobs.changes import changes_since
+from journeylens.jobs.changes import changes_between
 from journeylens.jobs.daily import STAGES, run_nightly
 from journeylens.jobs.steps import SUCCESS, StageFailedError
 from journeylens.jobs.validation import validate_lines
@@ -22,7 +22,7 @@ from journeylens.sources.feeds import FEEDS
 from journeylens.sources.landing import capture_lines
 from journeylens.sources.tables import LAYER_NAMES, MissingTablesError, Table, Warehouse
 from journeylens.streaming import jobs as stream_jobs
-from journeylens.streaming.inbox import Inbox
+from journeylens.streaming.inbox import END_OF_TIME, Inbox
 from journeylens.streaming.runner import StreamJob
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
@@ -30,8 +30,10 @@ STREAM_JOBS = {
     "dedup": stream_jobs.dedup_job,
     "leakage": stream_jobs.leakage_job,
     "kpi-alerts": stream_jobs.kpi_alerts_job,
+    "breakdown-alerts": stream_jobs.breakdown_alerts_job,
     "repeat-episodes": stream_jobs.repeat_episodes_job,
     "top-opportunities": stream_jobs.top_opportunities_job,
+    "leakage-cost": stream_jobs.leakage_cost_job,
     "journey-monitor": stream_jobs.journey_monitor_job,
 }
 
@@ -117,9 +119,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _changes(spark: SparkSession, options: argparse.Namespace) -> int:
-    table = Table(spark, options.table_dir)
-    version = table.version - 1 if options.since_version is None else options.since_version
-    return _deliver(changes_since(table, version, options.keys), options)
+    tables = (Table(spark, path) for path in (options.old, options.new))
+    old, new = (table.read() if table.exists() else spark.read.parquet(table.path) for table in tables)
+    return _deliver(changes_between(old, new, options.keys), options)
 
 
 def _run_stream(job: StreamJob, every: str | None) -> int:
@@ -137,10 +139,19 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     make_job = STREAM_JOBS[options.name]
-    job = make_job(Inbox(spark, options.inbox), options.folder, **_accepted_by(make_job, rules=_rules(options)))
+    inbox = Inbox(spark, options.inbox, options.max_batch_mb and options.max_batch_mb * 2**20)
+    job = make_job(inbox, options.folder, **_accepted_by(make_job, rules=_rules(options)))
+    if options.complete_until:
+        for feed in inbox.feeds():
+            inbox.heartbeat(feed, options.complete_until)
     return _run_stream(job, options.every)
 
 
+def _utc_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _period_options(option: Callable) -> None:
     option("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     option("--lookback-days", type=int, default=Period.lookback_days)
@@ -200,10 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command("sql", _sql, "run SQL on the stored tables", _warehouse_options, _period_options, _result_options)
     option("statement")
 
-    option = command("changes", _changes, "list what the latest writes changed in a stored table", _result_options)
-    option("table_dir")
+    option = command("changes", _changes, "list the changes that turn one table into another", _result_options)
+    option("old", help="a stored table or a Parquet folder, such as a reader's copy")
+    option("new", help="a stored table or a Parquet folder")
     option("--keys", nargs="+", default=(), help="columns that identify a row, so that updates are recognised")
-    option("--since-version", type=int, help="default: the version before the latest")
 
     option = command("load", _load, "append CSV files of a new feed, with inferred types", _warehouse_options)
     option("name", help="the feed's name")
@@ -220,4 +231,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream, "run a live monitor", _stream_options, _rule_options)
     option("name", choices=list(STREAM_JOBS))
     option("--inbox", required=True, help="watched folder with one subfolder of Parquet files per feed")
+    option("--max-batch-mb", type=int, help="take a backlog in batches of at most this much per feed")
+    option("--complete-until", type=_utc_moment, help="declare that all loads up to this time have landed")
+    closing = {"action": "store_const", "const": END_OF_TIME, "dest": "complete_until"}
+    option("--close", **closing, help="declare that the feeds have ended for good, and write all waiting results")
     return parser

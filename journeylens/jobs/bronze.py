@@ -1,6 +1,6 @@
 """Load the waiting CSV files into the append-only raw (bronze) tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from journeylens.sources.tables import Layer
 
 COUNTS = ("loaded_records", "loaded_null_cells", "total_records", "ingestion_batches")
 
+# A folder of waiting files, or a function that fetches one feed's files and returns their folder.
+Landing = str | Callable[[Feed], str]
+
 
 def adopt_history(bronze: Layer, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
     """Start each raw table that does not exist yet from ``<data_dir>/<feed>_raw.parquet``, if that does."""
@@ -28,7 +31,7 @@ def adopt_history(bronze: Layer, data_dir: str, feeds: Sequence[Feed] = FEEDS) -
 
 
 def ingest_feeds(
-    bronze: Layer, landing: str, feeds: Sequence[Feed] = FEEDS, skip_loaded: bool = False
+    bronze: Layer, landing: Landing, feeds: Sequence[Feed] = FEEDS, skip_loaded: bool = False
 ) -> list[Outcome]:
     """Append each feed's files in ``landing`` to its raw table, then compact it and publish it with a preview.
 
@@ -50,14 +53,14 @@ def ingest_undeclared(bronze: Layer, name: str, path: str) -> DataFrame:
     return table.read()
 
 
-def _ingest(bronze: Layer, landing: str, feed: Feed, skip_loaded: bool) -> dict[str, int]:
+def _ingest(bronze: Layer, landing: Landing, feed: Feed, skip_loaded: bool) -> dict[str, int]:
     table = bronze.table(feed.raw_table)
-    waiting = read_waiting(bronze.spark, landing, feed)
+    waiting = read_waiting(bronze.spark, landing(feed) if callable(landing) else landing, feed)
     if skip_loaded and table.exists():
         waiting = waiting.join(table.read().select(*LINEAGE).distinct(), list(LINEAGE), "left_anti")
     table.append(waiting.select(*feed.raw_columns))
 
-    profile = null_profile(table.read(folders=table.folders()[-1:])).collect()
+    profile = null_profile(table.read(table.folders()[-1:])).collect()
     loaded = (profile[0].total_records, sum(column.null_count for column in profile))
     compact(table, [LOADED_AT])
     stored = table.read().agg(F.count("*"), F.count_distinct(LOADED_AT)).first()

@@ -1,4 +1,4 @@
-"""What later writes changed in a stored table, for downstream readers that keep a copy of it."""
+"""What differs between two builds of a table, for downstream readers that keep a copy of it."""
 
 from collections.abc import Sequence
 
@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from journeylens.functions.numbers import settled
 from journeylens.jobs.silver import PROCESSED_AT
 from journeylens.operators.versions import row_changes, table_changes
-from journeylens.sources.tables import Table
 
 
-def changes_since(table: Table, version: int, keys: Sequence[str] = ()) -> DataFrame:
-    """The rows that turn ``version`` of ``table`` into its latest, with their ``change_type``.
+def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows that turn ``old`` into ``new``, with their ``change_type``.
 
-    Version 0 is the empty table. ``keys`` must identify a row; without them an update shows as a delete and
-    an insert. The time at which a clean table was built does not count as a change.
+    ``keys`` must identify a row; without them an update shows as a delete and an insert. The time at which a clean
+    table was built does not count as a change.
     """
-    new = table.read().drop(PROCESSED_AT)
-    old = table.read(version).drop(PROCESSED_AT) if version else new.limit(0)
+    old, new = old.drop(PROCESSED_AT), new.drop(PROCESSED_AT)
     if not keys:
         return row_changes(old, new)
     compared = {name: settled(name) if kind == "double" else F.col(name) for name, kind in new.drop(*keys).dtypes}

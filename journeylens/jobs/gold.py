@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from journeylens.functions.time import utc_date
 from journeylens.jobs.steps import Outcome, run_steps
-from journeylens.operators.copies import COPIES, collapse_copies
+from journeylens.operators.copies import collapse_copies, with_copies
 from journeylens.operators.layout import cluster, file_count
 from journeylens.plans import events, kpis, marts
 from journeylens.plans.views import VIEWS, View
 from journeylens.rules import DEFAULT_RULES, Period, Rules
 from journeylens.sources.feeds import CALLS, DIGITAL, MEMBERS, Feed
-from journeylens.sources.frames import input_bytes
+from journeylens.sources.frames import input_bytes, materialize
 from journeylens.sources.tables import Layer, Warehouse
 
 INPUT_FEEDS = (MEMBERS, *events.EVENT_FEEDS)
@@ -57,7 +57,7 @@ def _mart_builders(silver: Layer, rules: Rules) -> dict[str, Callable[[], DataFr
     """For each mart, a function that gives its rows in the layout in which they are stored."""
     tables = silver.require(feed.clean_table for feed in INPUT_FEEDS)
     clean = {feed: tables[feed.clean_table].read() for feed in INPUT_FEEDS}
-    calls = clean[CALLS]
+    calls = clean[CALLS] = _weighted(clean[CALLS])
     return {
         "digital_call_leakage": lambda: _by_date_and_topic(marts.digital_call_leakage(calls)),
         "repeat_calls_analysis": lambda: _by_date_and_topic(marts.repeat_calls_analysis(calls)),
@@ -67,17 +67,20 @@ def _mart_builders(silver: Layer, rules: Rules) -> dict[str, Callable[[], DataFr
     }
 
 
+def _weighted(calls: DataFrame) -> DataFrame:
+    """The clean calls with the stored copies of each leaked one collapsed, once for all the marts."""
+    leaked = F.col("is_digital_leakage")
+    collapsed = materialize(collapse_copies(calls.where(leaked)), "leaked-calls")
+    return with_copies(calls.where(~leaked)).unionByName(collapsed)
+
+
 def _by_date_and_topic(cells: DataFrame) -> DataFrame:
     return cells.repartitionByRange("call_date", "call_topic").sortWithinPartitions("call_date", "call_topic")
 
 
 def _clustered_timeline(clean: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The timeline by member and date. The stored copies of a leaked call go through the shuffles as one row."""
-    leaked = F.col("is_digital_leakage")
-    singles = {feed: clean[feed].where(~leaked) if feed == CALLS else clean[feed] for feed in events.EVENT_FEEDS}
-    repeated = events.event_log({CALLS: clean[CALLS].where(leaked)}).drop(COPIES)
-    log = events.event_log(singles).unionByName(collapse_copies(repeated))
-
+    """The timeline by member and date. The copies of a call are listed only after the last shuffle."""
+    log = events.event_log({feed: clean[feed] for feed in events.EVENT_FEEDS})
     rows = events.weighted_timeline(log, clean[MEMBERS])
     like = log.withColumn("event_date", utc_date("event_timestamp"))
     files = file_count(log.sparkSession, input_bytes(log))

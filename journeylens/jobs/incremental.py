@@ -1,126 +1,138 @@
-"""Keep a per-day mart of calls up to date by recomputing only the days that new rows can change."""
+"""Keep per-day marts of calls up to date by recomputing only the days that new rows change."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import is_one_of, is_true
 from journeylens.functions.time import bucket_start, micros
+from journeylens.jobs.current import CurrentRecords
 from journeylens.jobs.steps import side_by_side
-from journeylens.plans import kpis, marts, silver
-from journeylens.plans.leakage import flag_leakage
+from journeylens.operators.joins import look_up
+from journeylens.plans import kpis, marts, self_service, silver
+from journeylens.plans.leakage import attribute_leakage, flag_leakage
 from journeylens.rules import DEFAULT_RULES, Rules
-from journeylens.sources.feeds import CALLS, DIGITAL, Feed
+from journeylens.sources.feeds import CALLS, DIGITAL, MEMBERS, Feed
 from journeylens.sources.files import temporary_folder
 from journeylens.sources.frames import stored_at, union_all
-from journeylens.sources.keyed import REWRITE_ABOVE, KeyedTable
 from journeylens.sources.tables import Table
 
-# The last column of each feed that the per-day marts read.
-KEPT_THROUGH = {CALLS: "resolved", DIGITAL: "outcome"}
+_DAY = timedelta(days=1)
 
 
 @dataclass(frozen=True)
-class DailyMart:
-    """A stored mart with a ``call_date`` column, and the current calls and interactions behind it.
+class Mart:
+    """A table with a ``call_date`` column.
 
-    ``summarise`` turns the flagged calls and the online attempts of some days into those days' rows.
-    ``finish`` then sees the whole mart, for columns that depend on neighbouring days. Arrivals of more than
-    the share ``rebuild_above`` of the stored records, as in a backfill, rebuild every day instead.
+    ``summarise`` turns the linked calls and the online attempts of some days into those days' rows. ``finish`` then
+    sees the whole mart, for columns that depend on other days.
     """
 
-    spark: SparkSession
-    folder: str
     name: str
     summarise: Callable[[DataFrame, DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] | None = None
+
+
+@dataclass(frozen=True)
+class DailyMarts:
+    """Stored ``marts`` and the ``current`` records behind them. ``link`` relates calls to the failures before them.
+
+    If members are among the records, each call carries its member's current group.
+    """
+
+    current: CurrentRecords
+    marts: Sequence[Mart]
     rules: Rules = DEFAULT_RULES
-    rebuild_above: float = REWRITE_ABOVE
+    link: Callable[[DataFrame, DataFrame, Rules], DataFrame] = flag_leakage
 
-    @property
-    def table(self) -> Table:
-        return Table(self.spark, f"{self.folder}/{self.name}")
+    def table(self, name: str) -> Table:
+        return Table(self.current.spark, f"{self.current.folder}/{name}")
 
-    def current(self, feed: Feed) -> KeyedTable:
-        """The stored current records of calls or interactions."""
-        table = Table(self.spark, f"{self.folder}/{feed.name}_current")
-        latest = partial(silver.current_rows, feed=feed, through=KEPT_THROUGH[feed])
-        return KeyedTable(table, [feed.key], latest, self.rebuild_above)
+    def exist(self) -> bool:
+        return all(self.table(mart.name).exists() for mart in self.marts)
 
     def apply(self, arrivals: Mapping[Feed, DataFrame]) -> list[date | None] | None:
-        """Take in new raw calls and interactions. Returns the recomputed days, or None if all were.
+        """Take in the stored raw rows that have arrived for each feed, however many. Returns the recomputed days.
 
-        The mart notes the rules and the versions of the current records that it reflects. If the rules have
-        changed, or a run stopped between writing the records and the mart, every day is rebuilt.
+        Every day is built, and None returned, only if there is nothing to build on: on the first call, after the
+        rules have changed, or after a run stopped between writing the records and the marts.
         """
-        batches = {feed: arrivals[feed].select(*feed.raw_through(last)) for feed, last in KEPT_THROUGH.items()}
-        is_in_step = self.table.notes() == self._basis()
-        if is_in_step and all(self.current(feed).is_minor(batch) for feed, batch in batches.items()):
-            with temporary_folder(self.spark, "refresh") as scratch:
-                return self._refresh(batches, scratch)
-        self._rebuild(batches)
-        return None
-
-    def _rebuild(self, batches: Mapping[Feed, DataFrame]) -> None:
-        side_by_side(self.spark, lambda feed: self.current(feed).upsert(batches[feed]), batches)
-        calls, attempts = self._calls_and_attempts()
-        self._store(self.summarise(flag_leakage(calls, attempts, self.rules), attempts))
-
-    def _refresh(self, batches: Mapping[Feed, DataFrame], scratch: str) -> list[date | None]:
-        def merge(feed: Feed) -> DataFrame:
-            records = self.current(feed)
-            touched = stored_at(records.with_rivals(batches[feed]), f"{scratch}/{feed.name}")
-            records.settle(touched)
-            return touched
-
-        days = self._affected_days(*side_by_side(self.spark, merge, [CALLS, DIGITAL]))
-        calls, attempts = self._calls_and_attempts()
-        is_due = is_one_of("call_date", days)
-        fresh = self._recompute(days, stored_at(calls.where(is_due), f"{scratch}/due"), attempts)
-        self._store(self.table.read().where(~is_true(is_due)).select(*fresh.columns).unionByName(fresh))
+        basis = self.current.basis(self.rules)
+        with temporary_folder(self.current.spark, "refresh") as scratch:
+            if all(self.table(mart.name).notes() == basis for mart in self.marts):
+                days = self._affected_days(self.current.upsert_and_compare(arrivals, scratch))
+            else:
+                self.current.upsert(arrivals)
+                days = None
+            self._recompute(days, scratch)
         return days
 
-    def _basis(self) -> dict[str, object]:
-        return {"rules": repr(self.rules), **{feed.name: self.current(feed).table.version for feed in KEPT_THROUGH}}
-
-    def _calls_and_attempts(self) -> tuple[DataFrame, DataFrame]:
-        calls, attempts = self.current(CALLS).read(), self.current(DIGITAL).read()
-        return silver.with_sentiment_and_cost(calls, self.rules), silver.with_outcome(attempts)
-
-    def _store(self, rows: DataFrame) -> None:
-        self.table.replace(self.finish(rows) if self.finish else rows, notes=self._basis())
-
-    def _affected_days(self, calls: DataFrame, attempts: DataFrame) -> list[date | None]:
-        """The dates of the touched ``calls`` and ``attempts``, and of all calls near the failures among them."""
-        failures = silver.with_outcome(attempts).where("is_failure")
-        reach = failures.select("member_id", self._buckets("interaction_timestamp", 0, 1))
-        following = self._among(self.current(CALLS).table.read(), "call_timestamp", reach)
-        dated = [calls, following, attempts.withColumnRenamed("interaction_date", "call_date")]
+    def _affected_days(self, changed: Mapping[Feed, DataFrame]) -> list[date | None]:
+        """The dates of the changed records, of the calls after a changed failure, and of a changed member's calls."""
+        calls = self.current.table(CALLS).read()
+        failures = silver.with_outcome(changed[DIGITAL]).where("is_failure")
+        soon_after = calls.where(self._within_reach("call_timestamp", failures, "interaction_timestamp"))
+        dated = [
+            changed[CALLS],
+            changed[DIGITAL].withColumnRenamed("interaction_date", "call_date"),
+            self._among(soon_after, "call_timestamp", failures, self._buckets("interaction_timestamp", 0, 1)),
+        ]
+        if MEMBERS in changed:
+            groups = silver.with_tenure_and_age_groups(changed[MEMBERS]).groupBy("member_id", *silver.MEMBER_GROUP)
+            regrouped = groups.count().where(F.col("count") == 1).select("member_id")
+            dated.append(look_up(calls, regrouped, "member_id", "left_semi"))
         return [row.call_date for row in union_all(rows.select("call_date") for rows in dated).distinct().collect()]
 
-    def _recompute(self, days: Sequence[date | None], due: DataFrame, attempts: DataFrame) -> DataFrame:
-        """The mart's rows for ``days``, whose calls are ``due``.
-
-        Failures from before the first dated call matter only to calls without a date, which can be from any time.
-        """
-        (first_call,) = due.dropna(subset="call_date").agg(F.unix_micros(F.min("call_timestamp"))).first()
-        horizon = F.timestamp_micros(F.lit(first_call).cast("long") - micros(self.rules.leakage_window))
-        is_recent = F.lit(first_call is not None) & (F.col("interaction_timestamp") >= horizon)
-
-        failures = attempts.where("is_failure")
-        undated_reach = due.where(F.isnull("call_date")).select("member_id", self._buckets("call_timestamp", -1, 0))
-        older = self._among(failures.where(~is_recent), "interaction_timestamp", undated_reach)
-        flagged = flag_leakage(due, failures.where(is_recent).unionByName(older), self.rules)
-        return self.summarise(flagged, attempts.where(is_one_of("interaction_date", [day for day in days if day])))
-
-    def _among(self, rows: DataFrame, instant: str, reach: DataFrame) -> DataFrame:
-        """The rows whose member and time bucket are in ``reach``."""
+    def _recompute(self, days: Sequence[date | None] | None, scratch: str) -> None:
+        calls = silver.with_sentiment_and_cost(self.current.table(CALLS).read(), self.rules)
+        attempts = earlier = silver.with_outcome(self.current.table(DIGITAL).read())
+        if days is not None:
+            calls = calls.where(is_one_of("call_date", days))
+            earlier = self._failures_before(calls, attempts.where("is_failure"))
+            attempts = attempts.where(is_one_of("interaction_date", [day for day in days if day]))
+        if MEMBERS in self.current.feeds:
+            members = silver.with_tenure_and_age_groups(self.current.table(MEMBERS).read())
+            calls = silver.with_member_attributes(calls, members)
+        linked = self.link(calls, earlier, self.rules)
+        if len(self.marts) > 1:
+            linked = stored_at(linked.drop("call_id", "call_timestamp"), f"{scratch}/linked")
+        basis = self.current.basis(self.rules)
+
+        def store(mart: Mart) -> None:
+            table, rows = self.table(mart.name), mart.summarise(linked, attempts)
+            if days is not None:
+                unchanged = table.read().where(~is_true(is_one_of("call_date", days)))
+                rows = unchanged.select(*rows.columns).unionByName(rows)
+            table.replace(mart.finish(rows) if mart.finish else rows, notes=basis)
+
+        side_by_side(self.current.spark, store, self.marts)
+
+    def _failures_before(self, calls: DataFrame, failures: DataFrame) -> DataFrame:
+        """The failures of the days around the dated calls. An undated call can be from any time and fetches its own."""
+        is_near = self._within_reach("interaction_timestamp", calls.dropna(subset="call_date"), "call_timestamp")
+        undated, their_buckets = calls.where(F.isnull("call_date")), self._buckets("call_timestamp", -1, 0)
+        others = self._among(failures.where(~is_near), "interaction_timestamp", undated, their_buckets)
+        return failures.where(is_near).unionByName(others)
+
+    def _within_reach(self, instant: str, rows: DataFrame, their_instant: str) -> Column:
+        """Whether ``instant`` is within a leakage window of a day that ``rows`` have, as ranges that let scans skip."""
+        window, ranges = micros(self.rules.leakage_window), []
+        for (day,) in sorted(rows.select(bucket_start(their_instant, _DAY)).dropna().distinct().collect()):
+            start = ranges.pop()[0] if ranges and day - window <= ranges[-1][1] else day - window
+            ranges.append((start, day + micros(_DAY) + window))
+        bounds = [[F.timestamp_micros(F.lit(bound)) for bound in pair] for pair in ranges]
+        return reduce(or_, [F.col(instant).between(*pair) for pair in bounds], F.lit(False))
+
+    def _among(self, rows: DataFrame, instant: str, others: DataFrame, their_buckets: Column) -> DataFrame:
+        """The rows that lie in one of ``their_buckets`` of a row of ``others`` with the same member."""
         bucketed = rows.withColumn("bucket", bucket_start(instant, self.rules.leakage_window))
-        return bucketed.join(reach.distinct(), ["member_id", "bucket"], "left_semi").drop("bucket")
+        reach = others.select("member_id", their_buckets).distinct()
+        return bucketed.join(reach, ["member_id", "bucket"], "left_semi").drop("bucket")
 
     def _buckets(self, instant: str, *offsets: int) -> Column:
         """One row for each of the leakage-window buckets at ``offsets`` from that of ``instant``."""
@@ -129,11 +141,28 @@ class DailyMart:
         return F.explode(F.array(*[own + offset * micros(window) for offset in offsets])).alias("bucket")
 
 
-def kpi_mart(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DailyMart:
-    """The daily indicators. Moving averages come from the stored days, so they never touch the calls."""
-    return DailyMart(spark, folder, "executive_kpis", kpis.daily_indicators, kpis.with_moving_averages, rules)
+def kpi_mart(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DailyMarts:
+    """``executive_kpis``. Moving averages come from the stored days, so they never touch the calls."""
+    indicators = Mart("executive_kpis", kpis.daily_indicators, kpis.with_moving_averages)
+    return DailyMarts(CurrentRecords(spark, folder, (CALLS, DIGITAL)), [indicators], rules)
+
+
+def topic_mart(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DailyMarts:
+    """``topic_days``: the totals per day and topic from which the saving opportunities are ranked."""
+    totals = Mart("topic_days", lambda calls, _: marts.topic_days(calls))
+    return DailyMarts(CurrentRecords(spark, folder, (CALLS, DIGITAL)), [totals], rules)
+
+
+def call_marts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DailyMarts:
+    """``digital_call_leakage``, whose cells are ranked anew after each refresh, and ``repeat_calls_analysis``."""
+    both = [
+        Mart("digital_call_leakage", lambda calls, _: marts.leakage_cells(calls), marts.with_cost_rank),
+        Mart("repeat_calls_analysis", lambda calls, _: marts.repeat_calls_analysis(calls)),
+    ]
+    return DailyMarts(CurrentRecords(spark, folder, (MEMBERS, CALLS, DIGITAL)), both, rules, attribute_leakage)
 
 
-def topic_mart(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DailyMart:
-    """The totals per day and topic from which the saving opportunities are ranked."""
-    return DailyMart(spark, folder, "topic_days", lambda calls, _: marts.topic_days(calls), rules=rules)
+def leakage_cost_mart(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DailyMarts:
+    """``leakage_cost``: the count and cost of leaked calls per day, topic and member group."""
+    costs = Mart("leakage_cost", lambda calls, _: self_service.daily_leakage_cost(calls))
+    return DailyMarts(CurrentRecords(spark, folder, (MEMBERS, CALLS, DIGITAL)), [costs], rules)

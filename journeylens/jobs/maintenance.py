@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from journeylens.operators.layout import TARGET_FILE_BYTES, row_hash
 from journeylens.session import temporary_settings
+from journeylens.sources.files import FolderSize
 from journeylens.sources.tables import Table
 
 
@@ -17,29 +18,28 @@ def compact(table: Table, order: Sequence[str], target_bytes: int = TARGET_FILE_
     loads. The new files are ranges of ``order``, which keeps them as compressible and as skippable as the
     old ones. The old files stay readable throughout.
     """
-    sizes = table.file_sizes()
+    sizes = table.folder_sizes()
     loose = _worth_rewriting(sizes, target_bytes)
     if not loose:
         return
-    rows, files = table.read(folders=loose), math.ceil(sum(sum(sizes[folder]) for folder in loose) / target_bytes)
-    ranges = rows.repartitionByRange(files, *order, row_hash(rows)).sortWithinPartitions(*order)
-    table.replace(ranges, keep=[folder for folder in sizes if folder not in loose])
+    rows, files = table.read(loose), math.ceil(sum(sizes[folder].total for folder in loose) / target_bytes)
+    table.append(rows.repartitionByRange(files, *order, row_hash(rows)).sortWithinPartitions(*order), instead_of=loose)
 
 
-def _worth_rewriting(sizes: Mapping[str, Sequence[int]], target_bytes: int) -> list[str]:
+def _worth_rewriting(sizes: Mapping[str, FolderSize], target_bytes: int) -> list[str]:
     """The folders with oversized files, or with files of under half the target on average.
 
     A small file that outweighs all the others together waits for them to catch up, so that it is not
     copied again for every little load.
     """
-    oversized = [folder for folder, files in sizes.items() if max(files, default=0) > 2 * target_bytes]
+    oversized = [folder for folder, size in sizes.items() if size.largest > 2 * target_bytes]
     small = {
-        folder: sum(files)
-        for folder, files in sizes.items()
-        if 2 * sum(files) < len(files) * target_bytes and folder not in oversized
+        folder: size.total
+        for folder, size in sizes.items()
+        if 2 * size.total < size.files * target_bytes and folder not in oversized
     }
     for folder in sorted(small, key=small.get, reverse=True):
-        if len(sizes[folder]) == 1 and 2 * small[folder] > sum(small.values()):
+        if sizes[folder].files == 1 and 2 * small[folder] > sum(small.values()):
             del small[folder]
     return [*oversized, *small]
 

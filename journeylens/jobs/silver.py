@@ -15,10 +15,14 @@ from journeylens.plans.quality import null_profile
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources import feeds as all_feeds
 from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, FEEDS, MEMBERS, Feed
-from journeylens.sources.tables import Warehouse
+from journeylens.sources.frames import input_bytes, small_frame
+from journeylens.sources.tables import Layer, Warehouse
 
 PROCESSED_AT = "silver_processed_timestamp"
 COUNTS = ("bronze_records", "silver_records", "null_cells")
+NULL_COUNTS = "null_counts"
+
+_NULLS = "nulls."
 
 # The clean tables that a feed's cleaning reads, in the order of its arguments.
 DEPENDS_ON = {CLAIMS: (MEMBERS,), CALLS: (MEMBERS, DIGITAL)}
@@ -33,8 +37,8 @@ def rebuild_clean_tables(
 ) -> list[Outcome]:
     """Replace the clean table of each feed, clustered by member and date, and publish it.
 
-    With ``profile`` each table is read back, and its outcome holds ``COUNTS`` and ``nulls.<column>`` for
-    every column that has nulls.
+    With ``profile`` each table is read back, its outcome holds ``COUNTS`` and ``nulls.<column>``, and the
+    null counts of all columns are stored as ``null_counts`` in the reports layer.
     """
     warehouse.bronze.require(feed.raw_table for feed in feeds)
     processed_at = processed_at or datetime.now(UTC)
@@ -51,7 +55,10 @@ def rebuild_clean_tables(
         steps[feed.clean_table] = partial(publish, feed)
         needs[feed.clean_table] = [writing[feed]]
     outcomes = {outcome.name: outcome for outcome in run_steps(warehouse.silver.spark, steps, needs)}
-    return [outcomes[feed.clean_table] for feed in feeds]
+    finished = [outcomes[feed.clean_table] for feed in feeds]
+    if profile:
+        _store_null_counts(warehouse.reports, finished)
+    return finished
 
 
 def _cleaner(feed: Feed, rules: Rules) -> Callable[..., DataFrame]:
@@ -67,17 +74,28 @@ def _cleaner(feed: Feed, rules: Rules) -> Callable[..., DataFrame]:
 
 
 def _write(warehouse: Warehouse, feed: Feed, rules: Rules, processed_at: datetime) -> None:
-    layer, source = warehouse.silver, warehouse.bronze.table(feed.raw_table)
-    raw = source.read()
+    layer, raw = warehouse.silver, warehouse.bronze.table(feed.raw_table).read()
     inputs = [layer.table(needed.clean_table).read() for needed in DEPENDS_ON.get(feed, ())]
     coarse = "segment" if feed == MEMBERS else feed.date_column
-    files, like = file_count(layer.spark, source.size()), silver.current_rows(raw, feed, through=coarse)
+    files, like = file_count(layer.spark, input_bytes(raw)), silver.current_rows(raw, feed, through=coarse)
     clustered = cluster(_cleaner(feed, rules)(raw, *inputs), "member_id", coarse, feed.key, files, like)
     layer.table(feed.clean_table).replace(list_copies(clustered).withColumn(PROCESSED_AT, F.lit(processed_at)))
 
 
 def _profile(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
     profile = null_profile(warehouse.silver.table(feed.clean_table).read()).collect()
-    nulls = {f"nulls.{column.column_name}": column.null_count for column in profile if column.null_count}
+    nulls = {_NULLS + column.column_name: column.null_count for column in profile}
     raw_rows = warehouse.bronze.table(feed.raw_table).read().count()
     return dict(zip(COUNTS, (raw_rows, profile[0].total_records, sum(nulls.values())), strict=True)) | nulls
+
+
+def _store_null_counts(reports: Layer, outcomes: Sequence[Outcome]) -> None:
+    rows = [
+        (outcome.name, name.removeprefix(_NULLS), count, outcome.counts["silver_records"])
+        for outcome in outcomes
+        for name, count in outcome.counts.items()
+        if name.startswith(_NULLS)
+    ]
+    schema = "table_name string, column_name string, null_count bigint, total_records bigint"
+    reports.table(NULL_COUNTS).replace(small_frame(reports.spark, rows, schema).coalesce(1))
+    reports.publish(NULL_COUNTS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from journeylens.operators.joins import null_safe_join
-from journeylens.sources.frames import input_bytes
+from journeylens.sources.frames import input_bytes, materialize
 
 # Smaller inputs are not examined, because even their biggest group is quick work for one task.
 SKEW_CHECK_SETTING = "spark.journeylens.skewCheckBytes"
@@ -68,6 +68,15 @@ class Cuts:
         return joined.withColumn("_last_slice", F.coalesce(F.array_size("_cuts"), F.lit(0)))
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """``rows``, stored first if they will be searched for big groups, which reads them up to three times."""
+    return materialize(rows, "sliced") if input_bytes(rows) >= _skew_check_bytes(rows.sparkSession) else rows
+
+
+def _skew_check_bytes(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get(SKEW_CHECK_SETTING, str(DEFAULT_SKEW_CHECK_BYTES))))
+
+
 def sample_by_id(rows: DataFrame, row_id: str, size: int) -> DataFrame:
     """At most ``size`` rows, picked by a hash of ``row_id``.
 
@@ -85,7 +94,7 @@ def find_cuts(
     This runs a job, unless the input is below ``patience`` times ``spark.journeylens.skewCheckBytes``.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
-    small = max(1, int(spark.conf.get(SKEW_CHECK_SETTING, str(DEFAULT_SKEW_CHECK_BYTES))))
+    small = _skew_check_bytes(spark)
     if size < patience * small:
         return None
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import one_decimal
-from journeylens.operators.copies import COPIES, with_copies
+from journeylens.operators.copies import COPIES, collapse_copies
 from journeylens.operators.intervals import Proximity, count_nearby_by
 from journeylens.rules import Period
 
@@ -21,10 +21,11 @@ def calls_after_abandoning(
     ``pairs`` is how many pairs of an abandonment and a copy of the call the row stands for, and
     ``gap_minutes`` is the sum of their gaps. The outcome must read ``abandoned`` exactly as recorded.
     """
-    recent = with_copies(events).where(period.covers_instant("event_timestamp"))
-    calls = recent.where(F.col("event_type") == "call").select(
-        "member_id", "event_timestamp", F.col("event_subtype").alias("call_topic"), COPIES
-    )
+    recent = events.where(period.covers_instant("event_timestamp"))
+    calls = recent.where(F.col("event_type") == "call").withColumnRenamed("event_subtype", "call_topic")
+    identity = ("member_id", "event_timestamp", "call_topic")
+    # A stored timeline lists every copy of a call. Map tasks count them, so that only one row is shuffled and sorted.
+    calls = calls.select(*identity, COPIES) if COPIES in calls.columns else collapse_copies(calls.select(*identity))
     abandoned = recent.where((F.col("event_type") == "digital") & (F.col("event_outcome") == "abandoned"))
     journeys = abandoned.withColumnRenamed("event_subtype", "abandoned_journey")
     near = Proximity(

@@ -12,6 +12,7 @@ from journeylens.functions.text import describe_value
 from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between, utc_date, utc_midnight
 from journeylens.operators.copies import COPIES, COPY_NO, expand_copies, with_copies
 from journeylens.operators.ordering import Ordering
+from journeylens.operators.slices import stored_if_large
 from journeylens.plans.silver import MEMBER_GROUP, is_negative_call
 from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, PHARMACY, SURVEYS, Feed
 from journeylens.sources.frames import union_all
@@ -139,7 +140,7 @@ def list_timeline(weighted: DataFrame) -> DataFrame:
 
 def member_journey_timeline(log: DataFrame, members: DataFrame) -> DataFrame:
     """Every known member's events, numbered in order, with the hours since the one before."""
-    return list_timeline(weighted_timeline(log, members))
+    return list_timeline(weighted_timeline(stored_if_large(log), members))
 
 
 def timeline_opening(log: DataFrame, members: DataFrame, member_id: str, events: int) -> DataFrame:

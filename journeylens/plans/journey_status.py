@@ -1,11 +1,10 @@
 """Where each member stands after their latest failed attempt online."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.plans.silver import with_outcome
+from journeylens.sources.frames import union_all
 
 
 def journey_signals(interactions: DataFrame, calls: DataFrame, fills: DataFrame) -> DataFrame:
@@ -25,8 +24,7 @@ def journey_signals(interactions: DataFrame, calls: DataFrame, fills: DataFrame)
             "member_id", F.when(F.col("denied_flag"), F.col("fill_date")).alias("last_denied_fill")
         ),
     )
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), signals)
-    return combined.dropna(subset="member_id")
+    return union_all(signals, fill_missing=True).dropna(subset="member_id")
 
 
 def journey_status(signals: DataFrame) -> DataFrame:

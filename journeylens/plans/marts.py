@@ -19,6 +19,8 @@ from journeylens.sources.frames import materialize
 REPEAT_KEYS = ("call_date", "call_topic", *MEMBER_GROUP)
 LEAKAGE_KEYS = (*REPEAT_KEYS, "failed_interaction_type")
 
+TOP_TOPICS = 20
+
 # A lever is recommended when more than this percentage of a topic's calls points to it.
 LEVER_THRESHOLD_PCT = 30
 
@@ -49,8 +51,13 @@ def leakage_cells(calls: DataFrame, keys: Sequence[str] = LEAKAGE_KEYS) -> DataF
 
 
 def digital_call_leakage(calls: DataFrame) -> DataFrame:
-    """The leakage mart: all cells, numbered from the costliest. Ranking stores the cells once."""
-    cells = materialize(leakage_cells(calls), "leakage-cells")
+    """The leakage mart: all cells, numbered from the costliest."""
+    return with_cost_rank(leakage_cells(calls))
+
+
+def with_cost_rank(cells: DataFrame) -> DataFrame:
+    """Number all ``leakage_cells`` from the costliest. Ranking stores them once."""
+    cells = materialize(cells, "leakage-cells")
     ranked = rank_descending(cells, settled("total_cost"), LEAKAGE_KEYS, "cost_rank")
     return ranked.select(*cells.drop("year_month").columns, "cost_rank", "year_month")
 
@@ -87,6 +94,20 @@ def repeat_calls_analysis(calls: DataFrame) -> DataFrame:
     )
 
 
+def call_marts_in_one(leakage: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The main columns of the leakage and the repeat mart under common names; null where a mart has none."""
+    named = {
+        "digital_call_leakage": leakage.withColumnsRenamed(
+            {"leakage_count": "call_rows", "negative_sentiment_count": "negative_calls"}
+        ),
+        "repeat_calls_analysis": repeats.withColumnRenamed("total_calls", "call_rows"),
+    }
+    first, second = (rows.withColumn("mart", F.lit(name)) for name, rows in named.items())
+    counts = ("call_rows", "unique_members", "negative_calls", "repeat_calls")
+    measures = (*counts, "avg_handle_time", "total_cost", "resolution_rate", "cost_rank")
+    return first.unionByName(second, allowMissingColumns=True).select("mart", *LEAKAGE_KEYS, *measures)
+
+
 def topic_days(calls: DataFrame) -> DataFrame:
     """Additive totals per day and topic: all that is needed to rank the opportunities."""
     return (
@@ -129,7 +150,7 @@ def _primary_lever() -> Column:
     )
 
 
-def rank_opportunities(days: DataFrame, rules: Rules = DEFAULT_RULES, top: int = 20) -> DataFrame:
+def rank_opportunities(days: DataFrame, rules: Rules = DEFAULT_RULES, top: int = TOP_TOPICS) -> DataFrame:
     """The ``top`` topics of ``topic_days`` by what avoiding their leaked calls would save.
 
     The windows have no partition, as their input is bounded by the calendar and the list of topics.
@@ -155,6 +176,6 @@ def rank_opportunities(days: DataFrame, rules: Rules = DEFAULT_RULES, top: int =
     return topics.orderBy(*best_first).limit(top).select(rank.alias("opportunity_rank"), "*")
 
 
-def top_opportunities(calls: DataFrame, rules: Rules = DEFAULT_RULES, top: int = 20) -> DataFrame:
+def top_opportunities(calls: DataFrame, rules: Rules = DEFAULT_RULES, top: int = TOP_TOPICS) -> DataFrame:
     """The call topics with the most avoidable cost, with their trend and the lever to pull."""
     return rank_opportunities(topic_days(calls), rules, top)

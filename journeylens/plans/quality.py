@@ -168,7 +168,8 @@ def fill_call_defaults(calls: DataFrame) -> DataFrame:
 
 def _totals(source: str, table: DataFrame, columns: Sequence[str | None]) -> DataFrame:
     sums = [F.lit(None) if column is None else sum_or_zero(column) for column in columns]
-    return table.agg(F.lit(source), *sums).toDF("source", "call_rows", "leakage_rows", "total_cost")
+    named = [total.alias(name) for total, name in zip(sums, ("call_rows", "leakage_rows", "total_cost"), strict=True)]
+    return table.agg(F.lit(source).alias("source"), *named)
 
 
 def reconcile_layers(calls: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:

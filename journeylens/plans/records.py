@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from journeylens.functions.numbers import is_one_of
 from journeylens.functions.time import micros
-from journeylens.operators.joins import null_safe_join
+from journeylens.operators.joins import look_up, null_safe_join
 from journeylens.plans import events, leakage, silver
 from journeylens.rules import DEFAULT_RULES, Period, Rules
 from journeylens.sources import feeds
@@ -22,8 +22,18 @@ MAX_LOOKUP_IDS = 5000
 
 _EVENT_TIMES = {CALLS: "call_timestamp", DIGITAL: "interaction_timestamp"}
 
-# The last column that the event log needs from the feeds that have only a date.
-_EVENT_COLUMNS_THROUGH = {feeds.SURVEYS: "survey_type", feeds.CLAIMS: "status", feeds.PHARMACY: "denied_flag"}
+# The last column of each feed that the marts read.
+ANALYSED_THROUGH = {
+    MEMBERS: "state",
+    CALLS: "resolved",
+    DIGITAL: "outcome",
+    feeds.SURVEYS: "survey_type",
+    feeds.CLAIMS: "status",
+    feeds.PHARMACY: "denied_flag",
+}
+
+# A record whose time is further than this before its date is a straggler.
+_USUAL_DRIFT = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -31,11 +41,13 @@ class Records:
     """The inputs of the analytics, derived from the raw tables without storing the clean ones.
 
     ``raw`` gives a feed's raw table and is only called for the feeds that a result needs. The frames
-    here are narrower than the clean tables, and calls keep their ``copies`` as a count.
+    here are narrower than the clean tables, and calls keep their ``copies`` as a count. Without
+    ``has_versions`` the tables are known to hold only current rows.
     """
 
     raw: Callable[[Feed], DataFrame]
     rules: Rules = DEFAULT_RULES
+    has_versions: bool = True
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> "Records":
@@ -49,19 +61,33 @@ class Records:
     def recent(self, period: Period) -> "Records":
         """Without the loads of calls and interactions that came before anything a report on ``period`` needs.
 
-        That is every record dated in the period, and every record from a leakage window before the earliest
-        of them. All later loads stay, so no correction is missed, and the scan can skip the older files.
+        That is every record dated in the period, and every record from a leakage window before it. All later loads
+        stay, so no correction is missed, and the scan can skip the older files. A straggler, dated in the period but
+        timed long before, brings back only the older records of its own member.
         """
+        window, earliest = self.rules.leakage_window, period.start - _USUAL_DRIFT
         versions = union_all(
-            self.raw(feed).select(feed.date_column, F.unix_micros(time), LOADED_AT).toDF("day", "at", LOADED_AT)
+            self.raw(feed).select("member_id", F.col(feed.date_column).alias("day"), F.col(time).alias("at"), LOADED_AT)
             for feed, time in _EVENT_TIMES.items()
         )
-        in_period = period.covers("day")
-        earliest = versions.where(in_period).agg(F.least(F.min("at"), F.unix_micros(F.lit(period.start))))
-        in_reach = F.col("at") >= earliest.scalar() - micros(self.rules.leakage_window)
-        (first_load,) = versions.where(in_period | in_reach).agg(F.unix_micros(F.min(LOADED_AT))).first()
+        is_straggler = period.covers("day") & (F.col("at") < F.lit(earliest))
+        wanted = versions.where(period.covers("day") | (F.col("at") >= F.lit(earliest - window)))
+        firsts = F.min(LOADED_AT), F.min(F.when(is_straggler, F.col("at")))
+        first_load, first_straggler = wanted.agg(*map(F.unix_micros, firsts)).first()
         is_needed = F.col(LOADED_AT) >= F.timestamp_micros(F.lit(first_load).cast("long"))
-        return replace(self, raw=lambda feed: self.raw(feed).where(is_needed if feed in _EVENT_TIMES else "true"))
+
+        def needed(feed: Feed) -> DataFrame:
+            rows = self.raw(feed)
+            if feed not in _EVENT_TIMES:
+                return rows
+            if first_straggler is None:
+                return rows.where(is_needed)
+            older, members = rows.where(~is_needed), versions.where(is_straggler).select("member_id").distinct()
+            in_reach = F.col(_EVENT_TIMES[feed]) >= F.timestamp_micros(F.lit(first_straggler - micros(window)))
+            ids = look_up(older.where(in_reach), members, "member_id", "left_semi").select(feed.key).distinct()
+            return rows.where(is_needed).unionByName(null_safe_join(older, ids, [feed.key], "left_semi"))
+
+        return replace(self, raw=needed)
 
     def touching_member(self, member_id: str, among: Iterable[Feed] = events.EVENT_FEEDS) -> "Records":
         """All versions of the records that ever named the member, so that only these are deduplicated.
@@ -84,19 +110,22 @@ class Records:
 
     def current(self, feed: Feed, through: str | None = None) -> DataFrame:
         """The current row of each record, with the feed's columns up to ``through``."""
-        return silver.current_rows(self.raw(feed), feed, through)
+        rows = self.raw(feed)
+        if self.has_versions:
+            return silver.current_rows(rows, feed, through)
+        return rows.select(*feed.raw_through(through))
 
     def members(self) -> DataFrame:
         """The current members, with the attributes by which they are grouped."""
-        return silver.with_tenure_and_age_groups(self.current(MEMBERS, through="state"))
+        return silver.with_tenure_and_age_groups(self.current(MEMBERS, ANALYSED_THROUGH[MEMBERS]))
 
-    def attempts(self, through: str = "outcome") -> DataFrame:
+    def attempts(self, through: str = ANALYSED_THROUGH[DIGITAL]) -> DataFrame:
         """The current online interactions: who tried what, when, and whether it failed."""
         return silver.with_outcome(self.current(DIGITAL, through))
 
     def calls(self, where: Column | None = None) -> DataFrame:
         """The current calls that meet ``where``, each once, with their sentiment and cost."""
-        calls = silver.with_sentiment_and_cost(self.current(CALLS, through="resolved"), self.rules)
+        calls = silver.with_sentiment_and_cost(self.current(CALLS, ANALYSED_THROUGH[CALLS]), self.rules)
         return calls if where is None else calls.where(where)
 
     def call_times(self) -> DataFrame:
@@ -121,6 +150,6 @@ class Records:
         def records(feed: Feed) -> DataFrame:
             if feed == CALLS:
                 return self.calls() if calls_once else self.flagged_calls()
-            return self.attempts() if feed == DIGITAL else self.current(feed, _EVENT_COLUMNS_THROUGH[feed])
+            return self.attempts() if feed == DIGITAL else self.current(feed, ANALYSED_THROUGH[feed])
 
         return events.event_log({feed: records(feed) for feed in channels})

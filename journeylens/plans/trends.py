@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeylens.functions.numbers import pct, settled, sum_or_zero, two_proportion_z
-from journeylens.functions.time import year_month
+from journeylens.functions.numbers import is_true, pct, settled, sum_or_zero, two_proportion_z
+from journeylens.functions.time import SECONDS_PER_DAY, year_month
 from journeylens.plans.leakage import with_credited_calls
 from journeylens.plans.silver import is_negative_call
 from journeylens.rules import DEFAULT_RULES, Rules
@@ -18,6 +18,11 @@ MIN_BASELINE_STDDEV = 1e-6
 OUTAGE_FACTOR = 1.5
 OUTAGE_Z_SCORE = 5
 
+# An hour raises an alert from this many bad events, if their share is this many points and standard errors too high.
+SURGE_EVENTS = 5
+SURGE_POINTS = 20
+SURGE_Z_SCORE = 4
+
 # 2**14 registers give distinct counts a standard error of 0.8%, in at most 16 kB per sketch.
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most the group's size divided by this.
@@ -106,6 +111,22 @@ def journey_outages(digital: DataFrame, calls: DataFrame, rules: Rules = DEFAULT
     return rated.where(is_multiple & (settled("z_score") > OUTAGE_Z_SCORE))
 
 
+def grade_hours(hours: DataFrame) -> DataFrame:
+    """Compare the ``bad_events`` among the ``event_count`` of each signal, subject and hour with its past week."""
+    in_time = Window.partitionBy("signal", "subject").orderBy(F.unix_seconds("window_start"))
+    past_week = in_time.rangeBetween(-7 * SECONDS_PER_DAY, -1)
+    now = F.col("bad_events"), F.col("event_count")
+    usual = [F.coalesce(F.sum(count).over(past_week), F.lit(0)) for count in now]
+    surges = (
+        (F.col("bad_events") >= SURGE_EVENTS)
+        & (settled(pct(*now) - pct(*usual)) > SURGE_POINTS)
+        & (settled(two_proportion_z(*now, *usual)) > SURGE_Z_SCORE)
+    )
+    return hours.withColumns(
+        {"bad_pct": pct(*now), "baseline_events": usual[1], "baseline_pct": pct(*usual), "is_alert": is_true(surges)}
+    )
+
+
 def daily_caller_sketches(calls: DataFrame) -> DataFrame:
     """Per date and topic, the number of calls and a mergeable sketch of the members who made them."""
     return (

@@ -1,4 +1,4 @@
-"""The nightly job and its four stages, run on a folder of raw tables and captured CSV lines.
+"""The nightly job and its stages, run on a folder of raw tables and captured CSV lines.
 
 ``output_dir`` is the warehouse. A stage builds the layers before it unless they are already there.
 """
@@ -17,6 +17,11 @@ from journeylens.sources.landing import landed_files, read_waiting
 from journeylens.sources.tables import LAYER_NAMES, Warehouse
 
 
+def _captured_files(spark: SparkSession, data_dir: str) -> bronze.Landing:
+    """Lays out each feed's files within that feed's own step, so that a failure there stops no other feed."""
+    return lambda feed: landed_files(spark, data_dir, [feed])
+
+
 def csv_typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting claims files, read with their fixed schema and lineage."""
     return read_waiting(spark, landed_files(spark, data_dir, [CLAIMS]), CLAIMS)
@@ -26,7 +31,7 @@ def bronze_ingestion(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load the waiting files of all feeds into the raw tables; one status row per feed."""
     layer = Warehouse.at(spark, output_dir).bronze
     bronze.adopt_history(layer, data_dir)
-    return status_report(spark, bronze.ingest_feeds(layer, landed_files(spark, data_dir)), "feed", bronze.COUNTS)
+    return status_report(spark, bronze.ingest_feeds(layer, _captured_files(spark, data_dir)), "feed", bronze.COUNTS)
 
 
 def silver_transformation(
@@ -90,5 +95,5 @@ def daily_run(
     """Run the whole nightly job on the waiting files and return the stored saving opportunities."""
     warehouse = Warehouse.at(spark, output_dir, layer_names)
     bronze.adopt_history(warehouse.bronze, data_dir)
-    run_nightly(warehouse, landed_files(spark, data_dir), period, rules)
+    run_nightly(warehouse, _captured_files(spark, data_dir), period, rules)
     return warehouse.gold.table("top_opportunities").read()

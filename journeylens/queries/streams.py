@@ -1,24 +1,26 @@
 """The streaming jobs, run over stored history as a backfill would run them.
 
-The history lands in load order, in a few waves. After each wave the job starts from its checkpoint,
-catches up and stops. The result is the job's stored table.
+The history lands in load order, a bounded ``span`` of load time at once. After each such wave the job starts from
+its checkpoint, catches up and stops. The result is the job's stored table.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from journeylens.jobs.incremental import KEPT_THROUGH
+from journeylens.plans.records import ANALYSED_THROUGH
 from journeylens.rules import DEFAULT_RULES, Rules
-from journeylens.sources.feeds import CALLS, DIGITAL, LOADED_AT, PHARMACY, Feed, read_raw
+from journeylens.sources.feeds import CALLS, DIGITAL, LOADED_AT, MEMBERS, PHARMACY, Feed, read_raw
 from journeylens.sources.files import Files, scratch_folder
 from journeylens.sources.landing import deliveries_folder, landed_files
 from journeylens.streaming import jobs
-from journeylens.streaming.inbox import Inbox
+from journeylens.streaming.inbox import REPLAY_SPAN, Inbox
 from journeylens.streaming.runner import StreamJob
 
-WAVES = 3
+# Jobs whose only state is their stored tables rewrite some of them for every batch, so they take larger ones.
+TABLE_SPAN = timedelta(days=63)
 
 _CALL_IDENTITY = ("call_id", "member_id", "call_timestamp")
 _ATTEMPT = ("member_id", "interaction_timestamp", "interaction_type", "outcome")
@@ -29,9 +31,10 @@ def _replayed(
     data_dir: str,
     make_job: Callable[[Inbox, str], StreamJob],
     columns: Mapping[Feed, Sequence[str]],
-    waves: int,
-    then_end: bool = False,
+    span: timedelta,
+    has_state: bool = True,
 ) -> DataFrame:
+    """Replay the history. A job with state then has its feeds closed, which emits what waits and evicts the rest."""
     folder = scratch_folder(spark, "stream")
     inbox = Inbox(spark, f"{folder}/inbox")
     job = make_job(inbox, folder)
@@ -39,12 +42,20 @@ def _replayed(
         feed: read_raw(spark, data_dir, feed).select(*dict.fromkeys([*names, LOADED_AT]))
         for feed, names in columns.items()
     }
-    for wave in inbox.replay(history, waves, then_end):
-        job.catch_up(flush=then_end and wave == waves - 1)
+    for _ in inbox.replay(history, span):
+        job.catch_up(flush=False)
+    if has_state:
+        for feed in history:
+            inbox.heartbeat(feed)
+        job.catch_up()
     return job.read()
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def _analysed(*feeds: Feed) -> dict[Feed, list[str]]:
+    return {feed: feed.raw_through(ANALYSED_THROUGH[feed]) for feed in feeds}
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Load the call files into a raw table as they land, each exactly once."""
     folder = scratch_folder(spark, "stream")
     files, watched = Files(spark, folder), deliveries_folder(f"{folder}/landing", CALLS)
@@ -59,46 +70,63 @@ def stream_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> Dat
     return job.read()
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, span: timedelta = REPLAY_SPAN) -> DataFrame:
     """The timely portal events without redeliveries."""
-    return _replayed(spark, data_dir, jobs.dedup_job, {DIGITAL: DIGITAL.columns}, waves)
+    return _replayed(spark, data_dir, jobs.dedup_job, {DIGITAL: DIGITAL.columns}, span)
 
 
 def stream_leakage(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, waves: int = WAVES
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, span: timedelta = REPLAY_SPAN
 ) -> DataFrame:
     """Each timely call with every failed online attempt in the leakage window before it."""
     columns = {CALLS: _CALL_IDENTITY, DIGITAL: ("interaction_id", *_ATTEMPT)}
-    return _replayed(spark, data_dir, partial(jobs.leakage_job, rules=rules), columns, waves, then_end=True)
+    return _replayed(spark, data_dir, partial(jobs.leakage_job, rules=rules), columns, span)
 
 
-def stream_kpi_alerts(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_kpi_alerts(spark: SparkSession, data_dir: str, span: timedelta = REPLAY_SPAN) -> DataFrame:
     """Repeat demand and negative sentiment over a sliding day, graded every hour."""
     columns = {CALLS: ("call_id", "call_timestamp", "sentiment", "is_repeat_call")}
-    return _replayed(spark, data_dir, jobs.kpi_alerts_job, columns, waves)
+    return _replayed(spark, data_dir, jobs.kpi_alerts_job, columns, span)
+
+
+def stream_breakdown_alerts(spark: SparkSession, data_dir: str, span: timedelta = REPLAY_SPAN) -> DataFrame:
+    """Each hour's failures per journey and repeat calls per topic, with alerts for surges above the past week."""
+    columns = {
+        DIGITAL: ("interaction_id", "interaction_timestamp", "interaction_type", "outcome"),
+        CALLS: ("call_id", "call_timestamp", "call_topic", "is_repeat_call"),
+    }
+    return _replayed(spark, data_dir, jobs.breakdown_alerts_job, columns, span)
 
 
 def stream_repeat_episodes(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, waves: int = WAVES
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, span: timedelta = REPLAY_SPAN
 ) -> DataFrame:
     """The timely calls grouped into episodes per member and topic."""
     job = partial(jobs.repeat_episodes_job, rules=rules)
-    return _replayed(spark, data_dir, job, {CALLS: (*_CALL_IDENTITY, "call_topic")}, waves, then_end=True)
+    return _replayed(spark, data_dir, job, {CALLS: (*_CALL_IDENTITY, "call_topic")}, span)
 
 
 def stream_top_opportunities(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, waves: int = WAVES
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, span: timedelta = TABLE_SPAN
 ) -> DataFrame:
     """The top five saving opportunities, refreshed after every batch of calls, attempts and corrections."""
-    columns = {feed: feed.raw_through(last) for feed, last in KEPT_THROUGH.items()}
-    return _replayed(spark, data_dir, partial(jobs.top_opportunities_job, rules=rules), columns, waves)
+    job = partial(jobs.top_opportunities_job, rules=rules)
+    return _replayed(spark, data_dir, job, _analysed(CALLS, DIGITAL), span, has_state=False)
+
+
+def stream_leakage_cost(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, span: timedelta = TABLE_SPAN
+) -> DataFrame:
+    """The live count and cost of calls that follow online failures, by day, topic, plan, tenure and segment."""
+    job = partial(jobs.leakage_cost_job, rules=rules)
+    return _replayed(spark, data_dir, job, _analysed(MEMBERS, CALLS, DIGITAL), span, has_state=False)
 
 
-def stream_journey_monitor(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def stream_journey_monitor(spark: SparkSession, data_dir: str, span: timedelta = TABLE_SPAN) -> DataFrame:
     """Each member's live status across portal, phone and pharmacy."""
     columns = {
         DIGITAL: _ATTEMPT,
         CALLS: ("member_id", "call_timestamp"),
         PHARMACY: ("member_id", "fill_date", "denied_flag"),
     }
-    return _replayed(spark, data_dir, jobs.journey_monitor_job, columns, waves)
+    return _replayed(spark, data_dir, jobs.journey_monitor_job, columns, span, has_state=False)

@@ -1,24 +1,26 @@
 """Jobs that keep stored tables current and well laid out. Each returns its table as read back."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeylens.jobs.incremental import kpi_mart
+from journeylens.jobs.incremental import call_marts, kpi_mart
 from journeylens.jobs.maintenance import compact, write_partitioned
+from journeylens.jobs.steps import side_by_side
+from journeylens.jobs.timeline import StoredTimeline
 from journeylens.operators.layout import TARGET_FILE_BYTES, cluster, file_count
 from journeylens.operators.versions import merge_actions
 from journeylens.plans import history, marts, silver
 from journeylens.plans.records import Records
 from journeylens.queries.clean import silver_call_center
-from journeylens.queries.nightly import csv_typed_claims
 from journeylens.rules import DEFAULT_RULES, Rules
-from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, LOADED_AT, MEMBERS, PHARMACY, read_raw
+from journeylens.sources.feeds import CLAIMS, DIGITAL, LOADED_AT, MEMBERS, PHARMACY, Feed, read_raw
 from journeylens.sources.files import scratch_folder
 from journeylens.sources.frames import input_bytes, materialize
-from journeylens.sources.keyed import KeyedTable
+from journeylens.sources.keyed import KeyedTable, by_week
 from journeylens.sources.landing import landed_files, read_waiting
 from journeylens.sources.tables import output_table
 
@@ -28,16 +30,26 @@ MID_DECEMBER = datetime(2024, 12, 15, tzinfo=UTC)
 MIN_CLUSTERED_FILES = 16
 
 
+def _history(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    return {feed: read_raw(spark, data_dir, feed) for feed in feeds}
+
+
+def _deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    """The waiting files of each feed, parsed once and stored."""
+    landing = landed_files(spark, data_dir, feeds)
+    loaded = side_by_side(spark, lambda feed: materialize(read_waiting(spark, landing, feed), "loaded"), feeds)
+    return dict(zip(feeds, loaded, strict=True))
+
+
 def claims_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the waiting claims into the table of current claims, and say what happened to each claim."""
     table = output_table(spark, output_dir, "claims_current")
-    claims = KeyedTable(table, [CLAIMS.key], partial(silver.current_rows, feed=CLAIMS))
+    claims = KeyedTable(table, [CLAIMS.key], partial(silver.current_rows, feed=CLAIMS), by_week(CLAIMS.date_column))
     if not table.exists():
         claims.upsert(read_raw(spark, data_dir, CLAIMS).dropna(subset=CLAIMS.key))
-    before = claims.read()
-    claims.upsert(materialize(csv_typed_claims(spark, data_dir).dropna(subset=CLAIMS.key), "loaded"))
-    claims.fold()
-    return merge_actions(before, claims.read(), CLAIMS.key, CLAIMS.columns)
+    before, after = claims.upsert(_deliveries(spark, data_dir, [CLAIMS])[CLAIMS].dropna(subset=CLAIMS.key))
+    actions = merge_actions(before, after, CLAIMS.key, CLAIMS.columns).select(CLAIMS.key, "merge_action")
+    return table.read().join(actions, CLAIMS.key, "left").fillna({"merge_action": "unchanged"})
 
 
 def member_history_scd2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,13 +87,33 @@ def refresh_kpis(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored daily indicators up to date with the waiting files, recomputing only affected days."""
-    mart = kpi_mart(spark, output_dir or scratch_folder(spark, "kpis"), rules)
-    feeds = (CALLS, DIGITAL)
-    if not mart.table.exists():
-        mart.apply({feed: read_raw(spark, data_dir, feed) for feed in feeds})
-    landing = landed_files(spark, data_dir, feeds)
-    mart.apply({feed: materialize(read_waiting(spark, landing, feed), "loaded") for feed in feeds})
-    return mart.table.read()
+    stored = kpi_mart(spark, output_dir or scratch_folder(spark, "kpis"), rules)
+    if not stored.exist():
+        stored.apply(_history(spark, data_dir, stored.current.feeds))
+    stored.apply(_deliveries(spark, data_dir, stored.current.feeds))
+    return stored.table("executive_kpis").read()
+
+
+def refresh_call_marts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored leakage and repeat marts up to date with the waiting files, recomputing only affected days."""
+    stored = call_marts(spark, output_dir or scratch_folder(spark, "call-marts"), rules)
+    if not stored.exist():
+        stored.apply(_history(spark, data_dir, stored.current.feeds))
+    stored.apply(_deliveries(spark, data_dir, stored.current.feeds))
+    return marts.call_marts_in_one(*[stored.table(mart.name).read() for mart in stored.marts])
+
+
+def refresh_timeline(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored journey timeline up to date with the waiting files, recomputing only affected members."""
+    stored = StoredTimeline(spark, output_dir or scratch_folder(spark, "timeline"), rules)
+    if not stored.table.exists():
+        stored.apply(_history(spark, data_dir, stored.current.feeds))
+    stored.apply(_deliveries(spark, data_dir, stored.current.feeds))
+    return stored.table.read()
 
 
 def compact_bronze(

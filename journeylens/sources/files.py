@@ -15,6 +15,14 @@ class FileInfo(NamedTuple):
     size: int
 
 
+class FolderSize(NamedTuple):
+    """The number of data files at or below a path, their bytes, and those of the largest."""
+
+    files: int
+    total: int
+    largest: int
+
+
 class Files:
     """Lists, renames, reads and writes small files on the file system that holds ``root``."""
 
@@ -61,19 +69,6 @@ class Files:
         sizes = {status.getPath().toString(): status.getLen() for status in statuses}
         return [FileInfo(path, path.rpartition("/")[2], sizes[path]) for path in sorted(sizes)]
 
-    def data_file_sizes(self, path: str) -> list[int]:
-        """The size of every file at or below ``path``, leaving out markers and checksums."""
-        listing, sizes = self._fs.listStatus(self._path(path)), []
-        for status in listing:
-            child = status.getPath().toString()
-            if not child.rpartition("/")[2].startswith(("_", ".")):
-                sizes += self.data_file_sizes(child) if status.isDirectory() else [status.getLen()]
-        return sizes
-
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of everything below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that must not be taken yet."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
@@ -101,6 +96,12 @@ class Files:
         self.rename(draft, path)
 
 
+def measure_folder(spark: SparkSession, path: str) -> FolderSize:
+    """Add up Spark's own listing of ``path``, which it spreads over the cluster if need be. No file is opened."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return FolderSize(*listing.selectExpr("count(*)", "nvl(sum(length), 0)", "nvl(max(length), 0)").first())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

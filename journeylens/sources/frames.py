@@ -12,7 +12,7 @@ from journeylens.sources.files import scratch_folder
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """The rows of all frames, matched by column name, repeats included. With ``fill_missing``, absent columns are null."""
+    """The rows of all frames, matched by column name, repeats included. ``fill_missing`` makes absent columns null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill_missing), frames)
 
 

@@ -1,70 +1,62 @@
-"""A stored table with one current row per key, kept up to date by upserts."""
+"""A stored table with one current row per key, kept up to date by rewriting the partitions that a batch touches."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from journeylens.operators.joins import null_safe_join
-from journeylens.sources.frames import input_bytes
 from journeylens.sources.tables import Table
 
-# Updates of more than this share of a table are written into it instead of beside it.
-REWRITE_ABOVE = 0.25
-MAX_PENDING_WRITES = 24
+UNDATED = "undated"
+HASH_PARTITIONS = 16
+
+
+def by_week(day: Column | str) -> Column:
+    """Partitions named after the Monday of each week, and one for rows without a date."""
+    return F.coalesce(F.date_sub(day, F.weekday(day)).cast("string"), F.lit(UNDATED))
+
+
+def by_hash(key: str) -> Column:
+    """Partitions for rows that have no date to go by."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_PARTITIONS)).cast("string")
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
+    """The partitions that ``rows`` fall in. The calendar or the number of hash values bounds them."""
+    return {name for (name,) in rows.select(partition).distinct().collect()}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``resolve`` reduces any rows to one per key, such as the latest version.
+    """``resolve`` reduces any rows to one per key, such as the latest version, and ``partition`` places that row.
 
-    It must not depend on their sequence or on repeats, which makes replaying a batch after a failure
-    harmless. The rows that a small batch changes are stored beside the table and take precedence when
-    reading, so the table is rewritten only once enough of them have gathered.
+    ``resolve`` must not depend on the rows' sequence or on repeats, which makes replaying a batch harmless.
     """
 
     table: Table
     keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
-    rewrite_above: float = REWRITE_ABOVE
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        folders = self.table.folders()
-        base = self.table.read(folders=folders[:1])
-        if len(folders) == 1:
-            return base
-        pending = self.table.read(folders=folders[1:])
-        updates = pending if len(folders) == 2 else self.resolve(pending)
-        return null_safe_join(base, pending.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-
-    def is_minor(self, batch: DataFrame) -> bool:
-        """Whether ``batch`` is small enough to be merged without rewriting the table."""
-        return self.table.exists() and input_bytes(batch) <= self.rewrite_above * self.table.size()
-
-    def upsert(self, batch: DataFrame) -> None:
-        """Merge ``batch`` in, creating the table if need be."""
-        if self.is_minor(batch):
-            self.settle(self.with_rivals(batch))
-        elif self.table.exists():
-            self.table.replace(self.resolve(self.table.read().unionByName(batch, allowMissingColumns=True)))
-        else:
-            self.table.replace(self.resolve(batch))
-
-    def with_rivals(self, batch: DataFrame) -> DataFrame:
-        """``batch`` and the current rows of its keys: all the rows that merging it can add or remove."""
-        rivals = null_safe_join(self.read(), batch.select(*self.keys).distinct(), self.keys, "left_semi")
-        return rivals.unionByName(batch, allowMissingColumns=True)
-
-    def settle(self, rivals: DataFrame) -> None:
-        """Store the winners among the rows of ``with_rivals``."""
-        table = self.table
-        table.append(self.resolve(rivals))
-        base, *pending = table.folders()
-        if len(pending) >= MAX_PENDING_WRITES or table.size(pending) > self.rewrite_above * table.size([base]):
-            self.fold()
-
-    def fold(self) -> None:
-        """Rewrite the table with its pending updates applied, so that its files hold each key once."""
-        if len(self.table.folders()) > 1:
-            self.table.replace(self.read())
+    partition: Column
+
+    def upsert(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge the stored ``batch`` in, creating the table if need be. Returns its keys' rows before and after.
+
+        One scan of the key and partition columns finds where those keys are. Only their partitions and the
+        batch's own are read in full and rewritten.
+        """
+        if not self.table.exists():
+            self.table.replace_partitions(self.resolve(batch), self.partition)
+            created = self.table.read()
+            return created.limit(0), created
+
+        keys = batch.select(*self.keys).distinct()
+        everywhere = null_safe_join(self.table.read(), keys, self.keys, "left_semi")
+        touched = partitions_of(everywhere.unionByName(batch, allowMissingColumns=True), self.partition)
+        stored = self.table.read_partitions(touched)
+        before, bystanders = (null_safe_join(stored, keys, self.keys, how) for how in ("left_semi", "left_anti"))
+        after = self.resolve(before.unionByName(batch, allowMissingColumns=True))
+        if touched:
+            self.table.replace_partitions(bystanders.unionByName(after), self.partition, touched)
+        return before, after

@@ -1,19 +1,23 @@
 """Stored Parquet tables that a stopped job cannot leave half written, grouped into named layers."""
 
 import json
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from journeylens.functions.text import quoted
-from journeylens.sources.files import Files, scratch_folder
+from journeylens.sources.files import Files, FolderSize, measure_folder, scratch_folder
+from journeylens.sources.frames import small_frame
 
 LAYER_NAMES = ("bronze", "silver", "gold", "reports")
 
 _FOLDER_NAMES_IN_UTC = {"timeZone": "UTC"}
+_PARTITION = "table_partition"
 
 
 class MissingTablesError(LookupError):
@@ -57,70 +61,112 @@ class Table:
         """The folders that hold the table's rows, oldest first."""
         return self._record()["folders"] if self.exists() else []
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._record()["schema"])
+
     def notes(self) -> dict[str, object]:
         """What the writer of the latest version recorded with it."""
         return self._record()["notes"] if self.exists() else {}
 
-    def file_sizes(self) -> dict[str, list[int]]:
-        """The sizes of the data files in each of the table's folders."""
-        return {folder: self._files.data_file_sizes(folder) for folder in self.folders()}
-
-    def size(self, folders: Iterable[str] | None = None) -> int:
-        """Bytes on storage, of all the table's folders or of some."""
-        return sum(map(self._files.size, self.folders() if folders is None else folders))
+    def folder_sizes(self) -> dict[str, FolderSize]:
+        """The size of each folder. Appended ones were measured when they were written, and are never listed again."""
+        recorded = self._record()["sizes"] if self.exists() else {}
+        return {
+            folder: FolderSize(*recorded[folder]) if folder in recorded else measure_folder(self.spark, folder)
+            for folder in self.folders()
+        }
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, for the storage's retention job to clear."""
         used = self.folders()
         return [found.path for found in self._files.matching(f"{self.path}/rows-*") if found.path not in used]
 
-    def read(self, version: int | None = None, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the latest or an earlier ``version``, or of some of its ``folders``."""
-        record = self._record(version)
-        schema = StructType.fromJson(record["schema"])
-        stored = self.spark.read.schema(schema).options(**_FOLDER_NAMES_IN_UTC).parquet(*(folders or record["folders"]))
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its ``folders``."""
+        record = self._record()
+        schema, folders = StructType.fromJson(record["schema"]), record["folders"] if folders is None else folders
+        if not folders:
+            return small_frame(self.spark, [], schema.toNullable().toDDL())
+        stored = self.spark.read.schema(schema).options(**_FOLDER_NAMES_IN_UTC).parquet(*folders)
         return stored.selectExpr(*map(quoted, schema.names))
 
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The rows in some of the partitions that ``replace_partitions`` wrote."""
+        return self.read([folder for folder in self.folders() if _partition_in(folder) in names])
+
     def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Mapping[str, object] | None = None
+    ) -> None:
+        """Make ``rows`` the table's data and schema."""
+        self._commit(rows.schema, [self._write(rows, partition_by)], notes=notes)
+
+    def replace_partitions(
         self,
         rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        keep: Sequence[str] = (),
+        partition: Column,
+        names: Collection[str] | None = None,
         notes: Mapping[str, object] | None = None,
     ) -> None:
-        """Make ``rows`` the table's data and schema, together with the existing folders named in ``keep``."""
-        version = self.version + 1
-        folder = f"{self.path}/rows-{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**_FOLDER_NAMES_IN_UTC).parquet(folder, partitionBy=list(partition_by) or None)
-        self._commit(version, rows.schema, [*keep, folder], notes)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to an unpartitioned table, creating it on the first call."""
-        folders = self.folders()
-        if folders and rows.dtypes != self.read().dtypes:
+        """Put ``rows`` in place of the partitions with these ``names``, or of all. The others' files stay as they are.
+
+        ``partition`` names each row's partition in letters, digits and hyphens. Large ones are written by many tasks.
+        """
+        kept = [folder for folder in self.folders() if names is not None and _partition_in(folder) not in names]
+        folder = self._write(rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION), [_PARTITION])
+        written = [found.path for found in self._files.matching(f"{folder}/{_PARTITION}=*")]
+        self._commit(rows.schema, [*kept, *written], notes=notes)
+
+    def append(self, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+        """Add ``rows`` as a new folder, possibly ``instead_of`` some old ones. The first call creates the table."""
+        if self.exists() and rows.schema.simpleString() != self.schema().simpleString():
             raise ValueError(f"the rows to append do not have the columns of {self.path}")
-        self.replace(rows, keep=folders)
+        kept = {folder: size for folder, size in self.folder_sizes().items() if folder not in instead_of}
+        folder = self._write(rows)
+        self._commit(rows.schema, [*kept, folder], sizes=kept | {folder: measure_folder(self.spark, folder)})
 
     def adopt(self, path: str, schema: str) -> None:
         """Create the table from existing Parquet data without copying it. The data must stay as it is."""
-        self._commit(1, StructType.fromDDL(schema), [Files(self.spark, path).qualified(path)])
+        if self.exists():
+            raise FileExistsError(f"the table {self.path} has been written already")
+        folder = Files(self.spark, path).qualified(path)
+        self._commit(StructType.fromDDL(schema), [folder], sizes={folder: measure_folder(self.spark, folder)})
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{self.path}/rows-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**_FOLDER_NAMES_IN_UTC).parquet(folder, partitionBy=list(partition_by) or None)
+        return folder
 
     def _commit(
-        self, version: int, schema: StructType, folders: Sequence[str], notes: Mapping | None = None
+        self, schema: StructType, folders: Sequence[str], sizes: Mapping | None = None, notes: Mapping | None = None
     ) -> None:
-        record = {"schema": schema.jsonValue(), "folders": list(folders), "notes": dict(notes or {})}
-        self._files.create_text(self._record_path(version), json.dumps(record))
+        record = {"schema": schema.jsonValue(), "folders": list(folders), "sizes": sizes or {}, "notes": notes or {}}
+        self._files.create_text(self._record_path(self.version + 1), json.dumps(record))
 
-    def _record(self, version: int | None = None) -> dict:
-        version = version or self.version
-        if not version:
+    def _record(self) -> dict:
+        if not (version := self.version):
             raise MissingTablesError([self.path])
-        return json.loads(self._files.read_text(self._record_path(version)))
+        return {"sizes": {}} | json.loads(self._files.read_text(self._record_path(version)))
 
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"
 
 
+def _partition_in(folder: str) -> str:
+    return folder.rpartition(f"/{_PARTITION}=")[2]
+
+
+def _globs(folders: Iterable[str]) -> list[str]:
+    """One pattern for each file system, which matches all of its ``folders``."""
+    paths_by_root = defaultdict(list)
+    for folder in folders:
+        root, path = re.fullmatch(r"([^/]*(?://[^/]*)?/)(.*)", folder).groups()
+        paths_by_root[root].append(path)
+    return [
+        root + (paths[0] if len(paths) == 1 else "{" + ",".join(path.replace(",", r"\,") for path in paths) + "}")
+        for root, paths in paths_by_root.items()
+    ]
+
+
 @dataclass(frozen=True)
 class Layer:
     """A folder of tables, published to SQL under the namespace ``name``."""
@@ -137,11 +183,14 @@ class Layer:
         folders = Files(self.spark, self.path).matching(f"{self.path}/*")
         return [folder.name for folder in folders if self.table(folder.name).exists()]
 
+    def missing(self, names: Iterable[str]) -> list[str]:
+        """The full names of those tables that have not been written."""
+        return [f"{self.name}.{name}" for name in names if not self.table(name).exists()]
+
     def require(self, names: Iterable[str]) -> dict[str, Table]:
         """The named tables. Fails before any work starts, naming every one that is missing."""
         tables = {name: self.table(name) for name in names}
-        missing = [f"{self.name}.{name}" for name, table in tables.items() if not table.exists()]
-        if missing:
+        if missing := self.missing(tables):
             raise MissingTablesError(missing)
         return tables
 
@@ -157,10 +206,10 @@ class Layer:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
 
     def publish(self, name: str) -> None:
-        """Point the SQL name of a table at its latest version."""
+        """Point the SQL name of a table at its latest version, as one scan however many folders it has."""
         table = self.table(name)
-        columns = ", ".join(map(quoted, table.read().columns))
-        scans = [f"SELECT {columns} FROM parquet.{quoted(folder)}" for folder in table.folders()]
+        columns = ", ".join(map(quoted, table.schema().names))
+        scans = [f"SELECT {columns} FROM parquet.{quoted(pattern)}" for pattern in _globs(table.folders())]
         self.publish_view(name, " UNION ALL ".join(scans))
 
     def publish_preview(self, name: str, rows: int = 5) -> None:

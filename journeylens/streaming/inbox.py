@@ -1,27 +1,37 @@
 """Watched folders in which raw rows arrive, and the replay of stored history through them."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeylens.functions.time import micros
 from journeylens.jobs.steps import side_by_side
-from journeylens.sources.feeds import LOADED_AT, Feed
-from journeylens.sources.files import Files, scratch_folder
+from journeylens.sources.feeds import FEEDS, LOADED_AT, Feed
+from journeylens.sources.files import Files
 from journeylens.sources.frames import union_all
 
 HEARTBEAT = "heartbeat_at"
 END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
+REPLAY_SPAN = timedelta(days=28)
+
+_FEWEST_WAVES = 3
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """One folder of Parquet files per feed. Columns that a file lacks are read as null."""
+    """One folder of Parquet files per feed. Columns that a file lacks are read as null.
+
+    With ``max_batch_bytes`` a backlog is taken oldest file first, so much per feed at a time. That suits the stateful
+    jobs only if the files landed in the order of their loads.
+    """
 
     spark: SparkSession
     path: str
+    max_batch_bytes: int | None = None
 
     def folder(self, feed: Feed) -> str:
         """The feed's watched folder, which is made if need be."""
@@ -29,10 +39,15 @@ class Inbox:
         Files(self.spark, folder).make_folder(folder)
         return folder
 
+    def feeds(self) -> list[Feed]:
+        """The feeds that have a folder here."""
+        return [feed for feed in FEEDS if Files(self.spark, self.path).exists(f"{self.path}/{feed.name}")]
+
     def watch(self, feed: Feed) -> DataFrame:
         """The feed's raw rows as a stream. ``heartbeat_at`` is null except on heartbeats."""
         reader = self.spark.readStream.schema(f"{feed.raw_schema}, {HEARTBEAT} timestamp")
-        return reader.option("recursiveFileLookup", True).parquet(self.folder(feed))
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        return reader.options(recursiveFileLookup=True, **limit).parquet(self.folder(feed))
 
     def land(self, feed: Feed, rows: DataFrame) -> None:
         """Let ``rows`` arrive as new files of the feed."""
@@ -47,8 +62,12 @@ class Inbox:
         beat = self.spark.range(1, numPartitions=1).select(F.lit("").alias("member_id"), F.lit(at).alias(HEARTBEAT))
         self.land(feed, beat)
 
-    def replay(self, history: Mapping[Feed, DataFrame], waves: int, then_end: bool = False) -> Iterator[int]:
-        """Land stored rows in load order, as ``waves`` equal spans of time, and yield after each wave."""
+    def replay(self, history: Mapping[Feed, DataFrame], span: timedelta = REPLAY_SPAN) -> Iterator[None]:
+        """Land stored rows in load order, at most ``span`` of load time at once, and yield after each such wave.
+
+        A job that catches up after every wave holds the state of one span and its allowed delay, however long
+        the history is.
+        """
         loaded_at = F.unix_micros(LOADED_AT)
         load_times = union_all(rows.select(LOADED_AT) for rows in history.values())
         first, last = load_times.agg(F.min(loaded_at), F.max(loaded_at)).first()
@@ -56,21 +75,21 @@ class Inbox:
             # Empty files still make a batch, which creates the job's tables.
             for feed, rows in history.items():
                 self.land(feed, rows)
-            yield waves - 1
+            yield
             return
 
-        staging = scratch_folder(self.spark, "replay")
-        wave_of_row = F.least(F.floor((loaded_at - first) / ((last - first) // waves + 1)), F.lit(waves - 1))
-
-        def stage(feed: Feed) -> None:
-            history[feed].withColumn("wave", wave_of_row).write.parquet(f"{staging}/{feed.name}", partitionBy="wave")
-
-        side_by_side(self.spark, stage, history)
-        files = Files(self.spark, staging)
-        for wave in range(waves):
-            for feed in history:
-                for staged in files.matching(f"{staging}/{feed.name}/wave={wave}"):
-                    files.rename(staged.path, f"{self.folder(feed)}/replay-{wave}")
-                if then_end and wave == waves - 1:
-                    self.heartbeat(feed)
-            yield wave
+        width = min(micros(span), (last - first) // _FEWEST_WAVES + 1)
+        files, replay_id = Files(self.spark, self.path), uuid.uuid4().hex[:8]
+        with files.temporary_folder(self.path, "replay") as staging:
+
+            def stage(feed: Feed) -> None:
+                rows = history[feed].withColumn("wave", F.floor((loaded_at - first) / width))
+                rows.write.parquet(f"{staging}/{feed.name}", partitionBy="wave")
+
+            side_by_side(self.spark, stage, history)
+            waves = {int(staged.name.partition("=")[2]) for staged in files.matching(f"{staging}/*/wave=*")}
+            for wave in sorted(waves):
+                for feed in history:
+                    for staged in files.matching(f"{staging}/{feed.name}/wave={wave}"):
+                        files.rename(staged.path, f"{self.folder(feed)}/replay-{replay_id}-{wave}")
+                yield

@@ -1,17 +1,22 @@
 """The streaming jobs. Each keeps its checkpoint and its tables in ``folder`` and can be restarted there."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeylens.jobs.incremental import KEPT_THROUGH, topic_mart
+from journeylens.functions.time import utc_date
+from journeylens.jobs.incremental import DailyMarts, leakage_cost_mart, topic_mart
 from journeylens.operators.versions import latest_per_key
 from journeylens.plans.journey_status import journey_signals, journey_status
 from journeylens.plans.marts import rank_opportunities
+from journeylens.plans.records import ANALYSED_THROUGH
+from journeylens.plans.trends import grade_hours
 from journeylens.rules import DEFAULT_RULES, Rules
 from journeylens.sources.feeds import CALLS, DIGITAL, PHARMACY, Feed
-from journeylens.sources.keyed import KeyedTable
+from journeylens.sources.frames import union_all
+from journeylens.sources.keyed import KeyedTable, by_hash, by_week, partitions_of
 from journeylens.sources.landing import watch_deliveries
 from journeylens.sources.tables import Table
 from journeylens.streaming import live
@@ -54,30 +59,61 @@ def kpi_alerts_job(inbox: Inbox, folder: str) -> StreamJob:
     """Keep one graded row per sliding day. Counts only grow, so a window's greatest row is its newest."""
     keys = ["window_start"]
     newest = partial(latest_per_key, keys=keys, order=["total_calls", "repeat_calls", "negative_calls"])
-    # The calendar keeps this table small, and rewriting it takes just one pass over the stateful batch.
-    windows = KeyedTable(Table(inbox.spark, f"{folder}/table"), keys, newest, rewrite_above=0)
+    windows = KeyedTable(Table(inbox.spark, f"{folder}/table"), keys, newest, by_week(utc_date("window_start")))
     return StreamJob.upserting(live.sliding_call_kpis(inbox.watch(CALLS)), folder, windows)
 
 
+def breakdown_alerts_job(inbox: Inbox, folder: str) -> StreamJob:
+    """Keep one graded row per signal, subject and hour. A late row revises its hour and the week that follows."""
+    table, week = Table(inbox.spark, f"{folder}/table"), by_week(utc_date("window_start"))
+
+    def revise(counts: DataFrame) -> None:
+        mondays = [date.fromisoformat(name) for name in partitions_of(counts, week)]
+        revised = {str(monday + timedelta(weeks=later)) for monday in mondays for later in (0, 1)}
+        context = revised | {str(monday - timedelta(weeks=1)) for monday in mondays}
+        if table.exists():
+            counts = counts.unionByName(table.read_partitions(context).select(*counts.columns))
+        newest = latest_per_key(counts, ["signal", "subject", "window_start"], ["event_count", "bad_events"])
+        table.replace_partitions(grade_hours(newest).where(week.isin(*revised)), week, revised)
+
+    hours = live.hourly_signals(inbox.watch(DIGITAL), inbox.watch(CALLS))
+    return StreamJob.for_each_batch(hours, folder, revise, table.read)
+
+
 def journey_monitor_job(inbox: Inbox, folder: str) -> StreamJob:
     """Keep one status row per member. The stored table is the only state."""
     signals = journey_signals(inbox.watch(DIGITAL), inbox.watch(CALLS), inbox.watch(PHARMACY))
-    statuses = KeyedTable(Table(inbox.spark, f"{folder}/table"), ["member_id"], journey_status)
+    statuses = KeyedTable(Table(inbox.spark, f"{folder}/table"), ["member_id"], journey_status, by_hash("member_id"))
     return StreamJob.upserting(signals, folder, statuses)
 
 
 def top_opportunities_job(inbox: Inbox, folder: str, rules: Rules = DEFAULT_RULES, top: int = 5) -> StreamJob:
     """Keep the best saving opportunities current. A correction takes back what its record had added."""
-    spark = inbox.spark
-    days, board = topic_mart(spark, folder, rules), Table(spark, f"{folder}/table")
+    days, board = topic_mart(inbox.spark, folder, rules), Table(inbox.spark, f"{folder}/table")
+
+    def refresh(batch: DataFrame) -> None:
+        _apply(days, batch)
+        board.replace(rank_opportunities(days.table("topic_days").read(), rules, top).select(*_BOARD_COLUMNS))
+
+    return StreamJob.for_each_batch(_arrivals(inbox, days), folder, refresh, board.read)
+
+
+def leakage_cost_job(inbox: Inbox, folder: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
+    """Keep the count and cost of leaked calls per day, topic and member group current, corrections included."""
+    costs = leakage_cost_mart(inbox.spark, folder, rules)
+    read = costs.table("leakage_cost").read
+    return StreamJob.for_each_batch(_arrivals(inbox, costs), folder, partial(_apply, costs), read)
+
+
+def _arrivals(inbox: Inbox, stored: DailyMarts) -> DataFrame:
+    """The feeds behind some marts as one stream, in which each row names its ``feed``."""
 
     def tagged(feed: Feed) -> DataFrame:
         rows = inbox.watch(feed).where(F.isnull(HEARTBEAT))
-        return rows.select(F.lit(feed.name).alias("feed"), *feed.raw_through(KEPT_THROUGH[feed]))
+        return rows.select(F.lit(feed.name).alias("feed"), *feed.raw_through(ANALYSED_THROUGH[feed]))
+
+    return union_all(map(tagged, stored.current.feeds), fill_missing=True)
 
-    def refresh(batch: DataFrame) -> None:
-        days.apply({feed: batch.where(F.col("feed") == feed.name) for feed in KEPT_THROUGH})
-        board.replace(rank_opportunities(days.table.read(), rules, top).select(*_BOARD_COLUMNS))
 
-    arrivals = tagged(CALLS).unionByName(tagged(DIGITAL), allowMissingColumns=True)
-    return StreamJob.for_each_batch(arrivals, folder, refresh, board.read)
+def _apply(stored: DailyMarts, batch: DataFrame) -> None:
+    stored.apply({feed: batch.where(F.col("feed") == feed.name) for feed in stored.current.feeds})

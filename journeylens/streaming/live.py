@@ -127,6 +127,30 @@ def sliding_call_kpis(
     )
 
 
+def hourly_signals(interactions: DataFrame, calls: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """Per hour, each journey's attempts and failures and each topic's calls and repeats, updated as they arrive.
+
+    An event is bad if any of its versions says so. As in ``sliding_call_kpis``, that is a fact of its own.
+    """
+
+    def facts(signal: str, stream: DataFrame, identity: list[str], is_bad: str) -> DataFrame:
+        columns = ["event_id", "at", "subject", "signal", "is_bad"]
+        fact = F.explode(F.array(F.lit(False), F.when(F.col(is_bad), True)))
+        stated = stream.select(*identity, F.lit(signal), fact, LOADED_AT, HEARTBEAT)
+        stated = stated.toDF(*columns, LOADED_AT, HEARTBEAT)
+        return distinct_timely(stated, "at", columns, max_delay, F.isnotnull("subject") & F.isnotnull("is_bad"))
+
+    attempt = ["interaction_id", "interaction_timestamp", "interaction_type"]
+    failures = facts("journey_failures", with_outcome(interactions), attempt, "is_failure")
+    repeats = facts("repeat_demand", calls, ["call_id", "call_timestamp", "call_topic"], "is_repeat_call")
+    return (
+        failures.unionByName(repeats)
+        .groupBy("signal", "subject", F.window("at", "1 hour"))
+        .agg(F.count_if(~F.col("is_bad")).alias("event_count"), F.count_if("is_bad").alias("bad_events"))
+        .select("signal", "subject", F.col("window.start").alias("window_start"), "event_count", "bad_events")
+    )
+
+
 def repeat_episodes(
     calls: DataFrame, rules: Rules = DEFAULT_RULES, max_delay: timedelta = MAX_DELAY
 ) -> DataFrame:

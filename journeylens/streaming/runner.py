@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from journeylens.session import temporary_settings
-from journeylens.sources.files import Files
+from journeylens.sources.files import Files, temporary_folder
 from journeylens.sources.keyed import KeyedTable
 
 STATE_PARTITIONS_SETTING = "spark.journeylens.statePartitions"
@@ -54,14 +54,22 @@ class StreamJob:
     def for_each_batch(
         cls, rows: DataFrame, folder: str, apply: Callable[[DataFrame], object], read: Callable[[], DataFrame]
     ) -> "StreamJob":
-        """Hand every batch of new or changed rows to ``apply``, which must tolerate seeing one twice."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-        return cls(rows.sparkSession, folder, writer, read)
+        """Hand every batch of new or changed rows to ``apply``, which must tolerate seeing one twice.
+
+        The batch is stored first, so ``apply`` may read it many times without running stateful operators again.
+        """
+
+        def store_and_apply(batch: DataFrame, _: int) -> None:
+            with temporary_folder(rows.sparkSession, "batch") as scratch:
+                batch.write.parquet(f"{scratch}/rows")
+                apply(rows.sparkSession.read.schema(batch.schema.toDDL()).parquet(f"{scratch}/rows"))
+
+        return cls(rows.sparkSession, folder, rows.writeStream.outputMode("update").foreachBatch(store_and_apply), read)
 
     @classmethod
-    def upserting(cls, rows: DataFrame, folder: str, table: KeyedTable) -> "StreamJob":
-        """Merge every batch into ``table``."""
-        return cls.for_each_batch(rows, folder, table.upsert, table.read)
+    def upserting(cls, rows: DataFrame, folder: str, keyed: KeyedTable) -> "StreamJob":
+        """Merge every batch into a table."""
+        return cls.for_each_batch(rows, folder, keyed.upsert, keyed.table.read)
 
     def start(self, flush: bool = True, **trigger) -> StreamingQuery:
         """Start the query, for example with ``processingTime="1 minute"``.

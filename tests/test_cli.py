@@ -31,6 +31,7 @@ def test_list_describes_every_query(capsys):
 def test_a_night_can_be_queried_by_sql_and_compared_with_a_repriced_one(spark, landing, tmp_path):
     warehouse = f"--warehouse {tmp_path} --layers landed cleaned summed told --as-of 2024-12-10".split()
     assert main(["nightly", "--landing", landing, *warehouse], spark) == 0
+    spark.table("summed.top_opportunities").write.parquet(f"{tmp_path}/copy")
     assert main(["nightly", "--landing", landing, *warehouse, "--stages", "gold", "--cost-per-call", "100"], spark) == 0
 
     for layer in ("summed", "told"):
@@ -39,7 +40,8 @@ def test_a_night_can_be_queried_by_sql_and_compared_with_a_repriced_one(spark, l
     main(["sql", f"SELECT estimated_savings, total_leakage {statement}", *warehouse, f"--save={tmp_path}/sql"], spark)
     assert values(spark.read.parquet(f"{tmp_path}/sql")) == [("$12", 1)]
 
-    main(f"changes {tmp_path}/summed/top_opportunities --keys call_topic --save {tmp_path}/changes".split(), spark)
+    compared = f"{tmp_path}/copy {tmp_path}/summed/top_opportunities"
+    main(f"changes {compared} --keys call_topic --save {tmp_path}/changes".split(), spark)
     changes = values(spark.read.parquet(f"{tmp_path}/changes"), "change_type", "estimated_savings")
     assert dict(changes) == {"update_preimage": 12.5, "update_postimage": 100}
 
@@ -81,3 +83,11 @@ def test_stream(spark, tmp_path):
     Inbox(spark, f"{tmp_path}/inbox").land(DIGITAL, raw_frame(spark, DIGITAL, [attempt()]))
     assert main(f"stream journey-monitor --inbox {tmp_path}/inbox --folder {tmp_path}".split(), spark) == 0
     assert values(Table(spark, f"{tmp_path}/table").read(), "journey_status") == ["stuck"]
+
+
+def test_closing_the_feeds_writes_what_a_stream_was_holding_back(spark, tmp_path):
+    Inbox(spark, f"{tmp_path}/inbox").land(CALLS, raw_frame(spark, CALLS, [call()]))
+    command = f"stream leakage --inbox {tmp_path}/inbox --folder {tmp_path} --max-batch-mb 64"
+    for declaration, rows in [("--complete-until 2024-12-12", 0), ("--close", 1)]:
+        assert main(f"{command} {declaration}".split(), spark) == 0
+        assert spark.read.parquet(f"{tmp_path}/table").count() == rows

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from journeylens.jobs.changes import changes_since
+from journeylens.jobs.changes import changes_between
 from journeylens.operators.versions import table_changes
 from journeylens.plans.marts import LEAKAGE_KEYS
 from journeylens.plans.records import Records
@@ -15,7 +15,6 @@ from journeylens.queries.plain_sql import sql_for
 from journeylens.rules import Period
 from journeylens.sources.feeds import CALLS, DIGITAL, MEMBERS
 from journeylens.sources.frames import small_frame
-from journeylens.sources.tables import Table
 from tests.builders import DAY, HOUR, NOON, attempt, call, member, raw_frame, values
 from tests.comparison import query_duckdb
 from tests.messy import messy_tables
@@ -80,12 +79,11 @@ def test_changes_treat_null_as_a_value(spark):
     }
 
 
-def test_changes_of_a_table_without_a_key_count_repeated_rows(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    for numbers in ([1, 1, 1, 2, None], [1, 2, None, None]):
-        table.replace(small_frame(spark, zip(numbers), "n int"))
-    assert Counter(values(changes_since(table, 1))) == {("delete", 1): 2, ("insert", None): 1}
-    assert values(changes_since(table, 0), "change_type") == ["insert"] * 4
+def test_changes_without_keys_count_repeated_rows(spark):
+    old, new = (small_frame(spark, zip(numbers), "n int") for numbers in ([1, 1, 1, 2, None], [1, 2, None, None]))
+    assert Counter(values(changes_between(old, new))) == {("delete", 1): 2, ("insert", None): 1}
+    assert values(changes_between(old.limit(0), new), "change_type") == ["insert"] * 4
+    assert changes_between(new, new).isEmpty()
 
 
 def test_applying_the_changes_to_the_old_mart_gives_the_new_one(spark, messy_dir, tables):

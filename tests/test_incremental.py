@@ -1,15 +1,18 @@
-"""A refresh recomputes only the affected days, and always equals a full rebuild."""
+"""A refresh recomputes only the affected days or members, and always equals a full rebuild."""
 
-import math
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 
-from journeylens.jobs.incremental import kpi_mart
+from journeylens.jobs.incremental import call_marts, kpi_mart
+from journeylens.jobs.timeline import StoredTimeline
 from journeylens.queries.plain_sql import sql_for
 from journeylens.rules import Rules
-from journeylens.sources.feeds import CALLS, DIGITAL
-from tests.builders import DAY, HOUR, NOON, attempt, call, raw_frame
+from journeylens.sources.feeds import CALLS, DIGITAL, read_raw
+from journeylens.sources.landing import landed_files, read_waiting
+from journeylens.sources.tables import Table
+from tests.builders import DAY, HOUR, NOON, attempt, call, member, raw_frame
 from tests.comparison import assert_same_table, query_duckdb
 from tests.messy import messy_tables
 
@@ -20,54 +23,90 @@ def dates(*offsets: int) -> set:
     return {(NOON + offset * DAY).date() for offset in offsets}
 
 
+@pytest.fixture
+def kpis(spark, tmp_path):
+    return kpi_mart(spark, str(tmp_path))
+
+
 @pytest.fixture
 def refresh(spark, tables, tmp_path):
-    """Apply arrivals, check the mart against all rows so far, and return the recomputed days."""
-    mart = replace(kpi_mart(spark, str(tmp_path)), rebuild_above=math.inf)
-    all_calls, all_attempts = [], []
-
-    def apply(calls=(), attempts=(), **changed_settings):
-        all_calls.extend(calls)
-        all_attempts.extend(attempts)
-        arrivals = {CALLS: raw_frame(spark, CALLS, calls), DIGITAL: raw_frame(spark, DIGITAL, attempts)}
-        days = replace(mart, **changed_settings).apply(arrivals)
-        so_far = tables(call_center=all_calls, digital_interactions=all_attempts)
-        assert_same_table(mart.table.read(), query_duckdb(so_far, sql_for("executive_kpis")))
-        return None if days is None else set(days)
+    """Apply arrivals to a job, check its marts against all rows so far, and return what it recomputed."""
+    so_far = defaultdict(list)
+
+    def apply(job, **arrivals):
+        for name, rows in arrivals.items():
+            so_far[name].extend(rows)
+        recomputed = job.apply(
+            {feed: raw_frame(spark, feed, arrivals.get(feed.name, ())) for feed in job.current.feeds}
+        )
+        data_dir = tables(**so_far)
+        for name in ["member_journey_timeline"] if isinstance(job, StoredTimeline) else [
+            mart.name for mart in job.marts
+        ]:
+            assert_same_table(Table(spark, f"{tmp_path}/{name}").read(), query_duckdb(data_dir, sql_for(name)))
+        return set(recomputed) if isinstance(recomputed, list) else recomputed
 
     return apply
 
 
-def test_each_kind_of_arrival_touches_only_its_days(refresh):
+def test_each_kind_of_arrival_touches_only_its_days(refresh, kpis):
     evening = NOON + 4 * DAY + 11 * HOUR
     calls = [call(NOON + day * DAY, call_id=f"day {day}") for day in range(10)]
     attempts = [attempt(evening, interaction_id="withdrawn"), attempt(NOON - 50 * DAY - HOUR)]
-    assert refresh(calls, attempts) is None
+    assert refresh(kpis, call_center=calls, digital_interactions=attempts) is None
+
+    assert refresh(kpis, call_center=[call(NOON + 20 * DAY, call_id="day 2", **LATER)]) == dates(2, 20)
+    assert refresh(kpis, digital_interactions=[attempts[0] | {"outcome": "success"} | LATER]) == dates(4, 5)
+    assert refresh(kpis, call_center=[call(NOON - 50 * DAY, call_date=None)]) == {None}
+    assert refresh(kpis, call_center=[call(NOON + 30 * DAY), call(call_date=None)]) == {None, *dates(30)}
+    assert refresh(kpis, call_center=[calls[2], calls[3] | LATER]) == set()
+
 
-    assert refresh(calls=[call(NOON + 20 * DAY, call_id="day 2", **LATER)]) == dates(2, 20)
-    assert refresh(attempts=[attempt(evening, interaction_id="withdrawn", outcome="success", **LATER)]) == dates(4, 5)
-    assert refresh(calls=[call(NOON - 50 * DAY, call_date=None)]) == {None}
-    assert refresh(calls=[call(NOON + 30 * DAY), call(call_date=None)]) == {None, *dates(30)}
-    assert refresh() == set()
+def test_a_delivery_of_any_size_recomputes_only_its_days(spark, small_dir, kpis):
+    landing = landed_files(spark, small_dir, [CALLS, DIGITAL])
+    kpis.apply({feed: read_raw(spark, small_dir, feed) for feed in (CALLS, DIGITAL)})
+    days = kpis.apply({feed: read_waiting(spark, landing, feed) for feed in (CALLS, DIGITAL)})
+    stored = kpis.table("executive_kpis").read()
+    assert 3 <= len(days) < stored.count() / 10
+    assert_same_table(stored, query_duckdb(small_dir, sql_for("refresh_kpis")))
 
 
-def test_a_run_that_stopped_before_writing_the_mart_is_made_good(refresh):
+def test_a_run_that_stopped_before_writing_the_mart_is_made_good(refresh, kpis):
     def stop(_):
         raise InterruptedError
 
-    refresh([call(call_id="moved"), call(NOON + DAY)])
+    refresh(kpis, call_center=[call(call_id="moved"), call(NOON + DAY)])
     correction = call(NOON + 5 * DAY, call_id="moved", **LATER)
     with pytest.raises(InterruptedError):
-        refresh([correction], finish=stop)
-    assert refresh([correction]) is None
+        refresh(replace(kpis, marts=[replace(kpis.marts[0], finish=stop)]), call_center=[correction])
+    assert refresh(kpis, call_center=[correction]) is None
 
 
-def test_new_rules_rebuild_every_day(refresh):
-    refresh([call()])
-    assert refresh(rules=Rules(trend_recent_days=7)) is None
+def test_new_rules_rebuild_every_day(refresh, kpis):
+    refresh(kpis, call_center=[call()])
+    assert refresh(replace(kpis, rules=Rules(trend_recent_days=7))) is None
 
 
-def test_messy_rows_in_arbitrary_batches(refresh):
+def test_messy_rows_in_arbitrary_batches(refresh, kpis):
     rows = messy_tables(seed=2)
-    for batch in (slice(60, None), slice(0, 10), slice(10, 60), slice(5, 15)):
-        refresh(rows[CALLS.name][batch], rows[DIGITAL.name][batch])
+    for batch in (slice(0, 10), slice(60, None), slice(10, 60), slice(5, 15)):
+        refresh(kpis, **{feed.name: rows[feed.name][batch] for feed in (CALLS, DIGITAL)})
+
+
+def test_a_members_calls_of_all_dates_follow_a_change_of_plan(spark, refresh, tmp_path):
+    marts = call_marts(spark, str(tmp_path))
+    calls = [call(), call(NOON + 9 * DAY), call(NOON + 3 * DAY, member_id="M2"), call(NOON + 5 * DAY, member_id="M3")]
+    refresh(marts, members=[member(), member("M2")], call_center=calls, digital_interactions=[attempt()])
+    changes = [member(plan_type="PPO", **LATER), member("M2", age=71, tenure_months=4, **LATER), member("M3")]
+    assert refresh(marts, members=changes) == dates(0, 9, 5)
+
+
+def test_the_timeline_is_recomputed_for_both_members_of_a_moved_failure_and_no_other(spark, refresh, tmp_path):
+    timeline, failure, ids = StoredTimeline(spark, str(tmp_path)), attempt(), ["M1", "M2", "M3"]
+    calls = [call(member_id=member_id) for member_id in ids]
+    assert refresh(
+        timeline, members=[*map(member, ids)], call_center=calls, digital_interactions=[failure, attempt()]
+    ) is None
+    files = set(timeline.table.read().inputFiles())
+    assert refresh(timeline, digital_interactions=[failure | {"member_id": "M2"} | LATER], call_center=calls) == 2
+    assert len(files & set(timeline.table.read().inputFiles())) == 1

@@ -1,19 +1,21 @@
 """The nightly job: what it stores, how it fails and how it recovers."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from journeylens.jobs import bronze, dashboard, gold, silver
+from journeylens.jobs import audit, bronze, dashboard, gold, silver
 from journeylens.jobs.daily import run_nightly
 from journeylens.jobs.steps import FAILED, SUCCESS, StageFailedError
 from journeylens.plans import marts
 from journeylens.plans import silver as cleaning
 from journeylens.plans.views import VIEWS
+from journeylens.queries import nightly
 from journeylens.queries.plain_sql import sql_for
 from journeylens.rules import LAST_DELIVERY, YEAR_END
 from journeylens.sources.feeds import CLAIMS, FEEDS, MEMBERS
 from journeylens.sources.landing import landed_files
 from journeylens.sources.tables import MissingTablesError, Warehouse
-from tests.builders import values
+from tests.builders import DAY, NOON, values
 from tests.comparison import assert_same_table, query_duckdb
 
 PUBLISHED = {
@@ -48,11 +50,44 @@ def test_published_rows(spark, built, messy_dir, sql_name):
 
 def test_the_run_reports_every_table(spark, built):
     report = built.reports.table("last_run").read()
-    assert values(report, "status") == [SUCCESS] * (len(FEEDS) + len(PUBLISHED))
+    assert values(report, "status") == [SUCCESS] * (len(FEEDS) + len(PUBLISHED) + len([audit.TOTALS, audit.FINDINGS]))
     assert dict(values(report, "name", "row_count"))["claims"] == spark.table("raw.claims_raw").count()
     assert spark.table("raw.claims_raw_preview").count() == 5
 
 
+def test_the_run_stores_its_null_counts_and_passes_its_own_checks(built, messy_dir):
+    nulls = built.reports.table(silver.NULL_COUNTS).read().where("null_count > 0")
+    assert_same_table(nulls, query_duckdb(messy_dir, sql_for("silver_null_profile")).select(nulls.columns))
+    assert_same_table(
+        built.reports.table(audit.TOTALS).read(), query_duckdb(messy_dir, sql_for("layer_reconciliation"))
+    )
+    assert set(
+        values(built.reports.table(audit.FINDINGS).read(), "mart", "status")
+    ) == {(name, "ok") for name in gold.MARTS}
+
+
+def test_a_stale_mart_fails_the_checks_which_say_on_which_days(spark, built, tmp_path):
+    fresh, moved, repriced = Warehouse.at(spark), NOON.date(), (NOON + DAY).date()
+    day, cost = F.col("call_date"), F.col("estimated_daily_call_cost")
+    outdated = {
+        "call_date": F.when(day == moved, moved - 365 * DAY).otherwise(day),
+        "estimated_daily_call_cost": F.when(day == repriced, cost + 1).otherwise(cost),
+    }
+    for name in gold.MARTS:
+        rows = built.gold.table(name).read()
+        fresh.gold.table(name).replace(rows.withColumns(outdated) if name == "executive_kpis" else rows)
+
+    with pytest.raises(StageFailedError, match=audit.FINDINGS):
+        run_nightly(
+            Warehouse(built.bronze, built.silver, fresh.gold, fresh.reports), str(tmp_path), YEAR_END, stages=["checks"]
+        )
+    assert values(fresh.reports.table(audit.TOTALS).read().where("NOT agrees"), "source") == ["executive_kpis"]
+    findings = fresh.reports.table(audit.FINDINGS).read().where("status <> 'ok'").orderBy("mart_date")
+    assert values(findings, "mart_date", "status") == [
+        (moved - 365 * DAY, "surplus"), (moved, "missing"), (repriced, "differs")
+    ]
+
+
 def test_a_stopped_run_and_a_second_load_of_the_same_files_change_nothing(spark, messy_dir, tmp_path):
     landing, warehouse = landed_files(spark, messy_dir), Warehouse.at(spark, str(tmp_path))
     bronze.adopt_history(warehouse.bronze, messy_dir)
@@ -70,7 +105,7 @@ def test_files_that_were_loaded_before_can_be_skipped(spark, messy_dir):
     assert second.counts["loaded_records"] == 0
 
 
-@pytest.mark.parametrize(("stage", "missing"), [("silver", 7), ("gold", 6), ("reports", 5)])
+@pytest.mark.parametrize(("stage", "missing"), [("silver", 7), ("gold", 6), ("reports", 5), ("checks", 11)])
 def test_a_stage_names_all_its_missing_inputs(spark, tmp_path, stage, missing):
     with pytest.raises(MissingTablesError) as raised:
         run_nightly(Warehouse.at(spark), str(tmp_path), YEAR_END, stages=[stage])
@@ -84,6 +119,14 @@ def test_a_failing_feed_does_not_stop_the_others(spark, tmp_path):
     assert layer.table(MEMBERS.raw_table).exists()
 
 
+def test_a_feed_that_cannot_be_laid_out_fails_alone(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(
+        nightly, "landed_files", lambda *given: fail() if given[2] == [CLAIMS] else landed_files(*given)
+    )
+    statuses = dict(values(nightly.bronze_ingestion(spark, messy_dir), "feed", "status"))
+    assert statuses == {feed.name: FAILED if feed == CLAIMS else SUCCESS for feed in FEEDS}
+
+
 def test_a_failing_clean_table_takes_its_dependants_with_it_and_ends_the_run(spark, empty_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cleaning, "clean_members", fail)
     warehouse = Warehouse.at(spark)

@@ -1,7 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from journeylens.operators.joins import look_up
 from journeylens.operators.versions import latest_per_key
+from journeylens.plans.abandonment import calls_after_abandoning
 from journeylens.plans.leakage import attribute_leakage, flag_leakage
+from journeylens.plans.records import Records
 from journeylens.queries import clean, executive, insights, marts
+from journeylens.rules import YEAR_END
 from journeylens.session import temporary_settings
-from tests.builders import NOON, values
+from tests.builders import DAY, HOUR, NOON, attempt, call, values
 
 MANY_TASKS = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -100,3 +103,35 @@ def test_spark_can_split_a_hot_member_in_a_lookup(spark, plan_of):
         joined = look_up(spark.range(60_000).withColumn("key", key), members, "key")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_the_stored_copies_of_a_call_are_related_to_abandonments_as_one_row(spark):
+    def events(count: int, kind: str, at: datetime) -> DataFrame:
+        row = {
+            "member_id": "M1",
+            "event_timestamp": at,
+            "event_type": kind,
+            "event_subtype": "x",
+            "event_outcome": "abandoned",
+        }
+        return spark.range(count).select(*[F.lit(value).alias(name) for name, value in row.items()])
+
+    timeline = events(100_000, "call", NOON).union(events(2, "digital", NOON - HOUR))
+    assert values(calls_after_abandoning(timeline, YEAR_END), "pairs") == [200_000]
+
+
+@pytest.mark.usefixtures("eager_slicing")
+def test_a_sliced_timeline_computes_leakage_once(spark, small_dir, plan_of):
+    assert "call_center_raw" not in plan_of(marts.member_journey_timeline(spark, small_dir))
+
+
+def test_a_straggler_brings_back_only_its_own_members_old_loads(spark, tables):
+    july = NOON - 150 * DAY
+    attempts = [
+        attempt(july - HOUR), attempt(july - HOUR, member_id="M2"), attempt(july - HOUR, interaction_id="moved")
+    ]
+    attempts.append(attempts[-1] | {"member_id": "M3", "ingestion_timestamp": july + DAY})
+    straggler = call(july, call_date=NOON.date(), ingestion_timestamp=NOON)
+    recent = Records.in_folder(spark, tables(call_center=[straggler], digital_interactions=attempts)).recent(YEAR_END)
+    assert sorted(values(recent.attempts(), "member_id")) == ["M1", "M3"]
+    assert values(recent.flagged_calls(), "is_digital_leakage", "copies") == [(True, 1)]

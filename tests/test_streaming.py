@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from journeylens.queries import streams
 from journeylens.queries.plain_sql import sql_for
 from journeylens.session import temporary_settings
-from journeylens.sources.feeds import CALLS, DIGITAL, LOADED_AT, PHARMACY, read_raw
+from journeylens.sources.feeds import CALLS, DIGITAL, LOADED_AT, MEMBERS, PHARMACY, read_raw
 from journeylens.sources.tables import Table
 from journeylens.streaming import jobs
-from journeylens.streaming.inbox import Inbox
+from journeylens.streaming.inbox import REPLAY_SPAN, Inbox
+from journeylens.streaming.live import MAX_DELAY
+from journeylens.streaming.runner import StreamJob
 from tests.builders import DAY, HOUR, NOON, SECOND, attempt, call, raw_frame, values
 from tests.comparison import assert_same_table, query_duckdb
 
@@ -26,9 +28,24 @@ def land(spark, inbox):
     return lambda feed, *rows: inbox.land(feed, raw_frame(spark, feed, rows))
 
 
-@pytest.mark.parametrize("name", ["stream_leakage", "stream_kpi_alerts", "stream_repeat_episodes"])
+@pytest.mark.parametrize(
+    "name", ["stream_leakage", "stream_kpi_alerts", "stream_breakdown_alerts", "stream_repeat_episodes"]
+)
 def test_batching_does_not_change_the_result(spark, messy_dir, name):
-    assert_same_table(getattr(streams, name)(spark, messy_dir, waves=7), query_duckdb(messy_dir, sql_for(name)))
+    assert_same_table(getattr(streams, name)(spark, messy_dir, span=7 * DAY), query_duckdb(messy_dir, sql_for(name)))
+
+
+def test_state_is_bounded_by_the_span_and_the_delay_and_is_empty_at_the_end(spark, tables, monkeypatch):
+    held, catch_up = [0], StreamJob.catch_up
+
+    def catch_up_and_count(job: StreamJob, flush: bool = True) -> None:
+        for (state,) in (batch.stateOperators for batch in catch_up(job, flush).recentProgress):
+            held.extend([held[-1] + state.numRowsUpdated, held[-1] + state.numRowsUpdated - state.numRowsRemoved])
+
+    monkeypatch.setattr(StreamJob, "catch_up", catch_up_and_count)
+    one_a_day = [attempt(NOON + day * DAY) for day in range(200)]
+    assert streams.stream_dedup(spark, tables(digital_interactions=one_a_day)).count() == 200
+    assert 0 == held[-1] < max(held) <= (2 * REPLAY_SPAN + MAX_DELAY).days + 1
 
 
 def test_a_redelivery_is_dropped_across_restarts_and_old_state_is_evicted(inbox, land, tmp_path):
@@ -63,7 +80,7 @@ def test_the_live_leakage_window_ignores_daylight_saving_time(spark, tables):
     attempts = [attempt(after_clocks_go_back - gap) for gap in (DAY, DAY + SECOND)]
     data_dir = tables(call_center=[call(after_clocks_go_back)], digital_interactions=attempts)
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        linked = streams.stream_leakage(spark, data_dir, waves=1)
+        linked = streams.stream_leakage(spark, data_dir)
     assert values(linked, "interaction_timestamp") == [after_clocks_go_back - DAY]
 
 
@@ -84,6 +101,8 @@ def test_a_late_call_unites_two_episodes(inbox, land, tmp_path):
     ("make_job", "column", "before", "after"),
     [
         (jobs.top_opportunities_job, "avoidable_calls", [1], [0]),
+        (jobs.leakage_cost_job, "leaked_cost", [20], [0]),
+        (jobs.breakdown_alerts_job, "bad_events", [0, 1], [0, 1, 1]),
         (jobs.journey_monitor_job, "journey_status", ["called"], ["stuck"]),
         (jobs.dedup_job, "outcome", ["failure"], ["failure", "failure", "success"]),
     ],
@@ -93,7 +112,7 @@ def test_a_batch_rerun_after_a_crash_changes_nothing(inbox, land, tmp_path, make
     land(CALLS, call())
     land(DIGITAL, failure)
     job.catch_up(flush=False)
-    assert values(job.read(), column) == before
+    assert sorted(values(job.read(), column)) == before
 
     land(DIGITAL, failure | {"outcome": "success", "ingestion_timestamp": NOON + DAY}, attempt(NOON + HOUR))
     job.catch_up(flush=False)
@@ -106,18 +125,36 @@ def test_a_batch_rerun_after_a_crash_changes_nothing(inbox, land, tmp_path, make
 @pytest.mark.parametrize(
     ("make_job", "stored", "name"),
     [
-        (jobs.top_opportunities_job, "call_center_current", "stream_top_opportunities"),
+        (jobs.top_opportunities_job, "table", "stream_top_opportunities"),
+        (jobs.leakage_cost_job, "leakage_cost", "stream_leakage_cost"),
         (jobs.journey_monitor_job, "table", "stream_journey_monitor"),
     ],
 )
-def test_one_more_load_is_merged_without_a_rewrite(spark, medium_dir, inbox, tmp_path, make_job, stored, name):
+def test_after_one_more_load_the_stored_files_hold_each_key_once(
+    spark, medium_dir, inbox, tmp_path, make_job, stored, name
+):
     job, is_last_load = make_job(inbox, str(tmp_path)), F.col(LOADED_AT) >= datetime(2025, 1, 1, tzinfo=UTC)
     for part in (~is_last_load, is_last_load):
-        for feed in (CALLS, DIGITAL, PHARMACY):
+        for feed in (MEMBERS, CALLS, DIGITAL, PHARMACY):
             inbox.land(feed, read_raw(spark, medium_dir, feed).where(part))
         job.catch_up()
-    assert len(Table(spark, f"{tmp_path}/{stored}").folders()) == 2
-    assert_same_table(job.read(), query_duckdb(medium_dir, sql_for(name)))
+    files = spark.read.parquet(*Table(spark, f"{tmp_path}/{stored}").folders())
+    assert_same_table(files, query_duckdb(medium_dir, sql_for(name)))
+
+
+def test_a_surge_is_reported_at_once_and_withdrawn_when_late_rows_raise_its_baseline(inbox, land, tmp_path):
+    job, last_week = jobs.breakdown_alerts_job(inbox, str(tmp_path)), NOON - 3 * DAY
+    usual = [attempt(last_week, outcome="failure" if number < 4 else "success") for number in range(40)]
+    land(DIGITAL, *usual, *[attempt(NOON) for _ in range(8)])
+    job.catch_up()
+    assert values(job.read().where("is_alert"), "window_start", "bad_pct", "baseline_pct") == [(NOON, 100, 10)]
+
+    land(DIGITAL, *[row | {"outcome": "abandoned", "ingestion_timestamp": NOON + DAY} for row in usual[:30]])
+    job.catch_up()
+    assert values(job.read().orderBy("window_start"), "event_count", "bad_events", "baseline_pct", "is_alert") == [
+        (40, 30, None, False),
+        (8, 8, 75, False),
+    ]
 
 
 def test_a_job_can_keep_running_after_catching_up(inbox, land, tmp_path):

@@ -1,10 +1,10 @@
 """Stored tables: whole writes, upserts, compaction and layout."""
 
-import math
 from collections import Counter, defaultdict
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,12 +16,12 @@ from journeylens.operators.copies import list_copies
 from journeylens.operators.versions import latest_per_key
 from journeylens.queries import upkeep
 from journeylens.queries.plain_sql import sql_for
-from journeylens.sources import keyed
+from journeylens.sources import tables as stored_tables
 from journeylens.sources.feeds import CLAIMS
 from journeylens.sources.files import shared_folder, temporary_folder
 from journeylens.sources.frames import materialize, small_frame, stored_at
 from journeylens.sources.keyed import KeyedTable
-from journeylens.sources.tables import Table
+from journeylens.sources.tables import Layer, Table
 from tests.builders import DAY, NOON, call, delivery, loaded, member, values
 from tests.comparison import assert_same_table, query_duckdb
 
@@ -32,7 +32,7 @@ def table(spark, tmp_path) -> Table:
 
 
 def file_sizes(table: Table) -> list[int]:
-    return [size for sizes in table.file_sizes().values() for size in sizes]
+    return [Path(urlparse(file).path).stat().st_size for file in table.read().inputFiles()]
 
 
 def test_a_failed_write_leaves_the_last_version(spark, table):
@@ -44,10 +44,10 @@ def test_a_failed_write_leaves_the_last_version(spark, table):
 
 def test_a_table_can_be_replaced_from_itself_with_another_schema(spark, table):
     table.replace(spark.range(3))
-    first_folders = table.folders()
+    first_folders, earlier_reader = table.folders(), table.read()
     table.replace(table.read().agg(F.sum("id").cast("string").alias("total")))
     assert values(table.read(), "total") == ["3"]
-    assert table.read(version=1).count() == 3
+    assert earlier_reader.count() == 3
     assert table.unused_folders() == first_folders
 
 
@@ -76,18 +76,29 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("rewrite_above", [0, math.inf], ids=["rewritten", "stored beside"])
-def test_upserts_in_any_order_and_replayed_give_the_newest_rows(spark, table, monkeypatch, rewrite_above):
-    monkeypatch.setattr(keyed, "MAX_PENDING_WRITES", 3)
-    current = KeyedTable(table, ["key"], partial(latest_per_key, keys=["key"], order=["version"]), rewrite_above)
-    batches = [[("a", 5), ("b", 1), (None, 1)], [("a", 2), (None, 3), ("c", 1), ("c", 2)], [("b", 9), ("c", 1)]]
+def newest_by_decade(table: Table) -> KeyedTable:
+    newest = partial(latest_per_key, keys=["key"], order=["version"])
+    return KeyedTable(table, ["key"], newest, F.expr("string(version div 10)"))
+
+
+def test_upserts_in_any_order_and_replayed_store_each_keys_newest_row_once(spark, table):
+    batches = [[("a", 50), ("b", 1), (None, 1)], [("a", 2), (None, 30), ("c", 1), ("c", 2)], [("b", 90), ("c", 1)]]
     newest = {}
-    for batch in [*batches, batches[1], []]:
-        current.upsert(small_frame(spark, batch, "key string, version int"))
+    for batch in [[], *batches, batches[1], []]:
+        newest_by_decade(table).upsert(small_frame(spark, batch, "key string, version int"))
         for key, version in batch:
             newest[key] = max(version, newest.get(key, 0))
-        assert Counter(values(current.read())) == Counter(newest.items())
-        assert len(table.folders()) <= 3
+        assert Counter(values(table.read())) == Counter(newest.items())
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_its_keys_leave_and_enter(spark, table):
+    current, schema = newest_by_decade(table), "key string, version int"
+    current.upsert(small_frame(spark, [("moves", 1), ("stays", 15), ("neighbour", 21)], schema))
+    before = {name: table.read_partitions([name]).inputFiles() for name in "012"}
+    replaced, winners = current.upsert(small_frame(spark, [("moves", 22)], schema))
+    after = {name: table.read_partitions([name]).inputFiles() for name in "012"}
+    assert (after["0"], after["1"]) == ([], before["1"]) and after["2"] != before["2"]
+    assert (values(replaced), values(winners)) == ([("moves", 1)], [("moves", 22)])
 
 
 def test_merging_claims_says_what_changed_and_a_replay_changes_nothing(spark, tables, tmp_path):
@@ -130,6 +141,24 @@ def test_compaction_does_not_copy_a_big_file_for_a_few_small_ones(spark, table):
     assert (table.folders()[0], len(file_sizes(table)), table.read().count()) == (big, 2, 50_030)
 
 
+def test_a_night_lists_only_its_new_folders_and_is_published_as_one_scan(spark, tmp_path, monkeypatch):
+    layer, listed, measure = Layer(spark, str(tmp_path / "a,b"), "listed"), [], stored_tables.measure_folder
+    for size in (50_000, 5000, 10):
+        layer.table("loads").append(spark.range(size, numPartitions=1))
+    old_folders = layer.table("loads").folders()
+
+    monkeypatch.setattr(stored_tables, "measure_folder", lambda _, path: listed.append(path) or measure(spark, path))
+    table = layer.table("loads")
+    table.append(spark.range(10, numPartitions=1))
+    compact(table, ["id"])
+    assert len(listed) == 2 and not set(listed) & set(old_folders)
+
+    layer.publish("loads")
+    view = spark.table("listed.loads")
+    assert (len(table.folders()), view.count()) == (3, 55_020)
+    assert view._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_clustered_files_are_even_and_can_be_skipped_by_member_and_by_date(spark, medium_dir):
     stored = upkeep.cluster_interactions(spark, medium_dir)
     rows_per_file = Counter(values(stored, "file_no"))
