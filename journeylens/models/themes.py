@@ -172,7 +172,8 @@ def feedback_themes(surveys: DataFrame, period: Period, min_mentions: int = 5) -
     )
     totals = [total.alias(name) for name, total in _totals().items()]
     spreads = [F.stddev_pop(score).alias(f"{score}_stddev") for score in _SCORES]
-    pairs = _mentions(comments, min_mentions).groupBy("theme", "subject").agg(F.min("sentence").alias("sentence"), *totals)
+    example = F.min("sentence").alias("sentence")
+    pairs = _mentions(comments, min_mentions).groupBy("theme", "subject").agg(example, *totals)
     usual = F.max(F.struct("evidence", F.isnotnull("subject"), "comments", "subject", "sentence"))
     themes = (
         _with_subject_evidence(materialize(pairs, "theme-subjects"))

@@ -1,15 +1,17 @@
-"""What makes members call: denials, plan and premium changes, how a call was handled, and service trials."""
+"""What makes members call: denials, plan, premium and copay changes, how a call was handled, and service trials."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.bands import PREMIUM_MOVE
-from journeylens.functions.numbers import pct, settled, sum_or_zero, two_proportion_z
+from journeylens.functions.numbers import is_true, pct, settled, sum_or_zero, two_proportion_z
 from journeylens.functions.time import SECONDS_PER_HOUR, seconds_between
 from journeylens.operators.intervals import count_nearby, nearest_event
 from journeylens.operators.ordering import Ordering
+from journeylens.operators.versions import latest_per_key
 from journeylens.plans.leakage import calls_after
 from journeylens.plans.silver import is_negative_call
 
@@ -91,6 +93,58 @@ def premium_change_impact(enrollment: DataFrame, calls: DataFrame, days: int = 3
     return _calls_around(renewed.withColumn("premium_move", move), "premium_move", calls, days)
 
 
+def copay_change_impact(fills: DataFrame, calls: DataFrame, days: int = 7) -> DataFrame:
+    """Per drug, the calls within ``days`` of a refill whose copay went ``up``, went ``down`` or stayed the ``same``.
+
+    ``call_lift`` compares the share of refills that a call follows with that of the drug's unchanged ones. A call
+    after several refills of one row counts once. Fills and calls are reduced to one row a day, so the calendar bounds
+    what is gathered for a member.
+    """
+    course = ["member_id", "drug_name"]
+    is_paid = (F.abs("copay_amount") < math.inf) & ~is_true(F.col("denied_flag"))
+    paid = fills.dropna(subset=[*course, "fill_date"]).where(is_paid)
+    daily = latest_per_key(paid, [*course, "fill_date"], ["rx_id"])
+    alike = Window.partitionBy(*course, "direction").orderBy("fill_date")
+    change = F.col("copay_amount") - F.lag("copay_amount").over(Window.partitionBy(*course).orderBy("fill_date"))
+    direction = F.when(F.col("change") > 0, "up").when(F.col("change") < 0, "down").otherwise("same")
+    refills = (
+        daily.withColumn("change", change)
+        .dropna(subset="change")
+        .withColumn("direction", direction)
+        .withColumn("next_alike", F.lead("fill_date").over(alike))
+    )
+    call_days = (
+        calls.dropna(subset=["member_id", "call_date"])
+        .groupBy("member_id", "call_date")
+        .agg(F.count("*").alias("calls"), sum_or_zero("estimated_call_cost").alias("cost"))
+        .groupBy("member_id")
+        .agg(F.collect_list(F.struct("call_date", "calls", "cost")).alias("call_days"))
+    )
+    soon_after = F.filter("call_days", lambda day: F.datediff(day["call_date"], "fill_date").between(0, days))
+    before_next = F.filter("soon_after", lambda day: ~is_true(day["call_date"] >= F.col("next_alike")))
+
+    def total(measure: str, kind: str) -> Column:
+        return sum_or_zero(F.aggregate(before_next, F.lit(0).cast(kind), lambda so_far, day: so_far + day[measure]))
+
+    followed = F.count_if(F.array_size("soon_after") > 0)
+    impact = (
+        refills.join(call_days, "member_id", "left")
+        .withColumn("soon_after", soon_after)
+        .groupBy("drug_name", "direction")
+        .agg(
+            F.count("*").alias("refills"),
+            F.avg("change").alias("avg_copay_change"),
+            followed.alias("refills_then_call"),
+            pct(followed, F.count("*")).alias("call_pct"),
+            total("calls", "long").alias("calls_after"),
+            total("cost", "double").alias("call_cost"),
+        )
+    )
+    usual = F.max(F.when(F.col("direction") == "same", F.col("call_pct"))).over(Window.partitionBy("drug_name"))
+    lift = F.try_divide("call_pct", usual).alias("call_lift")
+    return impact.select(*impact.drop("calls_after", "call_cost").columns, lift, "calls_after", "call_cost")
+
+
 def _flag_correlation(x: Column, y: Column) -> Column:
     """Pearson's correlation of two booleans from exact counts; null if either is constant."""
     n, x_ones, y_ones, both = (F.count_if(flag).cast("double") for flag in (F.lit(True), x, y, x & y))

@@ -61,12 +61,11 @@ def experience_by_demographics(members: DataFrame, channels: Mapping[Feed, DataF
         PHARMACY: {"fills": row, "denied_fills": F.col("denied_flag")},
         SURVEYS: {"answers": nps.isNotNull(), "nps": nps},
     }
-    rows = [
-        channels[feed].select(
-            "member_id", *[value.cast("double" if name == "cost" else "long").alias(name) for name, value in own.items()]
-        )
-        for feed, own in tallies.items()
-    ]
+
+    def summand(name: str, value: Column) -> Column:
+        return value.cast("double" if name == "cost" else "long").alias(name)
+
+    rows = [channels[feed].select("member_id", *map(summand, own, own.values())) for feed, own in tallies.items()]
     sums = [sum_or_zero(name).alias(name) for own in tallies.values() for name in own]
     per_member = union_all(rows, fill_missing=True).groupBy("member_id").agg(*sums)
     known = members.dropna(subset="member_id").select("member_id", *_DEMOGRAPHICS).join(per_member, "member_id", "left")

@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from journeylens.plans import call_causes, cross_channel, leakage, repeats, savings, self_service, silver, trends
-from journeylens.plans.records import Records
+from journeylens.plans import (
+    call_causes,
+    cross_channel,
+    journeys,
+    leakage,
+    repeats,
+    savings,
+    self_service,
+    silver,
+    trends,
+)
+from journeylens.plans.records import ANALYSED_THROUGH, Records
 from journeylens.queries.marts import top_opportunities
 from journeylens.rules import DEFAULT_RULES, YEAR_END, Period, Rules
 from journeylens.sources.feeds import CALLS, CLAIMS, DIGITAL, ENROLLMENT, PHARMACY, SURVEYS, read_input
@@ -59,7 +69,7 @@ def self_service_containment(spark: SparkSession, data_dir: str, rules: Rules =
 
 
 def failure_reason_costs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The twenty online errors whose follow-up calls cost the most."""
+    """Each journey's online errors, ranked by what the calls after them cost."""
     records = Records.in_folder(spark, data_dir, rules)
     return self_service.failure_reason_costs(records.attempts(through="failure_reason"), records.calls(), rules)
 
@@ -85,6 +95,27 @@ def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_channel.channel_transitions(Records.in_folder(spark, data_dir).event_log(calls_once=True))
 
 
+def end_to_end_journeys(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Members' journeys across portal and phone, with how each began, how it ended and what it cost."""
+    records = Records.in_folder(spark, data_dir, rules)
+    return journeys.end_to_end_journeys(records.attempts(), records.calls(), rules)
+
+
+def outreach_triggers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the bad experiences on which to contact a member, so that nobody is contacted twice within a week."""
+    records, table = Records.in_folder(spark, data_dir), output_table(spark, output_dir, "outreach_triggers")
+    table.replace(journeys.outreach_triggers(records.event_log(calls_once=True), records.members()))
+    return table.read()
+
+
+def experience_by_demographics(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Member experience in all five channels by age group and state, with subtotals."""
+    records = Records.in_folder(spark, data_dir, rules)
+    dated = {feed: records.current(feed, ANALYSED_THROUGH[feed]) for feed in (CLAIMS, PHARMACY, SURVEYS)}
+    channels = {CALLS: records.flagged_calls(), DIGITAL: records.attempts(), **dated}
+    return cross_channel.experience_by_demographics(records.members(), channels)
+
+
 def loyalty_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey scores by the channel in which the member had a bad experience in the week before."""
     records = Records.in_folder(spark, data_dir)
@@ -124,6 +155,12 @@ def premium_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_causes.premium_change_impact(records.current(ENROLLMENT, through="premium_amount"), records.calls())
 
 
+def copay_change_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per drug, whether members call more after their copay for it rises, and what those calls cost."""
+    records = Records.in_folder(spark, data_dir, rules)
+    return call_causes.copay_change_impact(records.current(PHARMACY, through="denied_flag"), records.calls())
+
+
 def experience_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, how transfers and unresolved calls correlate with repeats and negative sentiment."""
     return call_causes.experience_correlations(Records.in_folder(spark, data_dir).calls())

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import zip_longest
 from statistics import fmean
 
-import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 

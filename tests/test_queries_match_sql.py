@@ -31,7 +31,11 @@ EMPTY_INPUT_RISKS = [
     "leakage_summary",
     "metric_spikes",
     "orphan_report",
+    "outreach_triggers",
+    "refresh_call_marts",
     "refresh_kpis",
+    "refresh_timeline",
+    "stream_breakdown_alerts",
     "stream_dedup",
     "stream_ingest",
     "stream_journey_monitor",
