@@ -20,8 +20,8 @@ from journeylens.llm.texts import utf8_rows
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _SLICE_BYTES = 2 * 2**20
-_MAX_REMEMBERED_BYTES = 24 * 2**20
-_FRAGMENTS_PER_CALL = 4096
+_MAX_REMEMBERED_BYTES = 32 * 2**20
+_FRAGMENTS_PER_CALL = 8192
 
 # First bytes of characters that are certainly not white space: printable ASCII, and the UTF-8 lead bytes that
 # begin no Unicode space.
@@ -56,7 +56,7 @@ class Vocabulary:
         """Runs of rows, each with the ids of every row's ``text`` as little-endian 32-bit numbers."""
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, ends = self._encoder().encode(batch["text"])
-            closed = np.insert(ids, ends, self.end_id).astype("<u4", copy=False)
+            closed = np.insert(ids.astype("<u4"), ends, self.end_id)
             yield batch, np.split(closed, ends[:-1] + np.arange(1, len(ends)))
 
     def _encoder(self) -> "Encoder":
@@ -85,7 +85,8 @@ class Encoder:
         )
         added = settings.get("added_tokens") or []
         self._uncuttable = [each["content"].encode() for each in added if not (each["special"] and special_tokens_as_text)]
-        self._forget()
+        id_type = pa.uint16() if self.tokenizer.get_vocab_size() <= 2**16 else pa.uint32()
+        self._known = pa.schema({"fragment": pa.binary(), "ids": pa.list_(id_type)}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the place where each text's ids end."""
@@ -97,35 +98,28 @@ class Encoder:
                 is_cut[start : start + len(row)] = False
         is_cut[bounds] = True
 
-        cuts = np.flatnonzero(is_cut)
-        fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        fragments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
         coded = fragments.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return numbers(ids.values), numbers(ids.offsets)[np.searchsorted(cuts, bounds[1:])]
+        return numbers(ids.values), numbers(ids.offsets)[np.searchsorted(cuts, bounds[1:].astype(np.int32))]
 
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
-        if self._fragments.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        wanted_at = numbers(pc.index_in(self._fragments, fragments).fill_null(-1))
-        known = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(fragments), -1)
-        places[wanted_at[known]] = known
-
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._fragments) + np.arange(len(new))
-        unseen = fragments.take(new)
-        calls = [unseen[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(new), _FRAGMENTS_PER_CALL)]
-        ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        self._fragments, self._ids = pa.concat_arrays([self._fragments, unseen]), ids
-        return ids.take(places)
-
-    def _tokenize(self, fragments: pa.Array) -> pa.ListArray:
-        strings = [fragment.decode(errors="replace") for fragment in utf8_rows(fragments)]
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
-
-    def _forget(self) -> None:
-        self._fragments, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        """The ids of distinct fragments. A full memory keeps its older half, which has the frequent ones."""
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._known = self._known[: self._known.num_rows // 2]
+        wanted_at = pc.index_in(self._known["fragment"], fragments)
+        places = wanted_at.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(fragments)), places)
+        ids = self._known["ids"].filter(wanted_at.is_valid()).chunks
+        for start in range(0, len(new_places), _FRAGMENTS_PER_CALL):
+            unseen = fragments.take(new_places[start : start + _FRAGMENTS_PER_CALL])
+            strings = [fragment.decode(errors="replace") for fragment in utf8_rows(unseen)]
+            encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            ids.append(pa.array([encoding.ids for encoding in encodings], self._known["ids"].type))
+            self._known = pa.concat_tables([self._known, pa.table({"fragment": unseen, "ids": ids[-1]})])
+        in_order = np.argsort(np.concatenate([places, new_places]))
+        return pa.chunked_array(ids, self._known["ids"].type).combine_chunks().take(in_order)
 
 
 @lru_cache(maxsize=1)
