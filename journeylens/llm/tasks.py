@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -39,15 +40,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for columns in function(batch for batch in batches if batch.num_rows):
-            parts.append(pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema))
-            size += parts[-1].nbytes
-            if size >= _BATCH_BYTES or len(parts) == _MOST_PARTS_PER_BATCH:
-                yield pa.concat_batches(parts)
-                parts, size = [], 0
-        if parts:
-            yield pa.concat_batches(parts)
+        with _memory_returned_afterwards():
+            results = function(batch for batch in batches if batch.num_rows)
+            yield from _coalesced(pa.record_batch([part[name] for name in struct.names], schema=arrow_schema) for part in results)
 
     return rows.mapInArrow(run, struct)
 
@@ -78,8 +73,9 @@ def text_function(
     _prepare(spark)
 
     def run(*columns: pa.Array) -> pa.Array:
-        results = [function(*[column[part] for column in columns]) for part in slices_of(columns[0])]
-        return pa.concat_arrays([part if isinstance(part, pa.Array) else pa.array(part) for part in results])
+        with _memory_returned_afterwards():
+            results = [function(*[column[part] for column in columns]) for part in slices_of(columns[0])]
+            return pa.concat_arrays([part if isinstance(part, pa.Array) else pa.array(part) for part in results])
 
     # Otherwise a filter on the result is pushed below it, and the function runs a second time.
     return F.arrow_udf(run, result_type).asNondeterministic()
@@ -116,6 +112,30 @@ def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))
 
 
+@contextmanager
+def _memory_returned_afterwards() -> Iterator[None]:
+    """Workers outlive their tasks, and Arrow's own allocator would hold on to the most that any of them needed."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        pa.system_memory_pool().release_unused()
+
+
+def _coalesced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch)
+        size += batch.nbytes
+        if size >= _BATCH_BYTES or len(parts) == _MOST_PARTS_PER_BATCH:
+            yield pa.concat_batches(parts)
+            parts, size = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
