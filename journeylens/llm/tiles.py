@@ -30,6 +30,9 @@ Verify = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 CELL_NODES = 512
 CROWD_NODES = 8192
 
+# A busy band is cut finer than memory demands, so that even a moderately hot group occupies many tasks.
+_BUSY_NODES, _BUSY_CELLS, _FEWEST_NODES = 256, 20, 48
+
 _TILE = ["group", "low_cell", "high_cell"]
 _ORDER = ["is_right", "node"]
 _SURVIVORS = "group long, low_cell long, high_cell long, is_right boolean, node long, partners binary"
@@ -129,7 +132,9 @@ def _deal(members: DataFrame, cell_nodes: Column) -> DataFrame:
     """Each member once for every tile of its cell. Most bands are one cell without neighbours and are not listed."""
     first_cell = F.shiftleft(2 * F.col("band").cast("long") + F.col("is_settled").cast("long"), 32)
     own_cells = F.struct(first_cell.alias("first"), F.col("cells").alias("count"), "is_settled")
-    bands = members.groupBy("group", "band", "is_settled").count().withColumn("cells", F.ceil(F.col("count") / cell_nodes))
+    to_share_out = F.when(F.col("count") > _BUSY_NODES, F.least(F.ceil(F.col("count") / _FEWEST_NODES), F.lit(_BUSY_CELLS)))
+    bands = members.groupBy("group", "band", "is_settled").count()
+    bands = bands.withColumn("cells", F.greatest(F.ceil(F.col("count") / cell_nodes), to_share_out))
     around = F.collect_list(own_cells).over(Window.partitionBy("group").orderBy("band").rangeBetween(-1, 1))
     listed = bands.withColumn("around", around).where((F.col("cells") > 1) | (F.size("around") > 1)).drop("count")
     joined = members.join(broadcast_if_few(materialize(listed, "cells")), ["group", "band", "is_settled"], "left")
