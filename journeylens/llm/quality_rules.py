@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-One fold of the labels *proposes* a cutoff for each rule. The other labels are a holdout on which each stratum tests
+One fold of the labels *proposes* rules and cutoffs. The other labels are a holdout on which each stratum tests
 a ladder of ever stricter settings, from rejecting nothing to the proposal itself, by an exact binomial test, and
 stops at the first that fails. Testing in a fixed sequence needs no correction within a stratum, and the strata share
 the chance of error equally (Bonferroni). See Angelopoulos et al., "Learn then Test" (2021).
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from journeylens.llm.labels import Fold
 from journeylens.llm.tasks import Columns, map_groups, numbers
 from journeylens.llm.text_stats import COUNTS, text_counts
+from journeylens.operators.joins import broadcast_if_few
 from journeylens.sources.frames import materialize
 
 # Each rule rejects a document in which the first count is too large a share of the second.
@@ -29,10 +30,12 @@ RULES = {
     "marks": ("n_marks", "n_words"),
     "echoes": ("n_echoes", "n_words"),
     "repeated_lines": ("n_dup_lines", "n_lines"),
-    "repeated_passages": ("n_repeat_words", "n_words"),
 }
 POOLED = "(pooled)"
 
+# A proposal may give up one good document for this many bad ones that it catches.
+_WORTH_OF_GOOD = 10
+
 _GRID = 200
 _RUNGS = 32
 _CERTIFICATE = "stratum string, relaxation double, holdout_size long, holdout_errors long, rejection_bound double"
@@ -70,12 +73,12 @@ class QualityRules:
             "base_failed", (F.col("n_words") < self.min_words) | repeats_too_much
         )
         labelled = measured.join(labels.select("doc_id", "label"), "doc_id")
-        labelled = labelled.where((F.col("label") == 0) | ~F.col("base_failed"))
+        labelled = materialize(labelled.where((F.col("label") == 0) | ~F.col("base_failed")), "labelled")
         cutoffs = propose_cutoffs(labelled.where(self.proposal_fold.holds()))
         certificates = self.certify(labelled.where(~self.proposal_fold.holds() & (F.col("label") == 1)), cutoffs)
 
         pool = certificates.where(F.col("stratum") == POOLED).first()
-        judged = measured.join(certificates, "stratum", "left").withColumns(
+        judged = measured.join(broadcast_if_few(certificates), "stratum", "left").withColumns(
             {
                 "stratum": F.when(F.isnull("relaxation"), POOLED).otherwise(F.col("stratum")),
                 "relaxation": F.coalesce("relaxation", F.lit(pool.relaxation if pool else 1.0)),
@@ -104,22 +107,20 @@ class QualityRules:
 
 
 def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """For each rule that helps, the cutoff that rejects the most bad documents net of good ones.
+    """Add the most useful rule again and again, each judged on the stored rows that those before it let through.
 
-    Among equally good cutoffs the middle one is taken, which leaves a margin to both sides.
+    So no rule is tightened to catch what another catches with ease. Among equally good cutoffs the middle one is
+    taken, which leaves a margin to both sides.
     """
-    steps = F.array(*[F.ceil(_share(rule) * _GRID) for rule in RULES])
-    histogram = labelled.select("label", F.posexplode(steps).alias("rule", "step")).groupBy("rule", "step")
-    net_bad = np.zeros((len(RULES), _GRID + 1), np.int64)
-    for rule, step, net in histogram.agg(F.sum(1 - 2 * F.col("label"))).collect():
-        net_bad[rule, step] = net
-
-    cutoffs = {}
-    for rule, by_step in zip(RULES, net_bad, strict=True):
-        gains = by_step.sum() - np.cumsum(by_step)
-        if gains.max() > 0:
-            best = np.flatnonzero(gains == gains.max())
-            cutoffs[rule] = int(best[len(best) // 2]) / _GRID
+    cutoffs: dict[str, float] = {}
+    while unused := [rule for rule in RULES if rule not in cutoffs]:
+        gains = _gains(labelled, unused)
+        if gains.max() <= 0:
+            break
+        winner = gains.max(axis=1).argmax()
+        rule, best_steps = unused[winner], np.flatnonzero(gains[winner] == gains.max())
+        cutoffs[rule] = int(best_steps[len(best_steps) // 2]) / _GRID
+        labelled = labelled.where(_share(rule) <= cutoffs[rule])
     return cutoffs
 
 
@@ -140,6 +141,16 @@ def binomial_upper_bound(errors: int, trials: int, error_chance: float) -> float
     return high
 
 
+def _gains(labelled: DataFrame, rules: Sequence[str]) -> np.ndarray:
+    """Per rule and cutoff on the grid, the bad documents that it rejects less the worth of the good ones."""
+    steps = F.posexplode(F.array(*[F.ceil(_share(rule) * _GRID) for rule in rules])).alias("rule", "step")
+    gain = F.sum(F.when(F.col("label") == 0, 1).otherwise(-_WORTH_OF_GOOD))
+    by_step = np.zeros((len(rules), _GRID + 1), np.int64)
+    for rule, step, total in labelled.select("label", steps).groupBy("rule", "step").agg(gain).collect():
+        by_step[rule, step] = total
+    return by_step.sum(axis=1, keepdims=True) - np.cumsum(by_step, axis=1)
+
+
 def _share(rule: str) -> Column:
     part, whole = RULES[rule]
     return F.least(F.col(part) / F.greatest(whole, F.lit(1)), F.lit(1.0))
