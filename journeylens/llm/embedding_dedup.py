@@ -119,7 +119,8 @@ class EmbeddingDedup:
         nodes = tiles.nodes_of(items, copies)
         members = nodes.select("node", "band", "signature", F.explode("groups").alias("group"))
         contents = nodes.select("node", "copies", "vector")
-        links = tiles.TileJoin(tables.screen, self._verify, lambda _: contents, F.lit(self.cell_nodes)).all_links(members)
+        join = tiles.TileJoin(tables.screen, self._verify, lambda _: contents, F.lit(self.cell_nodes))
+        links = join.all_links(members)
         labelled = tiles.label_items(items.select("row", "vec_id"), copies, links, "vec_id")
         return labelled.select("vec_id", "n_links", "component_id", "kept")
 

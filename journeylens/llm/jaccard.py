@@ -75,7 +75,8 @@ class JaccardJoin:
         kept = null_safe_join(rows, surplus, _IDENTITY, "left_anti")
         repeated_winners = surplus.where("one_stays")
         if not repeated_winners.isEmpty():
-            kept = kept.unionByName(null_safe_join(rows, repeated_winners, _IDENTITY, "left_semi").dropDuplicates(_IDENTITY))
+            winners = null_safe_join(rows, repeated_winners, _IDENTITY, "left_semi")
+            kept = kept.unionByName(winners.dropDuplicates(_IDENTITY))
         return kept.select("doc.*")
 
     def _labelled(self, docs: DataFrame, count_links: bool) -> DataFrame:
@@ -142,7 +143,7 @@ class JaccardJoin:
         """
         postings = nodes.select("node", F.explode("prefix").alias("token"))
         tokens = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("node").alias("group"))
-        shared = look_up(postings, tokens.where(F.col("holders") > 1).hint("shuffle_hash"), "token", "inner")
+        shared = look_up(postings, tokens.where(F.col("holders") > 1), "token", "inner")
         matches = shared.groupBy("node").agg(F.collect_list(F.struct("holders", "group")).alias("matches"))
         matched = matches.join(nodes.select("node", "n_shingles", "bitmap", "spare"), "node")
         needed = F.size("matches") - F.col("spare")

@@ -79,7 +79,8 @@ class LabelModel:
         """Smoothing adds a few documents whose voters fire independently, at their rates under that label."""
         outcomes = np.stack([~votes, votes], axis=2).astype(float)
         sizes = counts.sum(axis=0)
-        alone = (np.einsum("py,pia->yia", counts, outcomes) + _PSEUDO_COUNT) / (sizes + 2 * _PSEUDO_COUNT)[:, None, None]
+        alone = np.einsum("py,pia->yia", counts, outcomes) + _PSEUDO_COUNT
+        alone /= alone.sum(axis=2, keepdims=True)
         independent = np.einsum("yia,yjb->yijab", alone, alone)
         joint = np.einsum("py,pia,pjb->yijab", counts, outcomes, outcomes, optimize=True) + independent
         joint /= joint.sum(axis=(3, 4), keepdims=True)

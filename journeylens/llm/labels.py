@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SPARE_LOTS = 100
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -27,8 +29,13 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def draw(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` rows, by a lottery on ``doc_id`` that reruns repeat."""
-    return rows.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_rows)
+    """At most ``max_rows`` rows, by a lottery on ``doc_id`` that reruns repeat.
+
+    Lots that cannot win are dropped where they are, or every partition would send its best to the one deciding task.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
+    contending = min(1.0, (2 * max_rows + _SPARE_LOTS) / max(1, rows.count()))
+    return rows.where(lot <= contending * 2**63).orderBy(lot).limit(max_rows)
 
 
 def with_texts(drawn: DataFrame, docs: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ class LineIndex:
     def build(
         cls, docs: DataFrame, min_documents: int, min_length: int = 1, shard_keys: int = SHARD_KEYS
     ) -> "LineIndex":
-        """Count the keys of at least ``min_length`` code points over all ``docs``, in shards of about ``shard_keys``."""
+        """Count the keys of at least ``min_length`` code points in all ``docs``, in shards of about ``shard_keys``."""
         tallies = map_batches(docs.select("text"), partial(_tally, min_length), "low long, high long, documents long")
         counts = tallies.groupBy("low", "high").agg(F.sum("documents").alias("documents"))
         frequent = materialize(counts.where(F.col("documents") >= min_documents), "line-counts")
@@ -83,7 +83,8 @@ class LineIndex:
 
         added = ("n_lines", "n_dropped")
         kept = [name for name in docs.columns if name.lower() not in added]
-        columns = [F.col("cleaned" if name in ("text", *added) else "doc")[name].alias(name) for name in (*kept, *added)]
+        holders = {name: "cleaned" if name in ("text", *added) else "doc" for name in (*kept, *added)}
+        columns = [F.col(holder)[name].alias(name) for name, holder in holders.items()]
         return rows.withColumn("cleaned", cleaned).select(*columns)
 
     def _answers(self, docs: DataFrame, threshold: int) -> DataFrame:
@@ -140,7 +141,8 @@ def _tally(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
 def _build_shard(counts: pa.RecordBatch) -> Iterator[Columns]:
     keys = np.column_stack([numbers(counts["low"]), numbers(counts["high"])]).view(np.uint64)
     documents = numbers(counts["documents"])
-    yield {"shard": counts["shard"][:1], "hits": [documents.sum()], "table": [CountTable.build(keys, documents).to_bytes()]}
+    table = CountTable.build(keys, documents)
+    yield {"shard": counts["shard"][:1], "hits": [documents.sum()], "table": [table.to_bytes()]}
 
 
 def _probe(tables: Mapping[int, CountTable], n_shards: int, keys: np.ndarray) -> np.ndarray:

@@ -72,20 +72,21 @@ class Curriculum:
         lined_up = docs.select(
             F.struct("*").alias("doc"),
             "doc_id",
-            "source",
             F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0)).alias("size"),
             lot.alias("lot"),
-            F.shiftright(lot * stretches, _LOT_BITS).alias("stretch"),
+            # One key that is never null lets the join and the window share a shuffle.
+            F.struct("source", F.shiftright(lot * stretches, _LOT_BITS).alias("number")).alias("stretch"),
         )
-        totals = materialize(lined_up.groupBy("source", "stretch").agg(F.sum("size").alias("total")), "stretches")
-        earlier_stretches = Window.partitionBy("source").orderBy("stretch")
+        totals = materialize(lined_up.groupBy("stretch").agg(F.sum("size").alias("total")), "stretches")
+        totals = totals.withColumn("source", F.col("stretch.source"))
+        earlier_stretches = Window.partitionBy("source").orderBy("stretch.number")
         starts = totals.withColumn("start", F.sum("total").over(earlier_stretches) - F.col("total"))
         starts = null_safe_join(starts, self._targets(totals), ["source"], "inner")
 
-        in_stretch = Window.partitionBy("source", "stretch").orderBy("lot", "doc_id", "size")
+        in_stretch = Window.partitionBy("stretch").orderBy("lot", "doc_id", "size")
         so_far = F.sum("size").over(in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        placed = null_safe_join(lined_up, materialize(starts, "starts"), ["source", "stretch"], "inner")
-        placed = placed.withColumn("middle", F.col("start") + so_far - F.col("size") / 2)
+        placed = lined_up.withColumn("so_far", so_far).join(materialize(starts, "starts"), "stretch")
+        placed = placed.withColumn("middle", F.col("start") + F.col("so_far") - F.col("size") / 2)
 
         # A copy is taken if the source's demand reaches its middle.
         reached = F.ceil((F.col("target") - F.col("middle")) / F.col("source_size"))
@@ -100,7 +101,7 @@ class Curriculum:
         """One row per source with its size, its schedule's ``weights`` and running ``areas``, and its ``target``.
 
         Sources run dry in the order of supply per weight. Supposing that the first few do, the rest share what is
-        left at some rate per unit of weight; the true rate is the highest of these.
+        left at some rate per unit of weight; the true rate is the highest of these. The windows see one row a source.
         """
         sources = totals.groupBy("source").agg(F.sum("total").alias("source_size"))
         sources = sources.withColumn("weights", self.schedules).withColumn("areas", _running_areas(F.col("weights")))

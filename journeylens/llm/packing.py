@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from journeylens.llm.tasks import Columns, map_batches, map_groups, numbers
 from journeylens.llm.tokenizing import Vocabulary
+from journeylens.operators.joins import broadcast_if_few
 from journeylens.sources.frames import materialize
 
 POOL_PIECES = 32_768
@@ -57,7 +58,8 @@ def pack_documents(
     pools = pieces.groupBy("phase").agg(F.ceil(F.count("*") / pool_pieces).alias("pools"))
     pools = pools.withColumn("first_pool", F.sum("pools").over(Window.orderBy("phase")) - F.col("pools"))
     pool = F.col("first_pool") + F.pmod(F.xxhash64("row_id", "piece"), F.col("pools"))
-    pooled = pieces.join(materialize(pools, "pools"), "phase").select(*pieces.drop("phase").columns, pool.alias("pool"))
+    with_pools = pieces.join(broadcast_if_few(materialize(pools, "pools")), "phase")
+    pooled = with_pools.select(*pieces.drop("phase").columns, pool.alias("pool"))
     schema = f"{_PIECE}, sequence_id long, offset long, row_id long"
     return map_groups(pooled, ["pool"], ["row_id", "piece"], partial(_pack_pool, capacity), schema)
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from journeylens.llm.labels import draw, with_texts
 from journeylens.llm.tasks import Columns, map_batches, text_function, text_slices
@@ -55,9 +56,10 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Training:
-    """``max_rows`` bounds the labelled documents that the one training task sees; they are drawn by id."""
+    """One task trains, on a sample of whole labelled documents that ends at ``max_rows`` or about ``max_bytes``."""
 
     max_rows: int = 4000
+    max_bytes: int = 64 * 2**20
     dimensions: int = 8
     steps: int = 8000
     output_rate: float = 0.05
@@ -93,7 +95,7 @@ class SubwordClassifier:
         An id on several rows counts once. Without any labelled document, every score is one half.
         """
         sample = with_texts(draw(labels.select("doc_id", "label"), training.max_rows, training.seed), docs)
-        in_one_task = sample.repartition(1).sortWithinPartitions("doc_id")
+        in_one_task = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"))
         weights = map_batches(in_one_task, partial(_train, training), _WEIGHTS).first()
         if weights is None:
             return cls.fit([], training)
@@ -126,7 +128,8 @@ class SubwordClassifier:
         Null and empty texts get the same score. Rows are scored on their own, without a shuffle.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.scorer())
-        return docs.withColumn(name, text_function(docs.sparkSession, lambda texts: shared.value(texts), "double")("text"))
+        score_of = text_function(docs.sparkSession, lambda texts: shared.value(texts), "double")
+        return docs.withColumn(name, score_of("text"))
 
     def scorer(self) -> partial[np.ndarray]:
         """A function from texts to scores. Averaging is linear, so each vector passes the output layer beforehand."""
@@ -134,11 +137,11 @@ class SubwordClassifier:
 
 
 def _train(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    examples = [
-        Example.of(features, label)
-        for batch in text_slices(batches)
-        for features, label in zip(training.subwords.of(batch["text"]), batch["label"].to_pylist(), strict=True)
-    ]
+    examples, size = [], 0
+    for batch in text_slices(batches):
+        if size < training.max_bytes:
+            examples += map(Example.of, training.subwords.of(batch["text"]), batch["label"].to_pylist())
+        size += batch["text"].nbytes
     model = SubwordClassifier.fit(examples, training)
     yield {name: [getattr(model, name).tobytes()] for name in ("embeddings", "output", "bias")}
 

@@ -42,7 +42,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _memory_returned_afterwards():
             results = function(batch for batch in batches if batch.num_rows)
-            yield from _coalesced(pa.record_batch([part[name] for name in struct.names], schema=arrow_schema) for part in results)
+            in_order = ([part[name] for name in struct.names] for part in results)
+            yield from _coalesced(pa.record_batch(columns, schema=arrow_schema) for columns in in_order)
 
     return rows.mapInArrow(run, struct)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from journeylens.functions.numbers import settled
 from journeylens.llm.tasks import Columns, map_batches, numbers, text_slices
 from journeylens.llm.texts import Spans, Texts, sorted_set
 
@@ -86,7 +87,8 @@ def telling_terms(sample: DataFrame, min_precision: float, min_g_statistic: floa
     base_rate = sample.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return np.zeros(0, np.int64)
-    tallies = map_batches(sample.select("text", F.col("label").cast("double")), _tally, "term long, uses long, yes double")
+    texts = sample.select("text", F.col("label").cast("double"))
+    tallies = map_batches(texts, _tally, "term long, uses long, yes double")
     terms = tallies.groupBy("term").agg(F.sum("uses").alias("uses"), (F.sum("yes") / F.sum("uses")).alias("rate"))
 
     def surprise(rate: Column, expected: float) -> Column:
@@ -94,7 +96,8 @@ def telling_terms(sample: DataFrame, min_precision: float, min_g_statistic: floa
 
     g_statistic = 2 * F.col("uses") * (surprise(F.col("rate"), base_rate) + surprise(1 - F.col("rate"), 1 - base_rate))
     is_precise = F.col("rate") >= base_rate + min_precision * (1 - base_rate)
-    clearest = terms.where(is_precise & (g_statistic >= min_g_statistic)).orderBy(F.round(g_statistic, 6).desc(), "term")
+    telling = terms.where(is_precise & (g_statistic >= min_g_statistic))
+    clearest = telling.orderBy(settled(g_statistic).desc(), "term")
     return np.array([row.term for row in clearest.select("term").take(max_terms)], np.int64)
 
 

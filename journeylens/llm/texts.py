@@ -127,6 +127,7 @@ class Texts:
         longer = np.flatnonzero(lengths > _BLOCK)
         further = (lengths[longer] - 1) // _BLOCK
         owners, skipped = np.repeat(longer, further), (places_within(further) + 1) * _BLOCK
-        later_blocks = blocks[spans.starts[owners] + skipped] & _LOW_BYTES[np.minimum(lengths[owners] - skipped, _BLOCK)]
+        own_bytes = _LOW_BYTES[np.minimum(lengths[owners] - skipped, _BLOCK)]
+        later_blocks = blocks[spans.starts[owners] + skipped] & own_bytes
         np.add.at(hashes, owners, scramble(later_blocks + skipped.astype(np.uint64) * GOLDEN + hashes[owners]))
         return hashes

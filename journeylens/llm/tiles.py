@@ -83,9 +83,11 @@ class TileJoin:
         if crowds.isEmpty():
             return self.all_links(members)
         crowded = look_up(members, crowds, "group", "inner")
-        lot = F.pmod(F.xxhash64("node", "deal"), F.ceil(F.col("count") / self.cell_nodes))
+        scouts = F.least(self.cell_nodes, F.lit(_FEWEST_NODES))
+        lot = F.pmod(F.xxhash64("node", "deal"), F.ceil(F.col("count") / scouts))
         dealt = crowded.withColumn("deal", F.explode(F.lit([0, 1])))
-        scouted = self.all_links(dealt.withColumn("group", F.xxhash64("group", "deal", lot).bitwiseOR(-(2**63))).select(members.columns))
+        negative_number = F.xxhash64("group", "deal", lot).bitwiseOR(-(2**63))
+        scouted = self.all_links(dealt.withColumn("group", negative_number).select(members.columns))
 
         connected = crowded.select("group", "node").join(_components(scouted), "node")
         sizes = connected.groupBy("group", "component").count()
@@ -96,7 +98,8 @@ class TileJoin:
         return scouted.unionByName(self._links(marked))
 
     def _links(self, members: DataFrame) -> DataFrame:
-        screened = map_groups(_deal(members, self.cell_nodes), _TILE, _ORDER, partial(_screen_tile, self.screen), _SURVIVORS)
+        dealt = _deal(members, self.cell_nodes)
+        screened = map_groups(dealt, _TILE, _ORDER, partial(_screen_tile, self.screen), _SURVIVORS)
         survivors = materialize(screened, "survivors")
         rows = look_up(survivors, self.contents(survivors), "node")
         return materialize(map_groups(rows, _TILE, _ORDER, partial(_verify_tile, self.verify), _LINKS), "links")
@@ -132,7 +135,8 @@ def _deal(members: DataFrame, cell_nodes: Column) -> DataFrame:
     """Each member once for every tile of its cell. Most bands are one cell without neighbours and are not listed."""
     first_cell = F.shiftleft(2 * F.col("band").cast("long") + F.col("is_settled").cast("long"), 32)
     own_cells = F.struct(first_cell.alias("first"), F.col("cells").alias("count"), "is_settled")
-    to_share_out = F.when(F.col("count") > _BUSY_NODES, F.least(F.ceil(F.col("count") / _FEWEST_NODES), F.lit(_BUSY_CELLS)))
+    finest = F.least(F.ceil(F.col("count") / _FEWEST_NODES), F.lit(_BUSY_CELLS))
+    to_share_out = F.when(F.col("count") > _BUSY_NODES, finest)
     bands = members.groupBy("group", "band", "is_settled").count()
     bands = bands.withColumn("cells", F.greatest(F.ceil(F.col("count") / cell_nodes), to_share_out))
     around = F.collect_list(own_cells).over(Window.partitionBy("group").orderBy("band").rangeBetween(-1, 1))
@@ -142,7 +146,8 @@ def _deal(members: DataFrame, cell_nodes: Column) -> DataFrame:
     own = first_cell + F.pmod(F.xxhash64("node"), F.col("cells"))
     near = joined.fillna({"cells": 1}).withColumn("near", F.explode(F.coalesce("around", F.array(own_cells))))
     others = F.sequence("near.first", F.col("near.first") + F.col("near.count") - 1)
-    paired = near.where(~(F.col("is_settled") & F.col("near.is_settled"))).withColumns({"own": own, "other": F.explode(others)})
+    undecided = near.where(~(F.col("is_settled") & F.col("near.is_settled")))
+    paired = undecided.withColumns({"own": own, "other": F.explode(others)})
     return paired.select(
         *members.columns,
         F.least("own", "other").alias("low_cell"),
@@ -172,7 +177,8 @@ def _verify_tile(verify: Verify, tile: pa.RecordBatch) -> Iterator[Columns]:
     linked = linked | linked.T
     nodes, n_links = numbers(tile["node"]), linked @ numbers(tile["copies"])
     has_links = n_links > 0
-    yield {"node": nodes[has_links], "root": _smallest_connected(nodes, linked)[has_links], "n_links": n_links[has_links]}
+    roots = _smallest_connected(nodes, linked)
+    yield {"node": nodes[has_links], "root": roots[has_links], "n_links": n_links[has_links]}
 
 
 def _smallest_connected(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:

@@ -169,7 +169,8 @@ def _write_shard(pieces: Sequence[_Piece], folder: str, label: str, width: int,
     digest = xxhash.xxh3_64_hexdigest(ids, seed=xxhash.xxh3_64_intdigest(segments["cu_seqlens"]))
     shard = f"{label}-{digest}"
     _create(f"{folder}/shards/{shard}.ids.npy", partial(np.save, arr=ids))
-    _create(f"{folder}/shards/{shard}.segments.npz", partial(np.savez_compressed, position_ids=position_ids, **segments))
+    save_segments = partial(np.savez_compressed, position_ids=position_ids, **segments)
+    _create(f"{folder}/shards/{shard}.segments.npz", save_segments)
     return {
         "doc_id": [piece.doc_id for piece in pieces],
         "piece": [piece.number for piece in pieces],

@@ -84,7 +84,8 @@ class Encoder:
             and not settings.get("normalizer")
         )
         added = settings.get("added_tokens") or []
-        self._uncuttable = [each["content"].encode() for each in added if not (each["special"] and special_tokens_as_text)]
+        matched = [each for each in added if not (each["special"] and special_tokens_as_text)]
+        self._uncuttable = [each["content"].encode() for each in matched]
         id_type = pa.uint16() if self.tokenizer.get_vocab_size() <= 2**16 else pa.uint32()
         self._known = pa.schema({"fragment": pa.binary(), "ids": pa.list_(id_type)}).empty_table()
 

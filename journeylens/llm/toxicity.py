@@ -132,7 +132,7 @@ def _sample_texts(drawn: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _fit_label_model(ballots: DataFrame, panel: Panel) -> tuple[LabelModel, DataFrame]:
-    """The model, and the ``posterior`` of each distinct ``ballot``: the model's, updated by that ballot's own labels."""
+    """The model, and the ``posterior`` of each distinct ``ballot``: the model's, updated by the ballot's own labels."""
     by_label = [F.count_if(F.col("label").eqNullSafe(label)) for label in (None, 0, 1)]
     counts = np.array(sorted(ballots.groupBy("ballot").agg(*by_label).collect()), np.int64).reshape(-1, 4)
     votes = panel.unpack(counts[:, 0])

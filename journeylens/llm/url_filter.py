@@ -119,7 +119,7 @@ class TemplateTree:
             F.col("labelled") + self.smoothing
         )
         roots = shapes.groupBy("host").agg(*_sums())
-        roots = roots.select("host", F.lit("/").alias("template"), F.col("pages").alias("node_pages"), purity.alias("purity"))
+        roots = roots.select("host", F.lit("/"), "pages", purity).toDF("host", "template", "node_pages", "purity")
 
         growing, finished = shapes.join(broadcast_if_few(materialize(roots, "url-hosts")), "host"), []
         for depth in range(overall.depth or 1):
@@ -144,7 +144,8 @@ class TemplateTree:
         segments = at_node.groupBy(*_NODE, "segment").agg(*_sums(), *node)
         named = segments.withColumn("segment", F.when(is_variable, wildcard).otherwise(F.col("segment")))
         branches = named.groupBy(*_NODE, "segment").agg(*_sums(), *node)
-        children = broadcast_if_few(materialize(map_groups(branches, _NODE, ["segment"], self._split, _BRANCH), "url-nodes"))
+        children = map_groups(branches, _NODE, ["segment"], self._split, _BRANCH)
+        children = broadcast_if_few(materialize(children, "url-nodes"))
 
         child = F.struct(*[F.col(f"child{part}") for part in ("", "_pages", "_purity")])
         by_name = children.select(*_NODE, "segment", child.alias("by_name"))

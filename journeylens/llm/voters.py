@@ -26,7 +26,7 @@ WORD_LISTS = {
 
 # Ways of wording abuse, as case-insensitive RE2 patterns.
 PATTERNS = {
-    "direct_insult": r"\byou(?:'re| are)? (?:such |so |just )?(?:an? )?(?:\w+ )?(?:idiot|moron|loser|fool|stupid|useless)",
+    "direct_insult": r"\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:\w+ )?(?:idiot|moron|loser|fool|stupid|useless)",
     "threat": r"\b(?:i(?:'ll| will)|gonna|going to) (?:kill|hurt|beat|destroy) you\b",
     "dismissal": r"\b(?:shut up|drop dead|go to hell|kill yourself|nobody likes you)\b",
     "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole)",
@@ -38,7 +38,7 @@ _HABITUAL_USE = 0.17
 
 @dataclass(frozen=True)
 class Panel:
-    """Each lexicon, a sorted array of term hashes, votes twice: on any use and on habitual use. A pattern votes once."""
+    """Each lexicon, a sorted array of term hashes, votes twice: on any and on habitual use. A pattern votes once."""
 
     lexicons: Mapping[str, np.ndarray]
     patterns: Mapping[str, str]

@@ -44,7 +44,9 @@ def odd_corpus(tmp_path_factory) -> str:
         "http://a.example.com/fr/x://b.example.org/es/",
         "http://É.example.com/DE/\n5",
     ]
-    vectors = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0], [3.0, 0.1], [1.0, 0.0, 0.0]]
+    vectors = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0], [3.0, 0.1], [1.0, 0.0, 0.0]
+    ]
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=[

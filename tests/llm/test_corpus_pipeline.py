@@ -21,7 +21,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, odd_corpus, tokeniz
     assert {row.doc_id for row in distinct} & (clean | copies) == clean
     assert set(mixed) <= set(distinct) <= set(cleaned)
     assert max(Counter(mixed).values()) in (2, 3)
-    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(sum(len(words_of(row.text)) for row in distinct), rel=0.06)
+    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(
+        sum(len(words_of(row.text)) for row in distinct), rel=0.06
+    )
 
     packed, expected = Counter(), Counter()
     for piece in pieces:

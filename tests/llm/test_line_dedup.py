@@ -37,7 +37,9 @@ def test_lines_are_dropped_as_by_plain_counting(spark, max_broadcast_keys):
     stock = [*[prose(chance, 3) for _ in range(60)], "", " ", "é", "ab"]
     spellings = [str, str.upper, " {}\t".format, "{}\r".format]
     texts = [
-        "\n".join(chance.choice(spellings)(line) for line in chance.choices(stock, range(1, 65), k=chance.randint(1, 9)))
+        "\n".join(
+            chance.choice(spellings)(line) for line in chance.choices(stock, range(1, 65), k=chance.randint(1, 9))
+        )
         for _ in range(120)
     ] + ODD_TEXTS
 
@@ -51,7 +53,9 @@ def test_lines_are_dropped_as_by_plain_counting(spark, max_broadcast_keys):
     assert index.n_keys == sum(count >= 3 for count in counts.values()) and index.n_shards > 3
 
     kept = [[line for line in own if counts[key(line)] < 9] for own in lines]
-    expected = [(number, "\n".join(kept[number]), len(own), len(own) - len(kept[number])) for number, own in enumerate(lines)]
+    expected = [
+        (number, "\n".join(kept[number]), len(own), len(own) - len(kept[number])) for number, own in enumerate(lines)
+    ]
     assert sorted(index.drop_lines(docs, 9, max_broadcast_keys).collect()) == expected
     with pytest.raises(ValueError, match="at least 3"):
         index.drop_lines(docs, 2)

@@ -22,7 +22,9 @@ def drifting_texts() -> list[str | None]:
         for _ in range(members):
             words = list(chance.choice(family))
             at, span = chance.choice([len(words), chance.randrange(len(words))]), 1 + length // 12
-            words[at : at + chance.randint(0, min(span, len(words) - 1))] = prose(chance, chance.randint(0, span)).split()
+            words[
+                at : at + chance.randint(0, min(span, len(words) - 1))
+            ] = prose(chance, chance.randint(0, span)).split()
             family.append(words)
         texts += [" ".join(words) for words in family]
     texts += [f"{prose(chance, chance.randint(0, 12))} {footer}" for _ in range(50)]
@@ -30,11 +32,15 @@ def drifting_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(4, 85), JaccardJoin(5, 80, cell_nodes=7), JaccardJoin(1, 50), JaccardJoin(2, 100)], ids=str)
+@pytest.mark.parametrize(
+    "join", [JaccardJoin(4, 85), JaccardJoin(5, 80, cell_nodes=7), JaccardJoin(1, 50), JaccardJoin(2, 100)], ids=str
+)
 def test_the_jaccard_join_finds_exactly_the_links_of_all_pairs(spark, join):
     texts = drifting_texts()
     words = [words_of(ascii_lower(text or "")) for text in texts]
-    sets = [{tuple(own[at : at + join.width]) for at in range(max(1, len(own) - join.width + 1))} - {()} for own in words]
+    sets = [
+        {tuple(own[at : at + join.width]) for at in range(max(1, len(own) - join.width + 1))} - {()} for own in words
+    ]
     expected = link_all_pairs(
         len(texts), lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= join.percent * len(sets[a] | sets[b])
     )
@@ -68,7 +74,9 @@ def test_a_crowd_is_connected_without_comparing_all_its_pairs(spark):
         return np.ones((left.num_rows, right.num_rows), bool)
 
     members = spark.range(20_000).selectExpr("id AS node", "0L AS group", "0 AS band")
-    join = TileJoin(count_pairs, lambda _, pairs: pairs, lambda _: members.selectExpr("node", "1L AS copies"), F.lit(50))
+    join = TileJoin(
+        count_pairs, lambda _, pairs: pairs, lambda _: members.selectExpr("node", "1L AS copies"), F.lit(50)
+    )
     items = members.selectExpr("node AS row", "node AS id")
     no_copies = items.selectExpr("row", "row AS node", "1L AS copies").limit(0)
     labelled = label_items(items, no_copies, join.connecting_links(members), "id")
@@ -79,7 +87,9 @@ def test_a_crowd_is_connected_without_comparing_all_its_pairs(spark):
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     chance = random.Random(8)
     story, other = prose(chance, 80), prose(chance, 80)
-    rows = [(5, story), (5, story), (None, story), (7, story + " end"), (7, other), (8, None), (8, None), (None, "alone")]
+    rows = [
+        (5, story), (5, story), (None, story), (7, story + " end"), (7, other), (8, None), (8, None), (None, "alone")
+    ]
     docs = small_frame(spark, [(*row, "x") for row in rows], "doc_id long, text string, text_hash string")
     kept = Counter(JaccardJoin().drop_near_copies(docs).collect())
     assert kept == {(5, story, "x"): 1, (7, other, "x"): 1, (8, None, "x"): 2, (None, "alone", "x"): 1}

@@ -63,7 +63,9 @@ def test_every_token_gets_one_place(spark, tokenizer, texts, pool_pieces):
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         spans = [(max(0, end - 64), end) for end in reversed(range(len(ids), 0, -64))]
-        expected = [(number, start, end - start, zlib.crc32(ids[start:end])) for number, (start, end) in enumerate(spans)]
+        expected = [
+            (number, start, end - start, zlib.crc32(ids[start:end])) for number, (start, end) in enumerate(spans)
+        ]
         assert by_document[doc_id] == expected
     for placed in by_sequence.values():
         offsets, lengths = zip(*sorted(placed), strict=True)
@@ -75,7 +77,9 @@ def test_repeated_rows_are_each_packed_and_phases_stay_apart(spark):
     rows = [(1, "a", 5, "x"), (1, "a", 5, "x"), (None, None, None, "x"), (2, "b", 9, "x")]
     docs = small_frame(spark, rows, "doc_id long, text string, step int, sequence_id string")
     pieces = pack_documents(docs, Vocabulary.load(spark, 2), 64, phase=F.col("step")).orderBy("sequence_id", "offset")
-    assert [(row.doc_id, row.offset, row.length) for row in pieces.collect()] == [(None, 0, 1), (1, 0, 2), (1, 2, 2), (2, 0, 2)]
+    assert [
+        (row.doc_id, row.offset, row.length) for row in pieces.collect()
+    ] == [(None, 0, 1), (1, 0, 2), (1, 2, 2), (2, 0, 2)]
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(50256, np.uint16), (70_000, np.uint32)])

@@ -22,7 +22,9 @@ def with_symbols(chance: random.Random, count: int) -> str:
 
 def test_labels_that_are_missing_or_disagree_are_left_out(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (3, 0), (None, 1), (4, 7)]
-    assert sorted(binary_labels(small_frame(spark, rows, "doc_id long, quality int"), "quality").collect()) == [(1, 1), (3, 0)]
+    assert sorted(
+        binary_labels(small_frame(spark, rows, "doc_id long, quality int"), "quality").collect()
+    ) == [(1, 1), (3, 0)]
 
 
 def test_folds_go_by_the_checksum_of_the_id(spark):
@@ -47,7 +49,9 @@ def test_each_stratum_keeps_its_guarantee_on_unseen_documents(spark):
         for kind, label, fewest, most, count in [*kinds, ("rare", 1, 30, 60, 30), (None, 1, 30, 60, 10)]
         for _ in range(count)
     ]
-    docs = small_frame(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id long, text string, kept string, label int")
+    docs = small_frame(
+        spark, [(number, *row) for number, row in enumerate(rows)], "doc_id long, text string, kept string, label int"
+    )
     verdicts = QualityRules().judge(docs, docs.where("doc_id % 2 = 0"), F.col("kept")).where("doc_id % 2 = 1").collect()
 
     def rejected(kind: str | None, label: int) -> float:
@@ -64,7 +68,9 @@ def test_without_labels_only_the_base_rules_apply(spark):
     chance = random.Random(12)
     passage = " ".join(f"p{number}" for number in range(15))
     at_limit, over_limit = (f"{passage} {' '.join(map(str, range(count)))} {passage}" for count in (70, 69))
-    docs = texts_frame(spark, [None, prose(chance, 19), prose(chance, 20), with_symbols(chance, 99), at_limit, over_limit])
+    docs = texts_frame(
+        spark, [None, prose(chance, 19), prose(chance, 20), with_symbols(chance, 99), at_limit, over_limit]
+    )
     verdicts = QualityRules().judge(docs.union(docs), small_frame(spark, [], LABELS), F.lit(None)).orderBy("doc_id")
     assert [row.kept for row in verdicts.collect()][::2] == [False, False, True, True, True, False]
 
@@ -91,4 +97,6 @@ def test_the_classifier_tells_junk_from_prose_and_reruns_agree(spark):
 
 def test_an_untrained_classifier_is_undecided(spark):
     docs = texts_frame(spark, ["some text", None])
-    assert [row.score for row in SubwordClassifier.train(docs, small_frame(spark, [], LABELS)).score(docs).collect()] == [0.5] * 2
+    assert [
+        row.score for row in SubwordClassifier.train(docs, small_frame(spark, [], LABELS)).score(docs).collect()
+    ] == [0.5] * 2

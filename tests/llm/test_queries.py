@@ -36,7 +36,9 @@ def test_query_matches_its_sql(spark, data_dir, query):
 
 def test_url_rules_match_their_sql_and_the_tree_judges_the_rest(spark, data_dir):
     verdicts = queries.url_verdicts(spark, data_dir)
-    ruled = verdicts.select("page_id", "host", "path", "rule", F.when(F.isnotnull("rule"), verdicts.verdict).alias("verdict"))
+    ruled = verdicts.select(
+        "page_id", "host", "path", "rule", F.when(F.isnotnull("rule"), verdicts.verdict).alias("verdict")
+    )
     assert_same_table(ruled, query_duckdb(data_dir, plain_sql.URL_RULINGS))
     assert {row.verdict for row in verdicts.collect()} == {"allow", "block"}
 
@@ -53,9 +55,13 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_accuracy"), [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)]
+    ("query", "label", "least_accuracy"), [
+        (queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)
+    ]
 )
 def test_classifiers_are_accurate_on_held_out_labels(spark, medium_dir, query, label, least_accuracy):
-    held_out = query(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
+    held_out = query(spark, medium_dir).where("held_out").join(
+        read_table(spark, medium_dir, "labels"), "doc_id"
+    ).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in held_out)
     assert sum(row.predicted == row[label] for row in held_out) >= least_accuracy * len(held_out) > 0

@@ -19,7 +19,9 @@ from journeylens.llm.tokenizing import Encoder
 from journeylens.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, words_of
 
-PARTS = ["a", "B", "abcdefgh", "é", "🙂", "7", "'s", "'", ".", "#", " ", " ", "\n", "\t", "\x1c", "\u00a0", "\u2003", "\u0085"]
+PARTS = [
+    "a", "B", "abcdefgh", "é", "🙂", "7", "'s", "'", ".", "#", " ", " ", "\n", "\t", "\x1c", "\u00a0", "\u2003", "\u0085"
+]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from([*PARTS, "<|endoftext|>"]), max_size=40).map("".join), min_size=1)
 REPETITIVE_TEXTS = st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "b "]), max_size=60).map("".join), min_size=1)
 
@@ -64,10 +66,14 @@ def test_repeated_words_are_counted_within_each_text(texts):
         assert counts["n_echoes"] == sum(word == before for word, before in zip(words[1:], words, strict=False))
 
 
-@pytest.fixture(scope="module", params=[("byte_bpe_50k", True), ("byte_bpe_50k", False), ("word_bpe_49k", True)], ids=str)
+@pytest.fixture(
+    scope="module", params=[("byte_bpe_50k", True), ("byte_bpe_50k", False), ("word_bpe_49k", True)], ids=str
+)
 def encoder(request) -> Encoder:
     name, special_tokens_as_text = request.param
-    return Encoder(Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8"), special_tokens_as_text)
+    return Encoder(
+        Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8"), special_tokens_as_text
+    )
 
 
 def assert_same_ids(encoder: Encoder, texts: list[str | None]) -> None:
@@ -97,6 +103,8 @@ def test_slices_cover_every_text_once_and_stay_small():
 def test_groups_stay_whole_across_batches(spark):
     rows = spark.range(100).selectExpr("id", "least(id div 3, 20) AS key")
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        groups = map_groups(rows, ["key"], ["id"], lambda group: [{"ids": [group["id"].to_pylist()]}], "ids array<long>")
+        groups = map_groups(
+            rows, ["key"], ["id"], lambda group: [{"ids": [group["id"].to_pylist()]}], "ids array<long>"
+        )
         found = sorted(row.ids for row in groups.collect())
     assert found == [*[[first, first + 1, first + 2] for first in range(0, 60, 3)], list(range(60, 100))]

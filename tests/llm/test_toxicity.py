@@ -70,5 +70,7 @@ def test_labels_teach_it_abuse_that_shares_no_word_with_the_built_in_lists(spark
     labels = [int(number % 7 == 0) for number in range(900)]
     texts = [laced(chance, SLANG if label else []) for label in labels]
     docs = texts_frame(spark, texts + ODD_TEXTS)
-    classifier = ToxicityClassifier.train(docs.union(docs), small_frame(spark, enumerate(labels[:300]), "doc_id long, label int"))
+    classifier = ToxicityClassifier.train(
+        docs.union(docs), small_frame(spark, enumerate(labels[:300]), "doc_id long, label int")
+    )
     assert ((scores_of(spark, classifier, texts[300:]) >= 0.7) == labels[300:]).mean() >= 0.99

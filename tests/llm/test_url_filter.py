@@ -10,14 +10,17 @@ from journeylens.sources.frames import small_frame
 
 
 def judged(spark, rows, rules=(), tree=TemplateTree()) -> dict:
-    pages = small_frame(spark, [(url, url, bad, "x") for url, bad in rows], "page_id string, url string, bad boolean, host string")
+    pages = small_frame(
+        spark, [(url, url, bad, "x") for url, bad in rows], "page_id string, url string, bad boolean, host string"
+    )
     verdicts = tree.judge(pages, rules, F.col("bad")).collect()
     assert len(verdicts) == len(rows)
     return {row.page_id: row for row in verdicts}
 
 
 def test_branches_merge_only_if_their_labels_cannot_tell_them_apart():
-    branches = [Branch((name,), 100, *labels) for name, labels in {"a/": (50, 1), "b/": (50, 3), "c/": (50, 45), "d/": (0, 0)}.items()]
+    labels = {"a/": (50, 1), "b/": (50, 3), "c/": (50, 45), "d/": (0, 0)}
+    branches = [Branch((name,), 100, *counts) for name, counts in labels.items()]
     assert [branch.name for branch in merge_similar(branches, 6.63)] == ["{a,b}/", "c/", "d/"]
 
 
