@@ -140,7 +140,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     make_job = STREAM_JOBS[options.name]
     inbox = Inbox(spark, options.inbox, options.max_batch_mb and options.max_batch_mb * 2**20)
-    job = make_job(inbox, options.folder, **_accepted_by(make_job, rules=_rules(options)))
+    settings = _accepted_by(make_job, rules=_rules(options), shared_accounts=options.shared_accounts)
+    job = make_job(inbox, options.folder, **settings)
     if options.complete_until:
         for feed in inbox.feeds():
             inbox.heartbeat(feed, options.complete_until)
@@ -231,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream, "run a live monitor", _stream_options, _rule_options)
     option("name", choices=list(STREAM_JOBS))
     option("--inbox", required=True, help="watched folder with one subfolder of Parquet files per feed")
+    option("--shared-accounts", nargs="+", help="very busy member ids, whose leakage is spread over more tasks")
     option("--max-batch-mb", type=int, help="take a backlog in batches of at most this much per feed")
     option("--complete-until", type=_utc_moment, help="declare that all loads up to this time have landed")
     closing = {"action": "store_const", "const": END_OF_TIME, "dest": "complete_until"}

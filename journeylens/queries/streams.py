@@ -9,6 +9,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from journeylens.plans.records import ANALYSED_THROUGH
 from journeylens.rules import DEFAULT_RULES, Rules
@@ -51,6 +52,12 @@ def _replayed(
     return job.read()
 
 
+def _shared_accounts(interactions: DataFrame) -> list[str]:
+    """The accounts with over a fiftieth of all interactions, of which there are fewer than fifty."""
+    per_account = interactions.dropna(subset="member_id").groupBy("member_id").count()
+    return [row.member_id for row in per_account.where(50 * F.col("count") > interactions.count()).collect()]
+
+
 def _analysed(*feeds: Feed) -> dict[Feed, list[str]]:
     return {feed: feed.raw_through(ANALYSED_THROUGH[feed]) for feed in feeds}
 
@@ -80,7 +87,8 @@ def stream_leakage(
 ) -> DataFrame:
     """Each timely call with every failed online attempt in the leakage window before it."""
     columns = {CALLS: _CALL_IDENTITY, DIGITAL: ("interaction_id", *_ATTEMPT)}
-    return _replayed(spark, data_dir, partial(jobs.leakage_job, rules=rules), columns, span)
+    job = partial(jobs.leakage_job, rules=rules, shared_accounts=_shared_accounts(read_raw(spark, data_dir, DIGITAL)))
+    return _replayed(spark, data_dir, job, columns, span)
 
 
 def stream_kpi_alerts(spark: SparkSession, data_dir: str, span: timedelta = REPLAY_SPAN) -> DataFrame:

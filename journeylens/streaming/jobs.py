@@ -1,5 +1,6 @@
 """The streaming jobs. Each keeps its checkpoint and its tables in ``folder`` and can be restarted there."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
 
@@ -45,9 +46,12 @@ def dedup_job(inbox: Inbox, folder: str) -> StreamJob:
     return StreamJob.appending(live.without_redeliveries(inbox.watch(DIGITAL)), folder)
 
 
-def leakage_job(inbox: Inbox, folder: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
+def leakage_job(
+    inbox: Inbox, folder: str, rules: Rules = DEFAULT_RULES, shared_accounts: Collection[str] = ()
+) -> StreamJob:
     """Store each call with the failed attempts before it."""
-    return StreamJob.appending(live.live_leakage(inbox.watch(CALLS), inbox.watch(DIGITAL), rules), folder)
+    linked = live.live_leakage(inbox.watch(CALLS), inbox.watch(DIGITAL), rules, shared_accounts)
+    return StreamJob.appending(linked, folder)
 
 
 def repeat_episodes_job(inbox: Inbox, folder: str, rules: Rules = DEFAULT_RULES) -> StreamJob:

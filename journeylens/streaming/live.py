@@ -5,6 +5,7 @@ arrive in order, no timely row can then be behind the watermark, so the results
 stream is batched, and state older than the delay can be dropped safely.
 """
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from journeylens.streaming.inbox import HEARTBEAT
 MAX_DELAY = timedelta(days=7)
 
 _CLOCK_CHANGE = timedelta(hours=2)
+_SHARED_ACCOUNT_LANES = 8
 
 
 def _interval(span: timedelta) -> str:
@@ -51,25 +53,35 @@ def without_redeliveries(interactions: DataFrame, max_delay: timedelta = MAX_DEL
 
 
 def live_leakage(
-    calls: DataFrame, interactions: DataFrame, rules: Rules = DEFAULT_RULES, max_delay: timedelta = MAX_DELAY
+    calls: DataFrame,
+    interactions: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    shared_accounts: Collection[str] = (),
+    max_delay: timedelta = MAX_DELAY,
 ) -> DataFrame:
     """Each call with every failed attempt in the leakage window before it, whichever arrives first.
 
     A call without one is emitted once no such attempt can still arrive. The time bucket in the join key
     spreads a busy account's state over the tasks and keeps each lookup to two windows' worth of failures.
+    The calls of ``shared_accounts`` are further dealt into lanes that each get the bucket's failures, so that
+    several tasks make their many pairs. That list must stay the same for the life of a checkpoint.
     """
     window = rules.leakage_window
     called_at, failed_at = F.col("call_timestamp"), F.col("interaction_timestamp")
+    lanes = F.when(F.col("member_id").isin(*shared_accounts), _SHARED_ACCOUNT_LANES).otherwise(1)
     placed = distinct_timely(calls, "call_timestamp", ["call_id", "member_id", "call_timestamp"], max_delay)
-    call_bucket = F.when(F.isnull("member_id"), F.xxhash64("call_id")).otherwise(bucket_start(called_at, window))
+    in_lane = bucket_start(called_at, window) + F.pmod(F.xxhash64("call_id"), lanes)
+    call_bucket = F.when(F.isnull("member_id"), F.xxhash64("call_id")).otherwise(in_lane)
 
     failure_columns = ["interaction_id", "member_id", "interaction_timestamp", "interaction_type"]
     failed = distinct_timely(
         with_outcome(interactions), "interaction_timestamp", failure_columns, max_delay, F.col("is_failure")
     )
-    own_bucket = bucket_start(failed_at, window)
-    failures = failed.withColumnRenamed("member_id", "failed_member").withColumn(
-        "reached_bucket", F.explode(F.array(own_bucket, own_bucket + micros(window)))
+    own_bucket = bucket_start(failed_at, window) + F.col("lane")
+    failures = (
+        failed.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumn("reached_bucket", F.explode(F.array(own_bucket, own_bucket + micros(window))))
+        .withColumnRenamed("member_id", "failed_member")
     )
 
     follows = (
