@@ -33,9 +33,6 @@ RULES = {
 }
 POOLED = "(pooled)"
 
-# A proposal may give up one good document for this many bad ones that it catches.
-_WORTH_OF_GOOD = 10
-
 _GRID = 200
 _RUNGS = 32
 _CERTIFICATE = "stratum string, relaxation double, holdout_size long, holdout_errors long, rejection_bound double"
@@ -142,9 +139,9 @@ def binomial_upper_bound(errors: int, trials: int, error_chance: float) -> float
 
 
 def _gains(labelled: DataFrame, rules: Sequence[str]) -> np.ndarray:
-    """Per rule and cutoff on the grid, the bad documents that it rejects less the worth of the good ones."""
+    """Per rule and cutoff on the grid, the bad documents that it rejects less the good ones."""
     steps = F.posexplode(F.array(*[F.ceil(_share(rule) * _GRID) for rule in rules])).alias("rule", "step")
-    gain = F.sum(F.when(F.col("label") == 0, 1).otherwise(-_WORTH_OF_GOOD))
+    gain = F.sum(1 - 2 * F.col("label"))
     by_step = np.zeros((len(rules), _GRID + 1), np.int64)
     for rule, step, total in labelled.select("label", steps).groupBy("rule", "step").agg(gain).collect():
         by_step[rule, step] = total
