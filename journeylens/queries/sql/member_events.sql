@@ -17,5 +17,9 @@ SELECT member_id, to_timestamp(epoch(claim_date)), 'claim', claim_type, status,
 FROM silver_claims
 UNION ALL
 SELECT member_id, to_timestamp(epoch(fill_date)), 'pharmacy', drug_name, if(denied_flag, 'Denied', 'Filled'),
-       denied_flag, 'Copay: $' || copay_amount, rx_id
+       denied_flag,
+       -- From ten million up, Spark writes a number like 3.0E9.
+       'Copay: $' || if(abs(copay_amount) < 1e7, copay_amount::VARCHAR,
+                        regexp_replace(printf('%.14E', copay_amount), '(\.\d+?)0*E\+0?', '\1E')),
+       rx_id
 FROM silver_pharmacy
