@@ -1,5 +1,6 @@
 """Operators that turn a text corpus into training data for language models: filter, deduplicate, mix and pack.
 
-Unless an operator says otherwise, documents have a ``doc_id`` and a ``text``, every row counts as a document of
-its own, a null text is an empty one, and a word is a run of characters other than ASCII white space.
+Unless an operator says otherwise, documents have a whole-number ``doc_id`` and a ``text``, every row counts as a
+document of its own, a null text is an empty one, a text is read to its end however long it is, and a word is a run of
+characters other than ASCII white space.
 """

@@ -42,7 +42,7 @@ def pack_documents(
     of a curriculum: sequences then never mix phases, and their ids rise with the phase.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are each packed. A null phase is
-    0. Other columns are ignored, and an empty table gives an empty result.
+    0. Pieces of equal length are placed in input order. Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or not 1 <= pool_pieces <= 2 ** (_SEQUENCE_BITS - 1):
         raise ValueError("capacity must be positive, and pool_pieces between 1 and 8 million")

@@ -105,8 +105,8 @@ def write_token_shards(
     than a sequence is split into full pieces and a last, shorter one, and no token is lost. Ids take two bytes where
     they fit and four otherwise. ``output_dir`` must be on a file system that Arrow can reach from the executors.
 
-    A null or empty text is the end id alone. Repeated rows and rows without an id are each written. Other columns
-    are ignored, and an empty table gives an empty index.
+    A null or empty text is the end id alone. Repeated rows and rows without an id are each written. Pieces of equal
+    length are placed in input order. Other columns are ignored, and an empty table gives an empty index.
     """
     if sequence_length < 1 or pad_id < 0:
         raise ValueError("sequence_length must be positive, and pad_id not negative")

@@ -61,7 +61,8 @@ class ToxicityClassifier:
     def train(cls, docs: DataFrame, labels: DataFrame, bounds: Supervision = Supervision()) -> "ToxicityClassifier":
         """Learn from whole texts alone. ``labels`` has a ``label`` of 0 or 1 per ``doc_id`` and may be empty.
 
-        Repeated rows each vote, but an id is trained on once. Rows without an id only vote.
+        Repeated rows each vote, but an id is trained on once. Rows without an id only vote, and other columns are
+        ignored. An empty table gives a classifier that scores everything one half.
         """
         known = labels.select("doc_id", "label")
         panel = bounds.panel(_mine_terms(docs, known, bounds))
