@@ -69,7 +69,7 @@ class Table:
         return self._record()["notes"] if self.exists() else {}
 
     def folder_sizes(self) -> dict[str, FolderSize]:
-        """The size of each folder. Appended ones were measured when they were written, and are never listed again."""
+        """The size of each folder. Every append records the sizes, so that no folder is listed a second time."""
         recorded = self._record()["sizes"] if self.exists() else {}
         return {
             folder: FolderSize(*recorded[folder]) if folder in recorded else measure_folder(self.spark, folder)
@@ -128,8 +128,7 @@ class Table:
         """Create the table from existing Parquet data without copying it. The data must stay as it is."""
         if self.exists():
             raise FileExistsError(f"the table {self.path} has been written already")
-        folder = Files(self.spark, path).qualified(path)
-        self._commit(StructType.fromDDL(schema), [folder], sizes={folder: measure_folder(self.spark, folder)})
+        self._commit(StructType.fromDDL(schema), [Files(self.spark, path).qualified(path)])
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{self.path}/rows-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
