@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -29,6 +30,7 @@ _BATCH_BYTES = 4 * 2**20
 _MOST_PARTS_PER_BATCH = 1024
 
 _HAVE_LIBRARY: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = Lock()
 
 
 def map_batches(
@@ -155,9 +157,10 @@ def _prepare(spark: SparkSession) -> None:
     """Ship the library, and keep batches of long texts small unless the session has a limit of its own."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    if spark.sparkContext not in _HAVE_LIBRARY:
-        _ship_library(spark)
-        _HAVE_LIBRARY.add(spark.sparkContext)
+    with _SHIPPING:
+        if spark.sparkContext not in _HAVE_LIBRARY:
+            _ship_library(spark)
+            _HAVE_LIBRARY.add(spark.sparkContext)
 
 
 def _ship_library(spark: SparkSession) -> None:
