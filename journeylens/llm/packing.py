@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeylens.llm.tasks import Columns, map_batches, map_groups, numbers
+from journeylens.llm.tasks import Columns, list_column, map_batches, map_groups, numbers
 from journeylens.llm.tokenizing import Vocabulary
 from journeylens.operators.joins import broadcast_if_few
 from journeylens.sources.frames import materialize
@@ -19,7 +19,9 @@ from journeylens.sources.frames import materialize
 POOL_PIECES = 32_768
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_SEQUENCE = "sequence_id long, input_ids array<int>, doc_ids array<long>, starts array<long>, lengths array<long>"
 _SEQUENCE_BITS = 24
+_TOKENS_PER_PART = 2**20
 _ACCEPTED_SLACK_SHARES = (1 / 512, 1 / 256, 1 / 128, 1 / 64)
 
 
@@ -44,6 +46,33 @@ def pack_documents(
     A null or empty text is the end id alone. Repeated rows and rows without an id are each packed. A null phase is
     0. Pieces of equal length are placed in input order. Other columns are ignored, and an empty table gives no rows.
     """
+    pooled = _pooled_pieces(docs, vocabulary, capacity, phase, pool_pieces, with_ids=False)
+    schema = f"{_PIECE}, sequence_id long, offset long, row_id long"
+    return map_groups(pooled, ["pool"], ["row_id", "piece"], partial(_pack_pool, capacity), schema)
+
+
+def pack_token_ids(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int,
+    phase: Column | None = None,
+    pool_pieces: int = POOL_PIECES,
+) -> DataFrame:
+    """The sequences that ``pack_documents`` lays out for the same arguments, filled with their tokens.
+
+    The result has one row per ``sequence_id``, with its unpadded ``input_ids``, and for its pieces in order their
+    ``doc_ids``, their ``starts`` in those documents and their ``lengths``. Odd rows fare as in ``pack_documents``.
+
+    The tokens are shuffled once. A task holds those of one pool, at most about ``pool_pieces`` times ``capacity``.
+    """
+    pooled = _pooled_pieces(docs, vocabulary, capacity, phase, pool_pieces, with_ids=True)
+    return map_groups(pooled, ["pool"], ["row_id", "piece"], partial(_fill_sequences, capacity), _SEQUENCE)
+
+
+def _pooled_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int, phase: Column | None, pool_pieces: int, with_ids: bool
+) -> DataFrame:
+    """The pieces of all documents, each with the number of the ``pool`` in which it is packed."""
     if capacity < 1 or not 1 <= pool_pieces <= 2 ** (_SEQUENCE_BITS - 1):
         raise ValueError("capacity must be positive, and pool_pieces between 1 and 8 million")
     numbered = docs.select(
@@ -52,16 +81,14 @@ def pack_documents(
         F.coalesce(F.lit(phase).cast("long"), F.lit(0)).alias("phase"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    cut = map_batches(numbered, partial(_cut, vocabulary, capacity), f"{_PIECE}, phase long, row_id long")
-    pieces = materialize(cut, "pieces")
+    schema = f"{_PIECE}, phase long, row_id long" + (", ids array<int>" if with_ids else "")
+    pieces = materialize(map_batches(numbered, partial(_cut, vocabulary, capacity, with_ids), schema), "pieces")
 
     pools = pieces.groupBy("phase").agg(F.ceil(F.count("*") / pool_pieces).alias("pools"))
     pools = pools.withColumn("first_pool", F.sum("pools").over(Window.orderBy("phase")) - F.col("pools"))
     pool = F.col("first_pool") + F.pmod(F.xxhash64("row_id", "piece"), F.col("pools"))
     with_pools = pieces.join(broadcast_if_few(materialize(pools, "pools")), "phase")
-    pooled = with_pools.select(*pieces.drop("phase").columns, pool.alias("pool"))
-    schema = f"{_PIECE}, sequence_id long, offset long, row_id long"
-    return map_groups(pooled, ["pool"], ["row_id", "piece"], partial(_pack_pool, capacity), schema)
+    return with_pools.select(*pieces.drop("phase").columns, pool.alias("pool"))
 
 
 def minimum_slack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,18 +153,19 @@ def fullest_combination(available: Mapping[int, int], room: int, accepted_slack:
     return chosen[::-1]
 
 
-def _cut(vocabulary: Vocabulary, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut(vocabulary: Vocabulary, capacity: int, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch, documents in vocabulary.encode(batches):
         pieces = [
-            (row, piece, start, end - start, zlib.crc32(ids[start:end]))
+            (row, ids[start:end], piece, start, end - start, zlib.crc32(ids[start:end]))
             for row, ids in enumerate(documents)
             for piece, (start, end) in enumerate(pairwise(_cut_points(len(ids), capacity)))
         ]
-        rows, *measures = zip(*pieces, strict=True)
+        rows, contents, *measures = zip(*pieces, strict=True)
         owners = batch.drop_columns("text").take(list(rows))
         yield {
             **dict(zip(owners.column_names, owners.columns, strict=True)),
             **dict(zip(("piece", "start", "length", "ids_crc32"), measures, strict=True)),
+            "ids": list_column(contents) if with_ids else None,
         }
 
 
@@ -145,9 +173,28 @@ def _cut_points(length: int, capacity: int) -> Sequence[int]:
     return [0, *range(length % capacity or capacity, length + 1, capacity)]
 
 
-def _pack_pool(capacity: int, pool: pa.RecordBatch) -> Iterator[Columns]:
+def _places(capacity: int, pool: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of each piece of a pool."""
     bins, offsets = minimum_slack(numbers(pool["length"]), capacity)
     # Bins were opened longest piece first. Numbering them by their first piece restores the documents' own order.
     first_pieces = np.unique(bins, return_index=True)[1]
-    sequences = (pool["pool"][0].as_py() << _SEQUENCE_BITS) + np.argsort(np.argsort(first_pieces))[bins]
+    return (pool["pool"][0].as_py() << _SEQUENCE_BITS) + np.argsort(np.argsort(first_pieces))[bins], offsets
+
+
+def _pack_pool(capacity: int, pool: pa.RecordBatch) -> Iterator[Columns]:
+    sequences, offsets = _places(capacity, pool)
     yield {**dict(zip(pool.column_names, pool.columns, strict=True)), "sequence_id": sequences, "offset": offsets}
+
+
+def _fill_sequences(capacity: int, pool: pa.RecordBatch) -> Iterator[Columns]:
+    sequences, offsets = _places(capacity, pool)
+    order, per_part = np.lexsort((offsets, sequences)), max(1, _TOKENS_PER_PART // capacity)
+    for part in np.split(order, np.flatnonzero(offsets[order] == 0)[per_part::per_part]):
+        pieces, bounds = pool.take(part), np.append(np.flatnonzero(offsets[part] == 0), len(part)).astype(np.int32)
+        yield {
+            "sequence_id": sequences[part[bounds[:-1]]],
+            "input_ids": pa.ListArray.from_arrays(numbers(pieces["ids"].offsets)[bounds], pieces["ids"].values),
+            "doc_ids": pa.ListArray.from_arrays(bounds, pieces["doc_id"]),
+            "starts": pa.ListArray.from_arrays(bounds, pieces["start"]),
+            "lengths": pa.ListArray.from_arrays(bounds, pieces["length"]),
+        }

@@ -41,9 +41,8 @@ def test_sources_get_their_capped_share(spark, budget_share):
     sizes = {source: sum(row.words for row in rows) for source, rows in by_source.items()}
     weights = dict(zip(["B", "a", "b", "c", "é", None], [5, 2, 1, 5, 2, 1], strict=True))
     for source, target in reshared(sizes, weights, budget_share * sum(sizes.values())).items():
-        assert {
-            (row.source_size, round(row.target, 6)) for row in by_source[source]
-        } == {(sizes[source], round(target, 6))}
+        stated = {(row.source_size, round(row.target, 6)) for row in by_source[source]}
+        assert stated == {(sizes[source], round(target, 6))}
         assert abs(sum(row.taken for row in by_source[source]) - target) <= 10
     assert all(row.taken == len(row.positions) * row.size <= 3 * row.size for row in placed)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from journeylens.llm.packing import fullest_combination, minimum_slack, pack_documents
+from journeylens.llm.packing import fullest_combination, minimum_slack, pack_documents, pack_token_ids
 from journeylens.llm.token_shards import best_fit_decreasing, read_token_shards, write_token_shards
 from journeylens.llm.tokenizing import Vocabulary
 from journeylens.sources.frames import small_frame
@@ -77,9 +77,25 @@ def test_repeated_rows_are_each_packed_and_phases_stay_apart(spark):
     rows = [(1, "a", 5, "x"), (1, "a", 5, "x"), (None, None, None, "x"), (2, "b", 9, "x")]
     docs = small_frame(spark, rows, "doc_id long, text string, step int, sequence_id string")
     pieces = pack_documents(docs, Vocabulary.load(spark, 2), 64, phase=F.col("step")).orderBy("sequence_id", "offset")
-    assert [
-        (row.doc_id, row.offset, row.length) for row in pieces.collect()
-    ] == [(None, 0, 1), (1, 0, 2), (1, 2, 2), (2, 0, 2)]
+    places = [(row.doc_id, row.offset, row.length) for row in pieces.collect()]
+    assert places == [(None, 0, 1), (1, 0, 2), (1, 2, 2), (2, 0, 2)]
+
+
+def test_filled_sequences_hold_the_tokens_that_the_layout_promises(spark, tokenizer, texts):
+    rows = [*enumerate(texts), (5, texts[5]), (None, None)]
+    docs = small_frame(spark, rows, "doc_id long, text string").withColumn("ids", F.lit("clash"))
+    ids = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in rows}
+    vocabulary, expected = Vocabulary.load(spark, 2), defaultdict(list)
+    for piece in sorted(pack_documents(docs, vocabulary, 64, pool_pieces=500).collect(), key=lambda row: row.offset):
+        expected[piece.sequence_id].append((piece.doc_id, piece.start, piece.length))
+
+    filled = pack_token_ids(docs, vocabulary, 64, pool_pieces=500).collect()
+    assert sorted(row.sequence_id for row in filled) == sorted(expected)
+    for row in filled:
+        pieces = list(zip(row.doc_ids, row.starts, row.lengths, strict=True))
+        assert pieces == expected[row.sequence_id]
+        assert row.input_ids == [each for doc_id, at, length in pieces for each in ids[doc_id][at : at + length]]
+    assert pack_token_ids(docs.limit(0), vocabulary, 64).collect() == []
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(50256, np.uint16), (70_000, np.uint32)])
