@@ -13,7 +13,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -23,7 +23,11 @@ from journeylens.sources.frames import materialize
 
 SIGNATURE_BITS = 512
 
-_PROFILE = "row long, vec_id long, digest binary, band long, vector array<double>, signature binary, groups array<long>"
+_PROFILE = (
+    "row long, vec_id long, vector_hash long, digest binary, band long, vector array<double>, signature binary, "
+    "groups array<long>"
+)
+_ITEM = ("row", "vec_id", "vector_hash")
 _FEWEST_KEY_BITS, _MOST_KEY_BITS = 2, 40
 _SCREEN_MISS_CHANCE = 1e-9
 
@@ -65,7 +69,7 @@ class HashTables:
         close = agreement >= SIGNATURE_BITS - 2 * self.max_distance
         lefts, rights = np.nonzero(close & (numbers(left["node"])[:, None] != numbers(right["node"])))
         left_words, right_words = (np.packbits(signs, axis=1).view(np.uint64) for signs in (left_signs, right_signs))
-        for mask in self._masks[: left["group"][0].as_py() >> _MOST_KEY_BITS]:
+        for mask in self._masks[: max(0, left["group"][0].as_py()) >> _MOST_KEY_BITS]:
             if not len(lefts):
                 break
             apart = ((left_words[lefts] ^ right_words[rights]) & mask).any(axis=1)
@@ -97,6 +101,7 @@ class EmbeddingDedup:
     recall: float = 0.999
     bucket_vectors: int = 128
     cell_nodes: int = tiles.CELL_NODES
+    crowd_nodes: int = tiles.CROWD_NODES
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -107,22 +112,28 @@ class EmbeddingDedup:
         """Per row with a ``vec_id`` and an ``embedding``: its ``n_links`` to other rows, the smallest id that they
         reach as ``component_id``, and ``kept``, which marks one row per component. Other columns are ignored.
         """
+        return self._labelled(vectors, count_links=True).select("vec_id", "n_links", "component_id", "kept")
+
+    def drop_near_copies(self, vectors: DataFrame) -> DataFrame:
+        """One row of ``vectors`` for each component, the one with the smallest id, with all its columns.
+
+        Links need not be counted for this, so even a huge group of near copies is not compared pair by pair.
+        """
+        return tiles.kept_rows(vectors, _identity(), self._labelled(vectors, count_links=False))
+
+    def _labelled(self, vectors: DataFrame, count_links: bool) -> DataFrame:
         key_length = min(max((vectors.count() // self.bucket_vectors).bit_length(), _FEWEST_KEY_BITS), _MOST_KEY_BITS)
         tables = HashTables.design(key_length, self.min_cosine, self.recall, self.seed)
-        numbered = vectors.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col("vec_id").cast("long"),
-            F.col("embedding").cast("array<double>"),
-        )
+        embedding = F.col("embedding").cast("array<double>")
+        numbered = vectors.select(F.monotonically_increasing_id().alias("row"), *_identity(), embedding)
         items = materialize(map_batches(numbered, partial(self._profile, tables), _PROFILE), "vectors")
         copies = tiles.find_copies(items)
         nodes = tiles.nodes_of(items, copies)
         members = nodes.select("node", "band", "signature", F.explode("groups").alias("group"))
         contents = nodes.select("node", "copies", "vector")
         join = tiles.TileJoin(tables.screen, self._verify, lambda _: contents, F.lit(self.cell_nodes))
-        links = join.all_links(members)
-        labelled = tiles.label_items(items.select("row", "vec_id"), copies, links, "vec_id")
-        return labelled.select("vec_id", "n_links", "component_id", "kept")
+        links = join.all_links(members) if count_links else join.connecting_links(members, self.crowd_nodes)
+        return tiles.label_items(items.select(*_ITEM), copies, links, "vec_id")
 
     def _profile(self, tables: HashTables, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Bands lie two apart for each length, so that vectors of different lengths never share a tile."""
@@ -138,7 +149,7 @@ class EmbeddingDedup:
                     hyperplanes = np.random.default_rng([self.seed, length]).standard_normal((length, SIGNATURE_BITS))
                     signs = vectors @ hyperplanes > 0
                     yield {
-                        **{name: batch[name].take(rows) for name in ("row", "vec_id")},
+                        **{name: batch[name].take(rows) for name in _ITEM},
                         "digest": [xxh3_128_digest(vector) for vector in vectors],
                         "band": np.full(len(rows), 2 * length),
                         "vector": list_column(vectors),
@@ -147,7 +158,7 @@ class EmbeddingDedup:
                     }
             unusable = batch.filter(~is_usable)
             nothing = dict.fromkeys(("digest", "band", "vector", "signature", "groups"), [None] * unusable.num_rows)
-            yield {"row": unusable["row"], "vec_id": unusable["vec_id"], **nothing}
+            yield {**{name: unusable[name] for name in _ITEM}, **nothing}
 
     def _verify(self, rows: pa.RecordBatch, candidates: np.ndarray) -> np.ndarray:
         vectors = _matrix(rows["vector"])
@@ -156,6 +167,11 @@ class EmbeddingDedup:
         return candidates & (products / np.sqrt(np.outer(squares, squares)) >= self.min_cosine)
 
 
+def _identity() -> list[Column]:
+    """The hash takes in the length, because it passes over null components."""
+    return [F.col("vec_id").cast("long"), F.xxhash64("embedding", F.array_size("embedding")).alias("vector_hash")]
+
+
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     """Lists of one length as rows, with NaN for null."""
     return numbers(lists.flatten()).reshape(len(lists), -1)

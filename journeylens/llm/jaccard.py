@@ -68,16 +68,7 @@ class JaccardJoin:
 
         Links need not be counted for this, so even a huge group of near copies is not compared pair by pair.
         """
-        linked = self._labelled(docs, count_links=False).where(F.col("n_links") > 0).groupBy(*_IDENTITY)
-        verdicts = linked.agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
-        surplus = broadcast_if_few(materialize(verdicts.where(~F.col("all_stay")), "near-copies"))
-        rows = docs.select(F.struct("*").alias("doc"), *_identity())
-        kept = null_safe_join(rows, surplus, _IDENTITY, "left_anti")
-        repeated_winners = surplus.where("one_stays")
-        if not repeated_winners.isEmpty():
-            winners = null_safe_join(rows, repeated_winners, _IDENTITY, "left_semi")
-            kept = kept.unionByName(winners.dropDuplicates(_IDENTITY))
-        return kept.select("doc.*")
+        return tiles.kept_rows(docs, _identity(), self._labelled(docs, count_links=False))
 
     def _labelled(self, docs: DataFrame, count_links: bool) -> DataFrame:
         spark = docs.sparkSession

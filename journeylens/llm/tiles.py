@@ -7,7 +7,7 @@ their full content for the exact check. Pairs exist only as bits of a tile's mat
 per node, with its number of links and a node that it is connected to.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from journeylens.llm.tasks import Columns, map_groups, numbers
 from journeylens.operators.components import contract_to_stars
-from journeylens.operators.joins import broadcast_if_few, look_up
+from journeylens.operators.joins import broadcast_if_few, look_up, null_safe_join
 from journeylens.sources.frames import materialize
 
 # From the left and the right rows of a tile, to the matrix of pairs that may link. A pair that meets in several groups
@@ -122,6 +122,23 @@ def label_items(items: DataFrame, copies: DataFrame, links: DataFrame, id_column
     return labelled.select(*items.columns, "n_links", *verdict)
 
 
+def kept_rows(table: DataFrame, identity: Sequence[Column], labelled: DataFrame) -> DataFrame:
+    """The whole rows of ``table`` that its ``labelled`` items mark as kept.
+
+    Both are matched on the ``identity`` columns, an id and a hash of the content, which only repeated rows share.
+    """
+    rows = table.select(F.struct("*").alias("whole"), *identity)
+    keys = rows.columns[1:]
+    linked = labelled.where(F.col("n_links") > 0).groupBy(*keys)
+    verdicts = linked.agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
+    surplus = broadcast_if_few(materialize(verdicts.where(~F.col("all_stay")), "near-copies"))
+    kept = null_safe_join(rows, surplus, keys, "left_anti")
+    repeated_winners = surplus.where("one_stays")
+    if not repeated_winners.isEmpty():
+        kept = kept.unionByName(null_safe_join(rows, repeated_winners, keys, "left_semi").dropDuplicates(keys))
+    return kept.select("whole.*")
+
+
 def _components(links: DataFrame) -> DataFrame:
     return contract_to_stars(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
 

@@ -22,9 +22,8 @@ def drifting_texts() -> list[str | None]:
         for _ in range(members):
             words = list(chance.choice(family))
             at, span = chance.choice([len(words), chance.randrange(len(words))]), 1 + length // 12
-            words[
-                at : at + chance.randint(0, min(span, len(words) - 1))
-            ] = prose(chance, chance.randint(0, span)).split()
+            edit = prose(chance, chance.randint(0, span)).split()
+            words[at : at + chance.randint(0, min(span, len(words) - 1))] = edit
             family.append(words)
         texts += [" ".join(words) for words in family]
     texts += [f"{prose(chance, chance.randint(0, 12))} {footer}" for _ in range(50)]
@@ -129,6 +128,21 @@ def test_extreme_magnitudes_and_repeated_ids_link_by_direction(spark):
     )
 
 
+def test_one_vector_of_each_group_stays_even_in_a_crowd(spark):
+    chance = np.random.default_rng(11)
+    centres = chance.standard_normal((3, 32))[chance.choice(3, 150, p=[0.7, 0.2, 0.1])]
+    vectors = centres + chance.uniform(0, 0.7, (150, 1)) * chance.standard_normal((150, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    firsts = {first for _, first in link_all_pairs(150, lambda a, b: units[a] @ units[b] >= 0.9)}
+
+    rows = list(enumerate(vectors.tolist()))
+    rows += [rows[0], (None, rows[0][1]), (None, [*rows[0][1], None]), (200, None), (200, None)]
+    table = small_frame(spark, [(*row, "x") for row in rows], "vec_id long, embedding array<double>, whole string")
+    kept = EmbeddingDedup(recall=1 - 1e-9, cell_nodes=16, crowd_nodes=40).drop_near_copies(table)
+    assert kept.dtypes == table.dtypes
+    assert Counter(row.vec_id for row in kept.collect()) == Counter([*firsts, None, 200, 200])
+
+
 def test_longer_keys_need_more_tables():
     counts = [len(HashTables.design(length, 0.9, 0.99, seed=0).key_bits) for length in (4, 12, 20)]
     assert counts == sorted(set(counts))
