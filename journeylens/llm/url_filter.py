@@ -4,10 +4,11 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.llm.tasks import Columns, map_groups
@@ -29,7 +30,12 @@ _NAMES_SHOWN = 8
 _JUNK_RUNS = 10
 _TALLIES = ("pages", "labelled", "bad")
 _NODE = ["host", "template"]
-_BRANCH = "host string, template string, segment string, child string, child_pages long, child_purity double"
+_SIBLINGS = [*_NODE, "is_folder"]
+_CLASS = [*_SIBLINGS, "is_wildcard", "labelled", "bad"]
+_CHILD_OF_CLASS = (
+    "host string, template string, is_folder boolean, is_wildcard boolean, labelled long, bad long, "
+    "child string, child_purity double"
+)
 
 
 class UrlRule(NamedTuple):
@@ -49,19 +55,16 @@ class UrlRule(NamedTuple):
 
 
 class Branch(NamedTuple):
-    """Path segments under one node, with how many ``pages`` they lead to, how many are ``labelled``, and ``bad``."""
+    """Path segments under one node, with how many ``pages`` they lead to, how many are ``labelled``, and ``bad``.
+
+    The tallies are sums over ``siblings`` segments, of which ``segments`` lists at least those that decide the name.
+    """
 
     segments: tuple[str, ...]
     pages: int
     labelled: int
     bad: int
-
-    def merged_with(self, other: "Branch") -> "Branch":
-        return Branch(*[own + others for own, others in zip(self, other, strict=True)])
-
-    @property
-    def log_likelihood(self) -> float:
-        return sum(count * math.log(count / self.labelled) for count in (self.bad, self.labelled - self.bad) if count)
+    siblings: int = 1
 
     @property
     def name(self) -> str:
@@ -76,15 +79,13 @@ class TemplateTree:
     """Grows one tree of path templates per host, level by level, down to ``max_depth`` segments.
 
     Numbers and hexadecimal ids become placeholders. A segment becomes a wildcard if it has fewer than ``min_pages``
-    pages, or less than a ``max_branches``-th of its parent's, which bounds what one task sees of any host. Sibling
-    branches merge, subtrees and all, unless a G-test of their labels exceeds ``max_g_statistic``. A template's
-    *purity* is its share of bad labels, smoothed with ``smoothing`` labels at its parent's purity. It is rejected
-    from ``min_purity`` up.
+    pages, however large its host is. Sibling branches merge, subtrees and all, unless a G-test of their labels exceeds
+    ``max_g_statistic``. Folders merge only with folders, and pages with pages. A template's *purity* is its share of
+    bad labels, smoothed with ``smoothing`` labels at its parent's purity. It is rejected from ``min_purity`` up.
     """
 
     max_depth: int = 4
     min_pages: int = 5
-    max_branches: int = 4096
     max_g_statistic: float = 6.63
     smoothing: float = 2.0
     min_purity: float = 0.8
@@ -119,7 +120,7 @@ class TemplateTree:
             F.col("labelled") + self.smoothing
         )
         roots = shapes.groupBy("host").agg(*_sums())
-        roots = roots.select("host", F.lit("/"), "pages", purity).toDF("host", "template", "node_pages", "purity")
+        roots = roots.select("host", F.lit("/"), purity).toDF("host", "template", "purity")
 
         growing, finished = shapes.join(broadcast_if_few(materialize(roots, "url-hosts")), "host"), []
         for depth in range(overall.depth or 1):
@@ -139,15 +140,14 @@ class TemplateTree:
         """Move every shape from its node to the child that its next segment belongs to."""
         at_node = shapes.withColumn("segment", F.col("shape")[depth])
         wildcard = F.when(F.col("segment").endswith("/"), f"{_WILDCARD}/").otherwise(_WILDCARD)
-        is_variable = F.col("pages") < F.greatest(F.lit(self.min_pages), F.col("node_pages") / self.max_branches)
-        node = [F.max(name).alias(name) for name in ("node_pages", "purity")]
-        segments = at_node.groupBy(*_NODE, "segment").agg(*_sums(), *node)
+        is_variable = F.col("pages") < self.min_pages
+        totals = [*_sums(), F.max("purity").alias("purity")]
+        segments = at_node.groupBy(*_NODE, "segment").agg(*totals)
         named = segments.withColumn("segment", F.when(is_variable, wildcard).otherwise(F.col("segment")))
-        branches = named.groupBy(*_NODE, "segment").agg(*_sums(), *node)
-        children = map_groups(branches, _NODE, ["segment"], self._split, _BRANCH)
-        children = broadcast_if_few(materialize(children, "url-nodes"))
+        branches = materialize(named.groupBy(*_NODE, "segment").agg(*totals), "url-branches")
+        children = broadcast_if_few(materialize(self._children(branches), "url-nodes"))
 
-        child = F.struct(*[F.col(f"child{part}") for part in ("", "_pages", "_purity")])
+        child = F.struct("child", "child_purity")
         by_name = children.select(*_NODE, "segment", child.alias("by_name"))
         by_default = children.select(*_NODE, F.col("segment").alias("wildcard"), child.alias("by_default"))
         moved = at_node.withColumn("wildcard", wildcard).join(by_name, [*_NODE, "segment"], "left")
@@ -157,36 +157,74 @@ class TemplateTree:
             "shape",
             *_TALLIES,
             F.concat("template", found["child"]).alias("template"),
-            found["child_pages"].alias("node_pages"),
             found["child_purity"].alias("purity"),
         )
 
-    def _split(self, node: pa.RecordBatch) -> Iterator[Columns]:
-        """The children of one node. Folders merge only with folders, and pages with pages."""
-        rows, child_of = node.to_pylist(), {}
-        for are_folders in (False, True):
-            alike = [row for row in rows if row["segment"].endswith("/") == are_folders]
-            branches = [Branch((row["segment"],), *[row[name] for name in _TALLIES]) for row in alike]
-            for child in merge_similar(branches, self.max_g_statistic):
-                purity = (child.bad + self.smoothing * rows[0]["purity"]) / (child.labelled + self.smoothing)
-                child_of |= dict.fromkeys(child.segments, (child.name, child.pages, purity))
-        names, pages, purities = zip(*[child_of[row["segment"]] for row in rows], strict=True)
-        place = {name: node[name] for name in (*_NODE, "segment")}
-        yield {**place, "child": names, "child_pages": pages, "child_purity": purities}
+    def _children(self, branches: DataFrame) -> DataFrame:
+        """The ``child`` and ``child_purity`` of each of the stored ``branches``.
+
+        Siblings with equal label tallies always share a child, so a task gets one row for each such *class*. A node
+        with n labels has on the order of n^(2/3) classes at most, however many branches it has.
+        """
+        name = F.btrim("segment", F.lit("/"))
+        classed = branches.withColumns({"is_folder": F.col("segment").endswith("/"), "is_wildcard": name == _WILDCARD})
+        labelled = classed.where(F.col("labelled") > 0)
+        classes = labelled.groupBy(*_CLASS).agg(
+            F.sum("pages").alias("pages"),
+            F.count("*").alias("siblings"),
+            F.min("segment").alias("first_segment"),
+            F.max("purity").alias("purity"),
+        )
+        ranked = labelled.withColumn("rank", F.row_number().over(Window.partitionBy(*_CLASS).orderBy(name)))
+        leading = ranked.where(F.col("rank") <= _NAMES_SHOWN + 1)
+        names = leading.groupBy(*_CLASS).agg(F.collect_list("segment").alias("segments"))
+        merged = map_groups(classes.join(names, _CLASS), _SIBLINGS, ["first_segment"], self._split, _CHILD_OF_CLASS)
+        return classed.join(broadcast_if_few(materialize(merged, "url-classes")), _CLASS, "left").select(
+            *_NODE,
+            "segment",
+            F.coalesce("child", "segment").alias("child"),
+            F.coalesce("child_purity", "purity").alias("child_purity"),
+        )
+
+    def _split(self, classes: pa.RecordBatch) -> Iterator[Columns]:
+        """The child of each class of one node's folders, or of its pages."""
+        rows, branches, child_of = classes.to_pylist(), [], {}
+        for row in rows:
+            labels = [row[name] * row["siblings"] for name in ("labelled", "bad")]
+            branches.append(Branch(tuple(row["segments"]), row["pages"], *labels, row["siblings"]))
+        for child in merge_similar(branches, self.max_g_statistic):
+            child_of |= dict.fromkeys(child.segments, (child.name, self._purity(child, rows[0]["purity"])))
+        names, purities = zip(*[child_of[branch.segments[0]] for branch in branches], strict=True)
+        yield {**{name: classes[name] for name in _CLASS}, "child": names, "child_purity": purities}
+
+    def _purity(self, child: Branch, parent_purity: float) -> float:
+        if not child.labelled:
+            return parent_purity
+        return (child.bad + self.smoothing * parent_purity) / (child.labelled + self.smoothing)
 
 
 def merge_similar(branches: Sequence[Branch], max_g_statistic: float) -> list[Branch]:
     """Go from the cleanest branch to the dirtiest, and merge each into those before unless its labels differ.
 
+    Equally dirty branches keep their order, except that those with equal tallies follow the first of them. A branch
+    that sums such siblings is tested by one of them: wherever that one goes, each of the others would follow.
     Branches without labels show no similarity and stay as they are.
     """
-    merged: list[Branch] = []
-    for branch in sorted((each for each in branches if each.labelled), key=lambda each: each.bad / each.labelled):
-        if merged and _g_statistic(merged[-1], branch) <= max_g_statistic:
-            merged[-1] = merged[-1].merged_with(branch)
-        else:
-            merged.append(branch)
-    return merged + [branch for branch in branches if not branch.labelled]
+    classes: dict[tuple[int, int], list[Branch]] = {}
+    for branch in branches:
+        classes.setdefault((branch.labelled // branch.siblings, branch.bad // branch.siblings), []).append(branch)
+    unlabelled = classes.pop((0, 0), [])
+
+    groups: list[list[Branch]] = []
+    labelled = bad = 0
+    for labels in sorted(classes, key=lambda each: each[1] / each[0]):
+        if not groups or _g_statistic((labelled, bad), labels) > max_g_statistic:
+            groups.append([])
+            labelled = bad = 0
+        groups[-1] += classes[labels]
+        labelled += sum(branch.labelled for branch in classes[labels])
+        bad += sum(branch.bad for branch in classes[labels])
+    return [*map(_merged, groups), *unlabelled]
 
 
 def looks_like_spam(html: Column | str) -> Column:
@@ -195,8 +233,19 @@ def looks_like_spam(html: Column | str) -> Column:
     return has_spam_word | (F.regexp_count(html, F.lit(r"[#*$%&!]{2,}")) >= _JUNK_RUNS)
 
 
-def _g_statistic(first: Branch, second: Branch) -> float:
-    return 2 * (first.log_likelihood + second.log_likelihood - first.merged_with(second).log_likelihood)
+def _merged(branches: Sequence[Branch]) -> Branch:
+    segments, *counts = zip(*branches, strict=True)
+    return Branch(tuple(chain.from_iterable(segments)), *map(sum, counts))
+
+
+def _g_statistic(first: tuple[int, int], second: tuple[int, int]) -> float:
+    """How much two tallies of labelled and bad pages differ."""
+    both = (first[0] + second[0], first[1] + second[1])
+    return 2 * (_log_likelihood(*first) + _log_likelihood(*second) - _log_likelihood(*both))
+
+
+def _log_likelihood(labelled: int, bad: int) -> float:
+    return sum(count * math.log(count / labelled) for count in (bad, labelled - bad) if count)
 
 
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:

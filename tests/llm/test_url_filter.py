@@ -45,6 +45,30 @@ def test_unfetched_urls_are_judged_by_the_templates_of_their_own_host(spark):
     assert {url: (verdicts[url].template, verdicts[url].verdict) for url in expected} == expected
 
 
+@pytest.mark.parametrize("clean_pages", [100, 100_000])
+def test_more_clean_pages_on_a_host_do_not_unblock_a_spam_section(spark, clean_pages):
+    clean = spark.range(clean_pages).select(F.format_string("http://a.test/news/%d", "id"), F.lit(False))
+    spam = [(f"http://a.test/offers/{number}", True if number else None) for number in range(20)]
+    small = spam + [(f"http://a.test/help/{number}", False) for number in range(20)]
+    pages = small_frame(spark, small, "url string, bad boolean").union(clean).withColumn("page_id", F.col("url"))
+    counts = TemplateTree().judge(pages, (), F.col("bad")).groupBy("template", "verdict").count()
+    assert sorted(map(tuple, counts.collect())) == [
+        ("/offers/{n}", "block", 20),
+        ("/{help,news}/{n}", "allow", clean_pages + 20),
+    ]
+
+
+def test_siblings_with_equal_tallies_are_tested_singly_and_unlabelled_ones_stay_apart(spark):
+    labels = {
+        **dict.fromkeys("ghijklmnopqr", [True] * 2 + [False] * 3),
+        **dict.fromkeys([letter * 2 for letter in "ghijklmnopqr"], [True] * 4 + [False]),
+        **dict.fromkeys("yz", [None] * 5),
+    }
+    rows = [(f"http://a.test/{name}/{number}", bad) for name in labels for number, bad in enumerate(labels[name])]
+    templates = {row.template for row in judged(spark, rows).values()}
+    assert templates == {"/{g,gg,h,hh,i,ii,j,jj,...}/{n}", "/y/{n}", "/z/{n}"}
+
+
 def test_purity_is_smoothed_towards_the_parent_so_one_label_blocks_nothing(spark):
     rows = [("http://tiny.test/x", True), *[(f"http://big.test/{number}", False) for number in range(9)]]
     verdict = judged(spark, rows)["http://tiny.test/x"]
