@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from journeylens.llm.tasks import Columns, map_groups
 from journeylens.llm.texts import ascii_lower
-from journeylens.operators.joins import broadcast_if_few
+from journeylens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from journeylens.sources.frames import materialize, union_all
 
 # Words that advertise gambling, drugs, pornography or link farming.
@@ -28,6 +29,7 @@ _VARIABLE_PARTS = {
 _WILDCARD = "*"
 _NAMES_SHOWN = 8
 _JUNK_RUNS = 10
+_MAX_TASK_SEGMENTS = 2**21
 _TALLIES = ("pages", "labelled", "bad")
 _NODE = ["host", "template"]
 _SIBLINGS = [*_NODE, "is_folder"]
@@ -36,6 +38,7 @@ _CHILD_OF_CLASS = (
     "host string, template string, is_folder boolean, is_wildcard boolean, labelled long, bad long, "
     "child string, child_purity double"
 )
+_TEMPLATE_OF_SHAPE = "host string, shape array<string>, template string, purity double"
 
 
 class UrlRule(NamedTuple):
@@ -76,19 +79,22 @@ class Branch(NamedTuple):
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Grows one tree of path templates per host, level by level, down to ``max_depth`` segments.
+    """Grows one tree of path templates per host, level by level, to the end of every path.
 
     Numbers and hexadecimal ids become placeholders. A segment becomes a wildcard if it has fewer than ``min_pages``
     pages, however large its host is. Sibling branches merge, subtrees and all, unless a G-test of their labels exceeds
     ``max_g_statistic``. Folders merge only with folders, and pages with pages. A template's *purity* is its share of
     bad labels, smoothed with ``smoothing`` labels at its parent's purity. It is rejected from ``min_purity`` up.
+
+    One task grows the whole subtree of a node with up to ``max_task_shapes`` path shapes, so that a few very long paths
+    do not cost a pass per segment. Larger nodes are first split by many tasks. The result is the same either way.
     """
 
-    max_depth: int = 4
     min_pages: int = 5
     max_g_statistic: float = 6.63
     smoothing: float = 2.0
     min_purity: float = 0.8
+    max_task_shapes: int = 2**14
 
     def judge(self, pages: DataFrame, rules: Sequence[UrlRule], is_bad: Column) -> DataFrame:
         """Per row with a ``page_id`` and a ``url``: ``host``, ``path``, the longest ``rule`` that fits, the
@@ -115,26 +121,75 @@ class TemplateTree:
         """The ``template`` and ``purity`` of each ``host`` and ``shape`` of the stored ``urls``."""
         tallies = [F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")]
         shapes = materialize(urls.groupBy("host", "shape").agg(*tallies), "url-shapes")
-        overall = shapes.agg(*_sums(), F.max(F.size("shape")).alias("depth")).first()
+        overall = shapes.agg(*_sums(), F.ceil(F.avg(F.size("shape"))).alias("mean_depth")).first()
         purity = (F.col("bad") + self.smoothing * (overall.bad or 0) / (overall.labelled or 1)) / (
             F.col("labelled") + self.smoothing
         )
         roots = shapes.groupBy("host").agg(*_sums())
         roots = roots.select("host", F.lit("/"), purity).toDF("host", "template", "purity")
 
-        growing, finished = shapes.join(broadcast_if_few(materialize(roots, "url-hosts")), "host"), []
-        for depth in range(overall.depth or 1):
-            grown = materialize(self._descend(growing, depth), "url-level")
-            finished.append(grown.where(F.size("shape") == depth + 1))
-            growing = grown.where(F.size("shape") > depth + 1)
-        return broadcast_if_few(union_all(finished).select("host", "shape", "template", "purity"))
+        growing = shapes.join(broadcast_if_few(materialize(roots, "url-hosts")), "host")
+        small, finished, depth = [], [], 0
+        while True:
+            growing = growing.withColumn("rest", F.slice("shape", depth + 1, F.size("shape")))
+            large = self._large_nodes(growing)
+            if large.isEmpty():
+                break
+            large = broadcast_if_few(large)
+            small.append(growing.join(large, _NODE, "anti"))
+            grown = materialize(self._descend(growing.join(large, _NODE, "semi"), depth), "url-level")
+            depth += 1
+            finished.append(grown.where(F.size("shape") == depth).drop(*_TALLIES))
+            growing = grown.where(F.size("shape") > depth)
+        subtrees = map_groups(union_all([*small, growing]), _NODE, [], self._grow_subtree, _TEMPLATE_OF_SHAPE)
+        finished.append(materialize(subtrees, "url-subtrees"))
+        return broadcast_if_few(union_all(finished), MAX_BROADCAST_ROWS // (overall.mean_depth or 1))
 
     def _shape(self) -> Column:
-        """A path's first segments with placeholders. Those that have more below them keep their slash."""
+        """A path's segments with placeholders. Those that have more below them keep their slash."""
         path = F.regexp_replace(F.btrim("path", F.lit("/")), r"[*{},]", "_")
         for pattern, placeholder in _VARIABLE_PARTS.items():
             path = F.regexp_replace(path, pattern, placeholder)
-        return F.slice(F.split(path, "(?<=/)"), 1, self.max_depth).alias("shape")
+        return F.split(path, "(?<=/)").alias("shape")
+
+    def _large_nodes(self, shapes: DataFrame) -> DataFrame:
+        """The nodes with more shapes, or more segments in the ``rest`` of them, than one task should hold."""
+        sizes = shapes.groupBy(*_NODE).agg(F.count("*").alias("shapes"), F.sum(F.size("rest")).alias("segments"))
+        is_large = (F.col("shapes") > self.max_task_shapes) | (F.col("segments") > _MAX_TASK_SEGMENTS)
+        return materialize(sizes.where(is_large).select(*_NODE), "url-large-nodes")
+
+    def _grow_subtree(self, node: pa.RecordBatch) -> Iterator[Columns]:
+        """Follow the ``rest`` of every shape of one node to its end."""
+        rows = node.select(["rest", *_TALLIES]).to_pylist()
+        waiting = [(rows, 0, node["template"][0].as_py(), node["purity"][0].as_py())]
+        while waiting:
+            shapes, depth, template, purity = waiting.pop()
+            if depth == len(shapes[0]["rest"]):
+                for row in shapes:
+                    row.update(template=template, purity=purity)
+                continue
+            below = self._by_segment(shapes, depth)
+            for are_folders in (False, True):
+                branches = [
+                    Branch((segment,), *[sum(row[name] for row in below[segment]) for name in _TALLIES])
+                    for segment in sorted(below)
+                    if segment.endswith("/") == are_folders
+                ]
+                for child in merge_similar(branches, self.max_g_statistic):
+                    moved = [row for segment in child.segments for row in below[segment]]
+                    waiting.append((moved, depth + 1, template + child.name, self._purity(child, purity)))
+        found = {name: [row[name] for row in rows] for name in ("template", "purity")}
+        yield {"host": node["host"], "shape": node["shape"], **found}
+
+    def _by_segment(self, shapes: Sequence[dict], depth: int) -> dict[str, list[dict]]:
+        """The shapes of one node by their next segment, or by its wildcard if it has too few pages."""
+        pages, below = Counter(), defaultdict(list)
+        for row in shapes:
+            pages[row["rest"][depth]] += row["pages"]
+        for row in shapes:
+            segment = row["rest"][depth]
+            below[segment if pages[segment] >= self.min_pages else _WILDCARD + "/" * segment.endswith("/")].append(row)
+        return below
 
     def _descend(self, shapes: DataFrame, depth: int) -> DataFrame:
         """Move every shape from its node to the child that its next segment belongs to."""

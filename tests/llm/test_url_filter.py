@@ -1,5 +1,6 @@
 """The template tree, on made-up sites."""
 
+import random
 import uuid
 
 import pytest
@@ -18,6 +19,11 @@ def judged(spark, rows, rules=(), tree=TemplateTree()) -> dict:
     return {row.page_id: row for row in verdicts}
 
 
+@pytest.fixture(params=[TemplateTree(), TemplateTree(max_task_shapes=1)], ids=["one task", "many tasks"])
+def tree(request) -> TemplateTree:
+    return request.param
+
+
 def test_branches_merge_only_if_their_labels_cannot_tell_them_apart():
     labels = {"a/": (50, 1), "b/": (50, 3), "c/": (50, 45), "d/": (0, 0)}
     branches = [Branch((name,), 100, *counts) for name, counts in labels.items()]
@@ -39,36 +45,60 @@ def test_unfetched_urls_are_judged_by_the_templates_of_their_own_host(spark):
         "http://a.test/user/newcomer/posts": ("/user/*/posts", "allow"),
         f"http://a.test/go/{uuid.UUID(int=2**127 - 1)}": ("/go/{id}", "block"),
         "http://b.test/user/newcomer/ads": ("/user/*/ads", "allow"),
-        "http://new.test/a/b/c/d/e/f": ("/*/*/*/*/", "allow"),
+        "http://new.test/a/b/c/d/e/f": ("/*/*/*/*/*/*", "allow"),
     }
     verdicts = judged(spark, rows + [(url, None) for url in expected])
     assert {url: (verdicts[url].template, verdicts[url].verdict) for url in expected} == expected
 
 
 @pytest.mark.parametrize("clean_pages", [100, 100_000])
-def test_more_clean_pages_on_a_host_do_not_unblock_a_spam_section(spark, clean_pages):
+def test_more_clean_pages_on_a_host_do_not_unblock_a_spam_section(spark, tree, clean_pages):
     clean = spark.range(clean_pages).select(F.format_string("http://a.test/news/%d", "id"), F.lit(False))
     spam = [(f"http://a.test/offers/{number}", True if number else None) for number in range(20)]
     small = spam + [(f"http://a.test/help/{number}", False) for number in range(20)]
     pages = small_frame(spark, small, "url string, bad boolean").union(clean).withColumn("page_id", F.col("url"))
-    counts = TemplateTree().judge(pages, (), F.col("bad")).groupBy("template", "verdict").count()
+    verdicts = tree.judge(pages, (), F.col("bad"))
+    counts = verdicts.groupBy("template", "verdict").count()
     assert sorted(map(tuple, counts.collect())) == [
         ("/offers/{n}", "block", 20),
         ("/{help,news}/{n}", "allow", clean_pages + 20),
     ]
 
 
-def test_siblings_with_equal_tallies_are_tested_singly_and_unlabelled_ones_stay_apart(spark):
+def test_siblings_with_equal_tallies_are_tested_singly_and_unlabelled_ones_stay_apart(spark, tree):
     labels = {
         **dict.fromkeys("ghijklmnopqr", [True] * 2 + [False] * 3),
         **dict.fromkeys([letter * 2 for letter in "ghijklmnopqr"], [True] * 4 + [False]),
         **dict.fromkeys("yz", [None] * 5),
     }
     rows = [(f"http://a.test/{name}/{number}", bad) for name in labels for number, bad in enumerate(labels[name])]
-    templates = {row.template for row in judged(spark, rows).values()}
+    templates = {row.template for row in judged(spark, rows, tree=tree).values()}
     assert templates == {"/{g,gg,h,hh,i,ii,j,jj,...}/{n}", "/y/{n}", "/z/{n}"}
 
 
+@pytest.mark.parametrize("folders", [2, 1500])
+def test_spam_and_clean_pages_are_told_apart_by_their_last_segment_at_any_depth(spark, folders):
+    prefix = "/forum" * folders + "/user"
+    users = [f"http://a.test{prefix}/{first}{second}" for first in "ghijk" for second in "mnopq"]
+    rows = [(f"{user}/{page}", page == "ads") for user in users for page in ("ads", "posts")]
+    verdicts = judged(spark, rows)
+    assert {(bad, verdicts[url].verdict, verdicts[url].template) for url, bad in rows} == {
+        (True, "block", f"{prefix}/*/ads"),
+        (False, "allow", f"{prefix}/*/posts"),
+    }
+
+
+def test_the_size_of_tasks_changes_no_result(spark):
+    rng = random.Random(1)
+    segments = ["", "g", "g-h", "é", "7", *"ijklmnopqrstuvwxyz"]
+    rows = []
+    for number in range(600):
+        path = rng.choices(segments, [20 if segment == "g" else 1 for segment in segments], k=rng.randint(1, 6))
+        bad = None if "z" in path else rng.random() < (0.95 if path[0] in ("i", "j") else 0.1)
+        rows.append((f"http://{'a' if number % 30 else 'b'}.test/{'/'.join(path)}?{number}", bad))
+    assert judged(spark, rows, tree=TemplateTree(max_task_shapes=300)) == judged(spark, rows)
+
+
 def test_purity_is_smoothed_towards_the_parent_so_one_label_blocks_nothing(spark):
     rows = [("http://tiny.test/x", True), *[(f"http://big.test/{number}", False) for number in range(9)]]
     verdict = judged(spark, rows)["http://tiny.test/x"]
