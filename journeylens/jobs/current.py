@@ -12,6 +12,7 @@ from journeylens.plans import silver
 from journeylens.plans.records import ANALYSED_THROUGH
 from journeylens.rules import Rules
 from journeylens.sources.feeds import LOADED_AT, MEMBERS, Feed
+from journeylens.sources.files import temporary_folder
 from journeylens.sources.frames import stored_at
 from journeylens.sources.keyed import KeyedTable, by_hash, by_week
 from journeylens.sources.tables import Table
@@ -35,7 +36,8 @@ class CurrentRecords:
 
     def upsert(self, arrivals: Mapping[Feed, DataFrame]) -> None:
         """Merge in the stored raw rows that have arrived for each feed."""
-        side_by_side(self.spark, lambda feed: self._upsert(feed, arrivals[feed]), self.feeds)
+        with temporary_folder(self.spark, "upsert") as scratch:
+            side_by_side(self.spark, lambda feed: self._upsert(feed, arrivals[feed], scratch), self.feeds)
 
     def upsert_and_compare(self, arrivals: Mapping[Feed, DataFrame], scratch: str) -> dict[Feed, DataFrame]:
         """As ``upsert``; returns per feed the versions that stopped or started being current, stored in ``scratch``.
@@ -44,15 +46,15 @@ class CurrentRecords:
         """
 
         def changed(feed: Feed) -> DataFrame:
-            before, after = (rows.drop(LOADED_AT) for rows in self._upsert(feed, arrivals[feed]))
+            before, after = (rows.drop(LOADED_AT) for rows in self._upsert(feed, arrivals[feed], scratch))
             on_one_side = before.unionByName(after).groupBy(*after.columns).count().where(F.col("count") == 1)
-            return stored_at(on_one_side.drop("count"), f"{scratch}/{feed.name}")
+            return stored_at(on_one_side.drop("count"), f"{scratch}/{feed.name}/changed")
 
         return dict(zip(self.feeds, side_by_side(self.spark, changed, self.feeds), strict=True))
 
-    def _upsert(self, feed: Feed, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _upsert(self, feed: Feed, rows: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
         through = ANALYSED_THROUGH[feed]
         partition = by_hash("member_id") if self.by_member or feed == MEMBERS else by_week(feed.date_column)
         latest = partial(silver.current_rows, feed=feed, through=through)
-        keyed = KeyedTable(self.table(feed), [feed.key], latest, partition)
-        return keyed.upsert(rows.select(*feed.raw_through(through)))
+        keyed = KeyedTable(self.table(feed), [feed.key], latest, partition, picks=True)
+        return keyed.upsert(rows.select(*feed.raw_through(through)), f"{scratch}/{feed.name}")

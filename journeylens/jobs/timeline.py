@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from journeylens.jobs.current import CurrentRecords
-from journeylens.operators.joins import look_up
+from journeylens.operators.sieves import ExactSieve
+from journeylens.operators.slices import stored_if_large
 from journeylens.plans import events
 from journeylens.plans.records import Records
 from journeylens.rules import DEFAULT_RULES, Rules
-from journeylens.sources.feeds import MEMBERS, Feed
+from journeylens.sources.feeds import CALLS, MEMBERS, Feed
 from journeylens.sources.files import temporary_folder
 from journeylens.sources.frames import stored_at, union_all
 from journeylens.sources.keyed import by_hash, partitions_of
@@ -54,15 +55,16 @@ class StoredTimeline:
             named = union_all(rows.select("member_id") for rows in changed.values())
             affected = stored_at(named.dropna().distinct(), f"{scratch}/affected")
             touched = partitions_of(affected, partition)
-
-            def of_affected(feed: Feed) -> DataFrame:
-                return look_up(current.table(feed).read_partitions(touched), affected, "member_id", "left_semi")
-
-            bystanders = look_up(self.table.read_partitions(touched), affected, "member_id", "left_anti")
-            rows = bystanders.unionByName(self._timeline(of_affected))
-            self.table.replace_partitions(rows, partition, touched, notes=current.basis(self.rules))
+            # Only known members have rows in the timeline, so no other id needs to be told apart.
+            sieve = ExactSieve.of(affected, current.table(MEMBERS).read_partitions(touched), f"{scratch}/sieve")
+            _, bystanders = sieve.split(self.table.read_partitions(touched))
+            rows = self._timeline(lambda feed: sieve.split(current.table(feed).read_partitions(touched))[0])
+            self.table.replace_partitions(rows, partition, touched, current.basis(self.rules), staying=bystanders)
             return affected.count()
 
     def _timeline(self, read: Callable[[Feed], DataFrame]) -> DataFrame:
+        """Ordering reads the events several times. Only the calls cost more than a scan, so only they are stored."""
         records = Records(read, self.rules, has_versions=False)
-        return events.member_journey_timeline(records.event_log(), records.members())
+        others = records.event_log(feed for feed in events.EVENT_FEEDS if feed != CALLS)
+        log = others.unionByName(stored_if_large(records.event_log([CALLS])))
+        return events.list_timeline(events.weighted_timeline(log, records.members()))

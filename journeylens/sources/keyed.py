@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from journeylens.operators.joins import null_safe_join
+from journeylens.operators.joins import broadcast_if_few, null_safe_join
+from journeylens.operators.versions import resolve_repeated
+from journeylens.sources.files import scratch_folder
+from journeylens.sources.frames import stored_at
 from journeylens.sources.tables import Table
 
 UNDATED = "undated"
@@ -33,30 +36,41 @@ class KeyedTable:
     """``resolve`` reduces any rows to one per key, such as the latest version, and ``partition`` places that row.
 
     ``resolve`` must not depend on the rows' sequence or on repeats, which makes replaying a batch harmless.
+    If it ``picks`` one of a key's rows as it is, the keys that occur once are spared its shuffle.
     """
 
     table: Table
     keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
     partition: Column
+    picks: bool = False
 
-    def upsert(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def upsert(self, batch: DataFrame, scratch: str | None = None) -> tuple[DataFrame, DataFrame]:
         """Merge the stored ``batch`` in, creating the table if need be. Returns its keys' rows before and after.
 
         One scan of the key and partition columns finds where those keys are. Only their partitions and the
-        batch's own are read in full and rewritten.
+        batch's own are read in full and rewritten. The returned rows last as long as the folder ``scratch``.
         """
+        scratch = scratch or scratch_folder(self.table.spark, "upsert")
         if not self.table.exists():
-            self.table.replace_partitions(self.resolve(batch), self.partition)
+            self.table.replace_partitions(self._resolved(batch, scratch), self.partition)
             created = self.table.read()
             return created.limit(0), created
 
-        keys = batch.select(*self.keys).distinct()
-        everywhere = null_safe_join(self.table.read(), keys, self.keys, "left_semi")
-        touched = partitions_of(everywhere.unionByName(batch, allowMissingColumns=True), self.partition)
-        stored = self.table.read_partitions(touched)
+        places = self.table.read().select(*self.keys, self.partition.alias("_place"))
+        known = null_safe_join(places, batch.select(*self.keys).distinct(), self.keys, "left_semi")
+        known = stored_at(known, f"{scratch}/known")
+        touched = partitions_of(known.select("_place").union(batch.select(self.partition)), F.col("_place"))
+        stored, keys = self.table.read_partitions(touched), broadcast_if_few(known.select(*self.keys))
         before, bystanders = (null_safe_join(stored, keys, self.keys, how) for how in ("left_semi", "left_anti"))
-        after = self.resolve(before.unionByName(batch, allowMissingColumns=True))
+        before = stored_at(before, f"{scratch}/before")
+        after = self._resolved(before.unionByName(batch, allowMissingColumns=True), scratch)
+        after = stored_at(after, f"{scratch}/after")
         if touched:
-            self.table.replace_partitions(bystanders.unionByName(after), self.partition, touched)
+            self.table.replace_partitions(after, self.partition, touched, staying=bystanders)
         return before, after
+
+    def _resolved(self, rows: DataFrame, scratch: str) -> DataFrame:
+        if self.picks:
+            return resolve_repeated(rows, self.keys, self.resolve, f"{scratch}/repeated")
+        return self.resolve(rows)
