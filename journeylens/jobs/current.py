@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from journeylens.jobs.steps import side_by_side
+from journeylens.operators.joins import broadcast_if_few, null_safe_join
 from journeylens.plans import silver
 from journeylens.plans.records import ANALYSED_THROUGH
 from journeylens.rules import Rules
@@ -47,8 +47,9 @@ class CurrentRecords:
 
         def changed(feed: Feed) -> DataFrame:
             before, after = (rows.drop(LOADED_AT) for rows in self._upsert(feed, arrivals[feed], scratch))
-            on_one_side = before.unionByName(after).groupBy(*after.columns).count().where(F.col("count") == 1)
-            return stored_at(on_one_side.drop("count"), f"{scratch}/{feed.name}/changed")
+            same = null_safe_join(after, broadcast_if_few(before), after.columns, "left_semi")
+            same = broadcast_if_few(stored_at(same.select(feed.key), f"{scratch}/{feed.name}/same"))
+            return null_safe_join(before.unionByName(after), same, [feed.key], "left_anti")
 
         return dict(zip(self.feeds, side_by_side(self.spark, changed, self.feeds), strict=True))
 
