@@ -12,7 +12,7 @@ from journeylens.functions.time import micros
 from journeylens.jobs.steps import side_by_side
 from journeylens.sources.feeds import FEEDS, LOADED_AT, Feed
 from journeylens.sources.files import Files
-from journeylens.sources.frames import union_all
+from journeylens.sources.frames import COMPRESSION, union_all
 
 HEARTBEAT = "heartbeat_at"
 END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
@@ -84,7 +84,7 @@ class Inbox:
 
             def stage(feed: Feed) -> None:
                 rows = history[feed].withColumn("wave", F.floor((loaded_at - first) / width))
-                rows.write.parquet(f"{staging}/{feed.name}", partitionBy="wave")
+                rows.write.parquet(f"{staging}/{feed.name}", partitionBy="wave", compression=COMPRESSION)
 
             side_by_side(self.spark, stage, history)
             waves = {int(staged.name.partition("=")[2]) for staged in files.matching(f"{staging}/*/wave=*")}
